@@ -1,8 +1,8 @@
 """Conversion between raw topic records and typed transactions or card summaries."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 from dataclasses import dataclass
-from functools import reduce
+from functools import cache, reduce
 from operator import or_
 
 from pyspark.sql import Column, DataFrame
@@ -34,6 +34,8 @@ class WireField:
     write: Callable[[str], Column] = F.col
 
 
+WireFormat = tuple[WireField, ...]
+
 # The two record formats that the topics' producers and consumers share, in wire order.
 TRANSACTION_FIELDS = (
     WireField("creditCardId", "card_id"),
@@ -61,35 +63,24 @@ def payload_text() -> Column:
     return F.try_validate_utf8(F.col("payload").cast("string"))
 
 
-def decode(records: DataFrame, fields: Sequence[WireField]) -> DataFrame:
+def decode(records: DataFrame, fields: WireFormat) -> DataFrame:
     """Add a typed column for each field of the payload, and `cause`.
 
     `cause` is "malformed" unless the payload is one strict JSON object in UTF-8, "bad_field" if a
     known field doesn't fit, and otherwise null. With a cause, all typed columns are null. No
     payload raises an error.
     """
-    members = F.col("_members")
-    values = [field.read(members[field.name]) if field.read else members[field.name] for field in fields]
-    typed = _with_members(records, fields).withColumn(
-        "_values", F.struct(*(value.alias(field.name) for field, value in zip(fields, values)))
-    )
-    value = F.col("_values")
-    misfits = [members[field.name].isNotNull() & value[field.name].isNull() for field in fields if field.read]
-    judged = typed.withColumn(
-        "_cause", first_match({"malformed": members.isNull(), "bad_field": reduce(or_, misfits, F.col("_nested"))})
-    )
-    decoded = F.col("_cause").isNull()
-    result = F.struct(
-        *(F.when(decoded, F.coalesce(value[field.name], F.lit(field.default))).alias(field.column) for field in fields),
-        F.col("_cause").alias("cause"),
-    )
+    rows = records
+    for columns in (*_parsing_steps(fields), *_typing_steps(fields)):
+        rows = rows.withColumns(columns)
     # A filter pushed below these projections would parse the payload again for every field that
     # it mentions. Filters stop at a generator, so the result is passed through one.
-    return judged.select(*records.columns, F.inline(F.array(result)))
+    return rows.select(*records.columns, F.inline(F.array("_decoded")))
 
 
-def _with_members(records: DataFrame, fields: Sequence[WireField]) -> DataFrame:
-    """Add `_members`, the known fields as written, and `_nested`, whether a text field is no scalar.
+@cache
+def _parsing_steps(fields: WireFormat) -> tuple[dict[str, Column], ...]:
+    """Projections that give `_members`, the known fields as written, and `_nested`, whether a text field is no scalar.
 
     Nearly all payloads are parsed once. Only those with a doubtful text field are marked and parsed again.
     """
@@ -100,12 +91,29 @@ def _with_members(records: DataFrame, fields: Sequence[WireField]) -> DataFrame:
     as_written = F.struct(*(strict_json.unmarked(marked[name]).alias(name) for name in shape.names))
     nested = reduce(or_, (F.substring(marked[name], 1, 1).isin("{", "[") for name in text_fields))
     return (
-        records.withColumn("_plain", strict_json.parse_enclosed(payload_text(), shape))
-        .withColumn("_plain", strict_json.sole_object(plain, shape))
-        .withColumn("_marked", F.when(doubtful, strict_json.mark_scalars(payload_text())))
-        .withColumn("_marked", strict_json.parse_enclosed(marked, shape))
-        .withColumn("_marked", strict_json.sole_object(marked, shape))
-        .withColumns({"_members": F.when(marked.isNull(), plain).otherwise(as_written), "_nested": nested})
+        {"_plain": strict_json.parse_enclosed(payload_text(), shape)},
+        {"_plain": strict_json.sole_object(plain, shape)},
+        {"_marked": F.when(doubtful, strict_json.parse_enclosed(strict_json.mark_scalars(payload_text()), shape))},
+        {"_marked": strict_json.sole_object(marked, shape)},
+        {"_members": F.when(marked.isNull(), plain).otherwise(as_written), "_nested": nested},
+    )
+
+
+@cache
+def _typing_steps(fields: WireFormat) -> tuple[dict[str, Column], ...]:
+    """Projections from `_members` to `_decoded`, a struct of the typed columns and `cause`."""
+    members, values = F.col("_members"), F.col("_values")
+    read = {field.name: field.read(members[field.name]) if field.read else members[field.name] for field in fields}
+    misfits = (members[field.name].isNotNull() & values[field.name].isNull() for field in fields if field.read)
+    cause = first_match({"malformed": members.isNull(), "bad_field": reduce(or_, misfits, F.col("_nested"))})
+    columns = (
+        F.when(F.col("_cause").isNull(), F.coalesce(values[field.name], F.lit(field.default))).alias(field.column)
+        for field in fields
+    )
+    return (
+        {"_values": F.struct(*(value.alias(name) for name, value in read.items()))},
+        {"_cause": cause},
+        {"_decoded": F.struct(*columns, F.col("_cause").alias("cause"))},
     )
 
 
@@ -114,13 +122,13 @@ def decode_transactions(records: DataFrame, rules: Rules = DEFAULT_RULES) -> Dat
     return decode(records, TRANSACTION_FIELDS).withColumn("cause", F.coalesce("cause", missing_value(rules)))
 
 
-def decode_with_card(records: DataFrame, fields: Sequence[WireField]) -> DataFrame:
+def decode_with_card(records: DataFrame, fields: WireFormat) -> DataFrame:
     """Decode records that need nothing but a card: staged transactions and card summaries."""
     cardless = F.when(F.col("card_id").isNull(), "missing_card")
     return decode(records, fields).withColumn("cause", F.coalesce("cause", cardless))
 
 
-def encode(fields: Sequence[WireField]) -> Column:
+def encode(fields: WireFormat) -> Column:
     """The row as a UTF-8 JSON payload with every field, null ones included."""
     members = F.struct(*(field.write(field.column).alias(field.name) for field in fields))
     return F.to_json(members, {"ignoreNullFields": "false"}).cast("binary")

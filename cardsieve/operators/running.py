@@ -105,18 +105,18 @@ class OrderedGroups:
         result = placed.withColumn(PIECE, F.when(self._member, F.col(PIECE)).otherwise(scattered)).withColumns(own)
         values = {name: F.col(f"_own_{name}") for name in measures}
         if self._cuts is not None:
-            result = with_group_facts(result, [*self._keys, PIECE], self._other_pieces(placed, measures))
+            result = with_group_facts(result, [*self._keys, PIECE], self._other_pieces(rows, measures))
             values = {name: measures[name].merge(F.col(f"_other_{name}"), value) for name, value in values.items()}
         added = [name for name in measures if name not in rows.columns]
         return result.withColumns({name: F.when(self._member, value) for name, value in values.items()}).select(
             *rows.columns, *added
         )
 
-    def _other_pieces(self, placed: DataFrame, measures: dict[str, Measure]) -> DataFrame:
+    def _other_pieces(self, rows: DataFrame, measures: dict[str, Measure]) -> DataFrame:
         """For each piece of a hot group, the measures over the other pieces in their frames."""
         position = F.struct(*self._order)
         totals = (
-            placed.where(self._member & F.col(PIECE).isNotNull())
+            self._cuts.place(rows.where(self._member), hot_only=True)
             .groupBy(*self._keys, PIECE)
             .agg(*(m.fold_unsorted(m.value, position).alias(f"_total_{name}") for name, m in measures.items()))
         )

@@ -9,6 +9,7 @@ only how work is spread, never which rows take part or what a result is.
 from collections.abc import Sequence
 from dataclasses import dataclass
 
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -33,10 +34,14 @@ class Cuts:
     table: DataFrame
     most_cuts: int
 
-    def place(self, rows: DataFrame) -> DataFrame:
-        """Add `_piece`: null outside hot groups, else the number of cuts at or before the row."""
+    def place(self, rows: DataFrame, hot_only: bool = False) -> DataFrame:
+        """Add `_piece`: null outside hot groups, else the number of cuts at or before the row.
+
+        Use `hot_only` rather than a filter on `_piece`, which Spark would inline into every step of the search.
+        """
         cuts, piece = F.col("_cuts"), F.col(PIECE)
-        placed = with_group_facts(rows, self.keys, self.table).withColumn(PIECE, F.when(cuts.isNotNull(), 0))
+        joined = with_group_facts(rows, self.keys, self.table, "inner" if hot_only else "left")
+        placed = joined.withColumn(PIECE, F.when(cuts.isNotNull(), 0))
         # A binary search with one projection per bit, which keeps it inside generated code.
         for bit in reversed(range(self.most_cuts.bit_length())):
             further = piece + (1 << bit)
@@ -59,10 +64,12 @@ def find_cuts(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Cut
         .groupBy(GROUP)
         .agg(F.sort_array(F.collect_list("position")).alias("_cuts"))
     )
-    fixed = _fix(table)
-    if fixed is None:
+    # Evaluated once, so that every task and every retry sees the same cuts.
+    chosen = table.toArrow()
+    if chosen.num_rows == 0:
         return None
-    return Cuts(tuple(keys), tuple(order), fixed, 2 * _piece_budget(rows.sparkSession))
+    most_cuts = pc.max(pc.list_value_length(chosen["_cuts"])).as_py()
+    return Cuts(tuple(keys), tuple(order), rows.sparkSession.createDataFrame(chosen, table.schema), most_cuts)
 
 
 def find_hot_groups(rows: DataFrame, keys: Sequence[str]) -> DataFrame | None:
@@ -70,17 +77,20 @@ def find_hot_groups(rows: DataFrame, keys: Sequence[str]) -> DataFrame | None:
     sample = _sample_if_skewed(rows.select(*keys), keys)
     if sample is None:
         return None
-    return _fix(
+    table = (
         sample.groupBy(F.struct(*keys).alias(GROUP))
         .count()
         .where(F.col("count") > _HOT_SAMPLES)
         .select(GROUP, F.ceil(F.col("count") / _SAMPLES_PER_PIECE).cast("int").alias("_pieces"))
     )
+    # Evaluated once, so that both sides of a join and every retry see the same groups.
+    found = table.toArrow()
+    return rows.sparkSession.createDataFrame(found, table.schema) if found.num_rows else None
 
 
-def with_group_facts(rows: DataFrame, keys: Sequence[str], facts: DataFrame) -> DataFrame:
+def with_group_facts(rows: DataFrame, keys: Sequence[str], facts: DataFrame, how: str = "left") -> DataFrame:
     """Attach the columns of a table about hot groups or their pieces. Null keys form a group too."""
-    return rows.join(F.broadcast(facts), F.struct(*keys) == F.col(GROUP), "left").drop(GROUP)
+    return rows.join(F.broadcast(facts), F.struct(*keys) == F.col(GROUP), how).drop(GROUP)
 
 
 def lookup_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], spread: str, how: str = "inner") -> DataFrame:
@@ -123,9 +133,3 @@ def _sample_if_skewed(rows: DataFrame, keys: Sequence[str]) -> DataFrame | None:
         return None
     thinning = min(1.0, _SAMPLES_PER_PIECE * _piece_budget(spark) / sampled)
     return rows.sample(fraction * thinning, _SEED) if largest * thinning > _HOT_SAMPLES else None
-
-
-def _fix(facts: DataFrame) -> DataFrame | None:
-    """Evaluate a table about hot groups once, so that every task and every retry sees the same one."""
-    table = facts.toArrow()
-    return facts.sparkSession.createDataFrame(table, facts.schema) if table.num_rows else None

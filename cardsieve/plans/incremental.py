@@ -2,16 +2,28 @@
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DateType, IntegerType, LongType, StringType, TimestampType
 
-from cardsieve.functions.clock import DAY, WEEK, millis, utc_week
+from cardsieve.functions.clock import DAY, WEEK, millis, period_start, utc_week
 from cardsieve.operators.screening import awaits_count, judge, prescreen
 from cardsieve.operators.skew import lookup_join
 from cardsieve.operators.velocity import CARD_PERIOD, count_per_period, with_period
 from cardsieve.rules import DEFAULT_RULES, Mode, Rules
+from cardsieve.schemas import schema_of
 from cardsieve.sources.keyed_table import KeyedTable
 from cardsieve.sources.storage import cached
 
-_IDENTITY = ("seq", "card_id", "purchase_ts", "period")
+_STORED = schema_of(
+    seq=LongType(),
+    card_id=StringType(),
+    purchase_ts=TimestampType(),
+    period=LongType(),
+    txn_count=IntegerType(),
+    reason=StringType(),
+    first_count=IntegerType(),
+    first_reason=StringType(),
+    purchase_week=DateType(),
+)
 
 
 class VerdictTable:
@@ -25,7 +37,7 @@ class VerdictTable:
     def __init__(self, spark: SparkSession, path: str, rules: Rules = DEFAULT_RULES):
         if rules.mode is not Mode.INTENDED:
             raise ValueError("a verdict table holds one verdict per transaction, which needs Mode.INTENDED")
-        self._table = KeyedTable(spark, path, ["seq"])
+        self._table = KeyedTable(spark, path, _STORED, ["seq"], partition_by=["purchase_week"])
         self._rules = rules
 
     def loads(self) -> list[str]:
@@ -36,49 +48,41 @@ class VerdictTable:
         """Load each UTC week of arrival that is not loaded yet, oldest first, under the date of its Monday."""
         monday = utc_week("ingest_ts")
         weeks = txns.select(F.unix_date(monday), monday.cast("string")).distinct().collect()
-        if not weeks:
-            self.load(txns, "nothing")
         for day, name in sorted(weeks):
             start, end = (F.timestamp_millis(F.lit(day * millis(DAY) + offset)) for offset in (0, millis(WEEK)))
             self.load(txns.where((F.col("ingest_ts") >= start) & (F.col("ingest_ts") < end)), name)
 
     def load(self, increment: DataFrame, name: str) -> None:
         """Load one increment, atomically. Neither a name nor a transaction counts twice."""
-        loaded = self.loads()
-        if name in loaded:
+        if name in self.loads():
             return
         rows = with_period(prescreen(increment, self._rules), self._rules.period).select(
-            *_IDENTITY,
+            "seq",
+            "card_id",
+            "purchase_ts",
+            "period",
             "reason",
-            F.lit(None).cast("int").alias("txn_count"),
-            F.lit(None).cast("int").alias("first_count"),
-            F.lit(None).cast("string").alias("first_reason"),
+            utc_week(period_start(F.col("period"), self._rules.period)).alias("purchase_week"),
         )
-        if not loaded:
-            self._table.upsert(self._changed_verdicts(rows), name)
-            return
-        with cached(self._stored_neighbours(rows)) as stored:
+        with cached(self._table.read(lambda stored: _neighbours(stored, rows.where(awaits_count())))) as stored:
             unseen = rows.join(stored, "seq", "left_anti")
-            reopened = stored.withColumn("reason", F.lit(None).cast("string"))
-            self._table.upsert(self._changed_verdicts(unseen.unionByName(reopened)), name)
+            both = unseen.unionByName(stored.drop("reason"), allowMissingColumns=True)
+            self._table.upsert(self._changed_verdicts(both), name)
 
     def read(self) -> DataFrame:
         """The current verdicts."""
         return self._table.read().select("seq", "card_id", "txn_count", "reason", "first_count", "first_reason")
 
-    def _stored_neighbours(self, rows: DataFrame) -> DataFrame:
-        """The stored, numbered rows of the card periods to which `rows` add."""
-        touched = rows.where(awaits_count()).select(*CARD_PERIOD).distinct()
-        numbered = F.col("txn_count").isNotNull()
-        return self._table.read(lambda stored: lookup_join(stored.where(numbered), touched, CARD_PERIOD, "seq", "left_semi"))
-
     def _changed_verdicts(self, rows: DataFrame) -> DataFrame:
         numbered = count_per_period(rows, self._rules.period, where=awaits_count())
-        is_new = F.col("first_reason").isNull()
-        return judge(numbered.where(is_new | (F.col("period_count") != F.col("txn_count"))), self._rules).select(
-            *_IDENTITY,
-            "txn_count",
-            "reason",
-            F.coalesce("first_count", "txn_count").alias("first_count"),
-            F.coalesce("first_reason", "reason").alias("first_reason"),
+        changed = numbered.where(F.col("first_reason").isNull() | (F.col("period_count") != F.col("txn_count")))
+        return judge(changed, self._rules).withColumns(
+            {"first_count": F.coalesce("first_count", "txn_count"), "first_reason": F.coalesce("first_reason", "reason")}
         )
+
+
+def _neighbours(stored: DataFrame, counted: DataFrame) -> DataFrame:
+    """The stored, numbered rows of the card periods to which `counted` adds. Other weeks are not read."""
+    weeks = [week for (week,) in counted.select(F.unix_date("purchase_week")).distinct().collect()]
+    nearby = stored.where(F.unix_date("purchase_week").isin(weeks) & F.col("txn_count").isNotNull())
+    return lookup_join(nearby, counted.select(*CARD_PERIOD).distinct(), CARD_PERIOD, "seq", "left_semi")

@@ -64,12 +64,11 @@ class SchemaMismatch(ValueError):
 
 def conform(rows: DataFrame, schema: StructType) -> DataFrame:
     """Select the declared columns, failing before any row is read if one is absent or mistyped."""
-    found = {field.name: field.dataType for field in rows.schema}
+    found = dict(rows.dtypes)
     problems = [
-        f"{field.name} should be {field.dataType.simpleString()} but is "
-        + (found[field.name].simpleString() if field.name in found else "missing")
+        f"{field.name} should be {field.dataType.simpleString()} but is {found.get(field.name, 'missing')}"
         for field in schema
-        if found.get(field.name) != field.dataType
+        if found.get(field.name) != field.dataType.simpleString()
     ]
     if problems:
         raise SchemaMismatch("; ".join(problems))

@@ -1,10 +1,12 @@
-"""Parquet tables that take each batch of a stream exactly once."""
+"""An append-only table that takes each batch exactly once."""
+
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from cardsieve.sources.storage import Folder
-from cardsieve.sources.tables import stream_files
+from cardsieve.sources.tables import empty_table, stream_files
 
 
 class BatchLog:
@@ -15,12 +17,15 @@ class BatchLog:
     """
 
     def __init__(self, spark: SparkSession, path: str):
+        self._spark = spark
         self._folder = Folder(spark, path)
 
-    def append(self, rows: DataFrame, label: str, file_format: str = "parquet") -> None:
+    def append(
+        self, rows: DataFrame, label: str, file_format: str = "parquet", partition_by: Sequence[str] = ()
+    ) -> None:
         """Add a batch. The rows are always computed, as Spark commits a stream's state only then."""
         with self._folder.draft() as draft:
-            rows.write.format(file_format).save(draft.path)
+            rows.write.save(draft.path, format=file_format, partitionBy=list(partition_by) or None)
             draft.publish_as(self.batch(label))
 
     def batch(self, label: str) -> Folder:
@@ -33,40 +38,16 @@ class BatchLog:
 
     def read(self, schema: StructType | None = None) -> DataFrame:
         """All rows so far. The schema is needed only if the log may still be empty."""
-        spark = self._folder.spark
         if schema is None:
-            return spark.read.parquet(self._folder.path).drop("batch")
+            return self._spark.read.parquet(self._folder.path).drop("batch")
         if not self._folder.exists():
-            return spark.createDataFrame([], schema)
-        return spark.read.schema(schema).parquet(self._folder.path).select(*schema.names)
+            return empty_table(self._spark, schema)
+        return self._spark.read.schema(schema).parquet(self._folder.path).select(*schema.names)
+
+    def read_batch(self, label: str, schema: StructType) -> DataFrame:
+        """The rows of one batch."""
+        return self._spark.read.schema(schema).parquet(self.batch(label).path)
 
     def stream(self, schema: StructType) -> DataFrame:
         """All rows, present and future, as a stream. It may be started before the first batch."""
-        return stream_files(self._folder.spark, self._folder.create().path, schema)
-
-
-class Handover:
-    """A table that each batch of a stream leaves for the next one.
-
-    Only the newest batch can be replayed, so two tables are enough. Older ones that this object
-    wrote are removed; those of earlier runs are left alone.
-    """
-
-    def __init__(self, spark: SparkSession, path: str):
-        self._spark = spark
-        self._log = BatchLog(spark, path)
-        self._written: list[Folder] = []
-
-    def received(self, label: str) -> DataFrame | None:
-        """What the batch before this one left, or None for the first batch."""
-        earlier = [other for other in self._log.labels() if other < label]
-        return self._spark.read.parquet(self._log.batch(earlier[-1]).path) if earlier else None
-
-    def pass_on(self, rows: DataFrame, label: str) -> None:
-        """Leave `rows` for the batch after this one."""
-        if self._log.batch(label).exists():
-            return
-        self._log.append(rows, label)
-        self._written.append(self._log.batch(label))
-        if len(self._written) > 2:
-            self._written.pop(0).remove()
+        return stream_files(self._spark, self._folder.create().path, schema)

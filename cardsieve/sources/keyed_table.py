@@ -1,11 +1,15 @@
-"""Upserts into a Parquet table, at a cost that follows the size of the change."""
+"""Upserts into a Parquet table, writing only what changed."""
 
+import re
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
+from cardsieve.schemas import conform
 from cardsieve.sources.batch_log import BatchLog
+from cardsieve.sources.tables import empty_table
 
 _FULL, _CHANGES = "full", "changes"
 
@@ -21,14 +25,26 @@ class KeyedTable:
     Args:
         spark: the session that reads the table.
         path: the table's folder.
+        schema: its columns.
         keys: the columns that identify a row. They must not be null.
+        partition_by: columns by which to divide the files, so that a narrowed read can skip some.
         compact_every: the number of loads from one full copy to the next.
     """
 
-    def __init__(self, spark: SparkSession, path: str, keys: Sequence[str], compact_every: int = 16):
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: StructType,
+        keys: Sequence[str],
+        partition_by: Sequence[str] = (),
+        compact_every: int = 16,
+    ):
         self._spark = spark
         self._path = path
+        self._schema = schema
         self._keys = list(keys)
+        self._partition_by = partition_by
         self._compact_every = compact_every
         self._log = BatchLog(spark, path)
 
@@ -42,34 +58,35 @@ class KeyedTable:
         `narrow` filters the stored versions before they are compared, which saves shuffling the whole
         table. It may look only at columns whose value never changes for a key.
         """
-        live = self._live_labels()
+        live = [self._log.batch(label).path for label in self._live_labels()]
         if not live:
-            raise FileNotFoundError(f"nothing has been loaded into {self._path}")
-        versions = self._spark.read.option("basePath", self._path).parquet(*(self._log.batch(x).path for x in live))
+            return empty_table(self._spark, self._schema)
+        versions = self._spark.read.schema(self._schema).option("basePath", self._path).parquet(*live)
         if narrow is not None:
             versions = narrow(versions)
         if len(live) > 1:
             age = F.row_number().over(Window.partitionBy(*self._keys).orderBy(F.desc("batch")))
             versions = versions.withColumn("_age", age).where(F.col("_age") == 1)
-        return versions.drop("batch", "_age")
+        return versions.select(*self._schema.names)
 
     def upsert(self, rows: DataFrame, load: str) -> None:
         """Store `rows`, one per key, in place of those with the same keys, and keep all others."""
+        if not re.fullmatch(r"[\w.-]+", load):
+            raise ValueError(f"{load!r} cannot be part of a folder's name")
         if load in self.loads():
             return
-        live = self._live_labels()
+        rows, live = conform(rows, self._schema), self._live_labels()
         number = int(live[-1].split("-")[0]) + 1 if live else 0
         kind = _CHANGES if 0 < len(live) < self._compact_every else _FULL
         if live and kind == _FULL:
             rows = rows.unionByName(self.read().join(rows, self._keys, "left_anti"))
-        self._log.append(rows, f"{number:012d}-{kind}-{load}")
+        self._log.append(rows, f"{number:012d}-{kind}-{load}", partition_by=self._partition_by)
 
     def merge(self, rows: DataFrame, load: str, **combined: Column) -> None:
         """Upsert the `combined` aggregates of `rows` and the stored rows that have the same keys."""
-        if self.loads():
-            touched = rows.select(*self._keys).distinct()
-            rows = self.read(lambda stored: stored.join(touched, self._keys, "left_semi")).unionByName(rows)
-        self.upsert(rows.groupBy(*self._keys).agg(*(value.alias(name) for name, value in combined.items())), load)
+        touched = rows.select(*self._keys).distinct()
+        both = rows.unionByName(self.read(lambda stored: stored.join(touched, self._keys, "left_semi")))
+        self.upsert(both.groupBy(*self._keys).agg(*(value.alias(name) for name, value in combined.items())), load)
 
     def superseded(self) -> list[str]:
         """Folders whose files no new reader opens. They are left for a retention policy to empty."""

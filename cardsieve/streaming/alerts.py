@@ -5,14 +5,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from cardsieve.functions import money
-from cardsieve.functions.clock import millis, millis_between, period_start
+from cardsieve.functions.clock import millis_between, period_start
 from cardsieve.functions.predicates import countable, first_match, over_limit
 from cardsieve.operators.velocity import CARD_PERIOD, count_trailing, with_period
 from cardsieve.rules import ACCEPTED, DEFAULT_RULES, FLAGGED, Rules
 from cardsieve.schemas import ARRIVAL_ORDER
-from cardsieve.sources.batch_log import BatchLog, Handover
-from cardsieve.sources.storage import cached
-from cardsieve.streaming import runner
+from cardsieve.sources.batch_log import BatchLog
+from cardsieve.streaming.lookback import start_with_lookback
 from cardsieve.streaming.runner import Run
 from cardsieve.streaming.screening import period_end
 from cardsieve.streaming.totals import RunningTotals
@@ -44,27 +43,12 @@ def start_velocity_alerts(txns: DataFrame, output: BatchLog, run: Run, rules: Ru
 
 
 def start_trailing_counts(txns: DataFrame, output: BatchLog, run: Run, rules: Rules = DEFAULT_RULES) -> StreamingQuery:
-    """Route each counted transaction by its card's arrivals over the trailing period.
+    """Append each counted transaction's `trailing_count` of its card's arrivals, and the route that it gives."""
 
-    A total cannot say how many arrivals are about to leave the window, so each batch hands the next
-    one a table of recent arrivals, counted per card and millisecond, in the checkpoint folder.
-    """
-    recent = Handover(txns.sparkSession, f"{run.checkpoint}/recent-arrivals")
-    memory = millis(rules.period + run.disorder)
+    def routed(batch: DataFrame, recent: DataFrame) -> DataFrame:
+        counts = count_trailing(batch, rules.period, "ingest_ts", history=recent)
+        route = first_match({FLAGGED: over_limit(rules, "trailing_count")}, otherwise=ACCEPTED)
+        return counts.select("seq", "card_id", "trailing_count", route.alias("route"))
 
-    def write(batch: DataFrame, label: str) -> None:
-        with cached(batch):
-            history = recent.received(label)
-            counts = count_trailing(batch, rules.period, "ingest_ts", history)
-            route = first_match({FLAGGED: over_limit(rules, "trailing_count")}, otherwise=ACCEPTED)
-            output.append(counts.select("seq", "card_id", "trailing_count", route.alias("route")), label)
-
-            arrivals = batch.select("card_id", "ingest_ts", F.lit(1).cast("long").alias("txns"))
-            if history is not None:
-                arrivals = arrivals.unionByName(history)
-            newest = batch.agg(F.max(F.unix_millis("ingest_ts"))).first()[0]
-            if newest is not None:
-                arrivals = arrivals.where(F.unix_millis("ingest_ts") > newest - memory)
-            recent.pass_on(arrivals.groupBy("card_id", "ingest_ts").agg(F.sum("txns").alias("txns")), label)
-
-    return runner.start(txns.where(countable(rules)).select("card_id", *ARRIVAL_ORDER), write, run)
+    counted = txns.where(countable(rules)).select("card_id", *ARRIVAL_ORDER)
+    return start_with_lookback(counted, "card_id", rules.period, routed, output, run)

@@ -5,17 +5,22 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import ArrayType, DateType, LongType, StringType, TimestampType
 
 from cardsieve.functions import money
 from cardsieve.functions.clock import DAY, HOUR, interval, utc_day
 from cardsieve.rules import DEFAULT_RULES, Rules
-from cardsieve.schemas import ARRIVAL_ORDER
+from cardsieve.schemas import ARRIVAL_ORDER, schema_of
 from cardsieve.sources.keyed_table import KeyedTable
-from cardsieve.sources.storage import cached
 from cardsieve.streaming import runner
 from cardsieve.streaming.runner import Run
 from cardsieve.streaming.screening import start_verdicts
 
+_WINDOWS = schema_of(window_start=TimestampType(), reason=StringType(), txns=LongType(), total_amount=money.MONEY)
+_DAYS = schema_of(
+    ingest_day=DateType(), candidates=ArrayType(schema_of(item=StringType(), count=LongType())), day_txns=LongType()
+)
+
 
 class VerdictMonitor:
     """Transactions and amount per verdict, over sliding windows of arrival time. Open windows are included."""
@@ -23,7 +28,7 @@ class VerdictMonitor:
     def __init__(
         self, spark: SparkSession, path: str, length: timedelta = HOUR, slide: timedelta = timedelta(minutes=15)
     ):
-        self._table = KeyedTable(spark, path, ["window_start", "reason"])
+        self._table = KeyedTable(spark, path, _WINDOWS, ["window_start", "reason"])
         self._window = F.window("ingest_ts", interval(length), interval(slide))
 
     def start(self, txns: DataFrame, run: Run, rules: Rules = DEFAULT_RULES) -> StreamingQuery:
@@ -35,7 +40,7 @@ class VerdictMonitor:
                 .agg(F.count("*").alias("txns"), F.sum(money.exact()).alias("total_amount"))
                 .select(F.col("window.start").alias("window_start"), "reason", "txns", "total_amount")
             )
-            with cached(changes):
+            with runner.computed(changes):
                 self._table.merge(changes, label, txns=F.sum("txns"), total_amount=F.sum("total_amount"))
 
         needed = txns.select("card_id", "amount", "purchase_ts", "country", "txn_count", *ARRIVAL_ORDER)
@@ -56,7 +61,7 @@ class HotCards:
     _COUNTERS = 30
 
     def __init__(self, spark: SparkSession, path: str, share: float = 0.01):
-        self._table = KeyedTable(spark, path, ["ingest_day"], compact_every=1)
+        self._table = KeyedTable(spark, path, _DAYS, ["ingest_day"], compact_every=1)
         self._share = share
 
     def start(self, txns: DataFrame, run: Run) -> StreamingQuery:
@@ -72,9 +77,7 @@ class HotCards:
         )
 
         def write(changed: DataFrame, label: str) -> None:
-            with cached(changed):
-                # Spark commits state only for a batch that is computed, which a replayed load would skip.
-                changed.count()
+            with runner.computed(changed):
                 self._table.upsert(changed, label)
 
         return runner.start(days, write, run, output_mode="update")

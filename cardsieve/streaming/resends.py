@@ -6,50 +6,29 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from cardsieve.functions.clock import interval, millis, millis_between, period_index
+from cardsieve.functions.clock import millis, millis_between
 from cardsieve.functions.content import content_digest
-from cardsieve.operators.skew import lookup_join
+from cardsieve.operators.running import previous, running
+from cardsieve.schemas import ARRIVAL_ORDER
 from cardsieve.sources.batch_log import BatchLog
-from cardsieve.sources.storage import cached
-from cardsieve.streaming import runner
+from cardsieve.streaming.lookback import start_with_lookback
+from cardsieve.streaming.runner import Run
 
 
 def start_dropping_resends(
-    txns: DataFrame, output: BatchLog, run: runner.Run, memory: timedelta = timedelta(minutes=15)
+    txns: DataFrame, output: BatchLog, run: Run, memory: timedelta = timedelta(minutes=15)
 ) -> StreamingQuery:
     """Append the transactions whose content did not also arrive in the `memory` before them.
 
     Every copy, dropped or not, extends the memory, and exactly the first copy is kept. Spark's
-    `dropDuplicatesWithinWatermark` promises neither. So each content is aggregated over windows of
-    twice the memory that slide by half their length. Of a window's second half only the first
-    arrival can be new, and it is if the last arrival of the first half lies long enough before it.
+    `dropDuplicatesWithinWatermark` promises neither.
     """
-    in_second_half = millis_between("window.start", "arrived") >= millis(memory)
-    halves = (
-        txns.withColumns({"content": content_digest(), "arrived": F.col("ingest_ts")})
-        .withWatermark("ingest_ts", interval(run.disorder))
-        .withColumn("window", F.window("ingest_ts", interval(2 * memory), interval(memory)))
-        .groupBy("content", "window")
-        .agg(
-            F.max(F.when(~in_second_half, F.col("arrived"))).alias("last_before"),
-            F.min(F.when(in_second_half, F.struct("arrived", "seq"))).alias("first"),
-        )
-    )
-    silence = millis_between("last_before", "first.arrived")
-    tracked = halves.where(F.col("first").isNotNull()).select(
-        "content",
-        (F.unix_millis("window.start") + millis(memory)).alias("half"),
-        F.when(silence.isNull() | (silence > millis(memory)), F.col("first.seq")).alias("new_seq"),
-    )
-
-    def write(mixed: DataFrame, label: str) -> None:
-        with cached(mixed):
-            is_row = F.col("seq").isNotNull()
-            known = mixed.where(~is_row).select("content", "half", "new_seq", F.lit(True).alias("is_tracked"))
-            rows = lookup_join(mixed.where(is_row).drop("new_seq"), known, ["content", "half"], "seq", "left")
-            # A row behind the watermark has no state to be compared with, and is kept.
-            kept = rows.where(F.col("is_tracked").isNull() | (F.col("seq") == F.col("new_seq")))
-            output.append(kept.select(*txns.columns), label)
-
-    keyed = txns.withColumns({"content": content_digest(), "half": period_index("ingest_ts", memory) * millis(memory)})
-    return runner.start(keyed.unionByName(tracked, allowMissingColumns=True), write, run, output_mode="update")
+
+    def originals(batch: DataFrame, recent: DataFrame) -> DataFrame:
+        arrivals = batch.unionByName(recent.drop("txns"), allowMissingColumns=True)
+        seen = running(arrivals, ["content"], ARRIVAL_ORDER, last_seen=previous(F.col("ingest_ts")))
+        silence = millis_between("last_seen", "ingest_ts")
+        is_new = silence.isNull() | (silence > millis(memory))
+        return seen.where(F.col("seq").isNotNull() & is_new).select(*txns.columns)
+
+    return start_with_lookback(txns.withColumn("content", content_digest()), "content", memory, originals, output, run)

@@ -5,7 +5,7 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import LongType, StringType, TimestampType
+from pyspark.sql.types import BooleanType, LongType, StringType, TimestampType
 
 from cardsieve.functions.clock import WEEK, interval, millis_between
 from cardsieve.functions.predicates import is_flagged
@@ -13,12 +13,13 @@ from cardsieve.rules import DEFAULT_RULES, Rules
 from cardsieve.schemas import ARRIVAL_ORDER, schema_of
 from cardsieve.sources.batch_log import BatchLog
 from cardsieve.sources.keyed_table import KeyedTable
-from cardsieve.sources.storage import cached
 from cardsieve.streaming import runner
 from cardsieve.streaming.runner import Run
 from cardsieve.streaming.screening import start_verdicts
 
-FLAG = schema_of(seq=LongType(), reason=StringType(), ingest_ts=TimestampType())
+_FLAG = schema_of(seq=LongType(), reason=StringType(), ingest_ts=TimestampType())
+_DECISION = schema_of(wait_ms=LongType(), review_id=LongType(), is_fraud=BooleanType())
+_OUTCOME = schema_of(seq=LongType(), reason=StringType(), decision=_DECISION)
 
 
 class FlagOutcomes:
@@ -32,7 +33,7 @@ class FlagOutcomes:
 
     def __init__(self, spark: SparkSession, path: str, deadline: timedelta = WEEK, lanes: int = 4):
         self._flags = BatchLog(spark, f"{path}/flags")
-        self._outcomes = KeyedTable(spark, f"{path}/outcomes", ["seq", "reason"])
+        self._outcomes = KeyedTable(spark, f"{path}/outcomes", _OUTCOME, ["seq", "reason"])
         self._deadline = deadline
         self._lanes = lanes
 
@@ -40,14 +41,14 @@ class FlagOutcomes:
         """Screen transactions and log the flagged ones."""
 
         def write(verdicts: DataFrame, label: str) -> None:
-            self._flags.append(verdicts.where(is_flagged()).select(*FLAG.names), label)
+            self._flags.append(verdicts.where(is_flagged()).select(*_FLAG.names), label)
 
         needed = txns.select("card_id", "purchase_ts", "country", "txn_count", *ARRIVAL_ORDER)
         return start_verdicts(needed, write, run, rules)
 
     def start_matching(self, reviews: DataFrame, run: Run) -> StreamingQuery:
         """Join flags with reviews. Each side is forgotten once the slower stream has passed its reach."""
-        flags = self._flags.stream(FLAG)
+        flags = self._flags.stream(_FLAG)
         waiting = flags.withWatermark("ingest_ts", interval(run.disorder)).withColumn(
             "lane", F.explode(F.sequence(F.lit(0), F.lit(self._lanes - 1)))
         )
@@ -67,13 +68,12 @@ class FlagOutcomes:
         decided = waiting.join(findings, decides).select("seq", "reason", decision.alias("decision"))
 
         def write(events: DataFrame, label: str) -> None:
-            with cached(events):
-                # Spark commits state only for a batch that is computed, which a replayed load would skip.
-                events.count()
+            with runner.computed(events):
                 self._outcomes.merge(events, label, decision=F.min("decision"))
 
         return runner.start(decided.unionByName(flags.drop("ingest_ts"), allowMissingColumns=True), write, run)
 
     def read(self) -> DataFrame:
         """One row per flag. The decision's columns are null while the flag is open or overdue."""
-        return self._outcomes.read().select("seq", "reason", "decision.review_id", "decision.is_fraud", "decision.wait_ms")
+        decision = (f"decision.{name}" for name in ("review_id", "is_fraud", "wait_ms"))
+        return self._outcomes.read().select("seq", "reason", *decision)

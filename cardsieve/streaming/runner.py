@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from cardsieve.functions.clock import interval
+from cardsieve.sources.storage import cached
 
 BatchWriter = Callable[[DataFrame, str], None]
 
@@ -63,6 +64,14 @@ def batch_id(label: str) -> int:
     return int(label.rpartition("-")[2])
 
 
+@contextmanager
+def computed(batch: DataFrame) -> Iterator[DataFrame]:
+    """Compute a batch once and in full, as Spark commits state only then, even if the writer goes on to skip it."""
+    with cached(batch):
+        batch.write.format("noop").mode("append").save()
+        yield batch
+
+
 @contextmanager
 def _unless_set(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Apply the settings that the user left open, just long enough for a query to copy them."""

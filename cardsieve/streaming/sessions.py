@@ -66,9 +66,10 @@ class CardSessions:
 
     def read(self) -> DataFrame:
         """The closed sessions, and the open ones if they were stored after the latest batch."""
-        sessions = self.closed.read()
-        still_open = self._open.batch(self.closed.labels()[-1])
-        return sessions.unionByName(self._spark.read.parquet(still_open.path)) if still_open.exists() else sessions
+        sessions, latest = self.closed.read(), self.closed.labels()[-1]
+        if latest in self._open.labels():
+            return sessions.unionByName(self._open.read_batch(latest, sessions.schema))
+        return sessions
 
     def _described(self) -> list[Column]:
         """The output columns, from an aggregated session or from its buffer in the state store."""

@@ -5,13 +5,14 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import LongType, StringType, TimestampType
 
 from cardsieve.functions import money
 from cardsieve.functions.clock import period_start
 from cardsieve.operators import codec
 from cardsieve.operators.summaries import as_summaries, latest_summaries
 from cardsieve.operators.velocity import CARD_PERIOD, with_period
-from cardsieve.schemas import ARRIVAL_ORDER
+from cardsieve.schemas import ARRIVAL_ORDER, schema_of
 from cardsieve.sources.batch_log import BatchLog
 from cardsieve.sources.keyed_table import KeyedTable
 from cardsieve.sources.storage import cached
@@ -19,6 +20,13 @@ from cardsieve.streaming import runner
 from cardsieve.streaming.runner import Run
 from cardsieve.streaming.totals import RunningTotals
 
+_LIFETIME_TOTALS = schema_of(
+    card_id=StringType(),
+    purchase_total=money.MONEY,
+    total_txns=LongType(),
+    new_txns=LongType(),
+    last_ingest_ts=TimestampType(),
+)
 _OPENING_LOAD = "opening"
 
 
@@ -63,7 +71,7 @@ class LifetimeTotals:
     """A stored table of each card's totals: its last published summary plus the transactions since."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self._table = KeyedTable(spark, path, ["card_id"])
+        self._table = KeyedTable(spark, path, _LIFETIME_TOTALS, ["card_id"])
 
     def open(self, summary_records: DataFrame, quarantine: BatchLog) -> None:
         """Load the opening totals from published summaries. Doing so again changes nothing."""
