@@ -1,8 +1,8 @@
 """Groups of cards with similar volume, spend and burstiness."""
 
 from pyspark.ml import PipelineModel
-from pyspark.ml.clustering import KMeans, KMeansModel
-from pyspark.ml.feature import StandardScaler, VectorAssembler
+from pyspark.ml.clustering import KMeans
+from pyspark.ml.feature import SQLTransformer, StandardScaler, VectorAssembler
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -32,17 +32,18 @@ def card_traits(txns: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
 
 def fit_segments(traits: DataFrame, path: str, segments: int = 6, restarts: int = 3) -> None:
     """Scale the traits, run k-means from several starts, and save the scaling with the best means at `path`."""
+    if not any(traits.agg(*(F.min(trait) < F.max(trait) for trait in TRAITS)).first()):
+        # Spark's k-means needs two points that differ.
+        PipelineModel([SQLTransformer(statement="SELECT *, 0 AS segment FROM __THIS__")]).save(path)
+        return
     assembler = VectorAssembler(inputCols=list(TRAITS), outputCol="traits")
     scaler = StandardScaler(inputCol="traits", outputCol="scaled", withMean=True).fit(assembler.transform(traits))
+    k_means = KMeans(featuresCol="scaled", predictionCol="segment", k=segments, initSteps=5, tol=0.02, maxIter=100)
     with cached(scaler.transform(assembler.transform(traits)).select("scaled")) as points:
-        fits = [_k_means(points, segments, seed) for seed in range(restarts)]
+        fits = [k_means.fit(points, {k_means.seed: seed}) for seed in range(restarts)]
     PipelineModel([assembler, scaler, min(fits, key=lambda fit: fit.summary.trainingCost)]).save(path)
 
 
-def _k_means(points: DataFrame, segments: int, seed: int) -> KMeansModel:
-    return KMeans(featuresCol="scaled", predictionCol="segment", k=segments, seed=seed, tol=0.02, maxIter=100).fit(points)
-
-
 def assign_segments(traits: DataFrame, path: str) -> DataFrame:
     """Add the `segment` whose saved mean is nearest, for known and new cards alike."""
     return PipelineModel.load(path).transform(traits).select(*traits.columns, "segment")
@@ -51,7 +52,5 @@ def assign_segments(traits: DataFrame, path: str) -> DataFrame:
 def segment_cards(txns: DataFrame, path: str, segments: int = 6, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Learn segments from the cards of `txns`, save them at `path`, and return each card's traits and segment."""
     traits = materialize(card_traits(txns, rules))
-    if traits.isEmpty():
-        return traits.withColumn("segment", F.lit(0))
     fit_segments(traits, path, segments)
     return assign_segments(traits, path)

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
 from cardsieve.functions import strict_json
+from cardsieve.functions.barrier import opaque
 from cardsieve.functions.predicates import first_match, missing_value
 from cardsieve.rules import DEFAULT_RULES, Rules
 from cardsieve.schemas import RECORD, RECORD_ARRIVAL_ORDER, schema_of
@@ -73,9 +74,7 @@ def decode(records: DataFrame, fields: WireFormat) -> DataFrame:
     rows = records
     for columns in (*_parsing_steps(fields), *_typing_steps(fields)):
         rows = rows.withColumns(columns)
-    # A filter pushed below these projections would parse the payload again for every field that
-    # it mentions. Filters stop at a generator, so the result is passed through one.
-    return rows.select(*records.columns, F.inline(F.array("_decoded")))
+    return rows.select(*records.columns, opaque("_decoded").alias("_decoded")).select(*records.columns, "_decoded.*")
 
 
 @cache

@@ -13,6 +13,8 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from cardsieve.functions.barrier import opaque
+
 MIN_PIECE_ROWS_SETTING = "spark.cardsieve.minPieceRows"
 DEFAULT_MIN_PIECE_ROWS = 20_000
 
@@ -35,10 +37,7 @@ class Cuts:
     most_cuts: int
 
     def place(self, rows: DataFrame, hot_only: bool = False) -> DataFrame:
-        """Add `_piece`: null outside hot groups, else the number of cuts at or before the row.
-
-        Use `hot_only` rather than a filter on `_piece`, which Spark would inline into every step of the search.
-        """
+        """Add `_piece`: the number of cuts at or before the row, or null outside hot groups."""
         cuts, piece = F.col("_cuts"), F.col(PIECE)
         joined = with_group_facts(rows, self.keys, self.table, "inner" if hot_only else "left")
         placed = joined.withColumn(PIECE, F.when(cuts.isNotNull(), 0))
@@ -47,7 +46,7 @@ class Cuts:
             further = piece + (1 << bit)
             passed = F.get(cuts, further - 1) <= F.struct(*self.order)
             placed = placed.withColumn(PIECE, F.when(passed, further).otherwise(piece))
-        return placed.drop("_cuts")
+        return placed.drop("_cuts").withColumn(PIECE, opaque(piece))
 
 
 def find_cuts(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Cuts | None:

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import MapType, StringType
 
 from cardsieve.functions import strict_json
+from cardsieve.functions.barrier import opaque
 from cardsieve.functions.clock import DAY, millis, millis_between, period_index, utc_day
 from cardsieve.functions.predicates import stageable
 from cardsieve.functions.sharding import jvm_string_hash, shard_of, shard_of_hash
@@ -142,7 +143,7 @@ def field_usage(records: DataFrame) -> DataFrame:
     names = F.col("names")
     objects = (
         records.withColumn("parsed", strict_json.parse_enclosed(strict_json.mark_scalars(codec.payload_text()), shape))
-        .select("ingest_ts", F.explode(F.array(strict_json.sole_object(F.col("parsed"), shape))).alias("members"))
+        .select("ingest_ts", opaque(strict_json.sole_object(F.col("parsed"), shape)).alias("members"))
         .select(
             "ingest_ts",
             # A parsed map keeps repeated names. Reversed, the first one found is the last one written.

@@ -56,11 +56,12 @@ class RunningTotals:
         return runner.start(mixed_stream, write_with_totals, run, output_mode="update")
 
     def _totals(self, stream: DataFrame, disorder: timedelta) -> DataFrame:
-        groups: list[Column | str] = list(self.keys)
+        groups = list(self.keys)
         if self.expires is not None:
             stream = stream.withWatermark("ingest_ts", interval(disorder))
             # State is evicted by the grouping column that carries the watermarked column's metadata.
-            groups.append(self.expires.alias("_expires", metadata=stream.schema["ingest_ts"].metadata))
+            stream = stream.select("*", self.expires.alias("_expires", metadata=stream.schema["ingest_ts"].metadata))
+            groups.append("_expires")
         return (
             stream.where(self.where)
             .groupBy(*groups)
