@@ -7,6 +7,8 @@ from cardsieve.operators.running import Frame, min_of, running
 from cardsieve.operators.skew import find_hot_groups, salted_join
 from cardsieve.sources.storage import materialize
 
+_HOPS_PER_PLAN = 10
+
 
 def smallest_connected(edges: DataFrame) -> DataFrame:
     """For undirected edges `a`-`b`, give every `node` but the smallest of its component that `root`.
@@ -81,7 +83,10 @@ def spread_from_sources(edges: DataFrame, steps: int, damping: float) -> DataFra
         )
     }
     source, target = "left", "right"
-    for _ in range(steps):
+    for step in range(1, steps + 1):
+        # The side before the last hop is read twice, and a long run must not grow one endless plan.
+        if step == steps or step % _HOPS_PER_PLAN == 0:
+            sides[source] = materialize(sides[source])
         shares = sides[source].select(source, *((F.col(c) / F.col("degree")).alias(c) for c in ("behind", "ahead")))
         restart = (1 - damping) * start if target == "left" else F.lit(0.0)
         sides[target] = (

@@ -54,7 +54,7 @@ class VerdictTable:
 
     def load(self, increment: DataFrame, name: str) -> None:
         """Load one increment, atomically. Neither a name nor a transaction counts twice."""
-        if name in self.loads():
+        if self._table.has_loaded(name):
             return
         rows = with_period(prescreen(increment, self._rules), self._rules.period).select(
             "seq",

@@ -5,37 +5,42 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cardsieve.functions.predicates import first_match
 from cardsieve.operators import codec
 from cardsieve.operators.summaries import final_summaries
 from cardsieve.rules import DEFAULT_RULES, QUARANTINE, Rules
 from cardsieve.schemas import RECORD, conform
-from cardsieve.sources.storage import cached, write_table
+from cardsieve.sources.storage import write_table
+
+TYPED = "typed"
 
 
 @dataclass(frozen=True)
 class Ingested:
-    """The two tables of an ingest. Every input row is in exactly one of them."""
+    """The two outcomes of an ingest. Every input row is in exactly one of them."""
 
     typed: DataFrame
     quarantine: DataFrame
 
 
 def ingest_transactions(records: DataFrame, output: str, rules: Rules = DEFAULT_RULES) -> Ingested:
-    """Write the records that can be screened to `typed` in `output`, and the others to `quarantine`."""
+    """Write the records that can be screened to `route=typed` in `output`, and the others to `route=quarantine`."""
     return _split(codec.decode_transactions(conform(records, RECORD), rules), output)
 
 
 def ingest_summaries(records: DataFrame, output: str) -> Ingested:
-    """Write the card summaries that have a card to `typed` in `output`, and the others to `quarantine`."""
+    """Write the summaries that have a card to `route=typed` in `output`, and the others to `route=quarantine`."""
     return _split(codec.decode_with_card(conform(records, RECORD), codec.SUMMARY_FIELDS), output)
 
 
 def _split(decoded: DataFrame, output: str) -> Ingested:
-    with cached(codec.without_usable_payloads(decoded)) as rows:
-        return Ingested(
-            write_table(codec.usable(rows), f"{output}/typed"),
-            write_table(codec.rejected(rows), f"{output}/{QUARANTINE}"),
-        )
+    """Write both outcomes in one pass, so that nothing is cached, shuffled or decoded twice."""
+    route = first_match({TYPED: F.col("cause").isNull()}, otherwise=QUARANTINE)
+    written = write_table(codec.without_usable_payloads(decoded).withColumn("route", route), output, ["route"])
+    return Ingested(
+        codec.usable(written.where(F.col("route") == TYPED)).drop("route"),
+        codec.rejected(written.where(F.col("route") == QUARANTINE)),
+    )
 
 
 def export_transactions(txns: DataFrame, output: str) -> DataFrame:

@@ -4,14 +4,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cardsieve.queries import common_sql as sql
 from cardsieve.reports import feeds
-from cardsieve.sources.tables import read_table, read_transactions
+from cardsieve.sources.tables import read_records, read_table, read_transactions
 
 _STAGED_PARTITIONS = 16
 
 
 def screen_strict_halt(spark: SparkSession, data_dir: str) -> DataFrame:
     """The record at which strict screening would stop each partition, and the backlog behind it."""
-    return feeds.strict_halts(read_table(spark, data_dir, "txn_records"))
+    return feeds.strict_halts(read_records(spark, data_dir))
 
 
 SCREEN_STRICT_HALT_SQL = f"""
@@ -41,7 +41,7 @@ GROUP BY partition_id"""
 
 def staged_placement_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cards with staged records in the wrong partition, and the flags that this could cost."""
-    return feeds.misplaced_cards(read_table(spark, data_dir, "staged_records"), _STAGED_PARTITIONS)
+    return feeds.misplaced_cards(read_records(spark, data_dir, "staged_records"), _STAGED_PARTITIONS)
 
 
 STAGED_PLACEMENT_AUDIT_SQL = f"""
@@ -94,7 +94,7 @@ FROM delays GROUP BY ingest_day"""
 
 def payload_field_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each field name and JSON type in the raw feed, to detect drift in what senders write."""
-    return feeds.field_usage(read_table(spark, data_dir, "txn_records"))
+    return feeds.field_usage(read_records(spark, data_dir))
 
 
 PAYLOAD_FIELD_PROFILE_SQL = f"""

@@ -8,14 +8,14 @@ from cardsieve.plans import interchange
 from cardsieve.queries import common_sql as sql
 from cardsieve.schemas import RECORD_POSITION
 from cardsieve.sources.storage import scratch_path
-from cardsieve.sources.tables import read_table, read_transactions
+from cardsieve.sources.tables import on_all_cores, read_records, read_transactions
 
 TYPED_COLUMNS = (*RECORD_POSITION, "ingest_ts", "msg_key", *(field.column for field in codec.TRANSACTION_FIELDS))
 _SUMMARY_COLUMNS = tuple(field.column for field in codec.SUMMARY_FIELDS)
 
 
 def _ingested(spark: SparkSession, data_dir: str) -> interchange.Ingested:
-    return interchange.ingest_transactions(read_table(spark, data_dir, "txn_records"), scratch_path(spark, "ingest"))
+    return interchange.ingest_transactions(read_records(spark, data_dir), scratch_path(spark, "ingest"))
 
 
 def ingest_json(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -40,7 +40,8 @@ FROM decoded WHERE cause IS NOT NULL"""
 
 def export_json(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the transactions as JSON records, and show each payload beside what decoding it gives."""
-    records = interchange.export_transactions(read_transactions(spark, data_dir), scratch_path(spark, "export"))
+    txns = on_all_cores(read_transactions(spark, data_dir))
+    records = interchange.export_transactions(txns, scratch_path(spark, "export"))
     as_text = {name: F.col(name).cast("string") for name in ("msg_key", "payload")}
     return (
         codec.decode(records, codec.TRANSACTION_FIELDS)
@@ -52,7 +53,7 @@ def export_json(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def summary_ingest_json(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every raw card summary with its status, and its typed values if it is usable."""
-    records = read_table(spark, data_dir, "summary_records")
+    records = read_records(spark, data_dir, "summary_records")
     tables = interchange.ingest_summaries(records, scratch_path(spark, "ingest"))
     usable = tables.typed.select(*RECORD_POSITION, F.lit("ok").alias("status"), *_SUMMARY_COLUMNS)
     unusable = tables.quarantine.select(*RECORD_POSITION, F.col("cause").alias("status"))

@@ -14,7 +14,7 @@ from cardsieve.rules import ACCEPTED, AS_CODED_RULES, BANNED_COUNTRY, FLAGGED, Q
 from cardsieve.schemas import RECORD_POSITION
 from cardsieve.sources.replay import Replay
 from cardsieve.sources.storage import scratch_path
-from cardsieve.sources.tables import read_table, stream_table
+from cardsieve.sources.tables import read_records, stream_records, stream_table
 from cardsieve.sources.topics import FolderTopics
 from cardsieve.streaming.audit import start_audit
 from cardsieve.streaming.ingest import start_ingest
@@ -39,13 +39,13 @@ def _consumed(topics: FolderTopics, *routes: str) -> DataFrame:
 
 def _screened(spark: SparkSession, data_dir: str, job: Screening) -> FolderTopics:
     topics = _new_topics(spark)
-    play(read_table(spark, data_dir, "txn_records"), lambda records, run: job.start(records, topics, run))
+    play(read_records(spark, data_dir), lambda records, run: job.start(records, topics, run))
     return topics
 
 
 def _staged(spark: SparkSession, data_dir: str) -> FolderTopics:
     topics = _new_topics(spark)
-    _AS_CODED.start_stage_one(stream_table(spark, data_dir, "txn_records"), topics, new_run(spark)).awaitTermination()
+    _AS_CODED.start_stage_one(stream_records(spark, data_dir), topics, new_run(spark)).awaitTermination()
     return topics
 
 
@@ -58,12 +58,12 @@ def _typed(decoded: DataFrame) -> DataFrame:
 
 def source_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the input topic from its earliest record into a typed table."""
-    return _typed(codec.decode_transactions(stream_table(spark, data_dir, "txn_records")))
+    return _typed(codec.decode_transactions(stream_records(spark, data_dir)))
 
 
 def source_staged(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the staging topic from its earliest record into a typed table, as the counting stage sees it."""
-    return _typed(codec.decode_with_card(stream_table(spark, data_dir, "staged_records"), codec.TRANSACTION_FIELDS))
+    return _typed(codec.decode_with_card(stream_records(spark, data_dir, "staged_records"), codec.TRANSACTION_FIELDS))
 
 
 SOURCE_STAGED_SQL = f"""
@@ -149,7 +149,7 @@ FROM usable JOIN hashes USING (card_id) WHERE NOT banned"""
 def screen_velocity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run stage two alone: count the staged records by arrival time and route them by the threshold."""
     topics = _new_topics(spark)
-    staged = read_table(spark, data_dir, "staged_records")
+    staged = read_records(spark, data_dir, "staged_records")
     play(staged, lambda records, run: _AS_CODED.start_stage_two(records, topics, run))
     return _consumed(topics, FLAGGED, ACCEPTED).select(*_SCREENED).drop("country", "reason")
 
@@ -167,7 +167,7 @@ FROM (
 def screen_two_stage_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run both stages, linked only by the staging topic, and account per day for every record that they wrote."""
     topics, first, second = _new_topics(spark), new_run(spark), new_run(spark)
-    replay = Replay(read_table(spark, data_dir, "txn_records"))
+    replay = Replay(read_records(spark, data_dir))
     for _ in replay.deliveries():
         _AS_CODED.start_stage_one(replay.stream, topics, first).awaitTermination()
         _AS_CODED.start_stage_two(topics.stream(STAGING), topics, second).awaitTermination()

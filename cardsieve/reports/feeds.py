@@ -14,7 +14,6 @@ from cardsieve.functions.predicates import stageable
 from cardsieve.functions.sharding import jvm_string_hash, shard_of, shard_of_hash
 from cardsieve.operators import codec
 from cardsieve.operators.running import Frame, OrderedGroups, max_of, previous, running, sum_of
-from cardsieve.operators.skew import lookup_join
 from cardsieve.operators.velocity import CARD_PERIOD, with_period
 from cardsieve.rules import DEFAULT_RULES, Rules
 from cardsieve.schemas import ARRIVAL_ORDER, RECORD_POSITION
@@ -43,6 +42,7 @@ def offset_gaps(records: DataFrame) -> DataFrame:
 
 def strict_halts(records: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Per partition, the first unusable record, at which strict screening would stop, and the backlog from there."""
+    # One row per partition. Once it is stored Spark knows how small it is, and broadcasts it.
     halts = materialize(
         codec.rejected(codec.decode_transactions(records, rules))
         .groupBy("partition_id")
@@ -50,8 +50,9 @@ def strict_halts(records: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     )
     blocked = F.count_if(F.col("msg_offset") >= F.col("halt_offset"))
     return (
-        lookup_join(records.select(*RECORD_POSITION), halts, ["partition_id"], "msg_offset", "left")
+        records.select(*RECORD_POSITION)
         .distinct()
+        .join(halts, "partition_id", "left")
         .groupBy(*halts.columns)
         .agg((F.count("*") - blocked).alias("records_passed"), blocked.alias("records_blocked"))
     )

@@ -32,9 +32,9 @@ class BatchLog:
         """The folder of one batch."""
         return self._folder / f"batch={label}"
 
-    def labels(self) -> list[str]:
-        """The labels of the batches, sorted."""
-        return [name.removeprefix("batch=") for name in self._folder.names()]
+    def labels(self, pattern: str = "*", last: int | None = None) -> list[str]:
+        """The sorted labels that match a glob pattern, or only the `last` few of them."""
+        return [name.removeprefix("batch=") for name in self._folder.names(f"batch={pattern}", last)]
 
     def read(self, schema: StructType | None = None) -> DataFrame:
         """All rows so far. The schema is needed only if the log may still be empty."""

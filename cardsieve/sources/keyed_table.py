@@ -12,6 +12,8 @@ from cardsieve.sources.batch_log import BatchLog
 from cardsieve.sources.tables import empty_table
 
 _FULL, _CHANGES = "full", "changes"
+_DIGITS = 12
+_ANY_NUMBER = "?" * _DIGITS
 
 
 class KeyedTable:
@@ -52,6 +54,12 @@ class KeyedTable:
         """The names of the completed loads, oldest first."""
         return [label.split("-", 2)[2] for label in self._log.labels()]
 
+    def has_loaded(self, load: str) -> bool:
+        """Whether a load of this name is complete."""
+        if not re.fullmatch(r"[\w.-]+", load):
+            raise ValueError(f"{load!r} cannot be part of a folder's name")
+        return bool(self._log.labels(f"{_ANY_NUMBER}-{{{_FULL},{_CHANGES}}}-{load}"))
+
     def read(self, narrow: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
         """The current rows.
 
@@ -71,16 +79,14 @@ class KeyedTable:
 
     def upsert(self, rows: DataFrame, load: str) -> None:
         """Store `rows`, one per key, in place of those with the same keys, and keep all others."""
-        if not re.fullmatch(r"[\w.-]+", load):
-            raise ValueError(f"{load!r} cannot be part of a folder's name")
-        if load in self.loads():
+        if self.has_loaded(load):
             return
         rows, live = conform(rows, self._schema), self._live_labels()
-        number = int(live[-1].split("-")[0]) + 1 if live else 0
+        number = _number(live[-1]) + 1 if live else 0
         kind = _CHANGES if 0 < len(live) < self._compact_every else _FULL
         if live and kind == _FULL:
             rows = rows.unionByName(self.read().join(rows, self._keys, "left_anti"))
-        self._log.append(rows, f"{number:012d}-{kind}-{load}", partition_by=self._partition_by)
+        self._log.append(rows, f"{number:0{_DIGITS}d}-{kind}-{load}", partition_by=self._partition_by)
 
     def merge(self, rows: DataFrame, load: str, **combined: Column) -> None:
         """Upsert the `combined` aggregates of `rows` and the stored rows that have the same keys."""
@@ -94,6 +100,15 @@ class KeyedTable:
         return [self._log.batch(label).path for label in self._log.labels() if label not in live]
 
     def _live_labels(self) -> list[str]:
-        labels = self._log.labels()
-        last_full = max((i for i, label in enumerate(labels) if label.split("-")[1] == _FULL), default=0)
-        return labels[last_full:]
+        """The newest full copy and the changes since."""
+        full = self._log.labels(f"{_ANY_NUMBER}-{_FULL}-*", last=1)
+        if not full:
+            return []
+        (newest,) = self._log.labels(last=1)
+        # A writer may add a load meanwhile, so a few more are listed than seem necessary.
+        recent = self._log.labels(last=_number(newest) - _number(full[0]) + 1 + self._compact_every)
+        return [label for label in recent if label >= full[0]]
+
+
+def _number(label: str) -> int:
+    return int(label.partition("-")[0])

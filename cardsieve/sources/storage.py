@@ -35,11 +35,11 @@ class Folder:
         self._files.mkdirs(self._location)
         return self
 
-    def names(self) -> list[str]:
-        """The sorted names in this folder, without those that Spark's readers skip as hidden."""
-        listed = self._files.listStatus(self._location) if self.exists() else []
-        names = (status.getPath().getName() for status in listed)
-        return sorted(name for name in names if not name.startswith(("_", ".")))
+    def names(self, pattern: str, last: int | None = None) -> list[str]:
+        """The sorted names in this folder that match a glob pattern, or only the `last` few of them."""
+        found = self._files.globStatus((self / pattern)._location) or []
+        first = 0 if last is None else max(len(found) - last, 0)
+        return [found[i].getPath().getName() for i in range(first, len(found))]
 
     def publish_as(self, target: "Folder") -> None:
         """Give this finished folder its final name. If an earlier attempt already did, that one stays."""

@@ -37,11 +37,39 @@ def empty_table(spark: SparkSession, schema: StructType) -> DataFrame:
     return spark.range(1).select(*(F.lit(None).cast(field.dataType).alias(field.name) for field in schema)).limit(0)
 
 
+def read_records(spark: SparkSession, data_dir: str, name: str = "txn_records") -> DataFrame:
+    """Read raw records whose payloads are going to be parsed."""
+    return on_all_cores(read_table(spark, data_dir, name))
+
+
+def on_all_cores(scan: DataFrame) -> DataFrame:
+    """Redistribute a table that is stored in too few files, before costly work on each row.
+
+    A table large enough to give every core a task of its own is returned as it is.
+    """
+    return scan.repartition(_cores(scan)) if _is_narrow(scan) else scan
+
+
+def _cores(scan: DataFrame) -> int:
+    return scan.sparkSession.sparkContext.defaultParallelism
+
+
+def _is_narrow(scan: DataFrame) -> bool:
+    # Spark cuts a small file into one split per core, but a single row group leaves all except one empty.
+    return scan.rdd.getNumPartitions() <= _cores(scan) and len(scan.inputFiles()) < _cores(scan) / 2
+
+
 def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read a table as a stream, in no particular order."""
     return stream_files(spark, table_path(data_dir, name), TABLES[name])
 
 
+def stream_records(spark: SparkSession, data_dir: str, name: str = "txn_records") -> DataFrame:
+    """`read_records` as a stream, in no particular order."""
+    stream, scan = stream_table(spark, data_dir, name), read_table(spark, data_dir, name)
+    return stream.repartition(_cores(scan)) if _is_narrow(scan) else stream
+
+
 def stream_files(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """Stream a Parquet file, or all files that are or will be in a folder and its subfolders."""
     # The file source takes a folder or a pattern but not a file, so the last name is made a pattern.

@@ -55,10 +55,11 @@ class FolderTopics:
         layout = [column for column in ("route", "shard") if column in records.columns]
         with Folder(self.spark, self.root).draft() as draft:
             records.write.partitionBy(*layout).parquet(draft.path)
-            for name in draft.names():
+            for name in draft.names("route=*"):
                 # A topic that is not sharded keeps one flat layout, whichever job writes to it.
-                unsharded = draft / name / _NULL_SHARD
-                batch = unsharded if unsharded.exists() and len((draft / name).names()) == 1 else draft / name
+                batch = draft / name
+                if batch.names("shard=*") == [_NULL_SHARD]:
+                    batch /= _NULL_SHARD
                 batch.publish_as(self._log(name.removeprefix("route=")).batch(label))
 
     def _log(self, topic: str) -> BatchLog:

@@ -40,7 +40,7 @@ def start_with_lookback(
     def write(batch: DataFrame, label: str) -> None:
         with cached(batch):
             arrivals = batch.select(key, "ingest_ts", F.lit(1).cast("long").alias("txns"))
-            labels = handovers.labels()
+            labels = handovers.labels(last=2)
             before = max((other for other in labels if other < label), default=None)
             recent = handovers.read_batch(before, arrivals.schema) if before else arrivals.limit(0)
             output.append(transform(batch, recent), label)

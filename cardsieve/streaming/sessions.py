@@ -59,15 +59,14 @@ class CardSessions:
 
     def store_open_sessions(self, run: Run) -> None:
         """Copy the open sessions out of the state of a job that has finished its last batch."""
-        labels = self.closed.labels()
-        if labels and labels[-1] not in self._open.labels():
-            reader = self._spark.read.format("statestore").option("batchId", runner.batch_id(labels[-1]))
-            self._open.append(reader.load(run.checkpoint).select("value.*").select(*self._described()), labels[-1])
+        for latest in self.closed.labels(last=1):
+            state = self._spark.read.format("statestore").option("batchId", runner.batch_id(latest))
+            self._open.append(state.load(run.checkpoint).select("value.*").select(*self._described()), latest)
 
     def read(self) -> DataFrame:
         """The closed sessions, and the open ones if they were stored after the latest batch."""
-        sessions, latest = self.closed.read(), self.closed.labels()[-1]
-        if latest in self._open.labels():
+        sessions, latest = self.closed.read(), self.closed.labels(last=1)[0]
+        if self._open.batch(latest).exists():
             return sessions.unionByName(self._open.read_batch(latest, sessions.schema))
         return sessions
 

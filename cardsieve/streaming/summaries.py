@@ -75,7 +75,7 @@ class LifetimeTotals:
 
     def open(self, summary_records: DataFrame, quarantine: BatchLog) -> None:
         """Load the opening totals from published summaries. Doing so again changes nothing."""
-        if _OPENING_LOAD in self._table.loads():
+        if self._table.has_loaded(_OPENING_LOAD):
             return
         with cached(codec.decode_with_card(summary_records, codec.SUMMARY_FIELDS)) as decoded:
             quarantine.append(codec.rejected(decoded), _OPENING_LOAD)

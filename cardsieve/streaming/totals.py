@@ -47,8 +47,8 @@ class RunningTotals:
         """Start a job that hands `write` each batch of `stream` with the totals added."""
 
         def write_with_totals(batch: DataFrame, label: str) -> None:
-            # Exact copies tie on `order`. Their place in the source's partitions tells them apart.
-            with cached(batch.withColumn("_copy", F.monotonically_increasing_id())) as mixed:
+            # Exact copies tie on `order`. A flood of them is divided by the task that read each.
+            with cached(batch.withColumn("_reader", F.spark_partition_id())) as mixed:
                 write(self._resolve(mixed).select(*stream.columns, *self.sums, *self.minima), label)
 
         rows = stream.withColumns({"_takes_part": self.where, "_is_total": F.lit(False)})
@@ -83,5 +83,5 @@ class RunningTotals:
             measures[f"_after_{name}"] = max_of(F.col(f"_state_{name}"), Frame.WHOLE)
             before = F.col(f"_after_{name}") - F.col(f"_in_batch_{name}")
             totals[name] = F.col(f"_so_far_{name}") + F.coalesce(before, F.lit(0))
-        measured = running(mixed, self.keys, [*self.order, "_copy"], F.col("_takes_part"), **measures)
+        measured = running(mixed, self.keys, [*self.order, "_reader"], F.col("_takes_part"), **measures)
         return measured.where(is_row).withColumns(totals)

@@ -47,8 +47,8 @@ def test_audit(spark, tmp_path, records):
     ("command", "source", "table", "rows"),
     [
         ("backfill", "records", "verdicts", 5),
-        ("ingest", "records", "typed", 5),
-        ("ingest-summaries", "records", "quarantine", 1),
+        ("ingest", "records", "route=typed", 5),
+        ("ingest-summaries", "records", "route=quarantine", 1),
         ("export", "txns", "", 5),
         ("export-summaries", "txns", "", 2),
         ("shard", "txns", "shards", 5),
