@@ -55,7 +55,8 @@ def has_history() -> Column:
 
 def history_expiry() -> Column:
     """When a part of a card's history is finished; null for those that never are."""
-    ends = (F.when(F.col("scope") == s, (F.col("part") + 1) * millis(length)) for s, length in _RESETTING_SCOPES.items())
+    scope, part = F.col("scope"), F.col("part")
+    ends = (F.when(scope == name, (part + 1) * millis(length)) for name, length in _RESETTING_SCOPES.items())
     return F.timestamp_millis(F.coalesce(*ends))
 
 

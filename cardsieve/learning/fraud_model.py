@@ -80,7 +80,9 @@ def quality(scores: DataFrame, flag_from: float = 0.5) -> DataFrame:
     )
 
 
-def backtest(txns: DataFrame, reviews: DataFrame, cutoff: datetime, output: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
+def backtest(
+    txns: DataFrame, reviews: DataFrame, cutoff: datetime, output: str, rules: Rules = DEFAULT_RULES
+) -> DataFrame:
     """Learn from what was known at `cutoff`, and return the scores of the transactions from then on.
 
     Writes `model`, `scores` and `quality` in `output`. The scores come from the reloaded model, and

@@ -79,7 +79,8 @@ def discover_rules(
     """
     accepted = screen(txns, rules).where(F.col("reason") == OK)
     met = sum(F.expr(condition).cast("long") * (1 << bit) for bit, condition in enumerate(CONDITIONS))
-    rows = materialize(with_features(txns).join(accepted, "seq", "left_semi").select("seq", "ingest_ts", met.alias("met")))
+    features = with_features(txns).join(accepted, "seq", "left_semi")
+    rows = materialize(features.select("seq", "ingest_ts", met.alias("met")))
     with cached(_tally(known_before(rows, reviews, cutoff))) as examples:
         learnt = _cover(examples, limits)
     return _measure(learnt, _tally(with_label(rows.where(F.col("ingest_ts") >= cutoff), reviews)))
@@ -98,10 +99,10 @@ def _meets(bits: int | Column) -> Column:
 
 def _cover(examples: DataFrame, limits: Limits) -> list[Candidate]:
     learnt: list[Candidate] = []
-    all_frauds = examples.agg(F.sum("frauds")).first()[0] or 0
+    min_frauds = limits.min_share_of_frauds * (examples.agg(F.sum("frauds")).first()[0] or 0)
     while len(learnt) < limits.rules:
         rule = _grow(examples, limits)
-        if rule is None or rule.precision < limits.min_precision or rule.frauds < limits.min_share_of_frauds * all_frauds:
+        if rule is None or rule.precision < limits.min_precision or rule.frauds < min_frauds:
             break
         learnt.append(rule)
         examples = examples.where(~_meets(rule.bits))

@@ -78,7 +78,8 @@ def _period_starts(rows: DataFrame, span: int) -> DataFrame:
         rows.select("card_id", "at").distinct().withColumn("block", F.floor(F.col("at") / (span * _PERIODS_PER_BLOCK)))
     )
     opens = F.col("number") == 1
-    entries = _walk(_crossings(times, span), ["card_id"], ["at"]).where(opens).select(*block, F.col("at").alias("entry"))
+    taken = _walk(_crossings(times, span), ["card_id"], ["at"]).where(opens)
+    entries = taken.select(*block, F.col("at").alias("entry"))
     from_entry = times.join(entries, block).where(F.col("at") >= F.col("entry"))
     return _walk(from_entry.withColumn("until", F.col("at") + span), block, ["at"]).where(opens).select("card_id", "at")
 

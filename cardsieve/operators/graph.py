@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cardsieve.operators.running import Frame, min_of, running
+from cardsieve.operators.running import min_of, running
 from cardsieve.operators.skew import find_hot_groups, salted_join
 from cardsieve.sources.storage import materialize
 
@@ -35,7 +35,7 @@ def _both_ways(links: DataFrame) -> DataFrame:
 
 
 def _with_least(links: DataFrame) -> DataFrame:
-    """Add `least`, the smallest of the node and its neighbours."""
+    """Add `least`, the smallest of the node and its neighbours. The smallest neighbour comes first."""
     return running(links, ["node"], ["other"], least=min_of(F.least("node", "other")))
 
 

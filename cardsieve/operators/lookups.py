@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cardsieve.functions.clock import minute_of_day
+from cardsieve.sources.storage import materialize
 
 
 def with_local_time(txns: DataFrame, zones: DataFrame) -> DataFrame:
@@ -42,7 +43,8 @@ def with_ban(txns: DataFrame, bans: DataFrame) -> DataFrame:
         & (at >= F.col("span_start"))
         & (F.col("span_end").isNull() | (at < F.col("span_end")))
     )
-    return txns.join(_ban_spans(bans), applies, "left").select(*txns.columns, "ban_id")
+    # Spark vastly overestimates the size of a derived table. Once the spans are stored, it measures them.
+    return txns.join(materialize(_ban_spans(bans)), applies, "left").select(*txns.columns, "ban_id")
 
 
 def _ban_spans(bans: DataFrame) -> DataFrame:

@@ -116,7 +116,7 @@ class OrderedGroups:
         """For each piece of a hot group, the measures over the other pieces in their frames."""
         position = F.struct(*self._order)
         totals = (
-            self._cuts.place(rows.where(self._member), hot_only=True)
+            self._cuts.place_hot_rows(rows.where(self._member))
             .groupBy(*self._keys, PIECE)
             .agg(*(m.fold_unsorted(m.value, position).alias(f"_total_{name}") for name, m in measures.items()))
         )

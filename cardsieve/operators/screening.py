@@ -56,6 +56,8 @@ def screen(
         period. A row that is stopped before the velocity rule has no number and keeps its
         incoming `txn_count`; on the others the number replaces it.
     """
+    if txns.isStreaming:
+        raise ValueError("counting a stream needs state; use cardsieve.streaming.screening")
     prescreened = prescreen(txns, rules, banned=banned, curfew=curfew)
     return judge(count_per_period(prescreened, rules.period, order, where=awaits_count()), rules)
 

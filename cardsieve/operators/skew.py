@@ -29,17 +29,34 @@ _SEED = 1
 
 @dataclass(frozen=True)
 class Cuts:
-    """Positions at which each hot group is cut into consecutive pieces of about equal size."""
+    """Positions at which each hot group is cut into consecutive pieces of about equal size.
+
+    Attributes:
+        keys: the columns that define a group.
+        order: the columns that define a position.
+        table: one row per hot group, with its sorted `_cuts`.
+        most_cuts: the length of the longest list of cuts.
+        hashes: the `xxhash64` of each hot group's keys.
+    """
 
     keys: tuple[str, ...]
     order: tuple[str, ...]
     table: DataFrame
     most_cuts: int
+    hashes: tuple[int, ...]
 
-    def place(self, rows: DataFrame, hot_only: bool = False) -> DataFrame:
+    def place(self, rows: DataFrame) -> DataFrame:
         """Add `_piece`: the number of cuts at or before the row, or null outside hot groups."""
+        return self._search(with_group_facts(rows, self.keys, self.table))
+
+    def place_hot_rows(self, rows: DataFrame) -> DataFrame:
+        """`place`, for the rows of the hot groups alone."""
+        # Unlike the join, a filter on the keys is pushed below earlier windows and spares their shuffles.
+        likely = rows.where(F.xxhash64(F.struct(*self.keys)).isin(*self.hashes))
+        return self._search(with_group_facts(likely, self.keys, self.table, "inner"))
+
+    def _search(self, joined: DataFrame) -> DataFrame:
         cuts, piece = F.col("_cuts"), F.col(PIECE)
-        joined = with_group_facts(rows, self.keys, self.table, "inner" if hot_only else "left")
         placed = joined.withColumn(PIECE, F.when(cuts.isNotNull(), 0))
         # A binary search with one projection per bit, which keeps it inside generated code.
         for bit in reversed(range(self.most_cuts.bit_length())):
@@ -64,11 +81,16 @@ def find_cuts(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Cut
         .agg(F.sort_array(F.collect_list("position")).alias("_cuts"))
     )
     # Evaluated once, so that every task and every retry sees the same cuts.
-    chosen = table.toArrow()
+    chosen = table.withColumn("hash", F.xxhash64(GROUP)).toArrow()
     if chosen.num_rows == 0:
         return None
-    most_cuts = pc.max(pc.list_value_length(chosen["_cuts"])).as_py()
-    return Cuts(tuple(keys), tuple(order), rows.sparkSession.createDataFrame(chosen, table.schema), most_cuts)
+    return Cuts(
+        tuple(keys),
+        tuple(order),
+        table=rows.sparkSession.createDataFrame(chosen.drop_columns("hash"), table.schema),
+        most_cuts=pc.max(pc.list_value_length(chosen["_cuts"])).as_py(),
+        hashes=tuple(chosen["hash"].to_pylist()),
+    )
 
 
 def find_hot_groups(rows: DataFrame, keys: Sequence[str]) -> DataFrame | None:

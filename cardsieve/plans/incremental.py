@@ -76,8 +76,10 @@ class VerdictTable:
     def _changed_verdicts(self, rows: DataFrame) -> DataFrame:
         numbered = count_per_period(rows, self._rules.period, where=awaits_count())
         changed = numbered.where(F.col("first_reason").isNull() | (F.col("period_count") != F.col("txn_count")))
-        return judge(changed, self._rules).withColumns(
-            {"first_count": F.coalesce("first_count", "txn_count"), "first_reason": F.coalesce("first_reason", "reason")}
+        return (
+            judge(changed, self._rules)
+            .withColumn("first_count", F.coalesce("first_count", "txn_count"))
+            .withColumn("first_reason", F.coalesce("first_reason", "reason"))
         )
 
 

@@ -24,12 +24,12 @@ class Ingested:
 
 
 def ingest_transactions(records: DataFrame, output: str, rules: Rules = DEFAULT_RULES) -> Ingested:
-    """Write the records that can be screened to `route=typed` in `output`, and the others to `route=quarantine`."""
+    """Write the new table `output`: what can be screened under `route=typed`, the rest under `route=quarantine`."""
     return _split(codec.decode_transactions(conform(records, RECORD), rules), output)
 
 
 def ingest_summaries(records: DataFrame, output: str) -> Ingested:
-    """Write the summaries that have a card to `route=typed` in `output`, and the others to `route=quarantine`."""
+    """Write the new table `output`: summaries with a card under `route=typed`, the rest under `route=quarantine`."""
     return _split(codec.decode_with_card(conform(records, RECORD), codec.SUMMARY_FIELDS), output)
 
 

@@ -2,10 +2,8 @@
 
 BANNED = "('Afghanistan', 'Iran (Islamic Republic of)')"
 
-ROUTE = "CASE reason WHEN 'ok' THEN 'processed' WHEN 'staged' THEN 'by-cc-trans' " \
-    "WHEN 'invalid' THEN 'quarantine' ELSE 'illegal-trans' END"
-
-TXN_COLUMNS = "seq, msg_key, card_id, item, amount, purchase_ts, zip_code, country, store_id, txn_count"
+ROUTE = """CASE reason WHEN 'ok' THEN 'processed' WHEN 'staged' THEN 'by-cc-trans'
+    WHEN 'invalid' THEN 'quarantine' ELSE 'illegal-trans' END"""
 
 _DERIVED = f"""
     floor(purchase_ms / 900000)::BIGINT AS quarter,
@@ -91,8 +89,8 @@ def objects(table: str) -> str:
     """The table `objects`: raw records with `doc`, their payload if it is a JSON object."""
     return f"""
 objects AS (
-    SELECT topic, partition_id, msg_offset, epoch_ms(epoch_ms(ingest_ts)) AS ingest_ts, epoch_ms(ingest_ts) AS ingest_ms,
-        decode(msg_key) AS msg_key, payload,
+    SELECT topic, partition_id, msg_offset, epoch_ms(epoch_ms(ingest_ts)) AS ingest_ts,
+        epoch_ms(ingest_ts) AS ingest_ms, decode(msg_key) AS msg_key, payload,
         CASE WHEN json_valid(body) AND regexp_matches(body, '^\\s*[{{]') THEN body END AS doc
     FROM (SELECT *, try(decode(payload)) AS body FROM {table}))"""
 

@@ -19,9 +19,11 @@ WITH {sql.decoded()},
 halts AS (
     SELECT partition_id, min(msg_offset) AS halt_offset, arg_min(cause, msg_offset) AS cause
     FROM decoded WHERE cause IS NOT NULL GROUP BY partition_id)
-SELECT partition_id, halt_offset, cause, count(*) FILTER (halt_offset IS NULL OR msg_offset < halt_offset) AS records_passed,
+SELECT partition_id, halt_offset, cause,
+    count(*) FILTER (halt_offset IS NULL OR msg_offset < halt_offset) AS records_passed,
     count(*) FILTER (msg_offset >= halt_offset) AS records_blocked
-FROM (SELECT DISTINCT partition_id, msg_offset FROM txn_records) LEFT JOIN halts USING (partition_id) GROUP BY 1, 2, 3"""
+FROM (SELECT DISTINCT partition_id, msg_offset FROM txn_records) LEFT JOIN halts USING (partition_id)
+GROUP BY 1, 2, 3"""
 
 
 def topic_offset_audit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -51,7 +53,8 @@ places AS (
         row_number() OVER (PARTITION BY card_id, arrival_quarter) AS together,
         row_number() OVER (PARTITION BY card_id, arrival_quarter, partition_id) AS apart
     FROM decoded JOIN hashes USING (card_id) WHERE flaw IS NULL)
-SELECT card_id, expected_partition, count(*) AS records, count(*) FILTER (partition_id <> expected_partition) AS misplaced,
+SELECT card_id, expected_partition, count(*) AS records,
+    count(*) FILTER (partition_id <> expected_partition) AS misplaced,
     count(DISTINCT partition_id)::INT AS partitions,
     count(*) FILTER (together > 15) - count(*) FILTER (apart > 15) AS missed_flags
 FROM places GROUP BY 1, 2 HAVING misplaced > 0"""

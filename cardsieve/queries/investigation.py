@@ -106,8 +106,10 @@ def burst_rings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 BURST_RINGS_SQL = f"""
 WITH RECURSIVE {sql.COUNTED},
-visits AS (SELECT card_id, store_id, purchase_ts::DATE AS bought, count(*) AS flags FROM counted WHERE n > 15 GROUP BY ALL),
-links AS MATERIALIZED (SELECT DISTINCT a.card_id, b.card_id AS other FROM visits a JOIN visits b USING (store_id, bought)),
+visits AS (
+    SELECT card_id, store_id, purchase_ts::DATE AS bought, count(*) AS flags FROM counted WHERE n > 15 GROUP BY ALL),
+links AS MATERIALIZED (
+    SELECT DISTINCT a.card_id, b.card_id AS other FROM visits a JOIN visits b USING (store_id, bought)),
 reach (card_id, other) AS (
     SELECT card_id, card_id FROM visits
     UNION SELECT reach.card_id, links.other FROM reach JOIN links ON reach.other = links.card_id),

@@ -10,7 +10,7 @@ from cardsieve.queries import common_sql as sql
 from cardsieve.queries.playback import appended, new_log, new_run, play
 from cardsieve.rules import DEFAULT_RULES
 from cardsieve.sources.replay import Replay
-from cardsieve.sources.storage import scratch_path
+from cardsieve.sources.storage import scratch_path, write_table
 from cardsieve.sources.tables import read_table, read_transactions, stream_table
 from cardsieve.streaming.alerts import start_trailing_counts, start_velocity_alerts
 from cardsieve.streaming.monitor import HotCards, VerdictMonitor
@@ -105,7 +105,8 @@ DROP_RESENDS_STREAM_SQL = f"""
 WITH {sql.TXNS}
 SELECT seq, card_id, amount, purchase_ts, ingest_ts FROM txns
 QUALIFY coalesce(ingest_ms - lag(ingest_ms) OVER (
-    PARTITION BY card_id, item, amount, purchase_ms, zip_code, country, store_id ORDER BY ingest_ms, seq) > 900000, true)"""
+    PARTITION BY card_id, item, amount, purchase_ms, zip_code, country, store_id
+    ORDER BY ingest_ms, seq) > 900000, true)"""
 
 
 def card_sessions_stream(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -135,7 +136,7 @@ def flag_review_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     for _ in zip(txns.deliveries(), reviews.deliveries(), strict=True):
         outcomes.start_flagging(txns.stream, flagging).awaitTermination()
         outcomes.start_matching(reviews.stream, matching).awaitTermination()
-    return outcomes.read()
+    return write_table(outcomes.read(), scratch_path(spark, "outcomes"))
 
 
 FLAG_REVIEW_STREAM_SQL = f"""

@@ -40,7 +40,8 @@ FROM txns"""
 _VELOCITY_STEP_SQL = """
 SELECT *, CASE WHEN txn_count > 15 THEN 'velocity' ELSE 'ok' END AS reason
 FROM (
-    SELECT * REPLACE (row_number() OVER (PARTITION BY card_id, arrival_quarter ORDER BY ingest_ms, seq)::INT AS txn_count)
+    SELECT * REPLACE (
+        row_number() OVER (PARTITION BY card_id, arrival_quarter ORDER BY ingest_ms, seq)::INT AS txn_count)
     FROM txns WHERE NOT banned AND NOT incomplete)"""
 
 

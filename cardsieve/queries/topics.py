@@ -10,7 +10,16 @@ from cardsieve.operators import codec
 from cardsieve.queries import common_sql as sql
 from cardsieve.queries.playback import new_log, new_run, play
 from cardsieve.queries.records import TYPED_COLUMNS
-from cardsieve.rules import ACCEPTED, AS_CODED_RULES, BANNED_COUNTRY, FLAGGED, QUARANTINE, STAGING, TIME_OF_DAY, VELOCITY
+from cardsieve.rules import (
+    ACCEPTED,
+    AS_CODED_RULES,
+    BANNED_COUNTRY,
+    FLAGGED,
+    QUARANTINE,
+    STAGING,
+    TIME_OF_DAY,
+    VELOCITY,
+)
 from cardsieve.schemas import RECORD_POSITION
 from cardsieve.sources.replay import Replay
 from cardsieve.sources.storage import scratch_path

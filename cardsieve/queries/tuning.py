@@ -19,7 +19,8 @@ compared AS (
         row_number() OVER (PARTITION BY same, card_id, arrival_quarter ORDER BY ingest_ms, seq) AS old_n
     FROM verdicts)
 SELECT ingest_day,
-    CASE WHEN same THEN reason ELSE if(curfew, '', 'time_of_day+') || if(old_n > 15, 'velocity', 'ok') END AS old_outcome,
+    CASE WHEN same THEN reason
+        ELSE if(curfew, '', 'time_of_day+') || if(old_n > 15, 'velocity', 'ok') END AS old_outcome,
     reason AS new_reason, count(*) AS txns, count(DISTINCT card_id) AS cards
 FROM compared GROUP BY ALL"""
 
@@ -63,12 +64,14 @@ def curfew_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
 
 CURFEW_SWEEP_SQL = f"""
 WITH {sql.LOCAL_TXNS}, {sql.LABELS},
-slots AS (SELECT clock, unnest(range(0, 1440, 30))::INT AS start_minute FROM (SELECT unnest(['utc', 'local']) AS clock)),
+slots AS (
+    SELECT clock, unnest(range(0, 1440, 30))::INT AS start_minute FROM (SELECT unnest(['utc', 'local']) AS clock)),
 placed AS (
     SELECT seq, is_fraud, unnest(['utc', 'local']) AS clock,
         unnest([hour(purchase_ts) * 60 + minute(purchase_ts), local_minute]) // 30 * 30 AS start_minute
     FROM local_txns LEFT JOIN findings USING (seq) WHERE NOT incomplete AND NOT banned)
-SELECT slots.clock, slots.start_minute, count(seq) AS txns, count(is_fraud) AS labelled, count(*) FILTER (is_fraud) AS frauds
+SELECT slots.clock, slots.start_minute, count(seq) AS txns,
+    count(is_fraud) AS labelled, count(*) FILTER (is_fraud) AS frauds
 FROM slots LEFT JOIN placed USING (clock, start_minute) GROUP BY 1, 2"""
 
 

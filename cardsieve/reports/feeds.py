@@ -64,7 +64,8 @@ def misplaced_cards(staged: DataFrame, partitions: int, rules: Rules = DEFAULT_R
     def flags(records: Column) -> Column:
         return F.greatest(records - rules.threshold, F.lit(0))
 
-    rows = with_period(codec.usable(codec.decode_with_card(staged, codec.TRANSACTION_FIELDS)), rules.period, "ingest_ts")
+    decoded = codec.decode_with_card(staged, codec.TRANSACTION_FIELDS)
+    rows = with_period(codec.usable(decoded), rules.period, "ingest_ts")
     counts = materialize(rows.groupBy(*CARD_PERIOD, "partition_id").count())
     missed = (
         counts.groupBy(*CARD_PERIOD)
@@ -85,7 +86,9 @@ def misplaced_cards(staged: DataFrame, partitions: int, rules: Rules = DEFAULT_R
     return placement.where(F.col("misplaced") > 0).join(missed, "card_id")
 
 
-def shard_loads(txns: DataFrame, shard_counts: Sequence[int] = (3, 12, 64, 256), rules: Rules = DEFAULT_RULES) -> DataFrame:
+def shard_loads(
+    txns: DataFrame, shard_counts: Sequence[int] = (3, 12, 64, 256), rules: Rules = DEFAULT_RULES
+) -> DataFrame:
     """For several sizes of the staging topic, what each shard would carry and how much of it is one card."""
     shard_count = F.explode(F.lit(list(shard_counts))).alias("shard_count")
     loads = (

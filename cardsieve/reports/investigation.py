@@ -65,7 +65,8 @@ def flags_caused_by_resends(txns: DataFrame, rules: Rules = DEFAULT_RULES) -> Da
     bursts = materialize(_bursts(txns.withColumn("content", content_digest()), rules).select(*needed))
     copies = running(bursts, ["content"], ARRIVAL_ORDER, copy=row_count())
     is_original = F.col("copy") == 1
-    recounted = OrderedGroups(bursts, CARD_PERIOD, PURCHASE_ORDER).running(copies, clean=sum_of(is_original.cast("int")))
+    periods = OrderedGroups(bursts, CARD_PERIOD, PURCHASE_ORDER)
+    recounted = periods.running(copies, clean=sum_of(is_original.cast("int")))
     finding = first_match({"resend": ~is_original, "genuine": over_limit(rules, "clean")}, otherwise="inflated")
     return recounted.where(over_limit(rules)).select(
         "seq",

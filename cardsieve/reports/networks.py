@@ -64,7 +64,8 @@ def spread_risk(txns: DataFrame, reviews: DataFrame, steps: int = 10, damping: f
     defrauded = confirmed_frauds(txns, reviews).select("card_id").distinct()
     sources = materialize(defrauded.join(visits.select("card_id").distinct(), "card_id", "left_semi"))
     starts = sources.withColumn("start", F.lit(1 / max(sources.count(), 1)))
-    edges = salted_join(visits.distinct(), starts, ["card_id"], find_hot_groups(visits, ["card_id"]), "store_id", "left")
+    busy_cards = find_hot_groups(visits, ["card_id"])
+    edges = salted_join(visits.distinct(), starts, ["card_id"], busy_cards, "store_id", "left")
     graph = materialize(edges.fillna({"start": 0.0}).withColumnsRenamed({"card_id": "left", "store_id": "right"}))
     return spread_from_sources(graph, steps, damping).select(
         first_match({"card": F.col("side") == "left"}, otherwise="store").alias("node_type"),

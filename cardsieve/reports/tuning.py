@@ -139,7 +139,9 @@ def overlap_of_rules(txns: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame
             holds(in_curfew(rules)).alias("by_time"),
             holds(over_limit(rules, "period_count")).alias("by_velocity"),
         )
-        .agg(F.count("*").alias("txns"), F.count_distinct("card_id").alias("cards"), money.total().alias("total_amount"))
+        .agg(
+            F.count("*").alias("txns"), F.count_distinct("card_id").alias("cards"), money.total().alias("total_amount")
+        )
     )
 
 

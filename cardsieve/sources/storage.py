@@ -49,6 +49,12 @@ class Folder:
         if not self._files.rename(self._location, target._location):
             raise OSError(f"could not rename {self.path} to {target.path}")
 
+    def supersede(self, target: "Folder", archive: "Folder") -> None:
+        """Put this finished folder in the place of `target`. Whatever was there is kept as `archive`."""
+        if target.exists():
+            target.publish_as(archive)
+        self.publish_as(target)
+
     @contextmanager
     def draft(self) -> Iterator["Folder"]:
         """A new, hidden path inside this folder. Whatever is not published from it is removed."""
@@ -63,11 +69,16 @@ class Folder:
         self._files.delete(self._location, True)
 
 
+def on_one_machine(spark: SparkSession) -> bool:
+    """Whether the session runs in local mode."""
+    return spark.sparkContext.master.partition("[")[0] == "local"
+
+
 def scratch_path(spark: SparkSession, purpose: str) -> str:
     """A path that nothing else uses, in the shared folder named by `spark.checkpoint.dir`."""
     shared = spark.conf.get(CHECKPOINT_SETTING, None) or spark.sparkContext.getCheckpointDir()
     if not shared:
-        if spark.sparkContext.master.split("[")[0] != "local":
+        if not on_one_machine(spark):
             raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors can reach")
         shared = _single_machine_scratch()
     return f"{shared.rstrip('/')}/{purpose}-{uuid.uuid4().hex}"
@@ -78,9 +89,9 @@ def _single_machine_scratch() -> str:
     return tempfile.mkdtemp(prefix="cardsieve-")
 
 
-def write_table(rows: DataFrame, path: str, partition_by: Sequence[str] = (), mode: str = "errorifexists") -> DataFrame:
-    """Write a Parquet table, and return it as it reads back."""
-    rows.write.parquet(path, mode=mode, partitionBy=list(partition_by) or None)
+def write_table(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
+    """Write a new Parquet table, and return it as it reads back."""
+    rows.write.parquet(path, partitionBy=list(partition_by) or None)
     return rows.sparkSession.read.schema(rows.schema).parquet(path).select(*rows.columns)
 
 

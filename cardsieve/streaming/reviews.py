@@ -12,28 +12,26 @@ from cardsieve.functions.predicates import is_flagged
 from cardsieve.rules import DEFAULT_RULES, Rules
 from cardsieve.schemas import ARRIVAL_ORDER, schema_of
 from cardsieve.sources.batch_log import BatchLog
-from cardsieve.sources.keyed_table import KeyedTable
 from cardsieve.streaming import runner
 from cardsieve.streaming.runner import Run
 from cardsieve.streaming.screening import start_verdicts
 
 _FLAG = schema_of(seq=LongType(), reason=StringType(), ingest_ts=TimestampType())
-_DECISION = schema_of(wait_ms=LongType(), review_id=LongType(), is_fraud=BooleanType())
-_OUTCOME = schema_of(seq=LongType(), reason=StringType(), decision=_DECISION)
+_DECISION = schema_of(seq=LongType(), review_id=LongType(), is_fraud=BooleanType(), wait_ms=LongType())
 
 
 class FlagOutcomes:
-    """A stored table with every flag and the first review that decided it within the `deadline`.
+    """Every flag, and the first review that decided it within the `deadline`.
 
-    Two jobs keep it current: one screens transactions and logs the flags, the other joins that log
-    with the reviews. A flag appears at once, without a decision, and is updated when one comes.
+    One job screens transactions and appends the flags to `flags` in `path`. Another joins that log with
+    the reviews and appends to `decisions`. Neither rewrites anything, and `read` puts the two together.
     The reviews of one transaction are spread over `lanes` join keys, so that a flood of them does
     not land in one task.
     """
 
     def __init__(self, spark: SparkSession, path: str, deadline: timedelta = WEEK, lanes: int = 4):
         self._flags = BatchLog(spark, f"{path}/flags")
-        self._outcomes = KeyedTable(spark, f"{path}/outcomes", _OUTCOME, ["seq", "reason"])
+        self._decisions = BatchLog(spark, f"{path}/decisions")
         self._deadline = deadline
         self._lanes = lanes
 
@@ -48,9 +46,10 @@ class FlagOutcomes:
 
     def start_matching(self, reviews: DataFrame, run: Run) -> StreamingQuery:
         """Join flags with reviews. Each side is forgotten once the slower stream has passed its reach."""
-        flags = self._flags.stream(_FLAG)
-        waiting = flags.withWatermark("ingest_ts", interval(run.disorder)).withColumn(
-            "lane", F.explode(F.sequence(F.lit(0), F.lit(self._lanes - 1)))
+        waiting = (
+            self._flags.stream(_FLAG)
+            .withWatermark("ingest_ts", interval(run.disorder))
+            .withColumn("lane", F.explode(F.sequence(F.lit(0), F.lit(self._lanes - 1))))
         )
         findings = (
             reviews.withWatermark("reviewed_ts", interval(run.disorder))
@@ -64,16 +63,14 @@ class FlagOutcomes:
             & (F.col("lane") == F.col("review_lane"))
             & F.col("reviewed_ts").between(F.col("ingest_ts"), due)
         )
-        decision = F.struct(millis_between("ingest_ts", "reviewed_ts").alias("wait_ms"), "review_id", "is_fraud")
-        decided = waiting.join(findings, decides).select("seq", "reason", decision.alias("decision"))
-
-        def write(events: DataFrame, label: str) -> None:
-            with runner.computed(events):
-                self._outcomes.merge(events, label, decision=F.min("decision"))
-
-        return runner.start(decided.unionByName(flags.drop("ingest_ts"), allowMissingColumns=True), write, run)
+        decided = waiting.join(findings, decides).withColumn("wait_ms", millis_between("ingest_ts", "reviewed_ts"))
+        return runner.start(decided, lambda batch, label: self._decisions.append(_earliest(batch), label), run)
 
     def read(self) -> DataFrame:
         """One row per flag. The decision's columns are null while the flag is open or overdue."""
-        decision = (f"decision.{name}" for name in ("review_id", "is_fraud", "wait_ms"))
-        return self._outcomes.read().select("seq", "reason", *decision)
+        return self._flags.read(_FLAG).drop("ingest_ts").join(_earliest(self._decisions.read(_DECISION)), "seq", "left")
+
+
+def _earliest(decisions: DataFrame) -> DataFrame:
+    first = F.min(F.struct("wait_ms", "review_id", "is_fraud")).alias("first")
+    return decisions.groupBy("seq").agg(first).select("seq", "first.review_id", "first.is_fraud", "first.wait_ms")

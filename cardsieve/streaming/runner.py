@@ -4,15 +4,18 @@ from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
 from dataclasses import dataclass
 from datetime import timedelta
+from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from cardsieve.functions.clock import interval
-from cardsieve.sources.storage import cached
+from cardsieve.sources.storage import cached, on_one_machine
 
 BatchWriter = Callable[[DataFrame, str], None]
 
+_STARTING = Lock()
+
 _PREFERRED_SETTINGS = {
     # State lives on disk, and a batch uploads only what it changed.
     "spark.sql.streaming.stateStore.providerClass": (
@@ -55,7 +58,7 @@ def start(stream: DataFrame, write: BatchWriter, run: Run, output_mode: str = "a
 
     trigger = {"availableNow": True} if run.every is None else {"processingTime": interval(run.every)}
     writer = stream.writeStream.foreachBatch(write_labelled).outputMode(output_mode).trigger(**trigger)
-    with _unless_set(stream.sparkSession, _PREFERRED_SETTINGS):
+    with _STARTING, _unless_set(stream.sparkSession, _preferred_settings(stream.sparkSession)):
         return writer.option("checkpointLocation", run.checkpoint).start()
 
 
@@ -72,6 +75,19 @@ def computed(batch: DataFrame) -> Iterator[DataFrame]:
         yield batch
 
 
+def _preferred_settings(spark: SparkSession) -> dict[str, str]:
+    if not on_one_machine(spark):
+        return _PREFERRED_SETTINGS
+    return _PREFERRED_SETTINGS | {
+        # Every partition has a state store of its own to open and commit in each batch.
+        "spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism),
+        # On a local disk the default manager starts several processes for every file that it renames.
+        "spark.sql.streaming.checkpointFileManagerClass": (
+            "org.apache.spark.sql.execution.streaming.checkpointing.FileSystemBasedCheckpointFileManager"
+        ),
+    }
+
+
 @contextmanager
 def _unless_set(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Apply the settings that the user left open, just long enough for a query to copy them."""

@@ -14,6 +14,7 @@ from tests.support import MILLI, as_record, at, record, txn, write_data_folder
 
 CARDS = ["A", "a", "A ", "", "Aa", "BB", "é💳", "\uffff", "polygenelubricants", None]
 COUNTRIES = ["France"] * 20 + ["Nepal", "Nowhere", "", "Afghanistan", "Iran (Islamic Republic of)", "Írán", None]
+ZONES = {"France": "Europe/Paris", "Nepal": "Asia/Kathmandu", "": None, "Írán": "+03:30"}
 ANCHORS = [
     "1969-12-31 23:15",
     "2024-03-10 04:30",
@@ -77,10 +78,7 @@ def write_awkward_folder(folder: Path, seed: int = 1) -> str:
         staged_records=records,
         summary_records=_summaries(pick),
         txn_reviews=_reviews(pick, txns),
-        country_zones=[
-            {"country": country, "zone_id": zone}
-            for country, zone in [("France", "Europe/Paris"), ("Nepal", "Asia/Kathmandu"), ("", None), ("Írán", "+03:30")]
-        ],
+        country_zones=[{"country": country, "zone_id": zone} for country, zone in ZONES.items()],
         country_bans=[
             {"ban_id": ban_id, "country": country, "banned_from": at(start), "banned_until": end and at(end)}
             for ban_id, country, start, end in [

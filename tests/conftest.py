@@ -21,6 +21,8 @@ def spark(tmp_path_factory) -> Iterator[SparkSession]:
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
             "spark.sql.shuffle.partitions": "4",
             "spark.default.parallelism": "4",
+            # Generated code that doesn't compile fails a test, instead of running slowly.
+            "spark.sql.codegen.fallback": "false",
             # An odd zone, so that any dependence on the session's zone shows.
             "spark.sql.session.timeZone": "Asia/Kathmandu",
             "spark.ui.showConsoleProgress": "false",

@@ -31,7 +31,7 @@ def test_a_wrong_schema_is_refused_with_all_its_faults(spark, tmp_path):
 def test_quarantine_keeps_the_original_bytes(spark, tmp_path):
     # The corrupted bytes are made up for the test.
     broken = record(2, b"\xff{", msg_key=b"\xfe")
-    tables = ingest_transactions(frame(spark, [as_record(txn(1)), broken, broken], RECORD), str(tmp_path))
+    tables = ingest_transactions(frame(spark, [as_record(txn(1)), broken, broken], RECORD), f"{tmp_path}/out")
     assert tuples(tables.typed, "msg_offset") == [(1,)]
     assert dicts(tables.quarantine) == [broken | {"cause": "malformed"}] * 2
 

@@ -68,6 +68,6 @@ def test_amounts_add_exactly(spark):
 
 def test_digest_depends_on_content_alone(spark):
     same = [txn(1, amount=0.0), txn(2, amount=-0.0, msg_key="k", txn_count=3, ingest_ts=at("12:00"))]
-    different = [txn(3, item=None, zip_code="x"), txn(4, item="x"), txn(5, item=""), txn(6, item=None), txn(7, item="null")]
+    different = [txn(3, item=None, zip_code="x"), *(txn(4, item=item) for item in ("x", "", None, "null"))]
     assert frame(spark, same).select(content_digest()).distinct().count() == 1
     assert frame(spark, different).select(content_digest()).distinct().count() == len(different)

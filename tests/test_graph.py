@@ -45,7 +45,8 @@ def test_spreading_equals_updating_all_nodes_at_once(spark, tiny_pieces, steps):
             node: 0.2 * start[node] + 0.8 * sum(weights[other] / len(neighbours[other]) for other in others)
             for node, others in neighbours.items()
         }
-    edges = spark.createDataFrame([(*pair, start["left", pair[0]]) for pair in pairs], "left int, right int, start double")
+    rows = [(left, right, start["left", left]) for left, right in pairs]
+    edges = spark.createDataFrame(rows, "left int, right int, start double")
     found = tuples(spread_from_sources(materialize(edges), steps, 0.8))
     assert {(side, node): weight for side, node, _, weight in found} == pytest.approx(weights)
     assert all(degree == len(neighbours[side, node]) for side, node, degree, _ in found)

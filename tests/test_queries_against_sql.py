@@ -1,14 +1,16 @@
 """Every query that has a SQL statement beside it returns what that statement returns."""
 
 import sys
+from concurrent.futures import Future, ThreadPoolExecutor
 from datetime import datetime
 
 import pyarrow as pa
 import pytest
 
 from cardsieve.cli import named_queries
+from cardsieve.operators.skew import MIN_PIECE_ROWS_SETTING
 from cardsieve.queries import records, steps, tuning
-from tests.support import duck, in_order
+from tests.support import duck, in_order, session_setting
 
 QUERIES = named_queries()
 STATEMENTS = {
@@ -33,25 +35,40 @@ def comparable(table: pa.Table) -> list[tuple]:
     )
 
 
-def assert_matches_sql(spark, name: str, data_dir: str) -> int:
-    """Compare the query with its statement, and return the number of rows."""
-    actual = QUERIES[name](spark, data_dir).toArrow()
+def run_selected(request, spark, data_dir: str) -> dict[str, Future]:
+    """Run the queries of the selected tests side by side, since on small data each mostly waits for Spark."""
+    names = [test.callspec.params["name"] for test in request.session.items if request.fixturename in test.fixturenames]
+    with ThreadPoolExecutor(max_workers=4) as pool:
+        return {name: pool.submit(lambda query: query(spark, data_dir).toArrow(), QUERIES[name]) for name in names}
+
+
+@pytest.fixture(scope="module")
+def on_sample_data(request, spark, small_data) -> dict[str, Future]:
+    return run_selected(request, spark, small_data)
+
+
+@pytest.fixture(scope="module")
+def on_awkward_data(request, spark, awkward_data) -> dict[str, Future]:
+    with session_setting(spark, MIN_PIECE_ROWS_SETTING, "1"):
+        return run_selected(request, spark, awkward_data)
+
+
+def assert_matches_sql(actual: pa.Table, name: str, data_dir: str) -> None:
     expected = duck(data_dir).sql(STATEMENTS[name]).to_arrow_table()
     assert actual.column_names == expected.column_names
-    assert actual.num_rows == expected.num_rows
+    assert actual.num_rows == expected.num_rows > 0
     for found, wanted in zip(comparable(actual), comparable(expected)):
         assert found == tuple(
             pytest.approx(value, rel=1e-9) if column in INEXACT_COLUMNS else value
             for column, value in zip(expected.column_names, wanted)
         )
-    return actual.num_rows
 
 
 @pytest.mark.parametrize("name", sorted(STATEMENTS))
-def test_on_sample_data(spark, small_data, name):
-    assert assert_matches_sql(spark, name, small_data) > 0
+def test_on_sample_data(on_sample_data, small_data, name):
+    assert_matches_sql(on_sample_data[name].result(), name, small_data)
 
 
 @pytest.mark.parametrize("name", sorted(STATEMENTS))
-def test_on_awkward_rows_with_hot_groups(spark, awkward_data, tiny_pieces, name):
-    assert assert_matches_sql(spark, name, awkward_data) > 0
+def test_on_awkward_rows_with_hot_groups(on_awkward_data, awkward_data, name):
+    assert_matches_sql(on_awkward_data[name].result(), name, awkward_data)

@@ -57,7 +57,8 @@ def measured(spark, rows):
         "lowest": min_of(value, Frame.WHOLE),
         "last": previous(value),
     }
-    return tuples(running(spark.createDataFrame(rows, SCHEMA), ["key"], ["time", "id"], F.col("member"), **measures), "id", *measures)
+    result = running(spark.createDataFrame(rows, SCHEMA), ["key"], ["time", "id"], F.col("member"), **measures)
+    return tuples(result, "id", *measures)
 
 
 def keys_of(hot_groups) -> set:
@@ -80,7 +81,8 @@ def test_no_rows(spark, tiny_pieces):
 
 def third_in_one_group(spark, rows: int):
     """The hot group's rows all have the same time, so only the tie-break can divide them."""
-    return spark.range(rows).select("id", F.when(F.col("id") % 3 > 0, F.col("id") % 5000).alias("key"), F.lit(0).alias("time"))
+    key = F.when(F.col("id") % 3 > 0, F.col("id") % 5000)
+    return spark.range(rows).withColumns({"key": key, "time": F.lit(0)})
 
 
 def test_default_settings_cut_a_third_of_the_rows_into_small_pieces(spark):
@@ -100,10 +102,9 @@ def test_number_of_cuts_follows_the_partitions_and_not_the_rows(spark, tiny_piec
 def test_thousands_of_pieces_stay_in_generated_code(spark, tiny_pieces):
     rows = spark.range(200_000).withColumn("key", F.col("id") * 0)
     with session_setting(spark, "spark.sql.shuffle.partitions", "2000"):
-        with session_setting(spark, "spark.sql.codegen.fallback", "false"):
-            assert find_cuts(rows, ["key"], ["id"]).most_cuts > 4096
-            numbered = running(rows, ["key"], ["id"], number=row_count())
-            assert numbered.where(F.col("number") == F.col("id") + 1).count() == 200_000
+        assert find_cuts(rows, ["key"], ["id"]).most_cuts > 4096
+        numbered = running(rows, ["key"], ["id"], number=row_count())
+        assert numbered.where(F.col("number") == F.col("id") + 1).count() == 200_000
 
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])

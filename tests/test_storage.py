@@ -83,15 +83,17 @@ def test_only_a_single_machine_falls_back_to_a_local_folder():
 def test_replay_delivers_every_row_once_in_arrival_order(spark, tmp_path):
     table = frame(spark, [txn(seq, time=time) for seq, time in enumerate(["12:00", "10:00", "11:00", "11:00"])])
     replay, batches = Replay(table, boundaries=[epoch_millis(at(time)) for time in ("11:00", "11:30", "11:45")]), []
+    run = runner.Run(str(tmp_path))
     for _ in replay.deliveries():
-        job = runner.start(replay.stream, lambda rows, _: batches.append(tuples(rows, "seq")), runner.Run(str(tmp_path)))
+        job = runner.start(replay.stream, lambda rows, _: batches.append(tuples(rows, "seq")), run)
         job.awaitTermination()
     assert batches == [[(1,)], [(2,), (3,)], [], [(0,)]]
 
 
 def test_addresses_choose_kafka_or_folders(spark):
     assert open_topics(spark, "s3a://bucket/topics") == FolderTopics(spark, "s3a://bucket/topics")
-    assert open_topics(spark, "kafka://one:9092,two:9092", {"maxOffsetsPerTrigger": "5"}).reader_options("cc-trans") == {
+    kafka = open_topics(spark, "kafka://one:9092,two:9092", {"maxOffsetsPerTrigger": "5"})
+    assert kafka.reader_options("cc-trans") == {
         "kafka.bootstrap.servers": "one:9092,two:9092",
         "subscribe": "cc-trans",
         "startingOffsets": "earliest",

@@ -47,9 +47,8 @@ def test_late_and_early_purchases_keep_counting_while_finished_periods_are_forgo
     job, bought, ahead = screening_job(spark, tmp_path, topics, Screening()), at("10:05"), at("2034-01-01 10:00")
     job.process(map(as_record, [txn(1, time=bought), txn(2, time=ahead, ingest_ts=bought)]))
     job.process(map(as_record, [txn(3, time=bought, ingest_ts=bought + DAY)]))
-    job.process(
-        map(as_record, [txn(4, time=bought, ingest_ts=bought + DAY), txn(5, time=bought, ingest_ts=bought + DAY + MILLI)])
-    )
+    just_in_time = txn(4, time=bought, ingest_ts=bought + DAY)
+    job.process(map(as_record, [just_in_time, txn(5, time=bought, ingest_ts=bought + DAY + MILLI)]))
     job.process(map(as_record, [txn(6, time=ahead, ingest_ts=bought + 2 * DAY)]))
     last = job.process(map(as_record, [txn(7, time=ahead, ingest_ts=bought + 3 * DAY)]))
     assert [count for _, _, count in outputs(topics)] == [1, 1, 2, 3, 1, 2, 3]
@@ -67,7 +66,7 @@ def test_a_record_far_behind_the_watermark_is_still_screened(spark, tmp_path, to
 def test_two_stages_at_their_own_pace_write_what_one_job_writes(spark, tmp_path, topics):
     screening = Screening(AS_CODED_RULES, Clock.ARRIVAL)
     rows = [as_record(row) for row in [txn(0, country="Afghanistan"), *burst(1, "V", "10:00", 17, msg_key="key")]]
-    stage_one = Job(spark, tmp_path / "one", lambda records, run: screening.start_stage_one(records, topics, run), RECORD)
+    stage_one = Job(spark, tmp_path / "one", lambda raw, run: screening.start_stage_one(raw, topics, run), RECORD)
 
     def run_stage_two() -> None:
         screening.start_stage_two(topics.stream(STAGING), topics, Run(f"{tmp_path}/two")).awaitTermination()
@@ -142,7 +141,8 @@ def test_a_restart_neither_restamps_nor_doubles(spark, tmp_path):
 def test_every_row_is_stamped_during_the_run(spark, awkward_data):
     started = datetime.now(UTC)
     stamped = tuples(stamp_ingest_time(spark, awkward_data))
-    assert [row[:2] for row in stamped] == sorted((r["seq"], r["purchase_ts"]) for r in stored_rows(awkward_data, "card_txns"))
+    inputs = stored_rows(awkward_data, "card_txns")
+    assert [row[:2] for row in stamped] == sorted((row["seq"], row["purchase_ts"]) for row in inputs)
     assert all(started <= row[2] <= datetime.now(UTC) for row in stamped)
 
 
@@ -151,11 +151,13 @@ def test_audit_lines_show_every_record_as_it_came(spark, awkward_data):
         text = "null" if row["payload"] is None else row["payload"].decode(errors="replace")
         return f'{row["topic"]}-{row["partition_id"]}[{row["msg_offset"]}] "{text}"'
 
-    expected = sorted((row["partition_id"], row["msg_offset"], line(row)) for row in stored_rows(awkward_data, "txn_records"))
+    records = stored_rows(awkward_data, "txn_records")
+    expected = sorted((row["partition_id"], row["msg_offset"], line(row)) for row in records)
     assert tuples(audit_tap(spark, awkward_data)) == expected
 
 
 def test_audit_text_is_written_once(spark, tmp_path):
-    job = Job(spark, tmp_path, lambda records, run: start_audit(records, BatchLog(spark, f"{tmp_path}/log"), run), RECORD)
+    log = BatchLog(spark, f"{tmp_path}/log")
+    job = Job(spark, tmp_path, lambda records, run: start_audit(records, log, run), RECORD)
     job.process([record(5, "{bad", partition_id=1)], replayed=True)
     assert "".join(path.read_text() for path in tmp_path.glob("log/*/*.txt")) == 'cc-trans-1[5] "{bad"\n'

@@ -101,7 +101,8 @@ def test_a_late_purchase_bridges_two_sessions(spark, tmp_path):
     assert stored() == [(at("10:00"), at("10:00"), 1), (at("10:30"), at("10:30"), 1)]
     arrival = at("10:15") + DAY
     job.process([txn(3, "B", arrival + DAY, ingest_ts=arrival)])
-    job.process([txn(4, time="10:15", ingest_ts=arrival), txn(5, time="10:15", ingest_ts=arrival + MILLI)], replayed=True)
+    late = [txn(4, time="10:15", ingest_ts=arrival), txn(5, time="10:15", ingest_ts=arrival + MILLI)]
+    job.process(late, replayed=True)
     assert stored() == [(at("10:00"), at("10:30"), 3)]
     job.process([txn(6, "C", "2024-02-01 10:00")])
     assert state_rows(job.process([txn(7, "C", "2024-02-01 10:00")])) == 1
@@ -116,7 +117,8 @@ def test_the_monitor_is_current_after_every_batch(spark, tmp_path):
     job.process(rows[:9], replayed=True)
     assert tuples(monitor.read()) == [(start, "ok", 9, 9.0) for start in starts]
     job.process(rows[9:])
-    assert tuples(monitor.read()) == [(start, *row) for start in starts for row in [("ok", 15, 15.0), ("velocity", 2, 2.0)]]
+    figures = [("ok", 15, 15.0), ("velocity", 2, 2.0)]
+    assert tuples(monitor.read()) == [(start, *row) for start in starts for row in figures]
 
 
 def test_flags_meet_their_reviews_whichever_stream_is_ahead(spark, tmp_path):
