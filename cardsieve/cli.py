@@ -8,7 +8,7 @@ from collections.abc import Callable, Sequence
 from datetime import time, timedelta
 from importlib import import_module
 
-from pyspark.errors import StreamingQueryException
+from pyspark.errors import AnalysisException, StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
 
 from cardsieve import queries
@@ -21,13 +21,21 @@ from cardsieve.rules import DEFAULT_RULES, INCOMING, STAGING, Mode, Rules
 from cardsieve.schemas import TRANSACTION, SchemaMismatch, conform
 from cardsieve.session import build_session
 from cardsieve.sources.batch_log import BatchLog
+from cardsieve.sources.tables import stream_files
 from cardsieve.sources.topics import open_topics
+from cardsieve.streaming.alerts import start_trailing_counts, start_velocity_alerts
 from cardsieve.streaming.audit import start_audit
+from cardsieve.streaming.monitor import HotCards, VerdictMonitor
+from cardsieve.streaming.resends import start_dropping_resends
 from cardsieve.streaming.runner import Run
-from cardsieve.streaming.screening import Clock, Screening
+from cardsieve.streaming.screening import Clock, Screening, start_verdicts
+from cardsieve.streaming.sessions import CardSessions
+from cardsieve.streaming.summaries import start_running_summaries
 
 Command = Callable[[SparkSession, argparse.Namespace], None]
 
+VIEWS = ("verdicts", "alerts", "trailing-counts", "totals", "originals", "sessions", "monitor", "hot-cards")
+
 
 def main(argv: Sequence[str] | None = None) -> int:
     """Run the command that `argv` names, and return the exit status."""
@@ -40,7 +48,7 @@ def main(argv: Sequence[str] | None = None) -> int:
             parser.error(str(problem))
     try:
         args.command(build_session(settings=dict(args.conf)), args)
-    except (SchemaMismatch, UnusableRecord, StreamingQueryException) as problem:
+    except (SchemaMismatch, UnusableRecord, AnalysisException, StreamingQueryException) as problem:
         print(f"cardsieve: {problem}", file=sys.stderr)
         return 1
     return 0
@@ -98,6 +106,29 @@ def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
     start(records, open_topics(spark, args.output, dict(args.kafka_option)), _run(args)).awaitTermination()
 
 
+def _watch(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Keep a live view current from a folder that receives files of typed transactions."""
+    txns, log, run = stream_files(spark, args.input, TRANSACTION), BatchLog(spark, args.output), _run(args)
+    match args.view:
+        case "verdicts":
+            query = start_verdicts(txns, log.append, run, args.rules)
+        case "alerts":
+            query = start_velocity_alerts(txns, log, run, args.rules)
+        case "trailing-counts":
+            query = start_trailing_counts(txns, log, run, args.rules)
+        case "totals":
+            query = start_running_summaries(txns, log, run)
+        case "originals":
+            query = start_dropping_resends(txns, log, run)
+        case "sessions":
+            query = CardSessions(spark, args.output, args.rules).start(txns, run)
+        case "monitor":
+            query = VerdictMonitor(spark, args.output).start(txns, run, args.rules)
+        case "hot-cards":
+            query = HotCards(spark, args.output).start(txns, run)
+    query.awaitTermination()
+
+
 def _audit(spark: SparkSession, args: argparse.Namespace) -> None:
     """Log every raw record of a topic as text. The lines hold card ids."""
     start_audit(_records(spark, args, INCOMING), BatchLog(spark, args.output), _run(args)).awaitTermination()
@@ -171,11 +202,14 @@ def _add_tables(parser: argparse.ArgumentParser) -> None:
 def _add_topics(parser: argparse.ArgumentParser) -> None:
     parser.add_argument("input", help="kafka://host:port, or a folder with one subfolder per topic")
     parser.add_argument("output", help="where to write; may be the same place")
-    parser.add_argument("--checkpoint", required=True, help="a shared folder for progress; reuse it to resume")
     parser.add_argument("--topic", help=f"the topic to read, if not {INCOMING}, or {STAGING} for stage two")
+    parser.add_argument("--kafka-option", type=_pair, action="append", default=[], metavar="NAME=VALUE")
+
+
+def _add_run(parser: argparse.ArgumentParser) -> None:
+    parser.add_argument("--checkpoint", required=True, help="a shared folder for progress; reuse it to resume")
     parser.add_argument("--every-seconds", type=float, help="keep running; without this, stop when caught up")
     parser.add_argument("--disorder-minutes", type=float, default=15, help="how far one partition may lag")
-    parser.add_argument("--kafka-option", type=_pair, action="append", default=[], metavar="NAME=VALUE")
 
 
 def _add_rules(parser: argparse.ArgumentParser) -> None:
@@ -222,11 +256,13 @@ def _parser() -> argparse.ArgumentParser:
     load = add("load", _load, _add_tables, _add_rules)
     load.add_argument("--name", help="load the input as one increment of this name, instead of week by week")
 
-    stream = add("stream", _stream, _add_topics, _add_rules, _add_strict, _add_shards)
+    stream = add("stream", _stream, _add_topics, _add_run, _add_rules, _add_strict, _add_shards)
     stream.add_argument("--stage", choices=["both", "one", "two"], default="both")
     stream.add_argument("--clock", choices=[clock.value for clock in Clock], default=Clock.PURCHASE.value)
     stream.add_argument("--lateness-hours", type=float, default=24, help="how long counts wait for late purchases")
-    add("audit", _audit, _add_topics)
+    add("audit", _audit, _add_topics, _add_run)
+    watch = add("watch", _watch, _add_tables, _add_run, _add_rules)
+    watch.add_argument("--view", required=True, choices=VIEWS)
 
     add("ingest", _ingest, _add_tables, _add_rules)
     add("ingest-summaries", _ingest_summaries, _add_tables)

@@ -1,6 +1,5 @@
 """What makes two transactions, or two spellings of a name, the same."""
 
-import sys
 import unicodedata
 from functools import cache
 
@@ -33,8 +32,8 @@ def normal_form(text: Column | str) -> Column:
 
 @cache
 def _accent_folding() -> tuple[str, str]:
-    """All characters whose canonical decomposition starts with an ASCII letter, and those letters."""
-    composed = (chr(point) for point in range(0x80, sys.maxunicode + 1) if unicodedata.decomposition(chr(point)))
+    """The characters that decompose into an ASCII letter and marks, and those letters. All fit in 16 bits."""
+    composed = (chr(point) for point in range(0x80, 0x10000) if unicodedata.decomposition(chr(point)))
     bases = {character: unicodedata.normalize("NFD", character)[0] for character in composed}
     folding = {character: base for character, base in bases.items() if base.isascii() and base.isalpha()}
     return "".join(folding), "".join(folding.values())

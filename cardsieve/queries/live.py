@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from cardsieve.queries import common_sql as sql
 from cardsieve.queries.playback import appended, new_log, new_run, play
 from cardsieve.rules import DEFAULT_RULES
-from cardsieve.sources.replay import Replay
+from cardsieve.sources.replay import replayed
 from cardsieve.sources.storage import scratch_path, write_table
 from cardsieve.sources.tables import read_table, read_transactions, stream_table
 from cardsieve.streaming.alerts import start_trailing_counts, start_velocity_alerts
@@ -37,11 +37,11 @@ def stamp_ingest_time(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def screen_rule_change_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stop screening in mid-period and resume it with a threshold of 10, keeping counts and earlier verdicts."""
-    replay = Replay(_without_texts(spark, data_dir), boundaries=[int(_REDEPLOYED_AT.timestamp() * 1000)])
     verdicts, run = new_log(spark), new_run(spark)
-    for delivery in replay.deliveries():
-        rules = _STRICTER_RULES if delivery else DEFAULT_RULES
-        start_verdicts(replay.stream, verdicts.append, run, rules).awaitTermination()
+    with replayed(_without_texts(spark, data_dir), boundaries=[int(_REDEPLOYED_AT.timestamp() * 1000)]) as replay:
+        for delivery in replay.deliveries():
+            rules = _STRICTER_RULES if delivery else DEFAULT_RULES
+            start_verdicts(replay.stream, verdicts.append, run, rules).awaitTermination()
     return verdicts.read().select("seq", "card_id", "threshold", F.col("period_count").alias("txn_count"), "reason")
 
 
@@ -131,11 +131,13 @@ FROM visits GROUP BY card_id, visit"""
 def flag_review_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Match the stream of flags with the stream of reviews, to see which were decided within seven days."""
     outcomes, flagging, matching = FlagOutcomes(spark, scratch_path(spark, "flags")), new_run(spark), new_run(spark)
-    txns = Replay(_without_texts(spark, data_dir))
-    reviews = Replay(read_table(spark, data_dir, "txn_reviews"), "reviewed_ts", txns.boundaries)
-    for _ in zip(txns.deliveries(), reviews.deliveries(), strict=True):
-        outcomes.start_flagging(txns.stream, flagging).awaitTermination()
-        outcomes.start_matching(reviews.stream, matching).awaitTermination()
+    with (
+        replayed(_without_texts(spark, data_dir)) as txns,
+        replayed(read_table(spark, data_dir, "txn_reviews"), "reviewed_ts", txns.boundaries) as reviews,
+    ):
+        for _ in zip(txns.deliveries(), reviews.deliveries()):
+            outcomes.start_flagging(txns.stream, flagging).awaitTermination()
+            outcomes.start_matching(reviews.stream, matching).awaitTermination()
     return write_table(outcomes.read(), scratch_path(spark, "outcomes"))
 
 

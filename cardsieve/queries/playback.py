@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from cardsieve.sources.batch_log import BatchLog
-from cardsieve.sources.replay import Replay
+from cardsieve.sources.replay import replayed
 from cardsieve.sources.storage import scratch_path
 from cardsieve.streaming.runner import Run
 
@@ -23,9 +23,10 @@ def new_log(spark: SparkSession, purpose: str = "output") -> BatchLog:
 
 def play(table: DataFrame, start: Callable[[DataFrame, Run], StreamingQuery]) -> Run:
     """Replay `table` in arrival order, resuming the job from its checkpoint for every delivery."""
-    replay, run = Replay(table), new_run(table.sparkSession)
-    for _ in replay.deliveries():
-        start(replay.stream, run).awaitTermination()
+    run = new_run(table.sparkSession)
+    with replayed(table) as replay:
+        for _ in replay.deliveries():
+            start(replay.stream, run).awaitTermination()
     return run
 
 

@@ -5,23 +5,14 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cardsieve.functions.clock import utc_day
 from cardsieve.operators import codec
 from cardsieve.queries import common_sql as sql
 from cardsieve.queries.playback import new_log, new_run, play
 from cardsieve.queries.records import TYPED_COLUMNS
-from cardsieve.rules import (
-    ACCEPTED,
-    AS_CODED_RULES,
-    BANNED_COUNTRY,
-    FLAGGED,
-    QUARANTINE,
-    STAGING,
-    TIME_OF_DAY,
-    VELOCITY,
-)
+from cardsieve.reports.feeds import daily_ledger
+from cardsieve.rules import ACCEPTED, AS_CODED_RULES, FLAGGED, QUARANTINE, STAGING
 from cardsieve.schemas import RECORD_POSITION
-from cardsieve.sources.replay import Replay
+from cardsieve.sources.replay import replayed
 from cardsieve.sources.storage import scratch_path
 from cardsieve.sources.tables import read_records, stream_records, stream_table
 from cardsieve.sources.topics import FolderTopics
@@ -176,26 +167,11 @@ FROM (
 def screen_two_stage_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run both stages, linked only by the staging topic, and account per day for every record that they wrote."""
     topics, first, second = _new_topics(spark), new_run(spark), new_run(spark)
-    replay = Replay(read_records(spark, data_dir))
-    for _ in replay.deliveries():
-        _AS_CODED.start_stage_one(replay.stream, topics, first).awaitTermination()
-        _AS_CODED.start_stage_two(topics.stream(STAGING), topics, second).awaitTermination()
-    route, reason = F.col("route"), F.col("reason")
-    entries = {
-        "received": route.isin(QUARANTINE, STAGING) | (reason == BANNED_COUNTRY),
-        "quarantined": route == QUARANTINE,
-        "banned": reason == BANNED_COUNTRY,
-        "staged": route == STAGING,
-        "time_flagged": reason == TIME_OF_DAY,
-        "velocity_flagged": reason == VELOCITY,
-        "processed": route == ACCEPTED,
-        "illegal": route == FLAGGED,
-    }
-    return (
-        _written(topics, QUARANTINE, STAGING, FLAGGED, ACCEPTED)
-        .groupBy(utc_day("ingest_ts").alias("ingest_day"))
-        .agg(*(F.count_if(condition).alias(name) for name, condition in entries.items()))
-    )
+    with replayed(read_records(spark, data_dir)) as replay:
+        for _ in replay.deliveries():
+            _AS_CODED.start_stage_one(replay.stream, topics, first).awaitTermination()
+            _AS_CODED.start_stage_two(topics.stream(STAGING), topics, second).awaitTermination()
+    return daily_ledger(_written(topics, QUARANTINE, STAGING, FLAGGED, ACCEPTED))
 
 
 SCREEN_TWO_STAGE_LEDGER_SQL = f"""

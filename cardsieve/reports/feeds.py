@@ -15,11 +15,42 @@ from cardsieve.functions.sharding import jvm_string_hash, shard_of, shard_of_has
 from cardsieve.operators import codec
 from cardsieve.operators.running import Frame, OrderedGroups, max_of, previous, running, sum_of
 from cardsieve.operators.velocity import CARD_PERIOD, with_period
-from cardsieve.rules import DEFAULT_RULES, Rules
+from cardsieve.rules import (
+    ACCEPTED,
+    BANNED_COUNTRY,
+    DEFAULT_RULES,
+    FLAGGED,
+    QUARANTINE,
+    STAGING,
+    TIME_OF_DAY,
+    VELOCITY,
+    Rules,
+)
 from cardsieve.schemas import ARRIVAL_ORDER, RECORD_POSITION
 from cardsieve.sources.storage import materialize
 
 
+def daily_ledger(written: DataFrame) -> DataFrame:
+    """Account for the records of all topics that the two stages wrote, given with their `route`, per day of arrival.
+
+    Once stage two has caught up, received = quarantined + banned + velocity_flagged + processed.
+    """
+    route, reason = F.col("route"), F.col("reason")
+    entries = {
+        "received": route.isin(QUARANTINE, STAGING) | (reason == BANNED_COUNTRY),
+        "quarantined": route == QUARANTINE,
+        "banned": reason == BANNED_COUNTRY,
+        "staged": route == STAGING,
+        "time_flagged": reason == TIME_OF_DAY,
+        "velocity_flagged": reason == VELOCITY,
+        "processed": route == ACCEPTED,
+        "illegal": route == FLAGGED,
+    }
+    return written.groupBy(utc_day("ingest_ts").alias("ingest_day")).agg(
+        *(F.count_if(condition).alias(name) for name, condition in entries.items())
+    )
+
+
 def offset_gaps(records: DataFrame) -> DataFrame:
     """Per partition, its range of offsets and the ones that are missing or were delivered again."""
     offsets = records.groupBy(*RECORD_POSITION).agg(F.count("*").alias("copies"))

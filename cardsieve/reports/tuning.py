@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cardsieve.functions import money
+from cardsieve.functions.barrier import opaque
 from cardsieve.functions.clock import MINUTE, millis_between, minute_of_day, period_index, utc_day
 from cardsieve.functions.content import normal_form
 from cardsieve.functions.predicates import (
@@ -217,7 +218,7 @@ def near_misses(txns: DataFrame, rules: Rules = DEFAULT_RULES, max_edits: int =
         .agg(F.count("*").alias("txns"), F.count_distinct("card_id").alias("cards"))
         .withColumn("banned_name", F.explode(F.lit(list(rules.banned_countries)).cast("array<string>")))
         .withColumns({"spelling": normal_form("country"), "name": normal_form("banned_name")})
-        .withColumn("match_kind", first_match(kinds))
+        .withColumn("match_kind", opaque(first_match(kinds)))
         .where(F.col("match_kind").isNotNull())
         .withColumn("choice", F.row_number().over(Window.partitionBy("country").orderBy(closeness, "banned_name")))
         .where(F.col("choice") == 1)

@@ -1,7 +1,7 @@
 """Upserts into a Parquet table, writing only what changed."""
 
 import re
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -13,22 +13,23 @@ from cardsieve.sources.tables import empty_table
 
 _FULL, _CHANGES = "full", "changes"
 _DIGITS = 12
-_ANY_NUMBER = "?" * _DIGITS
 
 
 class KeyedTable:
     """A table with one current row per key, for one writer at a time.
 
-    Each load appends only the rows that it inserts or updates, and a reader takes the newest row of
-    every key. Every `compact_every` loads the whole table is written instead, so that a key never
-    has more versions to choose from than that. A load is atomic and has a name; loading the same
-    name again changes nothing, which makes a replayed batch harmless.
+    A load appends only its own rows, and a reader resolves the versions of each key. Every
+    `compact_every` loads the whole table is written instead, so that a key never has more versions
+    than that. A load is atomic and has a name. Loading the same name again changes nothing, which
+    makes a replayed batch harmless.
 
     Args:
         spark: the session that reads the table.
         path: the table's folder.
         schema: its columns.
         keys: the columns that identify a row. They must not be null.
+        combine: for every other column, the aggregate by which a new row updates the stored one, such
+            as `F.sum`. Without it, a new row replaces the stored one.
         partition_by: columns by which to divide the files, so that a narrowed read can skip some.
         compact_every: the number of loads from one full copy to the next.
     """
@@ -39,6 +40,8 @@ class KeyedTable:
         path: str,
         schema: StructType,
         keys: Sequence[str],
+        *,
+        combine: Mapping[str, Callable[[str], Column]] | None = None,
         partition_by: Sequence[str] = (),
         compact_every: int = 16,
     ):
@@ -46,6 +49,7 @@ class KeyedTable:
         self._path = path
         self._schema = schema
         self._keys = list(keys)
+        self._combine = combine
         self._partition_by = partition_by
         self._compact_every = compact_every
         self._log = BatchLog(spark, path)
@@ -58,57 +62,60 @@ class KeyedTable:
         """Whether a load of this name is complete."""
         if not re.fullmatch(r"[\w.-]+", load):
             raise ValueError(f"{load!r} cannot be part of a folder's name")
-        return bool(self._log.labels(f"{_ANY_NUMBER}-{{{_FULL},{_CHANGES}}}-{load}"))
+        return any(self._log.labels(f"{'?' * _DIGITS}-{kind}-{load}") for kind in (_CHANGES, _FULL))
 
     def read(self, narrow: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
         """The current rows.
 
-        `narrow` filters the stored versions before they are compared, which saves shuffling the whole
+        `narrow` filters the stored versions before they are resolved, which saves shuffling the whole
         table. It may look only at columns whose value never changes for a key.
         """
-        live = [self._log.batch(label).path for label in self._live_labels()]
+        live = self._live_labels()
         if not live:
             return empty_table(self._spark, self._schema)
-        versions = self._spark.read.schema(self._schema).option("basePath", self._path).parquet(*live)
-        if narrow is not None:
-            versions = narrow(versions)
-        if len(live) > 1:
-            age = F.row_number().over(Window.partitionBy(*self._keys).orderBy(F.desc("batch")))
-            versions = versions.withColumn("_age", age).where(F.col("_age") == 1)
-        return versions.select(*self._schema.names)
+        versions = narrow(self._versions(live)) if narrow else self._versions(live)
+        return (self._resolve(versions) if len(live) > 1 else versions).select(*self._schema.names)
 
     def upsert(self, rows: DataFrame, load: str) -> None:
-        """Store `rows`, one per key, in place of those with the same keys, and keep all others."""
+        """Update the stored rows that have the keys of `rows`, insert the new ones, and keep all others.
+
+        A key may occur more than once only if the table combines rows. The rows are computed even if
+        the load is complete already, as Spark commits a stream's state only then.
+        """
         if self.has_loaded(load):
+            rows.write.format("noop").mode("append").save()
             return
-        rows, live = conform(rows, self._schema), self._live_labels()
-        number = _number(live[-1]) + 1 if live else 0
+        live = self._live_labels()
+        number = int(live[-1][:_DIGITS]) + 1 if live else 0
         kind = _CHANGES if 0 < len(live) < self._compact_every else _FULL
+        label = f"{number:0{_DIGITS}d}-{kind}-{load}"
+        rows = conform(rows, self._schema)
         if live and kind == _FULL:
-            rows = rows.unionByName(self.read().join(rows, self._keys, "left_anti"))
-        self._log.append(rows, f"{number:0{_DIGITS}d}-{kind}-{load}", partition_by=self._partition_by)
-
-    def merge(self, rows: DataFrame, load: str, **combined: Column) -> None:
-        """Upsert the `combined` aggregates of `rows` and the stored rows that have the same keys."""
-        touched = rows.select(*self._keys).distinct()
-        both = rows.unionByName(self.read(lambda stored: stored.join(touched, self._keys, "left_semi")))
-        self.upsert(both.groupBy(*self._keys).agg(*(value.alias(name) for name, value in combined.items())), load)
+            rows = self._resolve(rows.withColumn("batch", F.lit(label)).unionByName(self._versions(live)))
+        elif self._combine:
+            rows = self._resolve(rows)
+        self._log.append(conform(rows, self._schema), label, partition_by=self._partition_by)
 
     def superseded(self) -> list[str]:
         """Folders whose files no new reader opens. They are left for a retention policy to empty."""
         live = self._live_labels()
-        return [self._log.batch(label).path for label in self._log.labels() if label not in live]
+        return [self._log.batch(label).path for label in self._log.labels() if live and label < live[0]]
 
     def _live_labels(self) -> list[str]:
-        """The newest full copy and the changes since."""
-        full = self._log.labels(f"{_ANY_NUMBER}-{_FULL}-*", last=1)
-        if not full:
-            return []
-        (newest,) = self._log.labels(last=1)
-        # A writer may add a load meanwhile, so a few more are listed than seem necessary.
-        recent = self._log.labels(last=_number(newest) - _number(full[0]) + 1 + self._compact_every)
-        return [label for label in recent if label >= full[0]]
-
-
-def _number(label: str) -> int:
-    return int(label.partition("-")[0])
+        """The newest full copy and the changes since. They are the last few, unless a writer compacts less often."""
+        for last in (self._compact_every, None):
+            labels = self._log.labels(last=last)
+            full_copies = [i for i, label in enumerate(labels) if label.split("-")[1] == _FULL]
+            if full_copies:
+                return labels[full_copies[-1] :]
+        return []
+
+    def _versions(self, labels: list[str]) -> DataFrame:
+        reader = self._spark.read.schema(self._schema).option("basePath", self._path)
+        return reader.parquet(*(self._log.batch(label).path for label in labels))
+
+    def _resolve(self, versions: DataFrame) -> DataFrame:
+        if self._combine:
+            return versions.groupBy(*self._keys).agg(*(fold(name).alias(name) for name, fold in self._combine.items()))
+        age = F.row_number().over(Window.partitionBy(*self._keys).orderBy(F.desc("batch")))
+        return versions.withColumn("_age", age).where(F.col("_age") == 1)

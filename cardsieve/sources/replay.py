@@ -1,6 +1,7 @@
 """Feeding stored history to a streaming job in arrival order, for backtests and for warming up state."""
 
 from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -18,7 +19,31 @@ def even_boundaries(table: DataFrame, clock: str, deliveries: int) -> list[int]:
 
 
 class Replay:
-    """A table that reaches `stream` in several deliveries, each later on `clock` than the one before.
+    """A table that reaches `stream` in several deliveries, each later than the one before. See `replayed`."""
+
+    def __init__(self, table: DataFrame, clock: str, boundaries: Sequence[int], folder: Folder):
+        self.boundaries = boundaries
+        self._table = table
+        self._waiting = folder / "waiting"
+        self._inbox = BatchLog(table.sparkSession, (folder / "inbox").path)
+        self.stream = self._inbox.stream(table.schema)
+        delivery = sum(((F.unix_millis(clock) >= boundary).cast("int") for boundary in boundaries), F.lit(0))
+        table.withColumn("delivery", delivery).write.partitionBy("delivery").parquet(self._waiting.path)
+
+    def deliveries(self) -> Iterator[int]:
+        """Make one more delivery visible to the stream at each step, and yield its number."""
+        for number in range(len(self.boundaries) + 1):
+            rows = self._waiting / f"delivery={number}"
+            if rows.exists():
+                rows.publish_as(self._inbox.batch(str(number)))
+            else:
+                self._inbox.append(self._table.limit(0), str(number))
+            yield number
+
+
+@contextmanager
+def replayed(table: DataFrame, clock: str = "ingest_ts", boundaries: Sequence[int] | None = None) -> Iterator[Replay]:
+    """Copy a table into deliveries, in a scratch folder that is removed afterwards.
 
     Args:
         table: the stored rows, in any order.
@@ -26,25 +51,8 @@ class Replay:
         boundaries: the epoch milliseconds at which the second and later deliveries start. By
             default the table is delivered in two halves.
     """
-
-    def __init__(self, table: DataFrame, clock: str = "ingest_ts", boundaries: Sequence[int] | None = None):
-        self.boundaries = even_boundaries(table, clock, 2) if boundaries is None else list(boundaries)
-        self._table = table
-        self._clock = clock
-        self._folder = Folder(table.sparkSession, scratch_path(table.sparkSession, "replay"))
-        self._inbox = BatchLog(table.sparkSession, self._folder.path)
-        self.stream = self._inbox.stream(table.schema)
-
-    def deliveries(self) -> Iterator[int]:
-        """Make one more delivery visible to the stream at each step, and yield its number."""
-        at = F.unix_millis(self._clock)
-        delivery = sum(((at >= boundary).cast("int") for boundary in self.boundaries), F.lit(0))
-        with self._folder.draft() as draft:
-            self._table.withColumn("delivery", delivery).write.partitionBy("delivery").parquet(draft.path)
-            for number in range(len(self.boundaries) + 1):
-                rows = draft / f"delivery={number}"
-                if rows.exists():
-                    rows.publish_as(self._inbox.batch(str(number)))
-                else:
-                    self._inbox.append(self._table.limit(0), str(number))
-                yield number
+    folder = Folder(table.sparkSession, scratch_path(table.sparkSession, "replay")).create()
+    try:
+        yield Replay(table, clock, even_boundaries(table, clock, 2) if boundaries is None else boundaries, folder)
+    finally:
+        folder.remove()

@@ -28,20 +28,18 @@ class VerdictMonitor:
     def __init__(
         self, spark: SparkSession, path: str, length: timedelta = HOUR, slide: timedelta = timedelta(minutes=15)
     ):
-        self._table = KeyedTable(spark, path, _WINDOWS, ["window_start", "reason"])
+        sums = {"txns": F.sum, "total_amount": F.sum}
+        self._table = KeyedTable(spark, path, _WINDOWS, ["window_start", "reason"], combine=sums)
         self._window = F.window("ingest_ts", interval(length), interval(slide))
 
     def start(self, txns: DataFrame, run: Run, rules: Rules = DEFAULT_RULES) -> StreamingQuery:
         """Screen the stream and add each batch to the windows that it touches."""
 
         def write(verdicts: DataFrame, label: str) -> None:
-            changes = (
-                verdicts.groupBy(self._window, "reason")
-                .agg(F.count("*").alias("txns"), F.sum(money.exact()).alias("total_amount"))
-                .select(F.col("window.start").alias("window_start"), "reason", "txns", "total_amount")
+            changes = verdicts.groupBy(self._window, "reason").agg(
+                F.count("*").alias("txns"), F.sum(money.exact()).alias("total_amount")
             )
-            with runner.computed(changes):
-                self._table.merge(changes, label, txns=F.sum("txns"), total_amount=F.sum("total_amount"))
+            self._table.upsert(changes.withColumn("window_start", F.col("window.start")), label)
 
         needed = txns.select("card_id", "amount", "purchase_ts", "country", "txn_count", *ARRIVAL_ORDER)
         return start_verdicts(needed, write, run, rules)
@@ -61,7 +59,7 @@ class HotCards:
     _COUNTERS = 30
 
     def __init__(self, spark: SparkSession, path: str, share: float = 0.01):
-        self._table = KeyedTable(spark, path, _DAYS, ["ingest_day"], compact_every=1)
+        self._table = KeyedTable(spark, path, _DAYS, ["ingest_day"])
         self._share = share
 
     def start(self, txns: DataFrame, run: Run) -> StreamingQuery:
@@ -75,12 +73,7 @@ class HotCards:
             .agg(top.alias("candidates"), F.count("*").alias("day_txns"))
             .select(utc_day("window.start").alias("ingest_day"), "candidates", "day_txns")
         )
-
-        def write(changed: DataFrame, label: str) -> None:
-            with runner.computed(changed):
-                self._table.upsert(changed, label)
-
-        return runner.start(days, write, run, output_mode="update")
+        return runner.start(days, self._table.upsert, run, output_mode="update")
 
     def read(self) -> DataFrame:
         """One row per day and reported card, with its estimated and the day's exact number of rows."""

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from cardsieve.functions.clock import interval
-from cardsieve.sources.storage import cached, on_one_machine
+from cardsieve.sources.storage import on_one_machine
 
 BatchWriter = Callable[[DataFrame, str], None]
 
@@ -67,14 +67,6 @@ def batch_id(label: str) -> int:
     return int(label.rpartition("-")[2])
 
 
-@contextmanager
-def computed(batch: DataFrame) -> Iterator[DataFrame]:
-    """Compute a batch once and in full, as Spark commits state only then, even if the writer goes on to skip it."""
-    with cached(batch):
-        batch.write.format("noop").mode("append").save()
-        yield batch
-
-
 def _preferred_settings(spark: SparkSession) -> dict[str, str]:
     if not on_one_machine(spark):
         return _PREFERRED_SETTINGS

@@ -21,7 +21,8 @@ class CardSessions:
 
     Sessions that may still change live in Spark's state store, and are appended to `closed` once no
     admissible purchase can reach them. Rows without a card or a date, or whose purchase is further
-    than `tolerance` from their arrival, go to `set_aside` with a `cause`.
+    than `tolerance` from their arrival, go to `set_aside` with a `cause`. Input must not lag by more
+    than the run's `disorder`: Spark ignores a purchase that falls behind the watermark.
     """
 
     def __init__(self, spark: SparkSession, path: str, rules: Rules = DEFAULT_RULES, tolerance: timedelta = DAY):

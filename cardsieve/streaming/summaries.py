@@ -71,7 +71,8 @@ class LifetimeTotals:
     """A stored table of each card's totals: its last published summary plus the transactions since."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self._table = KeyedTable(spark, path, _LIFETIME_TOTALS, ["card_id"])
+        updates = {"purchase_total": F.sum, "total_txns": F.sum, "new_txns": F.sum, "last_ingest_ts": F.max}
+        self._table = KeyedTable(spark, path, _LIFETIME_TOTALS, ["card_id"], combine=updates)
 
     def open(self, summary_records: DataFrame, quarantine: BatchLog) -> None:
         """Load the opening totals from published summaries. Doing so again changes nothing."""
@@ -86,7 +87,7 @@ class LifetimeTotals:
                 F.lit(0).cast("long").alias("new_txns"),
                 F.lit(None).cast("timestamp").alias("last_ingest_ts"),
             )
-            self._add(opening, _OPENING_LOAD)
+            self._table.upsert(opening, _OPENING_LOAD)
 
     def start(self, txns: DataFrame, quarantine: BatchLog, run: Run) -> StreamingQuery:
         """Merge each batch of transactions into the table. Those without a card go to `quarantine`."""
@@ -101,20 +102,10 @@ class LifetimeTotals:
                 F.lit(1).cast("long").alias("new_txns"),
                 F.col("ingest_ts").alias("last_ingest_ts"),
             )
-            self._add(changes, label)
+            self._table.upsert(changes, label)
 
         return runner.start(txns, write, run)
 
     def read(self) -> DataFrame:
         """The current totals."""
         return self._table.read().withColumn("purchase_total", F.col("purchase_total").cast("double"))
-
-    def _add(self, changes: DataFrame, load: str) -> None:
-        self._table.merge(
-            changes,
-            load,
-            purchase_total=F.sum("purchase_total"),
-            total_txns=F.sum("total_txns"),
-            new_txns=F.sum("new_txns"),
-            last_ingest_ts=F.max("last_ingest_ts"),
-        )

@@ -38,6 +38,24 @@ def test_stream(spark, tmp_path, records, stages):
     assert tuples(spark.read.parquet(f"{tmp_path}/illegal-trans"), "msg_offset", "reason") == FLAGS
 
 
+@pytest.mark.parametrize(
+    ("view", "table", "rows"),
+    [
+        ("verdicts", "", 5),
+        ("alerts", "", 1),
+        ("trailing-counts", "", 3),
+        ("totals", "", 5),
+        ("originals", "", 5),
+        ("sessions", "closed", 0),
+        ("monitor", "", 16),
+        ("hot-cards", "", 1),
+    ],
+)
+def test_watch(spark, tmp_path, txns, view, table, rows):
+    assert main(["watch", txns, f"{tmp_path}/out", "--view", view, "--checkpoint", f"{tmp_path}/progress", *RULES]) == 0
+    assert spark.read.parquet(f"{tmp_path}/out/{table}").count() == rows
+
+
 def test_audit(spark, tmp_path, records):
     assert main(["audit", str(tmp_path), f"{tmp_path}/log", "--checkpoint", f"{tmp_path}/progress"]) == 0
     assert spark.read.text(f"{tmp_path}/log").count() == 6

@@ -9,7 +9,7 @@ from pyspark.sql.types import LongType, StringType
 from cardsieve.schemas import RECORD, SchemaMismatch, schema_of
 from cardsieve.sources.batch_log import BatchLog
 from cardsieve.sources.keyed_table import KeyedTable
-from cardsieve.sources.replay import Replay
+from cardsieve.sources.replay import replayed
 from cardsieve.sources.storage import CHECKPOINT_SETTING, scratch_path
 from cardsieve.sources.topics import FolderTopics, from_kafka, open_topics, to_kafka
 from cardsieve.streaming import runner
@@ -50,12 +50,13 @@ def test_keyed_table_follows_a_dictionary_through_compactions(spark, tmp_path):
     assert not any(old in path for path in table.read().inputFiles() for old in table.superseded())
 
 
-def test_merge_adds_a_load_only_once(spark, tmp_path):
-    table = KeyedTable(spark, str(tmp_path), COUNTS, ["key"])
-    for load, rows in [("x", [("a", 1), ("a", 2), ("b", 4)]), ("y", [("a", 8)]), ("x", [("a", 1)]), ("y", [("a", 8)])]:
-        table.merge(spark.createDataFrame(rows, COUNTS), load, n=F.sum("n"))
-    assert tuples(table.read()) == [("a", 11), ("b", 4)]
-    assert table.loads() == ["x", "y"]
+def test_a_combining_table_adds_each_load_once(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), COUNTS, ["key"], combine={"n": F.sum}, compact_every=2)
+    loads = {"x": [("a", 1), ("a", 2), ("b", 4)], "y": [("a", 8)], "z": [("c", 16)], "full-x": [("a", 32)]}
+    for load in ("x", "y", "x", "z", "y", "full-x"):
+        table.upsert(spark.createDataFrame(loads[load], COUNTS), load)
+    assert tuples(table.read()) == [("a", 43), ("b", 4), ("c", 16)]
+    assert table.loads() == list(loads)
 
 
 def test_keyed_table_refuses_bad_loads(spark, tmp_path):
@@ -82,11 +83,10 @@ def test_only_a_single_machine_falls_back_to_a_local_folder():
 
 def test_replay_delivers_every_row_once_in_arrival_order(spark, tmp_path):
     table = frame(spark, [txn(seq, time=time) for seq, time in enumerate(["12:00", "10:00", "11:00", "11:00"])])
-    replay, batches = Replay(table, boundaries=[epoch_millis(at(time)) for time in ("11:00", "11:30", "11:45")]), []
-    run = runner.Run(str(tmp_path))
-    for _ in replay.deliveries():
-        job = runner.start(replay.stream, lambda rows, _: batches.append(tuples(rows, "seq")), run)
-        job.awaitTermination()
+    run, batches = runner.Run(str(tmp_path)), []
+    with replayed(table, boundaries=[epoch_millis(at(time)) for time in ("11:00", "11:30", "11:45")]) as replay:
+        for _ in replay.deliveries():
+            runner.start(replay.stream, lambda rows, _: batches.append(tuples(rows, "seq")), run).awaitTermination()
     assert batches == [[(1,)], [(2,), (3,)], [], [(0,)]]
 
 
