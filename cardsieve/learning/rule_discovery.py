@@ -6,7 +6,7 @@ that it covers are then set aside, and the next rule is grown on the rest. Every
 aggregation that returns a count per condition; the examples themselves stay in the cluster.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from datetime import datetime
 from math import log
@@ -21,20 +21,24 @@ from cardsieve.operators.screening import screen
 from cardsieve.rules import DEFAULT_RULES, OK, Rules
 from cardsieve.sources.storage import cached, materialize
 
-# Spark SQL conditions on the columns of `features.with_features`. Each takes one bit of a long.
-CONDITIONS = (
-    *(f"amount BETWEEN 0 AND {limit}" for limit in (2, 5, 10)),
-    *(f"amount >= {limit}" for limit in (50, 100, 200, 500)),
-    *(f"log_amount_vs_usual >= {step}" for step in (1, 2)),
-    *(f"log_amount_vs_usual <= {step}" for step in (-1, -2)),
-    *(f"country_share <= {share}" for share in (0.1, 0.25, 0.5, 0.75)),
-    *(f"txns_in_quarter_hour >= {count}" for count in (2, 3, 5, 8, 12)),
-    *(f"txns_in_day >= {count}" for count in (2, 4, 8, 16)),
-    *(f"card_txns <= {count}" for count in (10, 30, 100, 1000)),
-    *(f"card_txns >= {count}" for count in (3, 10, 30)),
-    *(f"minute_of_day BETWEEN {start} AND {start + 239}" for start in range(120, 1320, 240)),
-    "minute_of_day NOT BETWEEN 120 AND 1319",
-)
+# Spark SQL conditions on the columns of `features.with_features`. A rule takes at most one from each family.
+_FAMILIES = {
+    "amount BETWEEN 0 AND {}": (2, 5, 10),
+    "amount >= {}": (50, 100, 200, 500),
+    "log_amount_vs_usual >= {}": (1, 2),
+    "log_amount_vs_usual <= {}": (-1, -2),
+    "country_share <= {}": (0.1, 0.25, 0.5, 0.75),
+    "txns_in_quarter_hour >= {}": (2, 3, 5, 8, 12),
+    "txns_in_day >= {}": (2, 4, 8, 16),
+    "card_txns <= {}": (10, 30, 100, 1000),
+    "card_txns >= {}": (3, 10, 30),
+    "minute_of_day < {}": (120, 360, 720),
+    "minute_of_day >= {}": (720, 1080, 1320),
+}
+
+# Each condition takes one bit of a long.
+_CHOICES = tuple((family, value) for family, values in _FAMILIES.items() for value in values)
+CONDITIONS = tuple(family.format(value) for family, value in _CHOICES)
 
 
 @dataclass(frozen=True)
@@ -111,9 +115,10 @@ def _cover(examples: DataFrame, limits: Limits) -> list[Candidate]:
 
 def _grow(examples: DataFrame, limits: Limits) -> Candidate | None:
     rule = None
-    for _ in range(limits.conditions):
+    # Every step raises the precision, so no rule is visited twice.
+    while True:
         bits = rule.bits if rule else 0
-        counted = _count(examples, sorted({bits, *(bits | 1 << bit for bit in range(len(CONDITIONS)))}))
+        counted = _count(examples, sorted({bits, *_refinements(bits, limits.conditions)}))
         gains = {
             candidate: candidate.frauds * log(candidate.precision / counted[bits].precision)
             for candidate in counted.values()
@@ -121,9 +126,17 @@ def _grow(examples: DataFrame, limits: Limits) -> Candidate | None:
         }
         best = max(gains, key=lambda candidate: (gains[candidate], -candidate.bits), default=None)
         if best is None or gains[best] <= 0:
-            break
+            return rule
         rule = best
-    return rule
+
+
+def _refinements(bits: int, most_conditions: int) -> Iterator[int]:
+    """The rules made by adding one condition, in place of any other of its family."""
+    for bit, (family, _) in enumerate(_CHOICES):
+        relatives = sum(1 << other for other, choice in enumerate(_CHOICES) if choice[0] == family)
+        refined = bits & ~relatives | 1 << bit
+        if refined.bit_count() <= most_conditions:
+            yield refined
 
 
 def _count(examples: DataFrame, rules: Sequence[int]) -> dict[int, Candidate]:

@@ -140,7 +140,8 @@ def salted_join(
 
 
 def _piece_budget(spark: SparkSession) -> int:
-    return _PIECES_PER_PARTITION * int(spark.conf.get("spark.sql.shuffle.partitions"))
+    initial = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
+    return _PIECES_PER_PARTITION * int(initial or spark.conf.get("spark.sql.shuffle.partitions"))
 
 
 def _sample_if_skewed(rows: DataFrame, keys: Sequence[str]) -> DataFrame | None:

@@ -11,12 +11,12 @@ from cardsieve.schemas import PURCHASE_ORDER, RECORD_ARRIVAL_ORDER
 
 
 def as_summaries(txns: DataFrame, purchase_total: Column, total_txns: Column) -> DataFrame:
-    """One summary per transaction, identified by its `seq`."""
+    """One summary per transaction, identified by its `seq`. The count has 64 bits, as it may never be reset."""
     return txns.select(
         "seq",
         "card_id",
         purchase_total.cast("double").alias("purchase_total"),
-        total_txns.cast("int").alias("total_txns"),
+        total_txns.cast("long").alias("total_txns"),
     )
 
 
@@ -33,7 +33,7 @@ def running_summaries(txns: DataFrame, order: Sequence[str] = PURCHASE_ORDER) ->
 
 
 def final_summaries(txns: DataFrame) -> DataFrame:
-    """One summary per card, over all its transactions."""
+    """One summary per card, over all its transactions, with the 32-bit count of the wire format."""
     return (
         txns.where(F.col("card_id").isNotNull())
         .groupBy("card_id")

@@ -1,10 +1,12 @@
 """A verdict table that periodic loads keep equal to a screening of everything loaded so far."""
 
+from datetime import UTC, datetime, time
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, IntegerType, LongType, StringType, TimestampType
 
-from cardsieve.functions.clock import DAY, WEEK, millis, period_start, utc_week
+from cardsieve.functions.clock import WEEK, period_start, utc_week
 from cardsieve.operators.screening import awaits_count, judge, prescreen
 from cardsieve.operators.skew import lookup_join
 from cardsieve.operators.velocity import CARD_PERIOD, count_per_period, with_period
@@ -45,12 +47,16 @@ class VerdictTable:
         return self._table.loads()
 
     def load_weeks(self, txns: DataFrame) -> None:
-        """Load each UTC week of arrival that is not loaded yet, oldest first, under the date of its Monday."""
-        monday = utc_week("ingest_ts")
-        weeks = txns.select(F.unix_date(monday), monday.cast("string")).distinct().collect()
-        for day, name in sorted(weeks):
-            start, end = (F.timestamp_millis(F.lit(day * millis(DAY) + offset)) for offset in (0, millis(WEEK)))
-            self.load(txns.where((F.col("ingest_ts") >= start) & (F.col("ingest_ts") < end)), name)
+        """Load the UTC weeks of arrival, oldest first.
+
+        A week is named by its Monday and its number of rows. So a week that was loaded before is
+        skipped, unless it has grown since.
+        """
+        weeks = txns.groupBy(utc_week("ingest_ts")).count().collect()
+        for monday, size in sorted(weeks):
+            start = datetime.combine(monday, time(0), UTC)
+            in_week = (F.col("ingest_ts") >= start) & (F.col("ingest_ts") < start + WEEK)
+            self.load(txns.where(in_week), f"{monday}.{size}")
 
     def load(self, increment: DataFrame, name: str) -> None:
         """Load one increment, atomically. Neither a name nor a transaction counts twice."""

@@ -135,7 +135,7 @@ UNION_FLAGGED_SQL = _routed_sql(
 def running_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """Number each card's transactions as they arrived, without a reset."""
     summaries = running_summaries(read_transactions(spark, data_dir), ARRIVAL_ORDER)
-    return summaries.drop("purchase_total").withColumnRenamed("total_txns", "txn_count")
+    return summaries.select("seq", "card_id", summaries["total_txns"].cast("int").alias("txn_count"))
 
 
 RUNNING_COUNT_SQL = """

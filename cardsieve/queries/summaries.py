@@ -18,6 +18,11 @@ def _card_amounts(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_transactions(spark, data_dir).select("card_id", "amount", *ARRIVAL_ORDER)
 
 
+def _with_int_count(rows: DataFrame, count: str = "total_txns") -> DataFrame:
+    """Narrow a count to the 32 bits that it has on the wire."""
+    return rows.withColumn(count, rows[count].cast("int"))
+
+
 def _running_totals_sql(clock: str) -> str:
     return f"""
 WITH {sql.TXNS}
@@ -28,7 +33,7 @@ WINDOW card AS (PARTITION BY card_id ORDER BY {clock}, seq)"""
 
 def project_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Turn each transaction into the initial summary from which its card's totals start."""
-    return initial_summaries(read_transactions(spark, data_dir))
+    return _with_int_count(initial_summaries(read_transactions(spark, data_dir)))
 
 
 PROJECT_SUMMARY_SQL = "SELECT seq, card_id, amount AS purchase_total, 0 AS total_txns FROM card_txns"
@@ -36,7 +41,7 @@ PROJECT_SUMMARY_SQL = "SELECT seq, card_id, amount AS purchase_total, 0 AS total
 
 def running_card_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give every transaction its card's cumulative spend and count, in order of purchase."""
-    return running_summaries(read_transactions(spark, data_dir))
+    return _with_int_count(running_summaries(read_transactions(spark, data_dir)))
 
 
 RUNNING_CARD_TOTALS_SQL = _running_totals_sql("purchase_ms")
@@ -44,7 +49,7 @@ RUNNING_CARD_TOTALS_SQL = _running_totals_sql("purchase_ms")
 
 def running_card_totals_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Emit the card's cumulative spend and count with every arriving transaction."""
-    return appended(_card_amounts(spark, data_dir), start_running_summaries)
+    return _with_int_count(appended(_card_amounts(spark, data_dir), start_running_summaries))
 
 
 RUNNING_CARD_TOTALS_STREAM_SQL = _running_totals_sql("ingest_ms")
@@ -52,17 +57,18 @@ RUNNING_CARD_TOTALS_STREAM_SQL = _running_totals_sql("ingest_ms")
 
 def running_count_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Number each card's transactions as they arrive, without a reset."""
-    return appended(_card_amounts(spark, data_dir), start_counts)
+    return _with_int_count(appended(_card_amounts(spark, data_dir), start_counts), "txn_count")
 
 
 def period_count_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Number each card's transactions as they arrive, with all counts reset every period."""
-    return appended(_card_amounts(spark, data_dir), partial(start_counts, reset=DEFAULT_RULES.period))
+    counts = appended(_card_amounts(spark, data_dir), partial(start_counts, reset=DEFAULT_RULES.period))
+    return _with_int_count(counts, "txn_count")
 
 
 def repeat_card_marker(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mark each arriving transaction as its card's first sighting (0) or a repeat (1)."""
-    return appended(_card_amounts(spark, data_dir), start_repeat_markers)
+    return _with_int_count(appended(_card_amounts(spark, data_dir), start_repeat_markers))
 
 
 REPEAT_CARD_MARKER_SQL = """

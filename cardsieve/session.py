@@ -7,6 +7,8 @@ from pyspark.sql import SparkSession
 RECOMMENDED_SETTINGS = {
     # An amount too large for a total fails the job, instead of turning the total into null.
     "spark.sql.ansi.enabled": "true",
+    # A micro-batch generates more classes than the default cache holds, and would compile them anew each time.
+    "spark.sql.codegen.cache.maxEntries": "1000",
     # Plain integers have statistics for filters to use, which the legacy timestamp encoding lacks.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # Recording a Python call site for every expression dominates the planning of a micro-batch.

@@ -2,6 +2,7 @@
 
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
+from math import ceil
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -9,13 +10,20 @@ from pyspark.sql import functions as F
 from cardsieve.sources.batch_log import BatchLog
 from cardsieve.sources.storage import Folder, scratch_path
 
+_ROWS_PER_PARTITION = 1_000_000
 
-def even_boundaries(table: DataFrame, clock: str, deliveries: int) -> list[int]:
-    """Epoch milliseconds that divide a table into deliveries of about equal size."""
+
+def even_boundaries(table: DataFrame, clock: str) -> list[int]:
+    """Epoch milliseconds that divide a table into at least two deliveries of about equal size.
+
+    There are as many as it takes to keep a batch, and so the state that it adds, within a million
+    rows per shuffle partition.
+    """
+    rows_per_delivery = _ROWS_PER_PARTITION * int(table.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    deliveries = max(2, ceil(table.count() / rows_per_delivery))
     shares = [i / deliveries for i in range(1, deliveries)]
-    if not shares:
-        return []
-    return table.agg(F.percentile_approx(F.unix_millis(clock), shares, 100)).first()[0] or []
+    boundaries = table.agg(F.percentile_approx(F.unix_millis(clock), shares, 50 * deliveries)).first()[0]
+    return sorted(set(boundaries or []))
 
 
 class Replay:
@@ -49,10 +57,10 @@ def replayed(table: DataFrame, clock: str = "ingest_ts", boundaries: Sequence[in
         table: the stored rows, in any order.
         clock: the column with their arrival time.
         boundaries: the epoch milliseconds at which the second and later deliveries start. By
-            default the table is delivered in two halves.
+            default they are the `even_boundaries`.
     """
     folder = Folder(table.sparkSession, scratch_path(table.sparkSession, "replay")).create()
     try:
-        yield Replay(table, clock, even_boundaries(table, clock, 2) if boundaries is None else boundaries, folder)
+        yield Replay(table, clock, even_boundaries(table, clock) if boundaries is None else boundaries, folder)
     finally:
         folder.remove()

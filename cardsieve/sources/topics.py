@@ -71,21 +71,22 @@ class KafkaTopics:
     """Topics on Kafka brokers. Needs Spark's Kafka connector on the class path.
 
     Kafka receives a batch at least once. The `source` and `reason` headers identify a record that
-    was sent again after a failure. `options` go to the connector as they are.
+    was sent again after a failure. `options` go to the `connector` as they are.
     """
 
     spark: SparkSession
     servers: str
     options: Mapping[str, str] = field(default_factory=dict)
+    connector: str = "kafka"
 
     def read(self, topic: str) -> DataFrame:
-        return from_kafka(self.spark.read.format("kafka").options(**self.reader_options(topic)).load())
+        return from_kafka(self.spark.read.format(self.connector).options(**self.reader_options(topic)).load())
 
     def stream(self, topic: str) -> DataFrame:
-        return from_kafka(self.spark.readStream.format("kafka").options(**self.reader_options(topic)).load())
+        return from_kafka(self.spark.readStream.format(self.connector).options(**self.reader_options(topic)).load())
 
     def append(self, records: DataFrame, label: str) -> None:
-        to_kafka(records).write.format("kafka").options(**self.client_options()).save()
+        to_kafka(records).write.format(self.connector).options(**self.client_options()).mode("append").save()
 
     def client_options(self) -> dict[str, str]:
         """Connector options for reading and writing alike."""

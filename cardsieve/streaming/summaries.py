@@ -34,7 +34,7 @@ def start_counts(txns: DataFrame, output: BatchLog, run: Run, reset: timedelta |
     """Append each transaction's `txn_count` among its card's arrivals, restarting at every `reset` if given."""
 
     def write(numbered: DataFrame, label: str) -> None:
-        output.append(numbered.select("seq", "card_id", F.col("txn_count").cast("int")), label)
+        output.append(numbered.select("seq", "card_id", "txn_count"), label)
 
     return _start_per_card(txns, {"txn_count": F.lit(1)}, write, run, reset)
 

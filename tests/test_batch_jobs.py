@@ -75,11 +75,19 @@ def test_a_late_row_restates_only_the_rows_behind_it(spark, tmp_path):
     assert last_verdicts(table) == RESTATED
 
 
+def test_a_week_that_has_grown_is_loaded_again(spark, tmp_path):
+    table = VerdictTable(spark, str(tmp_path))
+    for rows in (ON_TIME[:9], ON_TIME[:9], ON_TIME):
+        table.load_weeks(frame(spark, rows))
+    assert table.loads() == ["2024-01-01.9", "2024-01-01.15"]
+    assert tuples(table.read(), "seq", "txn_count") == [(n, n) for n in range(1, 16)]
+
+
 def test_loading_resumes_after_a_failure_within_an_increment(spark, tmp_path, monkeypatch):
     txns, publish = frame(spark, [*ON_TIME, LATE]), Folder.publish_as
 
     def fail_in_second_week(draft: Folder, target: Folder) -> None:
-        if target.path.endswith("2024-01-08"):
+        if target.path.endswith("2024-01-08.1"):
             raise OSError("made-up failure")
         publish(draft, target)
 
@@ -87,6 +95,6 @@ def test_loading_resumes_after_a_failure_within_an_increment(spark, tmp_path, mo
         patch.setattr(Folder, "publish_as", fail_in_second_week)
         VerdictTable(spark, str(tmp_path)).load_weeks(txns)
     table = VerdictTable(spark, str(tmp_path))
-    assert (table.loads(), table.read().count()) == (["2024-01-01"], 15)
+    assert (table.loads(), table.read().count()) == (["2024-01-01.15"], 15)
     table.load_weeks(txns)
-    assert (table.loads(), last_verdicts(table)) == (["2024-01-01", "2024-01-08"], RESTATED)
+    assert (table.loads(), last_verdicts(table)) == (["2024-01-01.15", "2024-01-08.1"], RESTATED)

@@ -1,3 +1,5 @@
+import re
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
@@ -120,6 +122,8 @@ def test_discovered_rules_do_on_later_reviews_what_they_claim(spark, medium_data
     accepted = with_features(txns).join(screen(txns).where("reason = 'ok'"), "seq", "left_semi")
     remaining = with_label(accepted.where(F.col("ingest_ts") >= CUTOFF), reviews)
     for rule in rules:
+        comparisons = [condition.rpartition(" ")[0] for condition in re.split(r" AND (?=\D)", rule["rule"])]
+        assert len(set(comparisons)) == len(comparisons) <= 3
         counts = remaining.where(rule["rule"]).agg(F.count("*"), F.count("is_fraud"), F.count_if("is_fraud")).first()
         assert tuple(counts) == (rule["holdout_txns"], rule["holdout_labelled"], rule["holdout_frauds"])
         remaining = remaining.where(~F.expr(rule["rule"]))

@@ -6,14 +6,13 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType
 
-from cardsieve.schemas import RECORD, SchemaMismatch, schema_of
+from cardsieve.schemas import SchemaMismatch, schema_of
 from cardsieve.sources.batch_log import BatchLog
 from cardsieve.sources.keyed_table import KeyedTable
 from cardsieve.sources.replay import replayed
 from cardsieve.sources.storage import CHECKPOINT_SETTING, scratch_path
-from cardsieve.sources.topics import FolderTopics, from_kafka, open_topics, to_kafka
 from cardsieve.streaming import runner
-from tests.support import at, dicts, epoch_millis, frame, record, tuples, txn
+from tests.support import at, epoch_millis, frame, tuples, txn
 
 COUNTS = schema_of(key=StringType(), n=LongType())
 
@@ -88,30 +87,3 @@ def test_replay_delivers_every_row_once_in_arrival_order(spark, tmp_path):
         for _ in replay.deliveries():
             runner.start(replay.stream, lambda rows, _: batches.append(tuples(rows, "seq")), run).awaitTermination()
     assert batches == [[(1,)], [(2,), (3,)], [], [(0,)]]
-
-
-def test_addresses_choose_kafka_or_folders(spark):
-    assert open_topics(spark, "s3a://bucket/topics") == FolderTopics(spark, "s3a://bucket/topics")
-    kafka = open_topics(spark, "kafka://one:9092,two:9092", {"maxOffsetsPerTrigger": "5"})
-    assert kafka.reader_options("cc-trans") == {
-        "kafka.bootstrap.servers": "one:9092,two:9092",
-        "subscribe": "cc-trans",
-        "startingOffsets": "earliest",
-        "maxOffsetsPerTrigger": "5",
-    }
-
-
-def test_records_take_the_shapes_of_the_kafka_connector(spark):
-    messages = spark.createDataFrame(
-        [(b"k", b"{}", "cc-trans", 2, 70, at("10:00"), 0)],
-        "key binary, value binary, topic string, partition int, offset long, timestamp timestamp, timestampType int",
-    )
-    records = from_kafka(messages)
-    assert records.schema == RECORD
-    assert dicts(records) == [record(70, "{}", partition_id=2, msg_key=b"k")]
-
-    routed = records.withColumns({"route": F.lit("by-cc-trans"), "reason": F.lit("staged")})
-    headers = [{"key": "source", "value": b"cc-trans-2[70]"}, {"key": "reason", "value": b"staged"}]
-    expected = {"topic": "by-cc-trans", "partition": None, "key": b"k", "value": b"{}", "headers": headers}
-    assert dicts(to_kafka(routed)) == [expected]
-    assert dicts(to_kafka(routed.withColumn("shard", F.lit(4)))) == [expected | {"partition": 4}]

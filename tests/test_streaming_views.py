@@ -34,6 +34,23 @@ def test_totals_outlast_any_silence_and_a_replayed_batch(spark, tmp_path, log):
     assert tuples(log.read()) == [(1, "A", 0.1, 1), (3, "B", 1.0, 1), (4, "A", 0.3, 2), (5, "A", -0.7, 3)]
 
 
+def test_losing_the_cached_batch_changes_no_total(spark, tmp_path, log, tiny_pieces, monkeypatch):
+    append = log.append
+
+    def append_after_losing_all_blocks(rows, label):
+        context = spark.sparkContext._jsc
+        assert context.getPersistentRDDs()
+        for cached in context.getPersistentRDDs():
+            context.env().blockManager().master().removeRdd(cached, True)
+        append(rows, label)
+
+    monkeypatch.setattr(log, "append", append_after_losing_all_blocks)
+    job, rows = appending(spark, tmp_path, start_running_summaries, log), burst(1, "V", "10:00", 600)
+    job.process(rows[:300])
+    job.process(rows[300:])
+    assert tuples(log.read()) == [(n, "V", n, n) for n in range(1, 601)]
+
+
 def test_lifetime_totals_take_nothing_twice(spark, tmp_path, log):
     totals, rejects = LifetimeTotals(spark, f"{tmp_path}/totals"), BatchLog(spark, f"{tmp_path}/rejects")
     published = ['{"creditCardId":"A","purchaseTotal":9}', '{"creditCardId":"A","purchaseTotal":0.1}', "{}"]
