@@ -1,6 +1,7 @@
 """A fraud score learnt from reviewed transactions, and how well it does on later ones."""
 
 from datetime import datetime
+from math import ceil
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import RandomForestClassifier
@@ -16,6 +17,8 @@ from cardsieve.operators.screening import screen
 from cardsieve.rules import DEFAULT_RULES, Rules
 from cardsieve.sources.storage import cached, materialize, write_table
 
+_MIN_PARTITIONS = 8
+_EXAMPLES_PER_PARTITION = 500_000
 _SCORE_STEPS = 10_000
 
 
@@ -28,7 +31,7 @@ def known_before(features: DataFrame, reviews: DataFrame, cutoff: datetime) -> D
 def train(examples: DataFrame, path: str) -> None:
     """Fit a random forest to features with `is_fraud`, and save it at `path`.
 
-    The examples are laid out by `seq` first, so that the same examples always give the same model.
+    The examples are laid out by `seq` first, so that they give the same model on any cluster.
     Without any, the saved model knows nothing and scores everything 0.
     """
     stages = [
@@ -37,10 +40,11 @@ def train(examples: DataFrame, path: str) -> None:
         VectorAssembler(inputCols=[*FEATURES, "item_vector"], outputCol="features"),
         RandomForestClassifier(numTrees=24, maxDepth=8, minInstancesPerNode=3, featureSubsetStrategy="0.4", seed=1),
     ]
-    partitions = int(examples.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    rows = examples.select("seq", "item", *FEATURES, F.col("is_fraud").cast("double").alias("label"))
+    rows = materialize(examples.select("seq", "item", *FEATURES, F.col("is_fraud").cast("double").alias("label")))
+    size = rows.count()
+    partitions = max(_MIN_PARTITIONS, ceil(size / _EXAMPLES_PER_PARTITION))
     with cached(rows.repartition(partitions, "seq").sortWithinPartitions("seq")) as laid_out:
-        Pipeline(stages=stages if laid_out.count() else stages[:1]).fit(laid_out).save(path)
+        Pipeline(stages=stages if size else stages[:1]).fit(laid_out).save(path)
 
 
 def load(path: str) -> PipelineModel:

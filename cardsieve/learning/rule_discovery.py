@@ -19,7 +19,7 @@ from cardsieve.learning.fraud_model import known_before
 from cardsieve.operators.lookups import with_label
 from cardsieve.operators.screening import screen
 from cardsieve.rules import DEFAULT_RULES, OK, Rules
-from cardsieve.sources.storage import cached, materialize
+from cardsieve.sources.storage import materialize
 
 # Spark SQL conditions on the columns of `features.with_features`. A rule takes at most one from each family.
 _FAMILIES = {
@@ -85,8 +85,7 @@ def discover_rules(
     met = sum(F.expr(condition).cast("long") * (1 << bit) for bit, condition in enumerate(CONDITIONS))
     features = with_features(txns).join(accepted, "seq", "left_semi")
     rows = materialize(features.select("seq", "ingest_ts", met.alias("met")))
-    with cached(_tally(known_before(rows, reviews, cutoff))) as examples:
-        learnt = _cover(examples, limits)
+    learnt = _cover(materialize(_tally(known_before(rows, reviews, cutoff))), limits)
     return _measure(learnt, _tally(with_label(rows.where(F.col("ingest_ts") >= cutoff), reviews)))
 
 

@@ -82,13 +82,14 @@ def find_cuts(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Cut
     )
     # Evaluated once, so that every task and every retry sees the same cuts.
     chosen = table.withColumn("hash", F.xxhash64(GROUP)).toArrow()
-    if chosen.num_rows == 0:
+    cuts_per_group = pc.list_value_length(chosen["_cuts"]).to_pylist()
+    if not _worth_broadcasting(rows.sparkSession, sum(cuts_per_group)):
         return None
     return Cuts(
         tuple(keys),
         tuple(order),
         table=rows.sparkSession.createDataFrame(chosen.drop_columns("hash"), table.schema),
-        most_cuts=pc.max(pc.list_value_length(chosen["_cuts"])).as_py(),
+        most_cuts=max(cuts_per_group),
         hashes=tuple(chosen["hash"].to_pylist()),
     )
 
@@ -106,7 +107,9 @@ def find_hot_groups(rows: DataFrame, keys: Sequence[str]) -> DataFrame | None:
     )
     # Evaluated once, so that both sides of a join and every retry see the same groups.
     found = table.toArrow()
-    return rows.sparkSession.createDataFrame(found, table.schema) if found.num_rows else None
+    if not _worth_broadcasting(rows.sparkSession, sum(found["_pieces"].to_pylist())):
+        return None
+    return rows.sparkSession.createDataFrame(found, table.schema)
 
 
 def with_group_facts(rows: DataFrame, keys: Sequence[str], facts: DataFrame, how: str = "left") -> DataFrame:
@@ -144,6 +147,14 @@ def _piece_budget(spark: SparkSession) -> int:
     return _PIECES_PER_PARTITION * int(initial or spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def _worth_broadcasting(spark: SparkSession, pieces: int) -> bool:
+    """Whether there are pieces, and not more than the budget allows for.
+
+    Only an input that changed between the two samples could give more. Callers then use the plain shuffle.
+    """
+    return 0 < pieces <= 3 * _piece_budget(spark)
+
+
 def _sample_if_skewed(rows: DataFrame, keys: Sequence[str]) -> DataFrame | None:
     """A sample with a fixed number of rows per piece, or None if a look at the keys finds no hot group."""
     spark = rows.sparkSession

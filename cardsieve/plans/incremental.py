@@ -13,7 +13,7 @@ from cardsieve.operators.velocity import CARD_PERIOD, count_per_period, with_per
 from cardsieve.rules import DEFAULT_RULES, Mode, Rules
 from cardsieve.schemas import schema_of
 from cardsieve.sources.keyed_table import KeyedTable
-from cardsieve.sources.storage import cached
+from cardsieve.sources.storage import materialize
 
 _STORED = schema_of(
     seq=LongType(),
@@ -70,10 +70,11 @@ class VerdictTable:
             "reason",
             utc_week(period_start(F.col("period"), self._rules.period)).alias("purchase_week"),
         )
-        with cached(self._table.read(lambda stored: _neighbours(stored, rows.where(awaits_count())))) as stored:
-            unseen = rows.join(stored, "seq", "left_anti")
-            both = unseen.unionByName(stored.drop("reason"), allowMissingColumns=True)
-            self._table.upsert(self._changed_verdicts(both), name)
+        stored = materialize(self._table.read(lambda versions: _neighbours(versions, rows.where(awaits_count()))))
+        unseen = rows.join(stored, "seq", "left_anti")
+        # Without their reason, the stored rows await a count again.
+        both = unseen.unionByName(stored.drop("reason"), allowMissingColumns=True)
+        self._table.upsert(self._changed_verdicts(both), name)
 
     def read(self) -> DataFrame:
         """The current verdicts."""

@@ -11,7 +11,7 @@ from cardsieve.learning.rule_discovery import discover_rules
 from cardsieve.learning.segments import segment_cards
 from cardsieve.queries.playback import appended
 from cardsieve.sources.storage import scratch_path
-from cardsieve.sources.tables import read_table, read_transactions
+from cardsieve.sources.tables import on_all_cores, read_table, read_transactions
 from cardsieve.streaming.scoring import start_scoring
 
 CUTOFF = datetime(2024, 3, 25, tzinfo=UTC)
@@ -29,7 +29,7 @@ def fraud_scores_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     model = scratch_path(spark, "fraud-model")
     history = with_features(txns.where(F.col("ingest_ts") < CUTOFF))
     fraud_model.train(fraud_model.known_before(history, reviews, CUTOFF), model)
-    return appended(txns, lambda stream, scores, run: start_scoring(stream, model, scores, run, CUTOFF))
+    return appended(on_all_cores(txns), lambda stream, scores, run: start_scoring(stream, model, scores, run, CUTOFF))
 
 
 def card_segments(spark: SparkSession, data_dir: str) -> DataFrame:

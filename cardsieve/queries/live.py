@@ -11,7 +11,7 @@ from cardsieve.queries.playback import appended, new_log, new_run, play
 from cardsieve.rules import DEFAULT_RULES
 from cardsieve.sources.replay import replayed
 from cardsieve.sources.storage import scratch_path, write_table
-from cardsieve.sources.tables import read_table, read_transactions, stream_table
+from cardsieve.sources.tables import on_all_cores, read_table, read_transactions, stream_table
 from cardsieve.streaming.alerts import start_trailing_counts, start_velocity_alerts
 from cardsieve.streaming.monitor import HotCards, VerdictMonitor
 from cardsieve.streaming.resends import start_dropping_resends
@@ -97,7 +97,7 @@ FROM (SELECT *, unnest([0, 1, 2, 3]) AS back FROM verdicts) GROUP BY 1, 2"""
 
 def drop_resends_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Remove sender retries from the stream, remembering content for only 15 minutes."""
-    kept = appended(read_transactions(spark, data_dir), start_dropping_resends)
+    kept = appended(on_all_cores(read_transactions(spark, data_dir)), start_dropping_resends)
     return kept.select("seq", "card_id", "amount", "purchase_ts", "ingest_ts")
 
 

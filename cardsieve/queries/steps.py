@@ -11,7 +11,7 @@ from cardsieve.queries import common_sql as sql
 from cardsieve.rules import AS_CODED_RULES, DEFAULT_RULES
 from cardsieve.schemas import ARRIVAL_ORDER
 from cardsieve.sources.storage import scratch_path
-from cardsieve.sources.tables import read_transactions
+from cardsieve.sources.tables import on_all_cores, read_transactions
 
 _SHOWN = ("seq", "card_id", "amount", "purchase_ts", "country")
 _ROUTED = (*_SHOWN, "txn_count", "route", "reason")
@@ -158,7 +158,7 @@ FROM txns WHERE card_id IS NOT NULL"""
 
 def shard_by_card(spark: SparkSession, data_dir: str) -> DataFrame:
     """Place transactions in the shards that JVM writers of the staging topic would choose."""
-    shards = shard_table(read_transactions(spark, data_dir), scratch_path(spark, "shards"))
+    shards = shard_table(on_all_cores(read_transactions(spark, data_dir)), scratch_path(spark, "shards"))
     return shards.select("seq", "card_id", "card_hash", "shard")
 
 
