@@ -10,7 +10,7 @@ from pyspark.sql.types import MapType, StringType
 from cardsieve.functions import strict_json
 from cardsieve.functions.barrier import opaque
 from cardsieve.functions.clock import DAY, millis, millis_between, period_index, utc_day
-from cardsieve.functions.predicates import stageable
+from cardsieve.functions.predicates import holds, stageable
 from cardsieve.functions.sharding import jvm_string_hash, shard_of, shard_of_hash
 from cardsieve.operators import codec
 from cardsieve.operators.running import Frame, OrderedGroups, max_of, previous, running, sum_of
@@ -51,22 +51,40 @@ def daily_ledger(written: DataFrame) -> DataFrame:
     )
 
 
+def _offset_words(records: DataFrame, *keys: str) -> DataFrame:
+    """Pack offsets into bitmaps: per key and `word` of 64 offsets, the `bits` present and the number of `rows`.
+
+    Neighbouring offsets are stored together, so this shrinks the records up to 64-fold before any shuffle.
+    """
+    return records.groupBy(*keys, F.shiftright("msg_offset", 6).alias("word")).agg(
+        F.bit_or(F.expr("shiftleft(1L, int(msg_offset & 63))")).alias("bits"), F.count("*").alias("rows")
+    )
+
+
 def offset_gaps(records: DataFrame) -> DataFrame:
     """Per partition, its range of offsets and the ones that are missing or were delivered again."""
-    offsets = records.groupBy(*RECORD_POSITION).agg(F.count("*").alias("copies"))
-    partitions = OrderedGroups(records, ["partition_id"], ["msg_offset"])
-    missing = F.coalesce(F.col("msg_offset") - F.col("previous_offset") - 1, F.lit(0))
+    # In binary, a word starts at its highest offset, and the gaps within it are the zeros between ones.
+    digits = F.bin("bits")
+    span = F.rtrim(digits, F.lit("0"))
+    last = F.col("word") * 64 + (F.length(digits) - 1)
+    first = last - (F.length(span) - 1)
+    words = running(
+        materialize(_offset_words(records, "partition_id")), ["partition_id"], ["word"], last_before=previous(last)
+    )
+    inner_gaps = F.transform(F.split(span, "1+"), lambda zeros: F.length(zeros).cast("long"))
+    gap_before = F.coalesce(first - F.col("last_before") - 1, F.lit(0))
+    present = F.sum(F.bit_count("bits"))
     return (
-        partitions.running(offsets, previous_offset=previous(F.col("msg_offset")))
+        words.withColumn("gap_lengths", F.array_append(inner_gaps, gap_before))
         .groupBy("partition_id")
         .agg(
-            F.min("msg_offset").alias("first_offset"),
-            F.max("msg_offset").alias("last_offset"),
-            F.count("*").alias("records"),
-            F.sum(F.col("copies") - 1).alias("redelivered"),
-            F.count_if(missing > 0).alias("gaps"),
-            F.sum(missing).alias("missing_offsets"),
-            F.max(missing).alias("longest_gap"),
+            F.min(first).alias("first_offset"),
+            F.max(last).alias("last_offset"),
+            present.alias("records"),
+            (F.sum("rows") - present).alias("redelivered"),
+            F.sum(F.size(F.array_remove("gap_lengths", 0))).alias("gaps"),
+            (F.max(last) - F.min(first) - present + 1).alias("missing_offsets"),
+            F.max(F.array_max("gap_lengths")).alias("longest_gap"),
         )
     )
 
@@ -79,13 +97,19 @@ def strict_halts(records: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
         .groupBy("partition_id")
         .agg(F.min("msg_offset").alias("halt_offset"), F.min_by("cause", "msg_offset").alias("cause"))
     )
-    blocked = F.count_if(F.col("msg_offset") >= F.col("halt_offset"))
+    is_blocked = holds(F.col("msg_offset") >= F.col("halt_offset"))
+    positions = records.select(*RECORD_POSITION).join(halts, "partition_id", "left").withColumn("blocked", is_blocked)
+
+    def distinct_records(where: Column) -> Column:
+        return F.sum(F.when(where, F.bit_count("bits")).otherwise(0))
+
     return (
-        records.select(*RECORD_POSITION)
-        .distinct()
-        .join(halts, "partition_id", "left")
+        _offset_words(positions, *halts.columns, "blocked")
         .groupBy(*halts.columns)
-        .agg((F.count("*") - blocked).alias("records_passed"), blocked.alias("records_blocked"))
+        .agg(
+            distinct_records(~F.col("blocked")).alias("records_passed"),
+            distinct_records(F.col("blocked")).alias("records_blocked"),
+        )
     )
 
 

@@ -24,6 +24,8 @@ _PREFERRED_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     # A hot card's rows are merged into sessions before they are shuffled.
     "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
+    # Stateful batches run without adaptive execution, so a broadcast's clock would include all work before it.
+    "spark.sql.broadcastTimeout": "-1",
     # Expired state leaves with the next batch of data and needs no batch of its own.
     "spark.sql.streaming.noDataMicroBatches.enabled": "false",
 }
