@@ -50,6 +50,10 @@ class SubsequenceKernel:
             result[which] = values @ weights
         return result
 
+    def pooled(self, words: Sequence[str], values: np.ndarray) -> np.ndarray:
+        """`values @ matrix(words)`, without ever holding the matrix."""
+        return sum(values[:, which].astype(np.float32) @ rows for which, rows in self._rows(words))
+
     def _rows(self, words: Sequence[str]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         for which, chars in _by_length(words):
             # The floor keeps the powers clear of subnormal numbers, which are slow.

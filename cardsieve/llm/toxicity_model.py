@@ -92,29 +92,52 @@ class ToxicityModel:
 def _suspects(sentences: Sentences, is_toxic: np.ndarray, most: int) -> tuple[np.ndarray, np.ndarray]:
     """Choose words that cover the toxic texts and are rare elsewhere. Also counts each word's clean texts.
 
-    The choice is greedy, and a text counts for less with every suspect found in it. So words that merely
-    accompany insults, as in near copies of one toxic text, are passed over.
+    A chosen word is certain if it favours toxic texts by more than chance would in so large a vocabulary, or
+    if the words like it favour them too. Any other stays only if it is needed for texts without a certain one.
     """
     size = len(sentences.vocabulary)
     pairs = np.sort(np.repeat(sentences.text, np.diff(sentences.bounds)) * size + sentences.words)
     text, word = np.divmod(pairs[opens_run(pairs)], max(size, 1))
-    in_toxic, in_clean = (np.bincount(word[side], minlength=size) for side in (is_toxic[text], ~is_toxic[text]))
-    n_toxic, n_clean = np.count_nonzero(is_toxic), np.count_nonzero(~is_toxic)
+    counts = np.stack([np.bincount(word[side], minlength=size) for side in (is_toxic[text], ~is_toxic[text])])
+    (in_toxic, in_clean), n_toxic, n_clean = counts, np.count_nonzero(is_toxic), np.count_nonzero(~is_toxic)
     is_candidate = (in_toxic >= 2) & (in_toxic * n_clean > _SUSPECT_ODDS * in_clean * n_toxic)
+    text, word = (column[is_toxic[text] & is_candidate[word]] for column in (text, word))
     # What a word would cover by chance, were it as common in toxic texts as in clean ones.
-    by_chance = (in_clean + 1) * n_toxic / max(n_clean, 1)
-    relevant = is_toxic[text] & is_candidate[word]
-    text, (candidates, word) = text[relevant], np.unique(word[relevant], return_inverse=True)
-    unexplained, barrier, chosen = np.ones(sentences.n_texts), np.minimum(by_chance, in_toxic / 2)[candidates] / 4, []
+    by_chance = np.minimum((in_clean + 1) * n_toxic / max(n_clean, 1), in_toxic / 2)
+    chosen = _greedy_cover(text, word, by_chance / 4, most)
+    if not len(chosen):
+        return chosen, in_clean
+    kernel = SubsequenceKernel([sentences.vocabulary[i] for i in chosen], degree=6)
+    own, share = counts[:, chosen], in_toxic.sum() / (counts.sum() + 1)
+    relatives = np.maximum(kernel.pooled(sentences.vocabulary, counts) - own, 1e-9)
+    is_certain = (_surprise(own, share) > np.log(size)) | (_surprise(relatives, share) > 2)
+    unexplained = 0.3 ** np.bincount(text, np.isin(word, chosen[is_certain]))
+    return chosen[is_certain | (np.bincount(word, unexplained[text])[chosen] >= 1)], in_clean
+
+
+def _greedy_cover(text: np.ndarray, word: np.ndarray, handicap: np.ndarray, most: int) -> np.ndarray:
+    """Of pairs of a text and a word in it, choose the words that cover most texts, beyond their `handicap`.
+
+    A text counts for less with every word chosen in it. So words that merely accompany insults, as in near
+    copies of one toxic text, are passed over.
+    """
+    candidates, which = np.unique(word, return_inverse=True)
+    worth, handicap, chosen = np.ones(text.max(initial=0) + 1), handicap[candidates], []
     while len(chosen) < min(most, len(candidates)):
-        gains = np.bincount(word, unexplained[text]) - barrier
+        gains = np.bincount(which, worth[text]) - handicap
         best = int(gains.argmax())
         if gains[best] < 0.4:
             break
         chosen.append(candidates[best])
-        unexplained[text[word == best]] *= 0.6
-        barrier[best] = np.inf
-    return np.array(chosen, int), in_clean
+        worth[text[which == best]] *= 0.6
+        handicap[best] = np.inf
+    return np.array(chosen, int)
+
+
+def _surprise(counts: np.ndarray, share: float) -> np.ndarray:
+    """The log-likelihood ratio of counts in toxic and in clean texts, against a `share` in toxic ones. Negative if less."""
+    expected = np.outer([share, 1 - share], counts.sum(axis=0))
+    return np.sign(counts[0] - expected[0]) * (counts * np.log(np.maximum(counts, 1e-9) / expected)).sum(axis=0)
 
 
 def _labelled_sentences(
