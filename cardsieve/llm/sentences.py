@@ -1,22 +1,21 @@
 """Texts as sentences of normalised words, with common disguises of a word undone."""
 
 import re
-from collections import defaultdict
 from collections.abc import Iterable
 from dataclasses import dataclass
-from itertools import count
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 
 from cardsieve.llm.arrays import bounds_of, ranges
 
-_MAX_WORD_BYTES = 32
+_MAX_WORD_LETTERS = 32
 _MAX_SENTENCE_WORDS = 24
 
 _SPACED_LETTERS = re.compile(rb" [a-z] [a-z] [a-z](?: [a-z])+(?![a-z\x80-\xff])")
-_NOT_LETTERS = re.compile(r"[\W\d_]+")
 # Characters that are written for the letters that they resemble.
-_LOOKALIKES = str.maketrans("01345@$", "oieasas")
+_LOOKALIKES = {"0": "o", "1": "i", "3": "e", "4": "a", "5": "s", "@": "a", "$": "s"}
 
 
 @dataclass(frozen=True)
@@ -39,18 +38,19 @@ class Sentences:
 
     @classmethod
     def of(cls, texts: Iterable[bytes]) -> "Sentences":
-        """Cut UTF-8 texts into sentences."""
-        spellings, vocabulary = defaultdict(count().__next__), defaultdict(count().__next__)
-        spelt = [np.fromiter(map(spellings.__getitem__, _tokens(text)), np.int32) for text in texts]
-        text_bounds = bounds_of([len(tokens) for tokens in spelt])
-        tokens = np.concatenate([np.empty(0, np.int32), *spelt])
-        word_of = np.fromiter((vocabulary[_normalised(token)] for token in spellings), np.int32, len(spellings))
-        closes = np.fromiter((token[-1] in b".!?" for token in spellings), bool, len(spellings))
-        bounds = np.union1d(text_bounds, np.flatnonzero(closes[tokens]) + 1)
+        """Cut UTF-8 texts into sentences. Each distinct spelling is normalised only once."""
+        split = pc.ascii_split_whitespace(pa.array(map(_closed_up, texts), pa.string()))
+        spellings = split.values.dictionary_encode()
+        vocabulary, normal = _normalised(spellings.dictionary)
+        spelt = normal.take(spellings.indices)
+        words, place = spelt.values.to_numpy(), spelt.offsets.to_numpy()
+        closes = pc.match_substring_regex(spellings.dictionary, "[.!?]$").take(spellings.indices)
+        text_bounds = place[split.offsets.to_numpy()]
+        bounds = np.sort(np.concatenate([text_bounds, place[1:][pc.indices_nonzero(closes)]]), kind="stable")
         parts = -(-np.diff(bounds) // _MAX_SENTENCE_WORDS)
         starts = np.repeat(bounds[:-1], parts) + _MAX_SENTENCE_WORDS * ranges(np.zeros_like(parts), parts)
         text = np.searchsorted(text_bounds, starts, side="right") - 1
-        return cls(list(vocabulary), word_of[tokens], np.append(starts, len(tokens)), text, len(spelt))
+        return cls(vocabulary, words, np.append(starts, len(words)), text, len(split))
 
     def sums(self, values: np.ndarray) -> np.ndarray:
         """Add up one value per word of the vocabulary over each sentence."""
@@ -61,13 +61,21 @@ class Sentences:
         return np.bincount(self.text, values, self.n_texts)
 
 
-def _tokens(text: bytes) -> list[bytes]:
-    tokens = _SPACED_LETTERS.sub(lambda run: b" " + run[0].replace(b" ", b""), b" " + text.lower()).split()
-    if max(map(len, tokens), default=0) <= _MAX_WORD_BYTES:
-        return tokens
-    return [token[at : at + _MAX_WORD_BYTES] for token in tokens for at in range(0, len(token), _MAX_WORD_BYTES)]
-
-
-def _normalised(token: bytes) -> str:
-    word = token.rstrip(b".,").decode(errors="ignore").lower()
-    return word if word.isalpha() else _NOT_LETTERS.sub("", word.translate(_LOOKALIKES))
+def _closed_up(text: bytes) -> str:
+    """The text with runs of single letters, as in "w o r d", joined."""
+    return _SPACED_LETTERS.sub(lambda run: b" " + run[0].replace(b" ", b""), b" " + text.lower()).decode(errors="ignore")
+
+
+def _normalised(spellings: pa.Array) -> tuple[list[str], pa.ListArray]:
+    """The distinct words, and each spelling's words as places among them: mostly one, and none without a letter."""
+    letters = pc.utf8_lower(pc.ascii_rtrim(spellings, ".,"))
+    for sign, letter in _LOOKALIKES.items():
+        letters = pc.replace_substring(letters, sign, letter)
+    letters = pc.replace_substring_regex(letters, r"\PL+", "")
+    n_words = -(-pc.utf8_length(letters).to_numpy() // _MAX_WORD_LETTERS)
+    is_part = np.repeat(n_words > 1, n_words)
+    long_words = letters.filter(n_words > 1).to_pylist()
+    parts = [word[at : at + _MAX_WORD_LETTERS] for word in long_words for at in range(0, len(word), _MAX_WORD_LETTERS)]
+    words = letters.take(np.repeat(np.arange(len(letters)), n_words))
+    words = pc.replace_with_mask(words, pa.array(is_part), pa.array(parts, pa.string())).dictionary_encode()
+    return words.dictionary.to_pylist(), pa.ListArray.from_arrays(bounds_of(n_words), words.indices)

@@ -9,8 +9,6 @@ from collections.abc import Iterator, Sequence
 
 import numpy as np
 
-from cardsieve.llm.arrays import run_bounds
-
 _WORDS_PER_STEP = 512
 
 
@@ -34,7 +32,8 @@ class SubsequenceKernel:
         self._column[pairs] = np.arange(len(pairs))
         self._basis = np.zeros((len(pairs) + 1, len(landmarks)), np.float32)
         for which, chars in groups:
-            self._basis[:, which] = self._features(chars).T
+            columns, features = self._features(chars)
+            self._basis[np.ix_(columns, which)] = features.T
 
     def matrix(self, words: Sequence[str]) -> np.ndarray:
         """One row per word, with its likeness to each landmark."""
@@ -56,8 +55,9 @@ class SubsequenceKernel:
 
     def _rows(self, words: Sequence[str]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         for which, chars in _by_length(words):
+            columns, features = self._features(chars)
             # The floor keeps the powers clear of subnormal numbers, which are slow.
-            cosines = np.maximum(self._features(chars) @ self._basis, np.float32(1e-20 ** (1 / self._degree)))
+            cosines = np.maximum(features @ self._basis[columns], np.float32(1e-20 ** (1 / self._degree)))
             values = cosines.copy()
             for bit in bin(self._degree)[3:]:
                 values *= values
@@ -73,18 +73,20 @@ class SubsequenceKernel:
         first, second = np.triu_indices(chars.shape[1], 1)
         return letters[:, first] * (size + 1) + letters[:, second]
 
-    def _features(self, chars: np.ndarray) -> np.ndarray:
-        """The weight of each of the landmarks' pairs in words of one length, divided by the word's whole norm."""
-        (n_words, length), width = chars.shape, len(self._basis)
+    def _features(self, chars: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The landmarks' pairs that words of one length have, and their weights, divided by each word's whole norm."""
+        own = self._column[self._pairs(chars)]
+        is_used = np.bincount(own.ravel(), minlength=len(self._basis)) > 0
+        (n_words, length), width = chars.shape, np.count_nonzero(is_used)
         first, second = np.triu_indices(length, 1)
         weights = np.zeros((length, length), np.float32)
         weights[first, second] = self._decay ** (second - first - 1)
         same = (chars[:, :, None] == chars[:, None, :]).astype(np.float32)
         norms = np.sqrt(np.einsum("nij,nij->n", same, weights @ same @ weights.T))
-        cells = self._column[self._pairs(chars)] + width * np.arange(n_words)[:, None]
+        cells = (np.cumsum(is_used) - 1)[own] + width * np.arange(n_words)[:, None]
         features = np.zeros(n_words * width, np.float32)
         np.add.at(features, cells.ravel(), (weights[first, second] / norms[:, None]).ravel())
-        return features.reshape(n_words, width)
+        return np.flatnonzero(is_used), features.reshape(n_words, width)
 
 
 def _code_points(words: Sequence[str]) -> np.ndarray:
@@ -93,11 +95,13 @@ def _code_points(words: Sequence[str]) -> np.ndarray:
 
 
 def _by_length(words: Sequence[str]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Small groups of words of one length: their positions and their code points."""
+    """Small groups of words of one length and with similar letters: their positions and their code points."""
     lengths = np.fromiter(map(len, words), int, len(words))
-    order = np.argsort(lengths, kind="stable")
-    bounds = run_bounds(lengths[order])
-    for start, end in zip(bounds[:-1], bounds[1:]):
-        for first in range(start, end, _WORDS_PER_STEP):
-            which = order[first : min(first + _WORDS_PER_STEP, end)]
-            yield which, _code_points([words[i] for i in which.tolist()])
+    for length in np.flatnonzero(np.bincount(lengths)):
+        which = np.flatnonzero(lengths == length)
+        chars = _code_points([words[i] for i in which.tolist()])
+        # Sorting by the rarest letter brings the words of a language together, and those use few distinct pairs.
+        order = np.argsort(np.bincount(chars.ravel())[chars].min(axis=1))
+        for first in range(0, len(order), _WORDS_PER_STEP):
+            part = order[first : first + _WORDS_PER_STEP]
+            yield which[part], chars[part]
