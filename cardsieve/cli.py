@@ -5,6 +5,7 @@ import inspect
 import pkgutil
 import sys
 from collections.abc import Callable, Sequence
+from dataclasses import replace
 from datetime import time, timedelta
 from importlib import import_module
 
@@ -14,9 +15,10 @@ from pyspark.sql import DataFrame, SparkSession
 from cardsieve import queries
 from cardsieve.operators.codec import UnusableRecord
 from cardsieve.operators.screening import DEFAULT_SHARDS
+from cardsieve.plans.backfill import Backfill
 from cardsieve.plans.incremental import VerdictTable
 from cardsieve.plans.interchange import export_summaries, export_transactions, ingest_summaries, ingest_transactions
-from cardsieve.plans.screening import replay_archive, screen_table, shard_table
+from cardsieve.plans.screening import screen_table, shard_table
 from cardsieve.rules import DEFAULT_RULES, INCOMING, STAGING, Mode, Rules
 from cardsieve.schemas import TRANSACTION, SchemaMismatch, conform
 from cardsieve.session import build_session
@@ -28,7 +30,7 @@ from cardsieve.streaming.audit import start_audit
 from cardsieve.streaming.monitor import HotCards, VerdictMonitor
 from cardsieve.streaming.resends import start_dropping_resends
 from cardsieve.streaming.runner import Run
-from cardsieve.streaming.screening import Clock, Screening, start_verdicts
+from cardsieve.streaming.screening import Clock, Screening, UnknownPartitionCount, start_verdicts
 from cardsieve.streaming.sessions import CardSessions
 from cardsieve.streaming.summaries import start_running_summaries
 
@@ -36,6 +38,8 @@ Command = Callable[[SparkSession, argparse.Namespace], None]
 
 VIEWS = ("verdicts", "alerts", "trailing-counts", "totals", "originals", "sessions", "monitor", "hot-cards")
 
+_EXPECTED_FAILURES = (SchemaMismatch, UnusableRecord, UnknownPartitionCount, AnalysisException, StreamingQueryException)
+
 
 def main(argv: Sequence[str] | None = None) -> int:
     """Run the command that `argv` names, and return the exit status."""
@@ -48,7 +52,7 @@ def main(argv: Sequence[str] | None = None) -> int:
             parser.error(str(problem))
     try:
         args.command(build_session(settings=dict(args.conf)), args)
-    except (SchemaMismatch, UnusableRecord, AnalysisException, StreamingQueryException) as problem:
+    except _EXPECTED_FAILURES as problem:
         print(f"cardsieve: {problem}", file=sys.stderr)
         return 1
     return 0
@@ -61,7 +65,12 @@ def _screen(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _backfill(spark: SparkSession, args: argparse.Namespace) -> None:
     """Rebuild the verdicts from an archive of raw records, replacing those of an earlier backfill."""
-    replay_archive(spark.read.parquet(args.input), args.output, args.rules, args.strict)
+    Backfill(spark, args.output, args.rules).rebuild(spark.read.parquet(args.input), args.strict)
+
+
+def _redrive(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Repair the quarantined records of a backfill, and screen them among its verdicts."""
+    Backfill(spark, args.backfill, args.rules).redrive()
 
 
 def _load(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -100,15 +109,21 @@ def _shard(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
     """Screen a topic of raw records, with all rules or with one of the two stages."""
-    job = Screening(args.rules, Clock(args.clock), timedelta(hours=args.lateness_hours), args.strict, args.shards)
+    outputs, shards = open_topics(spark, args.output, dict(args.kafka_option)), args.shards
+    if args.stage == "one" and (shards := shards or outputs.partition_count(STAGING)) is None:
+        raise UnknownPartitionCount(f"stage one needs --shards, the number of partitions of {STAGING}")
+    # Staged records need not have a purchase time.
+    clock = Clock(args.clock or (Clock.ARRIVAL if args.stage == "two" else Clock.PURCHASE))
+    job = Screening(args.rules, clock, timedelta(hours=args.lateness_hours), args.strict, shards)
     start = {"both": job.start, "one": job.start_stage_one, "two": job.start_stage_two}[args.stage]
-    records = _records(spark, args, STAGING if args.stage == "two" else INCOMING)
-    start(records, open_topics(spark, args.output, dict(args.kafka_option)), _run(args)).awaitTermination()
+    start(_records(spark, args, STAGING if args.stage == "two" else INCOMING), outputs, _run(args)).awaitTermination()
 
 
 def _watch(spark: SparkSession, args: argparse.Namespace) -> None:
     """Keep a live view current from a folder that receives files of typed transactions."""
-    txns, log, run = stream_files(spark, args.input, TRANSACTION), BatchLog(spark, args.output), _run(args)
+    txns = stream_files(spark, args.input, TRANSACTION, args.batch_bytes)
+    log, sessions = BatchLog(spark, args.output), CardSessions(spark, args.output, args.rules)
+    run = replace(_run(args), late_rows=f"{args.output}/_late")
     match args.view:
         case "verdicts":
             query = start_verdicts(txns, log.append, run, args.rules)
@@ -121,12 +136,14 @@ def _watch(spark: SparkSession, args: argparse.Namespace) -> None:
         case "originals":
             query = start_dropping_resends(txns, log, run)
         case "sessions":
-            query = CardSessions(spark, args.output, args.rules).start(txns, run)
+            query = sessions.start(txns, run)
         case "monitor":
             query = VerdictMonitor(spark, args.output).start(txns, run, args.rules)
         case "hot-cards":
             query = HotCards(spark, args.output).start(txns, run)
     query.awaitTermination()
+    if args.view == "sessions":
+        sessions.store_open_sessions(run)
 
 
 def _audit(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -161,7 +178,7 @@ def _transactions(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 
 
 def _records(spark: SparkSession, args: argparse.Namespace, default_topic: str) -> DataFrame:
-    return open_topics(spark, args.input, dict(args.kafka_option)).stream(args.topic or default_topic)
+    return open_topics(spark, args.input, dict(args.kafka_option), args.batch_bytes).stream(args.topic or default_topic)
 
 
 def _run(args: argparse.Namespace) -> Run:
@@ -210,6 +227,7 @@ def _add_run(parser: argparse.ArgumentParser) -> None:
     parser.add_argument("--checkpoint", required=True, help="a shared folder for progress; reuse it to resume")
     parser.add_argument("--every-seconds", type=float, help="keep running; without this, stop when caught up")
     parser.add_argument("--disorder-minutes", type=float, default=15, help="how far one partition may lag")
+    parser.add_argument("--batch-bytes", type=_positive, help="read a folder's files in batches of this size, oldest first")
 
 
 def _add_rules(parser: argparse.ArgumentParser) -> None:
@@ -233,10 +251,6 @@ def _add_strict(parser: argparse.ArgumentParser) -> None:
     parser.add_argument("--strict", action="store_true", help="fail at an unusable record instead of quarantining it")
 
 
-def _add_shards(parser: argparse.ArgumentParser) -> None:
-    parser.add_argument("--shards", type=_positive, default=DEFAULT_SHARDS, help="partitions of the staging topic")
-
-
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="cardsieve", description=__doc__)
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
@@ -253,13 +267,15 @@ def _parser() -> argparse.ArgumentParser:
 
     add("screen", _screen, _add_tables, _add_rules)
     add("backfill", _backfill, _add_tables, _add_rules, _add_strict)
+    add("redrive", _redrive, _add_rules).add_argument("backfill", help="the folder that a backfill wrote to")
     load = add("load", _load, _add_tables, _add_rules)
     load.add_argument("--name", help="load the input as one increment of this name, instead of week by week")
 
-    stream = add("stream", _stream, _add_topics, _add_run, _add_rules, _add_strict, _add_shards)
+    stream = add("stream", _stream, _add_topics, _add_run, _add_rules, _add_strict)
     stream.add_argument("--stage", choices=["both", "one", "two"], default="both")
-    stream.add_argument("--clock", choices=[clock.value for clock in Clock], default=Clock.PURCHASE.value)
-    stream.add_argument("--lateness-hours", type=float, default=24, help="how long counts wait for late purchases")
+    stream.add_argument("--clock", choices=[clock.value for clock in Clock], help="purchase, or arrival for stage two")
+    stream.add_argument("--lateness-hours", type=float, default=24, help="how long counts wait for late records")
+    stream.add_argument("--shards", type=_positive, help="partitions of the staging topic, which stage one needs")
     add("audit", _audit, _add_topics, _add_run)
     watch = add("watch", _watch, _add_tables, _add_run, _add_rules)
     watch.add_argument("--view", required=True, choices=VIEWS)
@@ -268,7 +284,8 @@ def _parser() -> argparse.ArgumentParser:
     add("ingest-summaries", _ingest_summaries, _add_tables)
     add("export", _export, _add_tables)
     add("export-summaries", _export_summaries, _add_tables)
-    add("shard", _shard, _add_tables, _add_shards)
+    shard = add("shard", _shard, _add_tables)
+    shard.add_argument("--shards", type=_positive, default=DEFAULT_SHARDS, help="partitions of the staging topic")
 
     query = add("query", _query)
     query.add_argument("name", choices=sorted(named_queries()), metavar="name", help="one of: %(choices)s")

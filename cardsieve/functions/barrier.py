@@ -1,6 +1,6 @@
 """Keeping the optimizer from repeating an expensive computation."""
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -12,3 +12,13 @@ def opaque(value: Column | str) -> Column:
     with every step. Substitution stops at a generator, so the value is passed through one.
     """
     return F.explode(F.array(value))
+
+
+def computed_once(rows: DataFrame) -> DataFrame:
+    """The same rows, which several branches of one plan can use without each computing them.
+
+    A stream cannot be cached, but Spark reuses a shuffle that is the same in all branches. The rows cross
+    it as one opaque column, so that no branch narrows the shuffle to its own needs.
+    """
+    shuffled = rows.select(F.struct("*").alias("row")).repartition(rows.sparkSession.sparkContext.defaultParallelism)
+    return shuffled.select(opaque("row").alias("row")).select("row.*")

@@ -26,6 +26,17 @@ def millis_between(start: Column | str, end: Column | str) -> Column:
     return F.unix_millis(end) - F.unix_millis(start)
 
 
+def doubt_about_arrival(allowed_lag: timedelta) -> Column:
+    """Why a sender's `ingest_ts` is not to be believed, given `read_ts`: "ahead" or "too_old". Otherwise null."""
+    lag = millis_between("ingest_ts", "read_ts")
+    return F.when(lag < 0, "ahead").when(lag > millis(allowed_lag), "too_old")
+
+
+def checked_arrival(allowed_lag: timedelta) -> Column:
+    """`ingest_ts` if it is at most `allowed_lag` before `read_ts` and not after it, or else `read_ts`."""
+    return F.when(doubt_about_arrival(allowed_lag).isNull(), F.col("ingest_ts")).otherwise(F.col("read_ts"))
+
+
 def period_index(instant: Column | str, length: timedelta) -> Column:
     """Number of the epoch-aligned period that holds `instant`, negative before 1970."""
     return F.floor(F.unix_millis(instant) / millis(length))

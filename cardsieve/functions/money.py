@@ -1,19 +1,45 @@
-"""Amounts add as decimals, so that a total does not depend on row order or partitioning."""
+"""Amounts add as decimals, so that a total does not depend on row order or partitioning.
 
-from pyspark.sql import Column
+An amount of 10^16 or more can only be a mistake, and is beyond the range in which a double has whole
+units. So that it stops no job, it is added up apart, as a double: the *excess*.
+"""
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DecimalType
+from pyspark.sql.types import DataType, DecimalType, DoubleType
 
-# Room for totals up to 10^26, and for far more decimals than any currency has.
+# Far more decimals than any currency has, and room for a thousand million of the largest amounts.
 MONEY = DecimalType(38, 12)
 
+_EXCESSIVE_FROM = 1e16
+
+
+def parts(name: str, amount: Column | str = "amount") -> dict[str, Column]:
+    """An amount as two columns to be added up separately: the decimal that it prints as, and its excess."""
+    value = F.col(amount) if isinstance(amount, str) else amount
+    excess = F.when(F.abs(value) >= _EXCESSIVE_FROM, value).otherwise(0.0)
+    return dict(zip(part_types(name), ((value - excess).cast(MONEY), excess)))
+
 
-def exact(amount: Column | str = "amount") -> Column:
-    """An amount as the decimal that it prints as."""
-    return (F.col(amount) if isinstance(amount, str) else amount).cast(MONEY)
+def part_types(name: str) -> dict[str, DataType]:
+    """The names and types of the columns that `parts` gives."""
+    return {name: MONEY, f"{name}_excess": DoubleType()}
+
+
+def whole(name: str) -> Column:
+    """The columns of `parts`, or their sums, as one double."""
+    exact, excess = map(F.col, part_types(name))
+    return exact.cast("double") + excess
 
 
 def total(amount: Column | str = "amount", where: Column | None = None) -> Column:
     """Aggregate: the exact sum of the amounts that meet `where`, as a double; 0 if there are none."""
-    value = exact(amount) if where is None else F.when(where, exact(amount))
-    return F.coalesce(F.sum(value).cast("double"), F.lit(0.0))
+    exact, excess = (F.sum(part if where is None else F.when(where, part)) for part in parts("", amount).values())
+    return F.coalesce(exact.cast("double") + excess, F.lit(0.0))
+
+
+def addable(rows: DataFrame, name: str) -> Column:
+    """A column, ready for `+` or `-`. Spark makes room for the carry of the widest decimals by dropping a digit."""
+    kind = rows.schema[name].dataType
+    is_widest = isinstance(kind, DecimalType) and kind.precision == MONEY.precision
+    return F.col(name).cast(DecimalType(kind.precision - 1, kind.scale)) if is_widest else F.col(name)

@@ -1,15 +1,17 @@
 """Readable rules for the fraud that the fixed rules accept, learnt by sequential covering.
 
-A rule is a conjunction of a few conditions from a fixed vocabulary. It is grown one condition at a
-time by information gain (Quinlan, "Learning Logical Definitions from Relations", 1990). The examples
-that it covers are then set aside, and the next rule is grown on the rest. Every step is one Spark
-aggregation that returns a count per condition; the examples themselves stay in the cluster.
+A rule is a conjunction of a few conditions: a feature beyond one of its quantiles, or an item or a store
+with much fraud. It is grown one condition at a time by information gain (Quinlan, "Learning Logical
+Definitions from Relations", 1990). The examples that it covers are then set aside, and the next rule is
+grown on the rest. Every step is one Spark aggregation that returns a count per condition; the examples
+themselves stay in the cluster.
 """
 
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from datetime import datetime
 from math import log
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -21,24 +23,30 @@ from cardsieve.operators.screening import screen
 from cardsieve.rules import DEFAULT_RULES, OK, Rules
 from cardsieve.sources.storage import materialize
 
-# Spark SQL conditions on the columns of `features.with_features`. A rule takes at most one from each family.
-_FAMILIES = {
-    "amount BETWEEN 0 AND {}": (2, 5, 10),
-    "amount >= {}": (50, 100, 200, 500),
-    "log_amount_vs_usual >= {}": (1, 2),
-    "log_amount_vs_usual <= {}": (-1, -2),
-    "country_share <= {}": (0.1, 0.25, 0.5, 0.75),
-    "txns_in_quarter_hour >= {}": (2, 3, 5, 8, 12),
-    "txns_in_day >= {}": (2, 4, 8, 16),
-    "card_txns <= {}": (10, 30, 100, 1000),
-    "card_txns >= {}": (3, 10, 30),
-    "minute_of_day < {}": (120, 360, 720),
-    "minute_of_day >= {}": (720, 1080, 1320),
-}
-
-# Each condition takes one bit of a long.
-_CHOICES = tuple((family, value) for family, values in _FAMILIES.items() for value in values)
-CONDITIONS = tuple(family.format(value) for family, value in _CHOICES)
+_MEASURES = (
+    "amount",
+    "log_amount_vs_usual",
+    "country_share",
+    "txns_in_quarter_hour",
+    "txns_in_day",
+    "card_txns",
+    "minute_of_day",
+)
+_CATEGORIES = ("item", "store_id")
+
+# Each condition takes one bit of a long, which has room for seven quantiles per measure and seven values per category.
+_QUANTILES = {"<=": (0.15, 0.3, 0.5), ">=": (0.3, 0.5, 0.7, 0.85)}
+_VALUES_PER_CATEGORY = 7
+
+
+class Condition(NamedTuple):
+    """A Spark SQL condition, as in ("amount >=", "50"). A rule takes at most one of each `family`."""
+
+    family: str
+    value: str
+
+    def __str__(self) -> str:
+        return f"{self.family} {self.value}"
 
 
 @dataclass(frozen=True)
@@ -65,10 +73,9 @@ class Candidate:
         """The share of fraud, shrunk towards a half when there are few examples."""
         return (self.frauds + 1) / (self.examples + 2)
 
-    @property
-    def text(self) -> str:
+    def text(self, conditions: Sequence[Condition]) -> str:
         """The rule as a Spark SQL condition."""
-        return " AND ".join(condition for bit, condition in enumerate(CONDITIONS) if self.bits >> bit & 1)
+        return " AND ".join(str(condition) for bit, condition in enumerate(conditions) if self.bits >> bit & 1)
 
 
 def discover_rules(
@@ -81,17 +88,32 @@ def discover_rules(
     `holdout_txns` the number of held-out transactions that it would flag, reviewed or not. Fraud is
     reviewed more often than honest use, so precision on all traffic will be lower than on reviews.
     """
-    accepted = screen(txns, rules).where(F.col("reason") == OK)
-    met = sum(F.expr(condition).cast("long") * (1 << bit) for bit, condition in enumerate(CONDITIONS))
-    features = with_features(txns).join(accepted, "seq", "left_semi")
-    rows = materialize(features.select("seq", "ingest_ts", met.alias("met")))
-    learnt = _cover(materialize(_tally(known_before(rows, reviews, cutoff))), limits)
-    return _measure(learnt, _tally(with_label(rows.where(F.col("ingest_ts") >= cutoff), reviews)))
-
-
-def _tally(rows: DataFrame) -> DataFrame:
+    accepted = screen(txns, rules).where(F.col("reason") == OK).select("seq", "store_id").fillna("")
+    rows = materialize(with_features(txns).join(accepted, "seq"))
+    training = materialize(known_before(rows, reviews, cutoff))
+    conditions = _conditions(training)
+    learnt = _cover(materialize(_tally(training, conditions)), conditions, limits)
+    held_out = with_label(rows.where(F.col("ingest_ts") >= cutoff), reviews)
+    return _measure(learnt, conditions, _tally(held_out, conditions))
+
+
+def _conditions(training: DataFrame) -> list[Condition]:
+    """Cut-offs at the quantiles of the training frauds, and the items and stores where frauds lead by most."""
+    families = {f"{measure} {sign}": (measure, shares) for measure in _MEASURES for sign, shares in _QUANTILES.items()}
+    quantiles = training.where("is_fraud").agg(*(F.percentile_approx(m, list(q)) for m, q in families.values())).first()
+    found = [Condition(family, f"{cut:.3g}") for family, cuts in zip(families, quantiles) for cut in cuts or ()]
+    for column in _CATEGORIES:
+        leads = training.groupBy(column).agg((2 * F.count_if("is_fraud") - F.count("*")).alias("lead")).where("lead > 0")
+        for value, _ in leads.orderBy(F.desc("lead"), column).take(_VALUES_PER_CATEGORY):
+            escaped = value.replace("\\", "\\\\").replace("'", "\\'").replace("${", "$\\{")
+            found.append(Condition(f"{column} =", f"'{escaped}'"))
+    return list(dict.fromkeys(found))
+
+
+def _tally(rows: DataFrame, conditions: Sequence[Condition]) -> DataFrame:
     """Merge the transactions that meet the same conditions, so that the search reads far fewer rows."""
-    return rows.groupBy("met").agg(
+    bits = (F.expr(str(condition)).cast("long") * (1 << bit) for bit, condition in enumerate(conditions))
+    return rows.groupBy(sum(bits, F.lit(0)).alias("met")).agg(
         F.count("*").alias("txns"), F.count("is_fraud").alias("examples"), F.count_if("is_fraud").alias("frauds")
     )
 
@@ -100,11 +122,11 @@ def _meets(bits: int | Column) -> Column:
     return F.col("met").bitwiseAND(bits) == bits
 
 
-def _cover(examples: DataFrame, limits: Limits) -> list[Candidate]:
+def _cover(examples: DataFrame, conditions: Sequence[Condition], limits: Limits) -> list[Candidate]:
     learnt: list[Candidate] = []
     min_frauds = limits.min_share_of_frauds * (examples.agg(F.sum("frauds")).first()[0] or 0)
     while len(learnt) < limits.rules:
-        rule = _grow(examples, limits)
+        rule = _grow(examples, conditions, limits)
         if rule is None or rule.precision < limits.min_precision or rule.frauds < min_frauds:
             break
         learnt.append(rule)
@@ -112,12 +134,12 @@ def _cover(examples: DataFrame, limits: Limits) -> list[Candidate]:
     return learnt
 
 
-def _grow(examples: DataFrame, limits: Limits) -> Candidate | None:
+def _grow(examples: DataFrame, conditions: Sequence[Condition], limits: Limits) -> Candidate | None:
     rule = None
     # Every step raises the precision, so no rule is visited twice.
     while True:
         bits = rule.bits if rule else 0
-        counted = _count(examples, sorted({bits, *_refinements(bits, limits.conditions)}))
+        counted = _count(examples, sorted({bits, *_refinements(bits, conditions, limits.conditions)}))
         gains = {
             candidate: candidate.frauds * log(candidate.precision / counted[bits].precision)
             for candidate in counted.values()
@@ -129,10 +151,10 @@ def _grow(examples: DataFrame, limits: Limits) -> Candidate | None:
         rule = best
 
 
-def _refinements(bits: int, most_conditions: int) -> Iterator[int]:
+def _refinements(bits: int, conditions: Sequence[Condition], most_conditions: int) -> Iterator[int]:
     """The rules made by adding one condition, in place of any other of its family."""
-    for bit, (family, _) in enumerate(_CHOICES):
-        relatives = sum(1 << other for other, choice in enumerate(_CHOICES) if choice[0] == family)
+    for bit, (family, _) in enumerate(conditions):
+        relatives = sum(1 << other for other, choice in enumerate(conditions) if choice.family == family)
         refined = bits & ~relatives | 1 << bit
         if refined.bit_count() <= most_conditions:
             yield refined
@@ -148,9 +170,9 @@ def _count(examples: DataFrame, rules: Sequence[int]) -> dict[int, Candidate]:
     return {row.bits: Candidate(*row) for row in counts.collect()}
 
 
-def _measure(learnt: Sequence[Candidate], held_out: DataFrame) -> DataFrame:
+def _measure(learnt: Sequence[Candidate], conditions: Sequence[Condition], held_out: DataFrame) -> DataFrame:
     listed = held_out.sparkSession.createDataFrame(
-        [(place, rule.text, rule.examples, rule.frauds / rule.examples) for place, rule in enumerate(learnt, 1)],
+        [(n, rule.text(conditions), rule.examples, rule.frauds / rule.examples) for n, rule in enumerate(learnt, 1)],
         "place int, rule string, train_labelled long, train_precision double",
     )
     first_met = F.coalesce(*(F.when(_meets(rule.bits), place) for place, rule in enumerate(learnt, 1)), F.lit(0))

@@ -1,30 +1,34 @@
 """Periods that start at a card's own purchases instead of at a common reset.
 
-Where a period starts depends on where the one before ended, which no window function can express.
-An ordinary card is walked once, in order, by a small Arrow function that holds one batch at a time.
-
-A hot card cannot go through one task. Its distinct purchase times are divided into blocks of time.
-Each block works out, in parallel, where its last period would end for every time at which its first
-could start. A walk over those few choices finds the true first start of each block, from which the
-blocks find all their starts, again in parallel. The card's rows then look up their period.
+Where a period starts depends on where the one before ended, which no window function can express. Each
+purchase points to the first one that its period would not cover, and the periods are the chain of pointers
+from a card's first purchase. Chains are followed in NumPy by pointer doubling, a batch at a time.
+
+A hot card cannot go through one task. Its distinct purchase times are divided into blocks of time, and
+each block works out where its last period would end for every time at which its first could start. Those
+crossings are the same problem on fewer rows, so neighbouring blocks are composed, level by level, until
+one task can hold what is left. The true entries then come back down, and the rows look up their period.
 """
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator
 from datetime import timedelta
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StructField, StructType
 
+from cardsieve.functions.chains import chain_ends, reachable
 from cardsieve.functions.clock import millis
 from cardsieve.operators.running import row_count, running
-from cardsieve.operators.skew import find_hot_groups, lookup_join, with_group_facts
+from cardsieve.operators.skew import find_hot_groups, lookup_join, min_piece_rows, with_group_facts
 from cardsieve.sources.storage import materialize
 
-# A block holds at most one value per millisecond of this many periods, whatever the number of rows.
-_PERIODS_PER_BLOCK = 16
+# A block holds at most one value per millisecond of this many periods, at any level and for any number of rows.
+_FAN_IN = 4
+_PIECES_PER_TASK = 25
+# Added to epoch milliseconds, it makes all block numbers positive, so that they end up as one.
+_BEFORE_YEAR_ONE = 1 << 46
 
 
 def count_anchored(txns: DataFrame, length: timedelta) -> DataFrame:
@@ -52,15 +56,33 @@ def count_anchored(txns: DataFrame, length: timedelta) -> DataFrame:
 
 
 def _number_ordinary(rows: DataFrame, span: int) -> DataFrame:
-    walked = _walk(rows.withColumn("until", F.col("at") + span), ["card_id"], ["at", "seq"])
-    return walked.select("seq", "card_id", "start", "number")
+    def number(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        # The period that the batch before left open stands in as a first row.
+        start = count = 0
+        for batch in batches:
+            at = np.append(start, batch["at"].to_numpy())
+            is_first = batch["is_first"].to_numpy(zero_copy_only=False)
+            # With long gaps and changes of card shortened to one span, all cards lie on one ascending line.
+            gaps = np.append(span, np.where(is_first, span, np.minimum(np.diff(at), span)))
+            line, place = np.cumsum(gaps), np.arange(len(at))
+            opens = reachable(np.searchsorted(line, line + span), gaps == span)
+            opener = np.maximum.accumulate(np.where(opens, place, 0))
+            starts, numbers = at[opener], place - opener + np.where(opener == 0, count, 1)
+            start, count = starts[-1], numbers[-1]
+            yield pa.record_batch([batch["seq"], batch["card_id"], starts[1:], numbers[1:]], names=list(columns))
+
+    columns = {"seq": "long", "card_id": "string", "start": "long", "number": "long"}
+    is_first = F.row_number().over(Window.partitionBy("card_id").orderBy("at", "seq")) == 1
+    ordered = rows.withColumn("is_first", is_first).sortWithinPartitions("card_id", "at", "seq")
+    return ordered.mapInArrow(number, ", ".join(map(" ".join, columns.items())))
 
 
 def _number_hot(rows: DataFrame, span: int) -> DataFrame:
+    times = materialize(rows.select("card_id", "at", (F.col("at") + span).alias("until")).distinct())
     # A fixed slot of the same length overlaps at most two periods: one that starts in it and one before.
     slot = F.floor(F.col("at") / span)
     nearby = (
-        _period_starts(rows, span)
+        _taken(times, span, span * _FAN_IN)
         .withColumn("slot", F.explode(F.array(slot, slot + 1)))
         .groupBy("card_id", "slot")
         .agg(F.min("at").alias("earlier"), F.max("at").alias("later"))
@@ -71,55 +93,31 @@ def _number_hot(rows: DataFrame, span: int) -> DataFrame:
     return numbered.select("seq", "card_id", "start", "number")
 
 
-def _period_starts(rows: DataFrame, span: int) -> DataFrame:
-    """The purchase times `at` which each card opens a period."""
-    block = ["card_id", "block"]
-    times = materialize(
-        rows.select("card_id", "at").distinct().withColumn("block", F.floor(F.col("at") / (span * _PERIODS_PER_BLOCK)))
-    )
-    opens = F.col("number") == 1
-    taken = _walk(_crossings(times, span), ["card_id"], ["at"]).where(opens)
-    entries = taken.select(*block, F.col("at").alias("entry"))
-    from_entry = times.join(entries, block).where(F.col("at") >= F.col("entry"))
-    return _walk(from_entry.withColumn("until", F.col("at") + span), block, ["at"]).where(opens).select("card_id", "at")
+def _taken(leaps: DataFrame, span: int, block_length: int) -> DataFrame:
+    """Of stored leaps from `at` to `until`, those that a card takes: its first, and then always the next possible."""
 
+    def in_order(block: pa.Table) -> tuple[pa.Table, np.ndarray, np.ndarray]:
+        block = block.select(["card_id", "at", "until"]).sort_by("at")
+        at = block["at"].to_numpy()
+        return block, at, np.searchsorted(at, block["until"].to_numpy())
 
-def _crossings(times: DataFrame, span: int) -> DataFrame:
-    """For each time `at` which a block's first period could start, the end of its last one, `until`."""
+    def follow(block: pa.Table) -> pa.Table:
+        block, at, following = in_order(block)
+        return block.filter(reachable(following, at == at[0]))
 
     def cross(block: pa.Table) -> pa.Table:
-        at = np.sort(block["at"].to_numpy())
-        entries = at[: np.searchsorted(at, at[0] + span) + 1]
-        last_start = entries.copy()
-        while (inside := last_start + span <= at[-1]).any():
-            last_start[inside] = at[np.searchsorted(at, last_start[inside] + span)]
-        keys = block.select(["card_id", "block"]).slice(0, len(entries))
-        return keys.append_column("at", pa.array(entries)).append_column("until", pa.array(last_start + span))
-
-    return times.groupBy("card_id", "block").applyInArrow(cross, "card_id string, block long, at long, until long")
-
-
-def _walk(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
-    """Go through each group in order. A row that no open period covers opens one, from `at` to `until`.
-
-    Adds `start`, the `at` of the row that opened the period, and `number`, the row's number in it.
-    """
-
-    def walk(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        start = end = number = 0
-        for batch in batches:
-            starts, numbers = [], []
-            columns = (batch[name].to_numpy(zero_copy_only=False).tolist() for name in ("is_first", "at", "until"))
-            for is_first, at, until in zip(*columns):
-                if is_first or at >= end:
-                    start, end, number = at, until, 0
-                number += 1
-                starts.append(start)
-                numbers.append(number)
-            with_start = batch.append_column("start", pa.array(starts, pa.int64()))
-            yield with_start.append_column("number", pa.array(numbers, pa.int64()))
-
-    is_first = F.row_number().over(Window.partitionBy(*keys).orderBy(*order)) == 1
-    ordered = rows.withColumn("is_first", is_first).sortWithinPartitions(*keys, *order)
-    added = [StructField("start", LongType()), StructField("number", LongType())]
-    return ordered.mapInArrow(walk, StructType(ordered.schema.fields + added))
+        block, at, following = in_order(block)
+        # A period that began before the block ends less than one span after the block's first purchase.
+        entries = block.slice(0, np.searchsorted(at, at[0] + span) + 1)
+        return entries.set_column(2, "until", block["until"].take(chain_ends(following)[: len(entries)]))
+
+    block = F.expr(f"(at + {_BEFORE_YEAR_ONE}) DIV {block_length}")
+    cards = leaps.groupBy("card_id").agg(F.count("*").alias("size"), (F.max(block) - F.min(block)).alias("reach"))
+    fits_task = F.col("size") <= _PIECES_PER_TASK * min_piece_rows(leaps.sparkSession)
+    if cards.where(~fits_task & (F.col("reach") > 1)).isEmpty():
+        return leaps.groupBy("card_id").applyInArrow(follow, leaps.schema)
+    blocks = leaps.withColumn("block", block)
+    crossings = materialize(blocks.groupBy("card_id", "block").applyInArrow(cross, leaps.schema))
+    entries = _taken(crossings, span, block_length * _FAN_IN).select("card_id", block.alias("block"), F.col("at").alias("entry"))
+    entered = blocks.join(entries, ["card_id", "block"]).where(F.col("at") >= F.col("entry"))
+    return entered.groupBy("card_id", "block").applyInArrow(follow, leaps.schema)

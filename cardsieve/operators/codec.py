@@ -7,13 +7,13 @@ from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType
+from pyspark.sql.types import LongType, StringType
 
 from cardsieve.functions import strict_json
 from cardsieve.functions.barrier import opaque
 from cardsieve.functions.predicates import first_match, missing_value
 from cardsieve.rules import DEFAULT_RULES, Rules
-from cardsieve.schemas import RECORD, RECORD_ARRIVAL_ORDER, schema_of
+from cardsieve.schemas import RECORD, RECORD_ARRIVAL_ORDER, TRANSACTION, schema_of
 
 
 @dataclass(frozen=True)
@@ -133,6 +133,16 @@ def encode(fields: WireFormat) -> Column:
     return F.to_json(members, {"ignoreNullFields": "false"}).cast("binary")
 
 
+def read_back(written: DataFrame) -> DataFrame:
+    """`usable(decode(...))` for transactions that `encode` wrote, which need none of the checks and parse faster."""
+    types = {field.name: field.dataType for field in TRANSACTION} | {"purchase_ts": LongType()}
+    shape = schema_of(**{field.name: types[field.column] for field in TRANSACTION_FIELDS})
+    typed = {field.column: F.col("_members")[field.name] for field in TRANSACTION_FIELDS}
+    typed |= {"purchase_ts": F.timestamp_millis(typed["purchase_ts"]), "cause": F.lit(None)}
+    parsed = written.withColumn("_members", F.from_json(F.col("payload").cast("string"), shape, {"mode": "FAILFAST"}))
+    return usable(parsed.withColumns(typed)).drop("_members")
+
+
 def without_usable_payloads(decoded: DataFrame) -> DataFrame:
     """Keep the original bytes only where quarantine needs them, to lighten a shuffle or a cache."""
     return decoded.withColumn("payload", F.when(F.col("cause").isNotNull(), F.col("payload")))

@@ -13,7 +13,9 @@ from enum import Enum
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from cardsieve.functions.money import addable
 from cardsieve.operators.skew import GROUP, PIECE, find_cuts, with_group_facts
+from cardsieve.sources.storage import materialize
 
 
 class Frame(Enum):
@@ -79,18 +81,31 @@ class OrderedGroups:
 
     Args:
         rows: the table to inspect. `running` accepts any rows with the same columns, so pass the
-            cheapest table that is distributed like them.
+            cheapest table that is distributed like them, or None if no group can be hot.
         keys: the columns that define a group.
         order: the columns that order a group, ascending with nulls first. Rows that tie on all of
             them stay in one piece and are taken in arbitrary order.
         where: if given, other rows belong to no group. They are kept, with null measures.
+        distinct: take rows that tie on the keys and the order for copies, and keep one of them.
     """
 
-    def __init__(self, rows: DataFrame, keys: Sequence[str], order: Sequence[str], where: Column | None = None):
+    def __init__(
+        self,
+        rows: DataFrame | None,
+        keys: Sequence[str],
+        order: Sequence[str],
+        where: Column | None = None,
+        distinct: bool = False,
+    ):
         self._keys = list(keys)
         self._order = list(order)
         self._member = F.lit(True) if where is None else where
-        self._cuts = find_cuts(rows.where(self._member), keys, order)
+        self._distinct = distinct
+        self._cuts = None if rows is None else find_cuts(rows.where(self._member), keys, order)
+
+    def settled(self, rows: DataFrame) -> DataFrame:
+        """Costly `rows`, ready for `running`: stored if hot groups would otherwise have them computed twice."""
+        return rows if self._cuts is None else materialize(rows)
 
     def running(self, rows: DataFrame, **measures: Measure) -> DataFrame:
         """Add one column per measure. `rows` must be deterministic, as hot groups are read twice."""
@@ -102,11 +117,15 @@ class OrderedGroups:
             f"_own_{name}": measure.fold(measure.value).over(piece.rowsBetween(*measure.frame.value))
             for name, measure in measures.items()
         }
-        result = placed.withColumn(PIECE, F.when(self._member, F.col(PIECE)).otherwise(scattered)).withColumns(own)
+        placed = placed.withColumn(PIECE, F.when(self._member, F.col(PIECE)).otherwise(scattered))
+        if self._distinct:
+            position = F.struct(*self._order)
+            placed = placed.withColumn("_is_copy", position.eqNullSafe(F.lag(position).over(piece))).where("NOT _is_copy")
+        result = placed.withColumns(own)
         values = {name: F.col(f"_own_{name}") for name in measures}
         if self._cuts is not None:
             result = with_group_facts(result, [*self._keys, PIECE], self._other_pieces(rows, measures))
-            values = {name: measures[name].merge(F.col(f"_other_{name}"), value) for name, value in values.items()}
+            values = {name: _merged(measure, result, f"_other_{name}", f"_own_{name}") for name, measure in measures.items()}
         added = [name for name in measures if name not in rows.columns]
         return result.withColumns({name: F.when(self._member, value) for name, value in values.items()}).select(
             *rows.columns, *added
@@ -122,14 +141,21 @@ class OrderedGroups:
         )
         group = Window.partitionBy(*self._keys).rowsBetween(*Frame.BEFORE.value)
         earlier, later = group.orderBy(PIECE), group.orderBy(F.desc(PIECE))
-        others = []
+        sides = {}
         for name, measure in measures.items():
             folded = measure.fold(F.col(f"_total_{name}"))
-            other = folded.over(earlier)
+            sides[f"_other_{name}"] = folded.over(earlier)
+            if measure.frame is Frame.WHOLE:
+                sides[f"_later_{name}"] = folded.over(later)
+        others = totals.withColumns(sides)
+        for name, measure in measures.items():
             if measure.frame is Frame.WHOLE:
-                other = measure.merge(other, folded.over(later))
-            others.append(other.alias(f"_other_{name}"))
-        return totals.select(F.struct(*self._keys, PIECE).alias(GROUP), *others)
+                others = others.withColumn(f"_other_{name}", _merged(measure, others, f"_other_{name}", f"_later_{name}"))
+        return others.select(F.struct(*self._keys, PIECE).alias(GROUP), *(f"_other_{name}" for name in measures))
+
+
+def _merged(measure: Measure, rows: DataFrame, first: str, second: str) -> Column:
+    return measure.merge(addable(rows, first), addable(rows, second))
 
 
 def running(

@@ -41,6 +41,7 @@ def screen(
     *,
     banned: Column | None = None,
     curfew: Column | None = None,
+    distinct: bool = False,
 ) -> DataFrame:
     """Screen a table of transactions in one shuffle.
 
@@ -50,6 +51,7 @@ def screen(
         order: the clock whose periods are counted, followed by tie-breaks.
         banned: a condition to use in place of the rules' list of countries.
         curfew: a condition to use in place of the rules' curfew.
+        distinct: take a card's rows that tie on the whole order for copies, and screen only one of them.
 
     Returns:
         The input with `reason`, `route`, `period` and `period_count`, the row's number in its card's
@@ -59,7 +61,7 @@ def screen(
     if txns.isStreaming:
         raise ValueError("counting a stream needs state; use cardsieve.streaming.screening")
     prescreened = prescreen(txns, rules, banned=banned, curfew=curfew)
-    return judge(count_per_period(prescreened, rules.period, order, where=awaits_count()), rules)
+    return judge(count_per_period(prescreened, rules.period, order, awaits_count(), distinct), rules)
 
 
 def prescreen(

@@ -8,6 +8,7 @@ only how work is spread, never which rows take part or what a result is.
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from math import ceil
 
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -82,14 +83,17 @@ def find_cuts(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Cut
     )
     # Evaluated once, so that every task and every retry sees the same cuts.
     chosen = table.withColumn("hash", F.xxhash64(GROUP)).toArrow()
-    cuts_per_group = pc.list_value_length(chosen["_cuts"]).to_pylist()
-    if not _worth_broadcasting(rows.sparkSession, sum(cuts_per_group)):
+    stride = _coarsening(rows.sparkSession, sum(pc.list_value_length(chosen["_cuts"]).to_pylist()))
+    if stride > 1:
+        chosen = chosen.set_column(1, "_cuts", pc.list_slice(chosen["_cuts"], stride - 1, step=stride))
+        chosen = chosen.filter(pc.greater(pc.list_value_length(chosen["_cuts"]), 0))
+    if not chosen.num_rows:
         return None
     return Cuts(
         tuple(keys),
         tuple(order),
         table=rows.sparkSession.createDataFrame(chosen.drop_columns("hash"), table.schema),
-        most_cuts=max(cuts_per_group),
+        most_cuts=pc.max(pc.list_value_length(chosen["_cuts"])).as_py(),
         hashes=tuple(chosen["hash"].to_pylist()),
     )
 
@@ -107,9 +111,19 @@ def find_hot_groups(rows: DataFrame, keys: Sequence[str]) -> DataFrame | None:
     )
     # Evaluated once, so that both sides of a join and every retry see the same groups.
     found = table.toArrow()
-    if not _worth_broadcasting(rows.sparkSession, sum(found["_pieces"].to_pylist())):
-        return None
-    return rows.sparkSession.createDataFrame(found, table.schema)
+    stride = _coarsening(rows.sparkSession, sum(found["_pieces"].to_pylist()))
+    found = found.set_column(1, "_pieces", pc.divide(found["_pieces"], stride)).filter(pc.field("_pieces") > 0)
+    return rows.sparkSession.createDataFrame(found, table.schema) if found.num_rows else None
+
+
+def may_be_hot(spark: SparkSession, group_rows: int, all_rows: int) -> bool:
+    """Whether a group of at most `group_rows` rows is worth a closer look."""
+    return group_rows > 2 * max(min_piece_rows(spark), all_rows / _piece_budget(spark))
+
+
+def min_piece_rows(spark: SparkSession) -> int:
+    """The size below which a piece would not repay the cost of cutting it off."""
+    return int(spark.conf.get(MIN_PIECE_ROWS_SETTING, str(DEFAULT_MIN_PIECE_ROWS)))
 
 
 def with_group_facts(rows: DataFrame, keys: Sequence[str], facts: DataFrame, how: str = "left") -> DataFrame:
@@ -147,19 +161,18 @@ def _piece_budget(spark: SparkSession) -> int:
     return _PIECES_PER_PARTITION * int(initial or spark.conf.get("spark.sql.shuffle.partitions"))
 
 
-def _worth_broadcasting(spark: SparkSession, pieces: int) -> bool:
-    """Whether there are pieces, and not more than the budget allows for.
+def _coarsening(spark: SparkSession, pieces: int) -> int:
+    """How many pieces to merge into one, so that what is broadcast stays within the budget.
 
-    Only an input that changed between the two samples could give more. Callers then use the plain shuffle.
+    It is 1 unless the input grew between the two samples.
     """
-    return 0 < pieces <= 3 * _piece_budget(spark)
+    return max(1, ceil(pieces / (3 * _piece_budget(spark))))
 
 
 def _sample_if_skewed(rows: DataFrame, keys: Sequence[str]) -> DataFrame | None:
     """A sample with a fixed number of rows per piece, or None if a look at the keys finds no hot group."""
     spark = rows.sparkSession
-    min_piece_rows = int(spark.conf.get(MIN_PIECE_ROWS_SETTING, str(DEFAULT_MIN_PIECE_ROWS)))
-    fraction = min(1.0, _SAMPLES_PER_PIECE / min_piece_rows)
+    fraction = min(1.0, _SAMPLES_PER_PIECE / min_piece_rows(spark))
     sizes = rows.sample(fraction, _SEED).groupBy(*keys).count()
     sampled, largest = sizes.agg(F.sum("count"), F.max("count")).first()
     if sampled is None:

@@ -28,8 +28,9 @@ def initial_summaries(txns: DataFrame) -> DataFrame:
 def running_summaries(txns: DataFrame, order: Sequence[str] = PURCHASE_ORDER) -> DataFrame:
     """Each transaction's card totals up to and including it. Rows without a card or a time count nowhere."""
     known = txns.dropna(subset=["card_id", order[0]])
-    totals = running(known, ["card_id"], order, spend=sum_of(money.exact()), txns=row_count())
-    return as_summaries(totals, F.col("spend"), F.col("txns"))
+    spend = {name: sum_of(part) for name, part in money.parts("spend").items()}
+    totals = running(known, ["card_id"], order, txns=row_count(), **spend)
+    return as_summaries(totals, money.whole("spend"), F.col("txns"))
 
 
 def final_summaries(txns: DataFrame) -> DataFrame:

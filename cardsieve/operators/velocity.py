@@ -13,32 +13,42 @@ from cardsieve.schemas import ARRIVAL_ORDER, PURCHASE_ORDER
 CARD_PERIOD = ("card_id", "period")
 
 
-def with_period(txns: DataFrame, length: timedelta, clock: str = "purchase_ts") -> DataFrame:
-    """Add `period`, the number of the epoch-aligned period that holds the `clock` column."""
+def with_period(txns: DataFrame, length: timedelta, clock: Column | str = "purchase_ts") -> DataFrame:
+    """Add `period`, the number of the epoch-aligned period that holds the time `clock`."""
     return txns.withColumn("period", period_index(clock, length))
 
 
 def count_per_period(
-    txns: DataFrame, length: timedelta, order: Sequence[str] = PURCHASE_ORDER, where: Column | None = None
+    txns: DataFrame,
+    length: timedelta,
+    order: Sequence[str] = PURCHASE_ORDER,
+    where: Column | None = None,
+    distinct: bool = False,
 ) -> DataFrame:
     """Add `period` and `period_count`, the row's number from 1 in its card's period.
 
     The first column of `order` is the clock. Rows that fail `where` get no number and advance none.
+    If `distinct`, one row is kept of a card's rows that tie on the whole order.
     """
-    numbered = running(with_period(txns, length, order[0]), CARD_PERIOD, order, where, period_count=row_count())
+    rows = with_period(txns, length, order[0])
+    numbered = OrderedGroups(rows, CARD_PERIOD, order, where, distinct).running(rows, period_count=row_count())
     return numbered.withColumn("period_count", F.col("period_count").cast("int"))
 
 
 def count_by_both_clocks(
     txns: DataFrame, length: timedelta, by_purchase: Column | None = None, by_arrival: Column | None = None
 ) -> DataFrame:
-    """Add `purchase_count` and `arrival_count`, on the rows that meet the respective condition."""
+    """Add `purchase_count` and `arrival_count`, on the rows that meet the respective condition.
+
+    The rows may be stored between the two counts, so pass only the columns that are needed.
+    """
     rows = txns.withColumns(
         {"purchase_period": period_index("purchase_ts", length), "arrival_period": period_index("ingest_ts", length)}
     )
     purchases = OrderedGroups(rows, ["card_id", "purchase_period"], PURCHASE_ORDER, by_purchase)
     arrivals = OrderedGroups(rows, ["card_id", "arrival_period"], ARRIVAL_ORDER, by_arrival)
-    numbered = arrivals.running(purchases.running(rows, purchase_count=row_count()), arrival_count=row_count())
+    by_one_clock = arrivals.settled(purchases.running(rows, purchase_count=row_count()))
+    numbered = arrivals.running(by_one_clock, arrival_count=row_count())
     return numbered.select(*txns.columns, F.col("purchase_count").cast("int"), F.col("arrival_count").cast("int"))
 
 

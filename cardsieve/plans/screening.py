@@ -1,20 +1,14 @@
-"""Batch screening of stored transactions and of archived raw records."""
-
-from datetime import UTC, datetime
+"""Batch screening and sharding of stored transactions."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cardsieve.functions.clock import utc_day
 from cardsieve.functions.predicates import missing_value
 from cardsieve.functions.sharding import jvm_string_hash, shard_of_hash
-from cardsieve.operators import codec
 from cardsieve.operators.screening import DEFAULT_SHARDS, screen
 from cardsieve.rules import DEFAULT_RULES, QUARANTINE, Rules
-from cardsieve.schemas import RECORD, RECORD_POSITION, TRANSACTION, conform
-from cardsieve.sources.storage import Folder, materialize, write_table
-
-VERDICTS = "verdicts"
+from cardsieve.schemas import TRANSACTION, conform
+from cardsieve.sources.storage import write_table
 
 
 def screen_table(txns: DataFrame, output: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
@@ -27,35 +21,6 @@ def screen_table(txns: DataFrame, output: str, rules: Rules = DEFAULT_RULES) ->
     return write_table(rows, output, partition_by=["route"])
 
 
-def replay_archive(records: DataFrame, output: str, rules: Rules = DEFAULT_RULES, strict: bool = False) -> DataFrame:
-    """Rebuild the verdicts from an archive of raw records, and return them.
-
-    A redelivered record counts once, and periods follow purchase time, so the verdicts don't depend
-    on how or when the records were delivered. `output` gets the tables `verdicts`, divided by route
-    and day of arrival, and `quarantine`. They replace those of an earlier run only when both are
-    complete, and the earlier ones are kept under `_replaced`. If `strict`, an unusable record raises
-    `UnusableRecord`.
-    """
-    distinct = conform(records, RECORD).distinct()
-    decoded = materialize(codec.without_usable_payloads(codec.decode_transactions(distinct, rules)))
-    if strict:
-        codec.require_usable(decoded)
-    verdicts = (
-        screen(codec.usable(decoded), rules, ("purchase_ts", *RECORD_POSITION))
-        .drop("period", "period_count")
-        .withColumn("ingest_day", utc_day("ingest_ts"))
-    )
-    folder, layout = Folder(records.sparkSession, output), ["route", "ingest_day"]
-    with folder.draft() as draft:
-        # Without rebalancing, every task would write a small file for every day.
-        verdicts.hint("rebalance", *map(F.col, layout)).write.parquet((draft / VERDICTS).path, partitionBy=layout)
-        codec.rejected(decoded).write.parquet((draft / QUARANTINE).path)
-        replaced = folder / "_replaced" / datetime.now(UTC).strftime("%Y%m%dT%H%M%S.%f")
-        for table in (QUARANTINE, VERDICTS):
-            (draft / table).supersede(folder / table, archive=replaced / table)
-    return records.sparkSession.read.schema(verdicts.schema).parquet((folder / VERDICTS).path)
-
-
 def shard_table(txns: DataFrame, output: str, shards: int = DEFAULT_SHARDS) -> DataFrame:
     """Write transactions to `shards/shard=<n>` in `output` by card, and return them.
 

@@ -1,6 +1,6 @@
 """Ready-made runs of the jobs and reports over a data folder, each a function of `(spark, data_dir)`.
 
 A query that writes does so in a new folder under `spark.checkpoint.dir`, and returns what it reads
-back. A streaming query replays its table in arrival order, and stops and resumes the job between
-deliveries. Beside most queries stands a constant with the same result in DuckDB SQL.
+back. A streaming query whose result depends on order replays its table in that order, and stops and
+resumes the job halfway. Beside most queries stands a constant with the same result in DuckDB SQL.
 """

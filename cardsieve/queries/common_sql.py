@@ -89,8 +89,8 @@ def objects(table: str) -> str:
     """The table `objects`: raw records with `doc`, their payload if it is a JSON object."""
     return f"""
 objects AS (
-    SELECT topic, partition_id, msg_offset, epoch_ms(epoch_ms(ingest_ts)) AS ingest_ts,
-        epoch_ms(ingest_ts) AS ingest_ms, decode(msg_key) AS msg_key, payload,
+    SELECT * EXCLUDE (body) REPLACE (epoch_ms(epoch_ms(ingest_ts)) AS ingest_ts, decode(msg_key) AS msg_key),
+        epoch_ms(ingest_ts) AS ingest_ms,
         CASE WHEN json_valid(body) AND regexp_matches(body, '^\\s*[{{]') THEN body END AS doc
     FROM (SELECT *, try(decode(payload)) AS body FROM {table}))"""
 

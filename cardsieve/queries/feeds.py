@@ -41,6 +41,24 @@ FROM (
 GROUP BY partition_id"""
 
 
+def partition_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many records wait unscreened in each input partition every quarter-hour, and for how long."""
+    return feeds.backlogs(read_table(spark, data_dir, "lagged_records"))
+
+
+PARTITION_BACKLOG_SQL = """
+WITH records AS (
+    SELECT partition_id, epoch_ms(read_ts) AS read_ms,
+        CASE WHEN read_ms - epoch_ms(ingest_ts) BETWEEN 0 AND 604800000 THEN epoch_ms(ingest_ts) ELSE read_ms END AS came
+    FROM lagged_records
+    QUALIFY row_number() OVER (PARTITION BY partition_id, msg_offset ORDER BY read_ts, read_id) = 1),
+ends AS (SELECT *, (unnest(range(came // 900000, read_ms // 900000 + 1)) + 1) * 900000 AS end_ms FROM records)
+SELECT partition_id, epoch_ms(end_ms - 900000) AS period_start, count(*) FILTER (came >= end_ms - 900000) AS arrived,
+    count(*) FILTER (read_ms < end_ms) AS consumed, count(*) FILTER (read_ms >= end_ms) AS backlog,
+    end_ms - min(came) FILTER (read_ms >= end_ms) AS oldest_wait_ms
+FROM ends GROUP BY partition_id, end_ms"""
+
+
 def staged_placement_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cards with staged records in the wrong partition, and the flags that this could cost."""
     return feeds.misplaced_cards(read_records(spark, data_dir, "staged_records"), _STAGED_PARTITIONS)

@@ -2,16 +2,18 @@
 
 from dataclasses import replace
 from datetime import UTC, datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cardsieve.operators.skew import find_hot_groups
 from cardsieve.queries import common_sql as sql
-from cardsieve.queries.playback import appended, new_log, new_run, play
+from cardsieve.queries.playback import appended, feed, feed_all, new_log, new_run, play, waiting_run
 from cardsieve.rules import DEFAULT_RULES
-from cardsieve.sources.replay import replayed
-from cardsieve.sources.storage import scratch_path, write_table
-from cardsieve.sources.tables import on_all_cores, read_table, read_transactions, stream_table
+from cardsieve.sources.replay import even_boundaries, replayed
+from cardsieve.sources.storage import scratch_path
+from cardsieve.sources.tables import read_table, read_transactions, stream_table
 from cardsieve.streaming.alerts import start_trailing_counts, start_velocity_alerts
 from cardsieve.streaming.monitor import HotCards, VerdictMonitor
 from cardsieve.streaming.resends import start_dropping_resends
@@ -37,11 +39,12 @@ def stamp_ingest_time(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def screen_rule_change_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stop screening in mid-period and resume it with a threshold of 10, keeping counts and earlier verdicts."""
-    verdicts, run = new_log(spark), new_run(spark)
-    with replayed(_without_texts(spark, data_dir), boundaries=[int(_REDEPLOYED_AT.timestamp() * 1000)]) as replay:
-        for delivery in replay.deliveries():
-            rules = _STRICTER_RULES if delivery else DEFAULT_RULES
-            start_verdicts(replay.stream, verdicts.append, run, rules).awaitTermination()
+    txns, verdicts, run = _without_texts(spark, data_dir), new_log(spark), waiting_run(spark)
+    change = int(_REDEPLOYED_AT.timestamp() * 1000)
+    with replayed(txns, boundaries=sorted({change, *even_boundaries(txns)})) as replay:
+        stop, job = replay.boundaries.index(change) + 1, partial(start_verdicts, replay.stream, verdicts.append, run)
+        feed([replay], [partial(job, DEFAULT_RULES)], replay.deliveries[:stop])
+        feed([replay], [partial(job, _STRICTER_RULES)], replay.deliveries[stop:])
     return verdicts.read().select("seq", "card_id", "threshold", F.col("period_count").alias("txn_count"), "reason")
 
 
@@ -97,7 +100,7 @@ FROM (SELECT *, unnest([0, 1, 2, 3]) AS back FROM verdicts) GROUP BY 1, 2"""
 
 def drop_resends_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Remove sender retries from the stream, remembering content for only 15 minutes."""
-    kept = appended(on_all_cores(read_transactions(spark, data_dir)), start_dropping_resends)
+    kept = appended(read_transactions(spark, data_dir), start_dropping_resends)
     return kept.select("seq", "card_id", "amount", "purchase_ts", "ingest_ts")
 
 
@@ -130,15 +133,14 @@ FROM visits GROUP BY card_id, visit"""
 
 def flag_review_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Match the stream of flags with the stream of reviews, to see which were decided within seven days."""
-    outcomes, flagging, matching = FlagOutcomes(spark, scratch_path(spark, "flags")), new_run(spark), new_run(spark)
-    with (
-        replayed(_without_texts(spark, data_dir)) as txns,
-        replayed(read_table(spark, data_dir, "txn_reviews"), "reviewed_ts", txns.boundaries) as reviews,
-    ):
-        for _ in zip(txns.deliveries(), reviews.deliveries()):
-            outcomes.start_flagging(txns.stream, flagging).awaitTermination()
-            outcomes.start_matching(reviews.stream, matching).awaitTermination()
-    return write_table(outcomes.read(), scratch_path(spark, "outcomes"))
+    history, flagging, matching = read_table(spark, data_dir, "txn_reviews"), waiting_run(spark), waiting_run(spark)
+    hot = find_hot_groups(history, ["seq"])
+    busy = {} if hot is None else {group.seq: pieces for group, pieces in hot.collect()}
+    outcomes = FlagOutcomes(spark, scratch_path(spark, "flags"), lanes=1, busy=busy)
+    with replayed(_without_texts(spark, data_dir)) as txns, replayed(history, "reviewed_ts", txns.boundaries) as reviews:
+        jobs = [partial(outcomes.start_flagging, txns.stream, flagging), partial(outcomes.start_matching, reviews.stream, matching)]
+        feed_all([txns, reviews], jobs)
+    return outcomes.read().drop("status")
 
 
 FLAG_REVIEW_STREAM_SQL = f"""
@@ -153,5 +155,5 @@ QUALIFY row_number() OVER (PARTITION BY v.seq ORDER BY reviewed_ts, review_id) =
 def approx_hot_cards_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Spot the cards with 1% or more of a day's stream, without keeping a count for every card."""
     hot_cards = HotCards(spark, scratch_path(spark, "hot-cards"))
-    play(read_transactions(spark, data_dir).select("card_id", "ingest_ts"), hot_cards.start)
+    hot_cards.start(stream_table(spark, data_dir, "card_txns"), new_run(spark)).awaitTermination()
     return hot_cards.read()

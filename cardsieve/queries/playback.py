@@ -1,32 +1,61 @@
-"""Running a streaming job to the end of a stored table."""
+"""Running streaming jobs to the end of stored tables."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
+from contextlib import ExitStack
+from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from cardsieve.sources.batch_log import BatchLog
-from cardsieve.sources.replay import replayed
+from cardsieve.sources.replay import Replay, replayed
 from cardsieve.sources.storage import scratch_path
 from cardsieve.streaming.runner import Run
 
+Job = Callable[[], StreamingQuery]
+
 
 def new_run(spark: SparkSession) -> Run:
     """A run with a checkpoint of its own, which handles what is there and stops."""
     return Run(scratch_path(spark, "checkpoint"))
 
 
+def waiting_run(spark: SparkSession) -> Run:
+    """A run with a checkpoint of its own, which waits for deliveries until it is stopped."""
+    return Run(scratch_path(spark, "checkpoint"), every=timedelta(milliseconds=50))
+
+
 def new_log(spark: SparkSession, purpose: str = "output") -> BatchLog:
     """An empty log in the shared scratch folder."""
     return BatchLog(spark, scratch_path(spark, purpose))
 
 
-def play(table: DataFrame, start: Callable[[DataFrame, Run], StreamingQuery]) -> Run:
-    """Replay `table` in arrival order, resuming the job from its checkpoint for every delivery."""
-    run = new_run(table.sparkSession)
-    with replayed(table) as replay:
-        for _ in replay.deliveries():
-            start(replay.stream, run).awaitTermination()
+def feed(replays: Sequence[Replay], jobs: Sequence[Job], deliveries: range) -> None:
+    """Start jobs that have a `waiting_run`, let them handle the deliveries one at a time, and stop them."""
+    with ExitStack() as running:
+        queries = []
+        for start in jobs if deliveries else ():
+            queries.append(start())
+            running.callback(queries[-1].stop)
+        for number in deliveries:
+            for replay in replays:
+                replay.deliver(number)
+            for query in queries:
+                query.processAllAvailable()
+
+
+def feed_all(replays: Sequence[Replay], jobs: Sequence[Job]) -> None:
+    """`feed` all deliveries of replays with equal boundaries. Halfway, the jobs are stopped and resumed."""
+    deliveries = replays[0].deliveries
+    feed(replays, jobs, deliveries[: len(deliveries) // 2])
+    feed(replays, jobs, deliveries[len(deliveries) // 2 :])
+
+
+def play(table: DataFrame, start: Callable[[DataFrame, Run], StreamingQuery], clock: str = "ingest_ts") -> Run:
+    """Replay `table` to one job in the order of `clock`."""
+    run = waiting_run(table.sparkSession)
+    with replayed(table, clock) as replay:
+        feed_all([replay], [lambda: start(replay.stream, run)])
     return run
 
 

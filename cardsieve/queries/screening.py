@@ -8,8 +8,9 @@ from cardsieve.operators.anchored import count_anchored
 from cardsieve.operators.lookups import with_ban, with_local_time
 from cardsieve.operators.screening import screen
 from cardsieve.operators.velocity import count_trailing
+from cardsieve.plans.backfill import Backfill
 from cardsieve.plans.incremental import VerdictTable
-from cardsieve.plans.screening import replay_archive, screen_table
+from cardsieve.plans.screening import screen_table
 from cardsieve.queries import common_sql as sql
 from cardsieve.rules import DEFAULT_RULES
 from cardsieve.schemas import RECORD_POSITION
@@ -30,9 +31,15 @@ SELECT seq, msg_key, card_id, item, amount, purchase_ts, zip_code, country, stor
 FROM verdicts"""
 
 
+def _backfilled(spark: SparkSession, data_dir: str) -> Backfill:
+    backfill = Backfill(spark, scratch_path(spark, "backfill"))
+    backfill.rebuild(read_table(spark, data_dir, "txn_records"))
+    return backfill
+
+
 def screen_archive_replay(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rebuild the verdicts from archived raw records, counting a redelivered record once."""
-    verdicts = replay_archive(read_table(spark, data_dir, "txn_records"), scratch_path(spark, "backfill"))
+    verdicts = _backfilled(spark, data_dir).verdicts()
     return verdicts.select(
         *RECORD_POSITION, "ingest_day", "card_id", "amount", "purchase_ts", "txn_count", "route", "reason"
     )
@@ -46,6 +53,15 @@ SELECT partition_id, msg_offset, ingest_day, card_id, amount, purchase_ts, coale
 FROM verdicts"""
 
 
+def quarantine_redrive(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Repair what a backfill left in quarantine, and show each such record with its verdict or its new cause."""
+    backfill = _backfilled(spark, data_dir)
+    backfill.redrive()
+    verdicts = backfill.verdicts().select(*RECORD_POSITION, "card_id", "item", "amount", "txn_count", "reason")
+    causes = backfill.quarantine().select(*RECORD_POSITION, "cause", "new_cause")
+    return causes.join(verdicts, list(RECORD_POSITION), "left")
+
+
 def screen_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load a verdict table week by week, restating the counts that late transactions change."""
     table = VerdictTable(spark, scratch_path(spark, "verdicts"))

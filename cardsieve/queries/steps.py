@@ -135,11 +135,11 @@ UNION_FLAGGED_SQL = _routed_sql(
 def running_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """Number each card's transactions as they arrived, without a reset."""
     summaries = running_summaries(read_transactions(spark, data_dir), ARRIVAL_ORDER)
-    return summaries.select("seq", "card_id", summaries["total_txns"].cast("int").alias("txn_count"))
+    return summaries.select("seq", "card_id", summaries["total_txns"].alias("txn_count"))
 
 
 RUNNING_COUNT_SQL = """
-SELECT seq, card_id, row_number() OVER (PARTITION BY card_id ORDER BY ingest_ts, seq)::INT AS txn_count
+SELECT seq, card_id, row_number() OVER (PARTITION BY card_id ORDER BY ingest_ts, seq) AS txn_count
 FROM card_txns WHERE card_id IS NOT NULL"""
 
 

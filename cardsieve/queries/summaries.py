@@ -6,11 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cardsieve.operators.summaries import initial_summaries, running_summaries
 from cardsieve.queries import common_sql as sql
-from cardsieve.queries.playback import appended, new_log, play
+from cardsieve.queries.playback import appended, new_log, new_run
 from cardsieve.rules import DEFAULT_RULES, QUARANTINE
 from cardsieve.schemas import ARRIVAL_ORDER
 from cardsieve.sources.storage import scratch_path
-from cardsieve.sources.tables import read_table, read_transactions
+from cardsieve.sources.tables import read_table, read_transactions, stream_table
 from cardsieve.streaming.summaries import LifetimeTotals, start_counts, start_repeat_markers, start_running_summaries
 
 
@@ -57,7 +57,7 @@ RUNNING_CARD_TOTALS_STREAM_SQL = _running_totals_sql("ingest_ms")
 
 def running_count_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Number each card's transactions as they arrive, without a reset."""
-    return _with_int_count(appended(_card_amounts(spark, data_dir), start_counts), "txn_count")
+    return appended(_card_amounts(spark, data_dir), start_counts)
 
 
 def period_count_stream(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -81,7 +81,7 @@ def card_summary_upsert_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Start a table of lifetime totals from the published summaries, and merge the transaction stream into it."""
     totals, cardless = LifetimeTotals(spark, scratch_path(spark, "totals")), new_log(spark, QUARANTINE)
     totals.open(read_table(spark, data_dir, "summary_records"), new_log(spark, QUARANTINE))
-    play(read_transactions(spark, data_dir), lambda txns, run: totals.start(txns, cardless, run))
+    totals.start(stream_table(spark, data_dir, "card_txns"), cardless, new_run(spark)).awaitTermination()
     return totals.read()
 
 

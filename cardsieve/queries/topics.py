@@ -1,26 +1,30 @@
 """Streaming jobs over raw topic records. Results are decoded from the topics that the jobs write."""
 
-from functools import reduce
+from dataclasses import replace
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DataType, IntegerType, LongType, StringType, TimestampType
 
+from cardsieve.functions.clock import checked_arrival
 from cardsieve.operators import codec
+from cardsieve.operators.screening import DEFAULT_SHARDS
 from cardsieve.queries import common_sql as sql
-from cardsieve.queries.playback import new_log, new_run, play
+from cardsieve.queries.playback import feed_all, new_log, new_run, play, waiting_run
 from cardsieve.queries.records import TYPED_COLUMNS
 from cardsieve.reports.feeds import daily_ledger
-from cardsieve.rules import ACCEPTED, AS_CODED_RULES, FLAGGED, QUARANTINE, STAGING
-from cardsieve.schemas import RECORD_POSITION
-from cardsieve.sources.replay import replayed
+from cardsieve.rules import ACCEPTED, AS_CODED_RULES, FLAGGED, INVALID, OK, QUARANTINE, STAGING, VELOCITY
+from cardsieve.schemas import READING_ORDER, RECORD_POSITION
+from cardsieve.sources.replay import even_boundaries, replayed
 from cardsieve.sources.storage import scratch_path
-from cardsieve.sources.tables import read_records, stream_records, stream_table
-from cardsieve.sources.topics import FolderTopics
+from cardsieve.sources.tables import read_table, stream_records, stream_table
+from cardsieve.sources.topics import FolderTopics, partitions_in
 from cardsieve.streaming.audit import start_audit
 from cardsieve.streaming.ingest import start_ingest
 from cardsieve.streaming.screening import Clock, Screening
 
-_AS_CODED = Screening(AS_CODED_RULES, Clock.ARRIVAL)
+_AS_CODED = Screening(AS_CODED_RULES, Clock.ARRIVAL, shards=DEFAULT_SHARDS)
 _RECORD = (*RECORD_POSITION, "msg_key", "card_id", "amount", "purchase_ts", "country")
 _SCREENED = (*_RECORD, "txn_count", "route", "reason")
 
@@ -29,17 +33,18 @@ def _new_topics(spark: SparkSession) -> FolderTopics:
     return FolderTopics(spark, scratch_path(spark, "topics"))
 
 
-def _written(topics: FolderTopics, *routes: str) -> DataFrame:
-    return reduce(DataFrame.unionByName, (topics.read(route).withColumn("route", F.lit(route)) for route in routes))
+def _written(topics: FolderTopics, *routes: str, **further_columns: DataType) -> DataFrame:
+    outputs = (topics.read(route, **further_columns).withColumn("route", F.lit(route)) for route in routes)
+    return reduce(DataFrame.unionByName, outputs)
 
 
-def _consumed(topics: FolderTopics, *routes: str) -> DataFrame:
-    return codec.usable(codec.decode(_written(topics, *routes), codec.TRANSACTION_FIELDS))
+def _consumed(topics: FolderTopics, *routes: str, **further_columns: DataType) -> DataFrame:
+    return codec.read_back(_written(topics, *routes, **further_columns))
 
 
-def _screened(spark: SparkSession, data_dir: str, job: Screening) -> FolderTopics:
+def _screened(spark: SparkSession, data_dir: str, job: Screening, table: str = "txn_records") -> FolderTopics:
     topics = _new_topics(spark)
-    play(read_records(spark, data_dir), lambda records, run: job.start(records, topics, run))
+    play(read_table(spark, data_dir, table), lambda records, run: job.start(records, topics, run), job.order[0])
     return topics
 
 
@@ -117,7 +122,39 @@ SELECT {", ".join(_RECORD)}, coalesce(n, txn_count) AS txn_count, {sql.ROUTE} AS
 def screen_wall_clock(spark: SparkSession, data_dir: str) -> DataFrame:
     """Screen in AS_CODED mode by the time `read_ts` at which records are read, so a backlog counts as a burst."""
     topics = _screened(spark, data_dir, Screening(AS_CODED_RULES, Clock.WALL))
-    return _consumed(topics, FLAGGED, ACCEPTED).select(*_SCREENED, F.col("ingest_ts").alias("read_ts"))
+    return _consumed(topics, FLAGGED, ACCEPTED, read_ts=TimestampType()).select(*_SCREENED, "read_ts")
+
+
+def screen_lagging_partition_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Screen records in the order of reading, when partitions lag and senders stamp wrong times."""
+    job, reading = Screening(clock=Clock.CHECKED, order=READING_ORDER), {"read_id": LongType(), "read_ts": TimestampType()}
+    topics = _screened(spark, data_dir, job, "lagged_records")
+    unusable = topics.read(QUARANTINE, **reading).select(*reading, "ingest_ts", F.lit(INVALID).alias("reason"))
+    outputs = _consumed(topics, FLAGGED, ACCEPTED, **reading).unionByName(unusable, allowMissingColumns=True)
+    clock = checked_arrival(job.lateness)
+    return outputs.select(
+        "read_id",
+        "card_id",
+        "amount",
+        "store_id",
+        clock.alias("clock_ts"),
+        (clock != F.col("ingest_ts")).alias("restamped"),
+        F.when(F.col("reason").isin(OK, VELOCITY), F.col("txn_count")).alias("txn_count"),
+        "reason",
+    )
+
+
+SCREEN_LAGGING_PARTITION_STREAM_SQL = f"""
+WITH {sql.decoded("lagged_records")},
+clocked AS (
+    SELECT * REPLACE (cause IS NULL AND banned AS banned, cause IS NOT NULL AS incomplete),
+        CASE WHEN epoch_ms(read_ts) - ingest_ms BETWEEN 0 AND 86400000 THEN ingest_ms ELSE epoch_ms(read_ts) END AS clock
+    FROM decoded),
+{sql.verdicts("clocked", "clock // 900000", "read_ts, read_id")}
+SELECT read_id, if(incomplete, NULL, card_id) AS card_id, if(incomplete, NULL, amount) AS amount,
+    if(incomplete, NULL, store_id) AS store_id, epoch_ms(clock) AS clock_ts, clock <> ingest_ms AS restamped,
+    n AS txn_count, reason
+FROM verdicts"""
 
 
 def screen_stateless(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -149,7 +186,7 @@ FROM usable JOIN hashes USING (card_id) WHERE NOT banned"""
 def screen_velocity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run stage two alone: count the staged records by arrival time and route them by the threshold."""
     topics = _new_topics(spark)
-    staged = read_records(spark, data_dir, "staged_records")
+    staged = read_table(spark, data_dir, "staged_records")
     play(staged, lambda records, run: _AS_CODED.start_stage_two(records, topics, run))
     return _consumed(topics, FLAGGED, ACCEPTED).select(*_SCREENED).drop("country", "reason")
 
@@ -166,11 +203,11 @@ FROM (
 
 def screen_two_stage_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run both stages, linked only by the staging topic, and account per day for every record that they wrote."""
-    topics, first, second = _new_topics(spark), new_run(spark), new_run(spark)
-    with replayed(read_records(spark, data_dir)) as replay:
-        for _ in replay.deliveries():
-            _AS_CODED.start_stage_one(replay.stream, topics, first).awaitTermination()
-            _AS_CODED.start_stage_two(topics.stream(STAGING), topics, second).awaitTermination()
+    topics = _new_topics(spark)
+    with replayed(read_table(spark, data_dir, "txn_records")) as replay:
+        first = partial(_AS_CODED.start_stage_one, replay.stream, topics, waiting_run(spark))
+        second = partial(_AS_CODED.start_stage_two, topics.stream(STAGING), topics, waiting_run(spark))
+        feed_all([replay], [first, second])
     return daily_ledger(_written(topics, QUARANTINE, STAGING, FLAGGED, ACCEPTED))
 
 
@@ -188,6 +225,49 @@ SELECT ingest_day, count(*) FILTER (reason = 'received') AS received,
 FROM events GROUP BY ingest_day"""
 
 
+def screen_shared_staging_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stage records beside those of existing writers, by their topic's size, and count both in each partition."""
+    topics = _new_topics(spark)
+    theirs, ours = read_table(spark, data_dir, "staged_records"), read_table(spark, data_dir, "txn_records")
+    shards = max(partitions_in(theirs) or 1, 1)
+    job = replace(_AS_CODED, shards=shards, order=("ingest_ts", "source", *RECORD_POSITION), counted_per=("held_in",))
+    boundaries, first, second = even_boundaries(theirs.unionByName(ours)), new_run(spark), new_run(spark)
+    with (
+        replayed(theirs, boundaries=boundaries, into=topics.log(STAGING)) as existing,
+        replayed(ours, boundaries=boundaries) as new,
+    ):
+        # Stage two must not read one writer's delivery before the other's is there, so the stages take turns.
+        for delivery in new.deliveries:
+            existing.deliver(delivery)
+            new.deliver(delivery)
+            job.start_stage_one(new.stream, topics, first).awaitTermination()
+            job.start_stage_two(topics.stream_shared(STAGING), topics, second).awaitTermination()
+    counted = _written(topics, FLAGGED, ACCEPTED, source=StringType(), held_in=IntegerType())
+    return codec.read_back(counted.where(F.col("reason").isin(OK, VELOCITY))).select(
+        "source",
+        *RECORD_POSITION,
+        "card_id",
+        F.lit(shards).alias("shard_count"),
+        F.col("held_in").alias("shard"),
+        "txn_count",
+        "route",
+    )
+
+
+SCREEN_SHARED_STAGING_STREAM_SQL = f"""
+WITH {sql.decoded("(SELECT *, 'existing' AS source FROM staged_records UNION ALL SELECT *, 'new' FROM txn_records)")},
+{sql.card_hashes("decoded")},
+staged AS (
+    SELECT *, (SELECT greatest(max(partition_id) + 1, 1) FROM staged_records)::INT AS shard_count,
+        if(source = 'new', abs(card_hash), partition_id) AS place
+    FROM decoded JOIN hashes USING (card_id) WHERE if(source = 'new', cause IS NULL AND NOT banned, flaw IS NULL))
+SELECT source, partition_id, msg_offset, card_id, shard_count, (place % shard_count)::INT AS shard,
+    (row_number() OVER card)::INT AS txn_count, if(row_number() OVER card > 15, 'illegal-trans', 'processed') AS route
+FROM staged
+WINDOW card AS (
+    PARTITION BY place % shard_count, card_id, arrival_quarter ORDER BY ingest_ms, source, partition_id, msg_offset)"""
+
+
 def audit_tap(spark: SparkSession, data_dir: str) -> DataFrame:
     """Log every raw record, undecoded, with its topic, partition and offset."""
     table = new_log(spark)

@@ -9,7 +9,16 @@ from pyspark.sql.types import MapType, StringType
 
 from cardsieve.functions import strict_json
 from cardsieve.functions.barrier import opaque
-from cardsieve.functions.clock import DAY, millis, millis_between, period_index, utc_day
+from cardsieve.functions.clock import (
+    DAY,
+    WEEK,
+    checked_arrival,
+    millis,
+    millis_between,
+    period_index,
+    period_start,
+    utc_day,
+)
 from cardsieve.functions.predicates import holds, stageable
 from cardsieve.functions.sharding import jvm_string_hash, shard_of, shard_of_hash
 from cardsieve.operators import codec
@@ -26,7 +35,7 @@ from cardsieve.rules import (
     VELOCITY,
     Rules,
 )
-from cardsieve.schemas import ARRIVAL_ORDER, RECORD_POSITION
+from cardsieve.schemas import ARRIVAL_ORDER, READING_ORDER, RECORD_POSITION
 from cardsieve.sources.storage import materialize
 
 
@@ -89,6 +98,39 @@ def offset_gaps(records: DataFrame) -> DataFrame:
     )
 
 
+def backlogs(reads: DataFrame, period: timedelta = DEFAULT_RULES.period, allowed_lag: timedelta = WEEK) -> DataFrame:
+    """Per partition and period, the records that arrived, were consumed, and still waited at its end.
+
+    A record counts once, as it was first read. An arrival time that is after its reading, or more than
+    `allowed_lag` before it, is not believed, and the record counts as read on arrival.
+    """
+    first_read = F.min(F.struct(*READING_ORDER, "ingest_ts")).alias("first")
+    arrival, now = checked_arrival(allowed_lag), F.col("period")
+    # Records are pooled by the periods of their arrival and reading before they are spread over those between.
+    cohorts = (
+        reads.groupBy(*RECORD_POSITION)
+        .agg(first_read)
+        .select("partition_id", "first.*")
+        .groupBy("partition_id", period_index(arrival, period).alias("came"), period_index("read_ts", period).alias("went"))
+        .agg(F.count("*").alias("records"), F.min(arrival).alias("earliest"))
+    )
+
+    def records(where: Column) -> Column:
+        return F.sum(F.when(where, F.col("records")).otherwise(0))
+
+    waits = now < F.col("went")
+    return (
+        cohorts.withColumn("period", F.explode(F.sequence("came", "went")))
+        .groupBy("partition_id", period_start(now, period).alias("period_start"))
+        .agg(
+            records(now == F.col("came")).alias("arrived"),
+            records(~waits).alias("consumed"),
+            records(waits).alias("backlog"),
+            F.max(F.when(waits, millis_between("earliest", period_start(now + 1, period)))).alias("oldest_wait_ms"),
+        )
+    )
+
+
 def strict_halts(records: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Per partition, the first unusable record, at which strict screening would stop, and the backlog from there."""
     # One row per partition. Once it is stored Spark knows how small it is, and broadcasts it.

@@ -20,16 +20,17 @@ from cardsieve.sources.storage import materialize
 
 def spend_in_period(txns: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Each counted transaction with its card's spend so far in the period, and the part that was accepted."""
-    rows = with_period(txns.where(countable(rules)), rules.period)
+    rows = with_period(txns.where(countable(rules)), rules.period).select(*CARD_PERIOD, *PURCHASE_ORDER, "amount")
     periods = OrderedGroups(rows, CARD_PERIOD, PURCHASE_ORDER)
-    numbered = periods.running(rows, txn_count=row_count(), period_spend=sum_of(money.exact()))
-    return periods.running(numbered, accepted_spend=sum_of(F.when(~over_limit(rules), money.exact()))).select(
+    numbered = periods.settled(periods.running(rows, txn_count=row_count()))
+    parts = money.parts("spend") | money.parts("accepted", F.when(over_limit(rules), 0.0).otherwise(F.col("amount")))
+    return periods.running(numbered, **{name: sum_of(part) for name, part in parts.items()}).select(
         "seq",
         "card_id",
         period_start(F.col("period"), rules.period).alias("period_start"),
         F.col("txn_count").cast("int"),
-        F.col("period_spend").cast("double"),
-        F.coalesce(F.col("accepted_spend").cast("double"), F.lit(0.0)).alias("accepted_spend"),
+        money.whole("spend").alias("period_spend"),
+        money.whole("accepted").alias("accepted_spend"),
     )
 
 
@@ -88,6 +89,7 @@ def accepted_soon_after_flag(txns: DataFrame, rules: Rules = DEFAULT_RULES, with
     """Accepted purchases with the card's nearest earlier flag, if that was at most `within` before."""
     cards = OrderedGroups(txns.dropna(subset=["card_id", "purchase_ts"]), ["card_id"], PURCHASE_ORDER)
     verdicts = screen(txns.dropna(subset=["card_id", "purchase_ts"]), rules)
+    verdicts = cards.settled(verdicts.select("card_id", *PURCHASE_ORDER, "amount", "reason"))
     flag = F.when(is_flagged(), F.struct("seq", "reason", "purchase_ts"))
     return (
         cards.running(verdicts, flag=previous(flag))

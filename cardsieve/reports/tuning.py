@@ -28,11 +28,14 @@ from cardsieve.operators.velocity import count_by_both_clocks, count_per_period
 from cardsieve.rules import DEFAULT_RULES, OK, TIME_OF_DAY, VELOCITY, Mode, Rules
 from cardsieve.schemas import PURCHASE_ORDER
 
+_TIMES = ("card_id", *PURCHASE_ORDER, "ingest_ts")
+
 
 def compare_modes(txns: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Per day, how outcomes move when AS_CODED on arrival time gives way to INTENDED on purchase time."""
     intended = replace(rules, mode=Mode.INTENDED)
-    numbered = count_by_both_clocks(prescreen(txns, intended), rules.period, awaits_count(), stageable(rules))
+    prescreened = prescreen(txns.select(*_TIMES, "country", "txn_count"), intended)
+    numbered = count_by_both_clocks(prescreened, rules.period, awaits_count(), stageable(rules))
     old_outcome = F.concat_ws(
         "+",
         F.when(~in_curfew(rules), TIME_OF_DAY),
@@ -53,7 +56,7 @@ def compare_clocks(txns: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """The transactions that are over the limit by purchase time or by arrival time, but not by both."""
     by_purchase, by_arrival = over_limit(rules, "purchase_count"), over_limit(rules, "arrival_count")
     return (
-        count_by_both_clocks(txns.where(countable(rules)), rules.period)
+        count_by_both_clocks(txns.where(countable(rules)).select(*_TIMES), rules.period)
         .where(by_purchase != by_arrival)
         .select(
             "seq",
@@ -77,7 +80,6 @@ def sweep_velocity(
     flagged = (
         _numbers_in_periods(txns.where(countable(rules)), period_minutes)
         .where(F.col("number") > min(thresholds))
-        .withColumn("amount", money.exact())
         .withColumn("threshold", F.explode(F.lit(list(thresholds))))
         .where(F.col("number") > F.col("threshold"))
         .groupBy(*settings)
@@ -105,7 +107,7 @@ def _numbers_in_periods(counted: DataFrame, period_minutes: Sequence[int]) -> Da
         own, before = (period_index(instant, minutes * MINUTE) for instant in ("purchase_ts", "previous_ts"))
         return F.when(~own.eqNullSafe(before), F.col("rank"))
 
-    ranked = spans.running(rows, rank=row_count(), previous_ts=previous(F.col("purchase_ts")))
+    ranked = spans.settled(spans.running(rows, rank=row_count(), previous_ts=previous(F.col("purchase_ts"))))
     opened = spans.running(ranked, **{f"opener_{m}": max_of(rank_if_opening(m)) for m in period_minutes})
     numbers = (
         F.struct(F.lit(m).alias("period_minutes"), (F.col("rank") - F.col(f"opener_{m}") + 1).alias("number"))

@@ -10,6 +10,7 @@ from cardsieve.functions.clock import utc_day
 from cardsieve.functions.predicates import is_flagged
 from cardsieve.rules import BANNED_COUNTRY, OK, TIME_OF_DAY, VELOCITY
 from cardsieve.schemas import ARRIVAL_ORDER
+from cardsieve.sources.storage import materialize
 
 
 def daily_rollup(verdicts: DataFrame) -> DataFrame:
@@ -19,7 +20,7 @@ def daily_rollup(verdicts: DataFrame) -> DataFrame:
     per_card = (
         verdicts.withColumn("ingest_day", utc_day("ingest_ts"))
         .groupBy(*levels, "card_id")
-        .agg(F.count("*").alias("txns"), F.sum(money.exact()).alias("amount"))
+        .agg(F.count("*").alias("txns"), *(F.sum(part).alias(name) for name, part in money.parts("spend").items()))
     )
     return (
         per_card.rollup(*levels)
@@ -27,9 +28,9 @@ def daily_rollup(verdicts: DataFrame) -> DataFrame:
             (len(levels) - F.bit_count(F.grouping_id())).alias("level"),
             F.sum("txns").alias("txns"),
             F.count_distinct("card_id").alias("cards"),
-            money.total().alias("total_amount"),
+            *(F.sum(name).alias(name) for name in money.part_types("spend")),
         )
-        .select("level", *levels, "txns", "cards", "total_amount")
+        .select("level", *levels, "txns", "cards", money.whole("spend").alias("total_amount"))
     )
 
 
@@ -86,7 +87,7 @@ def stratified_sample(verdicts: DataFrame, size: int = 25, seed: int = 0) -> Dat
     keeps only that many per stratum in every task before it shuffles.
     """
     strata = ["ingest_day", "reason"]
-    rows = verdicts.select(utc_day("ingest_ts").alias("ingest_day"), "reason", "seq")
+    rows = materialize(verdicts.select(utc_day("ingest_ts").alias("ingest_day"), "reason", "seq"))
     stratum = Window.partitionBy(*strata)
     lot = F.row_number().over(stratum.orderBy(F.xxhash64(F.lit(seed), "seq"), "seq"))
     picks = rows.withColumn("lot", lot).where(F.col("lot") <= size)

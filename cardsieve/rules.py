@@ -12,6 +12,7 @@ FLAGGED = "illegal-trans"
 ACCEPTED = "processed"
 
 QUARANTINE = "quarantine"
+RESTAMPED = "restamped"
 
 # Reasons for sending a transaction to one of those outputs.
 BANNED_COUNTRY = "banned_country"

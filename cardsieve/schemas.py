@@ -43,6 +43,9 @@ RECORD = schema_of(
     payload=BinaryType(),
 )
 
+# A record as one consumer read it: the id of the delivery, and the time by the consumer's own clock.
+READ_RECORD = StructType(schema_of(read_id=LongType(), read_ts=TimestampType()).fields + RECORD.fields)
+
 REVIEW = schema_of(review_id=LongType(), seq=LongType(), is_fraud=BooleanType(), reviewed_ts=TimestampType())
 
 COUNTRY_ZONE = schema_of(country=StringType(), zone_id=StringType())
@@ -54,6 +57,7 @@ COUNTRY_BAN = schema_of(
 # A clock followed by its tie-breaks.
 PURCHASE_ORDER = ("purchase_ts", "seq")
 ARRIVAL_ORDER = ("ingest_ts", "seq")
+READING_ORDER = ("read_ts", "read_id")
 RECORD_POSITION = ("partition_id", "msg_offset")
 RECORD_ARRIVAL_ORDER = ("ingest_ts", *RECORD_POSITION)
 

@@ -5,7 +5,7 @@ from collections.abc import Mapping
 from pyspark.sql import SparkSession
 
 RECOMMENDED_SETTINGS = {
-    # An amount too large for a total fails the job, instead of turning the total into null.
+    # A count too large for its column fails the job, instead of wrapping around.
     "spark.sql.ansi.enabled": "true",
     # A micro-batch generates more classes than the default cache holds, and would compile them anew each time.
     "spark.sql.codegen.cache.maxEntries": "1000",

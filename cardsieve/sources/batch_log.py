@@ -48,6 +48,6 @@ class BatchLog:
         """The rows of one batch."""
         return self._spark.read.schema(schema).parquet(self.batch(label).path)
 
-    def stream(self, schema: StructType) -> DataFrame:
-        """All rows, present and future, as a stream. It may be started before the first batch."""
-        return stream_files(self._spark, self._folder.create().path, schema)
+    def stream(self, schema: StructType, batch_bytes: int | None = None) -> DataFrame:
+        """All rows, present and future, as a stream (see `stream_files`). It may start before the first batch."""
+        return stream_files(self._spark, self._folder.create().path, schema, batch_bytes)

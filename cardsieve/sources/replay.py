@@ -2,26 +2,31 @@
 
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
-from math import ceil
+from math import ceil, inf
 
+from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cardsieve.sources.batch_log import BatchLog
 from cardsieve.sources.storage import Folder, scratch_path
 
+DELIVERY_ROWS_SETTING = "spark.cardsieve.deliveryRows"
+
 _ROWS_PER_PARTITION = 1_000_000
+_DELIVERIES_PER_TASK = 64
 
 
-def even_boundaries(table: DataFrame, clock: str) -> list[int]:
+def even_boundaries(table: DataFrame, clock: str = "ingest_ts") -> list[int]:
     """Epoch milliseconds that divide a table into at least two deliveries of about equal size.
 
     There are as many as it takes to keep a batch, and so the state that it adds, within a million
-    rows per shuffle partition.
+    rows per shuffle partition, or within `spark.cardsieve.deliveryRows` if that is set.
     """
-    rows_per_delivery = _ROWS_PER_PARTITION * int(table.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    deliveries = max(2, ceil(table.count() / rows_per_delivery))
-    shares = [i / deliveries for i in range(1, deliveries)]
+    settings = table.sparkSession.conf
+    default = _ROWS_PER_PARTITION * int(settings.get("spark.sql.shuffle.partitions"))
+    deliveries = max(2, ceil(table.count() / int(settings.get(DELIVERY_ROWS_SETTING, str(default)))))
+    shares = F.expr(f"array({', '.join(f'{i / deliveries}d' for i in range(1, deliveries))})")
     boundaries = table.agg(F.percentile_approx(F.unix_millis(clock), shares, 50 * deliveries)).first()[0]
     return sorted(set(boundaries or []))
 
@@ -29,38 +34,57 @@ def even_boundaries(table: DataFrame, clock: str) -> list[int]:
 class Replay:
     """A table that reaches `stream` in several deliveries, each later than the one before. See `replayed`."""
 
-    def __init__(self, table: DataFrame, clock: str, boundaries: Sequence[int], folder: Folder):
+    def __init__(self, table: DataFrame, clock: str, boundaries: Sequence[int], folder: Folder, into: BatchLog | None):
         self.boundaries = boundaries
+        self.deliveries = range(len(boundaries) + 1)
         self._table = table
         self._waiting = folder / "waiting"
-        self._inbox = BatchLog(table.sparkSession, (folder / "inbox").path)
+        self._owns_inbox = into is None
+        self._inbox = into or BatchLog(table.sparkSession, (folder / "inbox").path)
         self.stream = self._inbox.stream(table.schema)
-        delivery = sum(((F.unix_millis(clock) >= boundary).cast("int") for boundary in boundaries), F.lit(0))
-        table.withColumn("delivery", delivery).write.partitionBy("delivery").parquet(self._waiting.path)
+        _in_deliveries(table, clock, boundaries).write.partitionBy("delivery").parquet(self._waiting.path)
+
+    def deliver(self, number: int) -> None:
+        """Make the next delivery visible to the stream. The job must have finished all earlier ones."""
+        rows = self._waiting / f"delivery={number}"
+        if rows.exists():
+            rows.publish_as(self._inbox.batch(str(number)))
+        else:
+            self._inbox.append(self._table.limit(0), str(number))
+        if self._owns_inbox and number >= 2:
+            # Spark lists the whole inbox for every batch, and a restart looks at the last batch only.
+            self._inbox.batch(str(number - 2)).remove()
+
 
-    def deliveries(self) -> Iterator[int]:
-        """Make one more delivery visible to the stream at each step, and yield its number."""
-        for number in range(len(self.boundaries) + 1):
-            rows = self._waiting / f"delivery={number}"
-            if rows.exists():
-                rows.publish_as(self._inbox.batch(str(number)))
-            else:
-                self._inbox.append(self._table.limit(0), str(number))
-            yield number
+def _in_deliveries(table: DataFrame, clock: str, boundaries: Sequence[int]) -> DataFrame:
+    """Add `delivery`, and cluster the rows so that a delivery is written as about one file per core."""
+    cores = table.sparkSession.sparkContext.defaultParallelism
+    if not boundaries:
+        return table.withColumn("delivery", F.lit(0)).repartition(cores)
+    buckets = Bucketizer(splits=[-inf, *boundaries, inf], inputCol="_time", outputCol="delivery")
+    numbered = buckets.transform(table.withColumn("_time", F.unix_millis(clock).cast("double")))
+    rows = numbered.select(*table.columns, F.col("delivery").cast("int").alias("delivery", metadata={}))
+    # The writers form teams of one task per core, and each team writes every so many deliveries.
+    teams = ceil(len(boundaries) / _DELIVERIES_PER_TASK)
+    writer = F.col("delivery") % teams * cores + F.pmod(F.hash(*table.columns), F.lit(cores))
+    return rows.repartitionById(teams * cores, writer)
 
 
 @contextmanager
-def replayed(table: DataFrame, clock: str = "ingest_ts", boundaries: Sequence[int] | None = None) -> Iterator[Replay]:
+def replayed(
+    table: DataFrame, clock: str = "ingest_ts", boundaries: Sequence[int] | None = None, into: BatchLog | None = None
+) -> Iterator[Replay]:
     """Copy a table into deliveries, in a scratch folder that is removed afterwards.
 
     Args:
         table: the stored rows, in any order.
         clock: the column with their arrival time.
-        boundaries: the epoch milliseconds at which the second and later deliveries start. By
+        boundaries: the ascending epoch milliseconds at which the second and later deliveries start. By
             default they are the `even_boundaries`.
+        into: a log to deliver to, where the rows then stay.
     """
     folder = Folder(table.sparkSession, scratch_path(table.sparkSession, "replay")).create()
     try:
-        yield Replay(table, clock, even_boundaries(table, clock) if boundaries is None else boundaries, folder)
+        yield Replay(table, clock, even_boundaries(table, clock) if boundaries is None else boundaries, folder, into)
     finally:
         folder.remove()

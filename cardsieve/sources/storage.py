@@ -41,6 +41,14 @@ class Folder:
         first = 0 if last is None else max(len(found) - last, 0)
         return [found[i].getPath().getName() for i in range(first, len(found))]
 
+    def text(self) -> str:
+        """The content of the small file at this path."""
+        stream = self._files.open(self._location)
+        try:
+            return bytes(stream.readAllBytes()).decode()
+        finally:
+            stream.close()
+
     def publish_as(self, target: "Folder") -> None:
         """Give this finished folder its final name. If an earlier attempt already did, that one stays."""
         if target.exists():

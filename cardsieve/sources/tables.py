@@ -6,11 +6,14 @@ from pyspark.sql.types import StructType
 
 from cardsieve import schemas
 
+_BATCH_BYTES_PER_CORE = 128 << 20
+
 TABLES = {
     "card_txns": schemas.TRANSACTION,
     "txn_records": schemas.RECORD,
     "staged_records": schemas.RECORD,
     "summary_records": schemas.RECORD,
+    "lagged_records": schemas.READ_RECORD,
     "txn_reviews": schemas.REVIEW,
     "country_zones": schemas.COUNTRY_ZONE,
     "country_bans": schemas.COUNTRY_BAN,
@@ -60,8 +63,9 @@ def _is_narrow(scan: DataFrame) -> bool:
 
 
 def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read a table as a stream, in no particular order."""
-    return stream_files(spark, table_path(data_dir, name), TABLES[name])
+    """Read a table as a stream, in no particular order, in batches that give each core about one task."""
+    batch_bytes = _BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism
+    return stream_files(spark, table_path(data_dir, name), TABLES[name], batch_bytes)
 
 
 def stream_records(spark: SparkSession, data_dir: str, name: str = "txn_records") -> DataFrame:
@@ -70,8 +74,15 @@ def stream_records(spark: SparkSession, data_dir: str, name: str = "txn_records"
     return stream.repartition(_cores(scan)) if _is_narrow(scan) else stream
 
 
-def stream_files(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """Stream a Parquet file, or all files that are or will be in a folder and its subfolders."""
+def stream_files(spark: SparkSession, path: str, schema: StructType, batch_bytes: int | None = None) -> DataFrame:
+    """Stream a Parquet file, or all files that are or will be in a folder and its subfolders.
+
+    A batch takes whole files, oldest first, as long as they fit in `batch_bytes`, and always at least one.
+    The rest wait for the next batch. So rows keep their arrival order if their files were written in it.
+    """
+    reader = spark.readStream.schema(schema).option("recursiveFileLookup", True)
+    if batch_bytes is not None:
+        reader = reader.option("maxBytesPerTrigger", batch_bytes)
     # The file source takes a folder or a pattern but not a file, so the last name is made a pattern.
     parent, slash, name = path.rstrip("/").rpartition("/")
-    return spark.readStream.schema(schema).option("recursiveFileLookup", True).parquet(f"{parent}{slash}{{{name}}}")
+    return reader.parquet(f"{parent}{slash}{{{name}}}")

@@ -3,7 +3,7 @@
 Both kinds are read in the shape of `schemas.RECORD`. Records to be written have three more columns:
 `route`, the topic to write to; `reason`, the verdict or the cause of a quarantine; and optionally
 `shard`, the partition to write to. Their `topic`, `partition_id` and `msg_offset` still name the
-input record, so that every output can be traced to where it came from.
+input record, so that every output can be traced to where it came from. Folders keep any further columns.
 """
 
 from collections.abc import Mapping
@@ -12,7 +12,7 @@ from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegerType, StringType, StructType
+from pyspark.sql.types import DataType, IntegerType, StringType, StructType
 
 from cardsieve.schemas import RECORD, schema_of
 from cardsieve.sources.batch_log import BatchLog
@@ -37,19 +37,44 @@ class Topics(Protocol):
     def append(self, records: DataFrame, label: str) -> None:
         """Write one batch of records, each to the topic named by its `route`."""
 
+    def partition_count(self, topic: str) -> int | None:
+        """How many partitions the topic has, if that can be told."""
+
 
 @dataclass(frozen=True)
 class FolderTopics:
-    """Topics as subfolders of `root`, each a `BatchLog`. Every batch is written exactly once."""
+    """Topics as subfolders of `root`, each a `BatchLog`. Every batch is written exactly once.
+
+    A stream reads at most `batch_bytes` of files at a time, if that is given.
+    """
 
     spark: SparkSession
     root: str
+    batch_bytes: int | None = None
 
-    def read(self, topic: str) -> DataFrame:
-        return self._log(topic).read(ROUTED_RECORD)
+    def read(self, topic: str, **further_columns: DataType) -> DataFrame:
+        return self.log(topic).read(StructType(ROUTED_RECORD.fields + schema_of(**further_columns).fields))
 
     def stream(self, topic: str) -> DataFrame:
-        return self._log(topic).stream(RECORD)
+        return self.log(topic).stream(RECORD, self.batch_bytes)
+
+    def stream_shared(self, topic: str) -> DataFrame:
+        """`stream`, for a topic that other writers fill too.
+
+        Adds `held_in`, the partition of this topic that holds the record, and `source`: "new" if it was
+        appended here with a shard, and "existing" if another writer put it there.
+        """
+        shard = F.regexp_extract("_metadata.file_path", r"/shard=(\d+)/[^/]+$", 1).try_cast("int")
+        source = F.when(shard.isNull(), "existing").otherwise("new")
+        return self.stream(topic).withColumns({"held_in": F.coalesce(shard, "partition_id"), "source": source})
+
+    def partition_count(self, topic: str) -> int | None:
+        """Told from the records of other writers. Those appended here name the partition that they came from."""
+        folder = Folder(self.spark, f"{self.root}/{topic}")
+        if not folder.exists():
+            return None
+        records = self.spark.read.schema(ROUTED_RECORD).option("recursiveFileLookup", True).parquet(folder.path)
+        return partitions_in(records.where(F.col("reason").isNull()))
 
     def append(self, records: DataFrame, label: str) -> None:
         layout = [column for column in ("route", "shard") if column in records.columns]
@@ -60,9 +85,10 @@ class FolderTopics:
                 batch = draft / name
                 if batch.names("shard=*") == [_NULL_SHARD]:
                     batch /= _NULL_SHARD
-                batch.publish_as(self._log(name.removeprefix("route=")).batch(label))
+                batch.publish_as(self.log(name.removeprefix("route=")).batch(label))
 
-    def _log(self, topic: str) -> BatchLog:
+    def log(self, topic: str) -> BatchLog:
+        """The batches of one topic."""
         return BatchLog(self.spark, f"{self.root}/{topic}")
 
 
@@ -88,6 +114,10 @@ class KafkaTopics:
     def append(self, records: DataFrame, label: str) -> None:
         to_kafka(records).write.format(self.connector).options(**self.client_options()).mode("append").save()
 
+    def partition_count(self, topic: str) -> int | None:
+        """Spark's connector does not tell."""
+        return None
+
     def client_options(self) -> dict[str, str]:
         """Connector options for reading and writing alike."""
         return {"kafka.bootstrap.servers": self.servers, **self.options}
@@ -97,11 +127,18 @@ class KafkaTopics:
         return {"subscribe": topic, "startingOffsets": "earliest", **self.client_options()}
 
 
-def open_topics(spark: SparkSession, address: str, kafka_options: Mapping[str, str] | None = None) -> Topics:
+def open_topics(
+    spark: SparkSession, address: str, kafka_options: Mapping[str, str] | None = None, batch_bytes: int | None = None
+) -> Topics:
     """The topics at `kafka://host:port[,host:port...]`, or in the folder at any other address."""
     if address.startswith(KAFKA_SCHEME):
         return KafkaTopics(spark, address.removeprefix(KAFKA_SCHEME), kafka_options or {})
-    return FolderTopics(spark, address)
+    return FolderTopics(spark, address, batch_bytes)
+
+
+def partitions_in(records: DataFrame) -> int | None:
+    """The size of the topic that holds these records: one more than their highest partition. None if it is empty."""
+    return records.agg(F.max("partition_id") + 1).first()[0]
 
 
 def from_kafka(messages: DataFrame) -> DataFrame:

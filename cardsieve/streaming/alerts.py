@@ -21,13 +21,16 @@ def start_velocity_alerts(txns: DataFrame, output: BatchLog, run: Run, rules: Ru
     """Append one alert per card and arrival period, in the batch in which the card passes the limit."""
 
     def write(totals: DataFrame, label: str) -> None:
-        alerts = totals.where(F.col("txns") == rules.threshold + 1).select(
+        passing = totals.where(F.col("txns") == rules.threshold + 1).withColumns(money.parts("own"))
+        pairs = zip(money.part_types("spend"), money.part_types("own"))
+        before = {spend: money.addable(passing, spend) - money.addable(passing, own) for spend, own in pairs}
+        alerts = passing.withColumns(before).select(
             "card_id",
             period_start(F.col("period"), rules.period).alias("period_start"),
             "seq",
             F.col("ingest_ts").alias("alert_ts"),
             "store_id",
-            (F.col("spend") - money.exact()).cast("double").alias("spend_before"),
+            money.whole("spend").alias("spend_before"),
             millis_between("first_ts", "ingest_ts").alias("elapsed_ms"),
         )
         output.append(alerts, label)
@@ -36,7 +39,7 @@ def start_velocity_alerts(txns: DataFrame, output: BatchLog, run: Run, rules: Ru
     return RunningTotals(
         CARD_PERIOD,
         ARRIVAL_ORDER,
-        sums={"txns": F.lit(1), "spend": money.exact()},
+        sums={"txns": F.lit(1), **money.parts("spend")},
         expires=period_end(rules),
         minima={"first_ts": F.col("ingest_ts")},
     ).start(with_period(counted, rules.period, "ingest_ts"), write, run)

@@ -1,10 +1,10 @@
 """Giving each micro-batch the arrivals that came shortly before it.
 
 Some jobs need more than a total per key: they need to know when the key was last seen, or how many
-of its arrivals are about to leave a window. A list per key in the state store would bring all of a
-hot key's arrivals into one task. So each batch leaves the next one a table of recent arrivals in the
-checkpoint folder, which is read and shuffled like any other. The table is rewritten by every batch,
-so batches should not be very much shorter than the memory.
+of its arrivals are about to leave a window. A list per key would bring all of a hot key's arrivals into
+one task. So a streaming aggregation counts them per key and instant, which spreads them over all tasks,
+and each batch reads that state as a table. Spark stores the state, expires it and prunes its old versions.
+Every batch reads all of it, so batches should not be very much shorter than the memory.
 """
 
 from collections.abc import Callable
@@ -16,8 +16,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from cardsieve.functions.clock import millis
 from cardsieve.sources.batch_log import BatchLog
-from cardsieve.sources.storage import Folder, cached
-from cardsieve.streaming import runner
+from cardsieve.sources.storage import cached
+from cardsieve.streaming import expiry, runner
 
 
 def start_with_lookback(
@@ -30,29 +30,25 @@ def start_with_lookback(
 ) -> StreamingQuery:
     """Append `transform(batch, recent)` to `output` for every micro-batch.
 
-    `recent` counts, as `txns` per `key` and `ingest_ts`, the rows of earlier batches that arrived
-    within `memory`, plus the run's `disorder`, of the newest one.
+    `recent` counts, as `txns` per `key` and `ingest_ts`, the rows of earlier batches that arrived within
+    `memory` before any row of `batch`. A row whose past is already forgotten goes to the run's late rows.
     """
-    handovers = BatchLog(stream.sparkSession, f"{run.checkpoint}/recent")
-    reach = millis(memory + run.disorder)
-    written_by_this_run: list[Folder] = []
-
-    def write(batch: DataFrame, label: str) -> None:
-        with cached(batch):
-            arrivals = batch.select(key, "ingest_ts", F.lit(1).cast("long").alias("txns"))
-            labels = handovers.labels(last=2)
-            before = max((other for other in labels if other < label), default=None)
-            recent = handovers.read_batch(before, arrivals.schema) if before else arrivals.limit(0)
-            output.append(transform(batch, recent), label)
-            if label in labels:
-                return
-            newest = batch.agg(F.max(F.unix_millis("ingest_ts"))).first()[0]
-            still_recent = F.lit(True) if newest is None else F.unix_millis("ingest_ts") >= newest - reach
-            kept = arrivals.unionByName(recent).where(still_recent)
-            handovers.append(kept.groupBy(key, "ingest_ts").agg(F.sum("txns").alias("txns")), label)
-        # Only the newest batch can be replayed, and it needs only the table before its own.
-        written_by_this_run.append(handovers.batch(label))
-        if len(written_by_this_run) > 2:
-            written_by_this_run.pop(0).remove()
-
-    return runner.start(stream, write, run)
+
+    def write(mixed: DataFrame, label: str) -> None:
+        spark, number = mixed.sparkSession, runner.batch_id(label)
+        if number:
+            recent = runner.state_after(spark, run, number - 1).select(f"key.{key}", "key.ingest_ts", "value.*")
+        else:
+            recent = mixed.select(key, "ingest_ts", "txns").limit(0)
+        with cached(mixed), cached(recent.toDF(key, "ingest_ts", "txns")) as recent:
+            batch = mixed.where(F.col("txns").isNull()).select(*stream.columns)
+            is_late = F.col("ingest_ts") <= expiry.forgotten_until(spark, run, label)
+            if batch.where(is_late).count():
+                late = batch.where(is_late).withColumn("cause", F.lit(expiry.STATE_EXPIRED))
+                expiry.late_rows(spark, run).append(late, label)
+            output.append(transform(batch.where(~is_late), recent), label)
+
+    expires = F.timestamp_millis(F.unix_millis("ingest_ts") + millis(memory))
+    arrivals = expiry.with_expiry(stream, expires, run).groupBy(key, "ingest_ts", expiry.EXPIRES)
+    remembered = arrivals.agg(F.count("*").alias("txns")).select("txns")
+    return runner.start(stream.unionByName(remembered, allowMissingColumns=True), write, run, output_mode="update")

@@ -8,7 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import ArrayType, DateType, LongType, StringType, TimestampType
 
 from cardsieve.functions import money
-from cardsieve.functions.clock import DAY, HOUR, interval, utc_day
+from cardsieve.functions.clock import HOUR, interval, utc_day
 from cardsieve.rules import DEFAULT_RULES, Rules
 from cardsieve.schemas import ARRIVAL_ORDER, schema_of
 from cardsieve.sources.keyed_table import KeyedTable
@@ -16,7 +16,7 @@ from cardsieve.streaming import runner
 from cardsieve.streaming.runner import Run
 from cardsieve.streaming.screening import start_verdicts
 
-_WINDOWS = schema_of(window_start=TimestampType(), reason=StringType(), txns=LongType(), total_amount=money.MONEY)
+_WINDOWS = schema_of(window_start=TimestampType(), reason=StringType(), txns=LongType(), **money.part_types("amount"))
 _DAYS = schema_of(
     ingest_day=DateType(), candidates=ArrayType(schema_of(item=StringType(), count=LongType())), day_txns=LongType()
 )
@@ -28,7 +28,7 @@ class VerdictMonitor:
     def __init__(
         self, spark: SparkSession, path: str, length: timedelta = HOUR, slide: timedelta = timedelta(minutes=15)
     ):
-        sums = {"txns": F.sum, "total_amount": F.sum}
+        sums = dict.fromkeys(["txns", *money.part_types("amount")], F.sum)
         self._table = KeyedTable(spark, path, _WINDOWS, ["window_start", "reason"], combine=sums)
         self._window = F.window("ingest_ts", interval(length), interval(slide))
 
@@ -37,7 +37,7 @@ class VerdictMonitor:
 
         def write(verdicts: DataFrame, label: str) -> None:
             changes = verdicts.groupBy(self._window, "reason").agg(
-                F.count("*").alias("txns"), F.sum(money.exact()).alias("total_amount")
+                F.count("*").alias("txns"), *(F.sum(part).alias(name) for name, part in money.parts("amount").items())
             )
             self._table.upsert(changes.withColumn("window_start", F.col("window.start")), label)
 
@@ -46,7 +46,7 @@ class VerdictMonitor:
 
     def read(self) -> DataFrame:
         """The current figures."""
-        return self._table.read().withColumn("total_amount", F.col("total_amount").cast("double"))
+        return self._table.read().select("window_start", "reason", "txns", money.whole("amount").alias("total_amount"))
 
 
 class HotCards:
@@ -63,15 +63,13 @@ class HotCards:
         self._share = share
 
     def start(self, txns: DataFrame, run: Run) -> StreamingQuery:
-        """Keep each day's candidates current. A day's sketch is forgotten when the day is over."""
+        """Keep each day's candidates current. A day's sketch is small and stays, so rows may come in any order."""
         candidates, counters = int(2 / self._share), int(self._COUNTERS / self._share)
         top = F.call_function("approx_top_k", F.col("card_id"), F.lit(candidates), F.lit(counters))
         days = (
-            txns.withWatermark("ingest_ts", interval(run.disorder))
-            .where(F.col("card_id").isNotNull())
-            .groupBy(F.window("ingest_ts", interval(DAY)))
+            txns.where(F.col("card_id").isNotNull())
+            .groupBy(utc_day("ingest_ts").alias("ingest_day"))
             .agg(top.alias("candidates"), F.count("*").alias("day_txns"))
-            .select(utc_day("window.start").alias("ingest_day"), "candidates", "day_txns")
         )
         return runner.start(days, self._table.upsert, run, output_mode="update")
 

@@ -1,39 +1,62 @@
 """Matching flags with the reviews that decide them."""
 
+from collections.abc import Mapping
 from datetime import timedelta
+from itertools import chain
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import BooleanType, LongType, StringType, TimestampType
 
 from cardsieve.functions.clock import WEEK, interval, millis_between
-from cardsieve.functions.predicates import is_flagged
+from cardsieve.functions.predicates import first_match, is_flagged
 from cardsieve.rules import DEFAULT_RULES, Rules
 from cardsieve.schemas import ARRIVAL_ORDER, schema_of
 from cardsieve.sources.batch_log import BatchLog
-from cardsieve.streaming import runner
+from cardsieve.sources.storage import cached
+from cardsieve.streaming import expiry, runner
 from cardsieve.streaming.runner import Run
 from cardsieve.streaming.screening import start_verdicts
 
+DECIDED, OVERDUE, OPEN = "decided", "overdue", "open"
+
 _FLAG = schema_of(seq=LongType(), reason=StringType(), ingest_ts=TimestampType())
-_DECISION = schema_of(seq=LongType(), review_id=LongType(), is_fraud=BooleanType(), wait_ms=LongType())
+_OUTCOME = schema_of(
+    seq=LongType(),
+    reason=StringType(),
+    status=StringType(),
+    review_id=LongType(),
+    is_fraud=BooleanType(),
+    wait_ms=LongType(),
+)
 
 
 class FlagOutcomes:
     """Every flag, and the first review that decided it within the `deadline`.
 
     One job screens transactions and appends the flags to `flags` in `path`. Another joins that log with
-    the reviews and appends to `decisions`. Neither rewrites anything, and `read` puts the two together.
-    The reviews of one transaction are spread over `lanes` join keys, so that a flood of them does
-    not land in one task.
+    the reviews and appends to `outcomes`: a flag is decided as soon as a review comes, and overdue once
+    both streams have passed its deadline. Neither job rewrites anything.
+
+    The reviews of a transaction are spread over `lanes` join keys, so that a flood of them does not land
+    in one task. `busy` gives more lanes to the transactions, by `seq`, that are known to need them.
+    Neither may change while a checkpoint is in use.
     """
 
-    def __init__(self, spark: SparkSession, path: str, deadline: timedelta = WEEK, lanes: int = 4):
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        deadline: timedelta = WEEK,
+        lanes: int = 4,
+        busy: Mapping[int, int] | None = None,
+    ):
         self._flags = BatchLog(spark, f"{path}/flags")
-        self._decisions = BatchLog(spark, f"{path}/decisions")
+        self._outcomes = BatchLog(spark, f"{path}/outcomes")
         self._deadline = deadline
         self._lanes = lanes
+        self._busy = busy or {}
 
     def start_flagging(self, txns: DataFrame, run: Run, rules: Rules = DEFAULT_RULES) -> StreamingQuery:
         """Screen transactions and log the flagged ones."""
@@ -45,32 +68,70 @@ class FlagOutcomes:
         return start_verdicts(needed, write, run, rules)
 
     def start_matching(self, reviews: DataFrame, run: Run) -> StreamingQuery:
-        """Join flags with reviews. Each side is forgotten once the slower stream has passed its reach."""
+        """Join flags with reviews. Each side is forgotten once the slower stream has passed its reach.
+
+        A flag or a review that is dated in the future, or whose partners may be forgotten already, goes to
+        the run's late rows.
+        """
+        flags, findings = self._flags.stream(_FLAG), reviews.where(F.col("is_fraud").isNotNull())
+        inputs = flags.unionByName(findings, allowMissingColumns=True)
+        timed = inputs.withColumn("time", F.coalesce("ingest_ts", "reviewed_ts"))
+        timed = timed.withColumn("has_passed", expiry.has_passed("time"))
+
+        def write(mixed: DataFrame, label: str) -> None:
+            is_late = F.col("time") <= expiry.forgotten_until(mixed.sparkSession, run, label)
+            cause = first_match({expiry.FUTURE_TIME: ~F.col("has_passed"), expiry.STATE_EXPIRED: is_late})
+            with cached(mixed):
+                self._outcomes.append(self._settled(mixed.where(F.col("time").isNull())), label)
+                unmatched = mixed.select(*inputs.columns, cause.alias("cause")).where(F.col("cause").isNotNull())
+                if unmatched.count():
+                    expiry.late_rows(mixed.sparkSession, run).append(unmatched, label)
+
+        return runner.start(self._matches(flags, findings, run).unionByName(timed, allowMissingColumns=True), write, run)
+
+    def read(self) -> DataFrame:
+        """One row per flag, with its `status`. The decision's columns are null unless it is decided."""
+        still_open = self._flags.read(_FLAG).select("seq", "reason", F.lit(OPEN).alias("status"))
+        known = self._outcomes.read(_OUTCOME).unionByName(still_open, allowMissingColumns=True)
+        status = F.col("status")
+        first = F.min(F.struct(status != DECIDED, status == OPEN, "wait_ms", "review_id", "is_fraud", "status"))
+        outcomes = known.groupBy("seq", "reason").agg(first.alias("first"))
+        return outcomes.select("seq", "reason", "first.*").select(*_OUTCOME.names)
+
+    def _lanes_of(self, seq: str) -> Column:
+        known = F.create_map(*map(F.lit, chain.from_iterable(self._busy.items()))).cast("map<long, int>")
+        return F.coalesce(F.try_element_at(known, F.col(seq)), F.lit(self._lanes))
+
+    def _matches(self, flags: DataFrame, findings: DataFrame, run: Run) -> DataFrame:
+        """A row for every review that decides a flag, and one for each lane of a flag that expires without any."""
         waiting = (
-            self._flags.stream(_FLAG)
+            flags.where(expiry.has_passed("ingest_ts"))
+            .withColumn("lane", F.explode(F.sequence(F.lit(0), self._lanes_of("seq") - 1)))
             .withWatermark("ingest_ts", interval(run.disorder))
-            .withColumn("lane", F.explode(F.sequence(F.lit(0), F.lit(self._lanes - 1))))
         )
-        findings = (
-            reviews.withWatermark("reviewed_ts", interval(run.disorder))
-            .where(F.col("is_fraud").isNotNull())
+        deciding = (
+            findings.where(expiry.has_passed("reviewed_ts"))
+            .withColumn("review_lane", F.pmod(F.hash("review_id"), self._lanes_of("seq")))
             .withColumnRenamed("seq", "reviewed_seq")
-            .withColumn("review_lane", F.pmod(F.hash("review_id"), F.lit(self._lanes)))
+            .withWatermark("reviewed_ts", interval(run.disorder))
         )
-        due = F.col("ingest_ts") + F.lit(interval(self._deadline)).cast("interval")
+        due = F.col("ingest_ts") + F.expr(f"INTERVAL {interval(self._deadline)}")
         decides = (
             (F.col("seq") == F.col("reviewed_seq"))
             & (F.col("lane") == F.col("review_lane"))
-            & F.col("reviewed_ts").between(F.col("ingest_ts"), due)
+            & (F.col("reviewed_ts") >= F.col("ingest_ts"))
+            & (F.col("reviewed_ts") <= due)
         )
-        decided = waiting.join(findings, decides).withColumn("wait_ms", millis_between("ingest_ts", "reviewed_ts"))
-        return runner.start(decided, lambda batch, label: self._decisions.append(_earliest(batch), label), run)
-
-    def read(self) -> DataFrame:
-        """One row per flag. The decision's columns are null while the flag is open or overdue."""
-        return self._flags.read(_FLAG).drop("ingest_ts").join(_earliest(self._decisions.read(_DECISION)), "seq", "left")
-
+        wait = millis_between("ingest_ts", "reviewed_ts").alias("wait_ms")
+        return waiting.join(deciding, decides, "left").select("seq", "reason", "review_id", "is_fraud", wait)
 
-def _earliest(decisions: DataFrame) -> DataFrame:
-    first = F.min(F.struct("wait_ms", "review_id", "is_fraud")).alias("first")
-    return decisions.groupBy("seq").agg(first).select("seq", "first.review_id", "first.is_fraud", "first.wait_ms")
+    def _settled(self, matches: DataFrame) -> DataFrame:
+        """The outcomes that one batch shows. All lanes of a flag expire together, so it sees whether all were empty."""
+        decision = F.when(F.col("wait_ms").isNotNull(), F.struct("wait_ms", "review_id", "is_fraud"))
+        is_decided = F.col("first").isNotNull()
+        return (
+            matches.groupBy("seq", "reason")
+            .agg(F.min(decision).alias("first"), F.count("*").alias("lanes"))
+            .where(is_decided | (F.col("lanes") == self._lanes_of("seq")))
+            .select("seq", "reason", first_match({DECIDED: is_decided}, otherwise=OVERDUE).alias("status"), "first.*")
+        )

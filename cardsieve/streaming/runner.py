@@ -40,11 +40,14 @@ class Run:
         every: the time between batches. If None, the job handles what is there and stops.
         disorder: how far one input partition may lag behind the others. State is kept this much
             longer than input in perfect arrival order would need.
+        late_rows: the folder for rows that lag further still, and so cannot be judged. By default it
+            is `late` in the checkpoint.
     """
 
     checkpoint: str
     every: timedelta | None = None
     disorder: timedelta = timedelta(minutes=15)
+    late_rows: str | None = None
 
 
 def start(stream: DataFrame, write: BatchWriter, run: Run, output_mode: str = "append") -> StreamingQuery:
@@ -69,6 +72,11 @@ def batch_id(label: str) -> int:
     return int(label.rpartition("-")[2])
 
 
+def state_after(spark: SparkSession, run: Run, batch: int) -> DataFrame:
+    """The `key` and `value` of every row that a job's aggregation held at the end of a finished batch."""
+    return spark.read.format("statestore").option("batchId", batch).load(run.checkpoint)
+
+
 def _preferred_settings(spark: SparkSession) -> dict[str, str]:
     if not on_one_machine(spark):
         return _PREFERRED_SETTINGS

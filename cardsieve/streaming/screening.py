@@ -1,6 +1,7 @@
 """Continuous screening: as one job, or as two stages linked by the staging topic."""
 
-from dataclasses import dataclass
+from collections.abc import Sequence
+from dataclasses import dataclass, replace
 from datetime import timedelta
 from enum import Enum
 
@@ -8,91 +9,143 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from cardsieve.functions.clock import DAY, millis, millis_between
+from cardsieve.functions.barrier import computed_once
+from cardsieve.functions.clock import DAY, checked_arrival, doubt_about_arrival, millis, millis_between
 from cardsieve.operators import codec
-from cardsieve.operators.screening import DEFAULT_SHARDS, awaits_count, judge, prescreen, stage
+from cardsieve.operators.screening import awaits_count, judge, prescreen, stage
 from cardsieve.operators.velocity import CARD_PERIOD, with_period
-from cardsieve.rules import DEFAULT_RULES, INVALID, Rules
-from cardsieve.schemas import ARRIVAL_ORDER, RECORD, RECORD_ARRIVAL_ORDER
+from cardsieve.rules import DEFAULT_RULES, INVALID, RESTAMPED, Rules
+from cardsieve.schemas import ARRIVAL_ORDER, RECORD_ARRIVAL_ORDER
 from cardsieve.sources.batch_log import BatchLog
 from cardsieve.sources.topics import Topics
 from cardsieve.streaming import runner
+from cardsieve.streaming.expiry import STATE_EXPIRED
 from cardsieve.streaming.runner import BatchWriter, Run
-from cardsieve.streaming.totals import RunningTotals
+from cardsieve.streaming.totals import IS_LATE, RunningTotals
 
 
 class Clock(Enum):
-    """The time that puts a record in a period. Within a period, records always count as they arrive."""
+    """The time that puts a record in a period.
+
+    PURCHASE and ARRIVAL are the record's own times. WALL is the time at which it is read. CHECKED is its
+    arrival time if that is plausible given the time of reading, and else the time of reading. The last
+    two forget counts by the time of reading alone, which neither a sender nor a lagging partition affects.
+    """
 
     PURCHASE = "purchase"
     ARRIVAL = "arrival"
+    CHECKED = "checked"
     WALL = "wall"
 
 
+class UnknownPartitionCount(ValueError):
+    """Records cannot be staged without knowing how many partitions the staging topic has."""
+
+
 @dataclass(frozen=True)
 class Screening:
     """The settings of a job that screens raw records.
 
+    Records may bring the time at which they were read in a column `read_ts`. Otherwise it is the time of
+    their batch. Any further columns of the records are handed on to the outputs. A record whose count has
+    already been forgotten is not accepted unchecked: it goes to quarantine as `state_expired`.
+
     Attributes:
         rules: the rule settings.
-        clock: the purchase time, the record's arrival time, or the time at which the job reads it.
-        lateness: by the purchase clock, how long counts wait for late records. A record that arrives
-            later than this after its purchase is still screened, but counts alone.
+        clock: see `Clock`.
+        lateness: how long counts wait. By the purchase clock, a record that arrives later than this after
+            its purchase is still screened, but counts alone. By the checked clock, one that is read later
+            than this after its arrival counts as of its reading, and is noted in the topic `restamped`.
         strict: fail at an unusable record, before anything of its batch is written, instead of
             sending it to quarantine.
-        shards: the number of partitions of the staging topic.
+        shards: the number of partitions of the staging topic, which stage one needs.
+        order: the columns by which the records of a batch are counted.
+        counted_per: columns that divide a card's count, such as the partition that holds a record.
     """
 
     rules: Rules = DEFAULT_RULES
     clock: Clock = Clock.PURCHASE
     lateness: timedelta = DAY
     strict: bool = False
-    shards: int = DEFAULT_SHARDS
+    shards: int | None = None
+    order: tuple[str, ...] = RECORD_ARRIVAL_ORDER
+    counted_per: tuple[str, ...] = ()
 
     def start(self, records: DataFrame, outputs: Topics, run: Run) -> StreamingQuery:
         """Apply all three rules, appending to the flagged, accepted and quarantine topics."""
-        return self._start_counting(prescreen(codec.decode_transactions(records, self.rules), self.rules), outputs, run)
+        prescreened = prescreen(codec.decode_transactions(records, self.rules), self.rules)
+        return self._start_counting(prescreened, records.columns, outputs, run)
 
     def start_stage_one(self, records: DataFrame, outputs: Topics, run: Run) -> StreamingQuery:
         """Apply the country and time rules, and append what is left to count to the staging topic."""
-        staged = stage(codec.decode_transactions(records, self.rules), self.rules, self.shards)
-        return runner.start(staged, lambda verdicts, label: self._append(verdicts, outputs, label), run)
+        if self.shards is None:
+            raise UnknownPartitionCount("give the number of partitions of the staging topic, or cards are misplaced")
+        # Encoded first, as a record that is both flagged and staged has the same payload in both topics.
+        staged = stage(_encoded(codec.decode_transactions(records, self.rules)), self.rules, self.shards)
+        routed = staged.select(*records.columns, "cause", "reason", "route", "shard")
+        return runner.start(routed, lambda batch, label: self._append(batch, outputs, label), run)
 
     def start_stage_two(self, staged: DataFrame, outputs: Topics, run: Run) -> StreamingQuery:
-        """Apply the velocity rule to staged records. Counts are per card, whatever partition holds them."""
+        """Apply the velocity rule to staged records. By the purchase clock, an undated one counts alone."""
         decoded = codec.decode_with_card(staged, codec.TRANSACTION_FIELDS)
-        reason = F.when(F.col("cause").isNotNull(), INVALID)
-        return self._start_counting(decoded.withColumn("reason", reason), outputs, run)
-
-    def _start_counting(self, prescreened: DataFrame, outputs: Topics, run: Run) -> StreamingQuery:
-        rows = codec.without_usable_payloads(prescreened)
-        if self.clock is Clock.WALL:
-            rows = stamp_read_time(rows, "ingest_ts")
-        if self.clock is Clock.PURCHASE:
-            in_time = millis_between("purchase_ts", "ingest_ts") <= millis(self.lateness)
-            rows = with_period(rows, self.rules.period, "purchase_ts")
-            counter = period_counter(self.rules, RECORD_ARRIVAL_ORDER, awaits_count() & in_time, self.lateness)
-        else:
-            rows = with_period(rows, self.rules.period, "ingest_ts")
-            counter = period_counter(self.rules, RECORD_ARRIVAL_ORDER, awaits_count())
+        prescreened = decoded.withColumn("reason", F.when(F.col("cause").isNotNull(), INVALID))
+        return self._start_counting(prescreened, staged.columns, outputs, run)
+
+    def _start_counting(self, prescreened: DataFrame, kept: Sequence[str], outputs: Topics, run: Run) -> StreamingQuery:
+        # Both the rows and their totals are made from the decoded records, and decoding is the costly step.
+        rows = computed_once(codec.without_usable_payloads(prescreened))
+        if self.clock in (Clock.CHECKED, Clock.WALL) and "read_ts" not in kept:
+            rows, kept = stamp_read_time(rows, "read_ts"), [*kept, "read_ts"]
 
         def write(numbered: DataFrame, label: str) -> None:
-            number = F.coalesce("period_count", F.when(awaits_count(), 1)).cast("int")
-            self._append(judge(numbered.withColumn("period_count", number), self.rules), outputs, label)
+            is_late = F.col(IS_LATE)
+            counts = {
+                "period_count": F.coalesce("period_count", F.lit(1)).cast("int"),
+                "reason": F.when(is_late, INVALID).otherwise(F.col("reason")),
+            }
+            verdicts = _encoded(judge(numbered.withColumns(counts), self.rules))
+            cause = F.when(is_late & (F.col("reason") == INVALID), STATE_EXPIRED).otherwise(F.col("cause"))
+            routed = verdicts.select(*kept, cause.alias("cause"), "reason", "route")
+            self._append(self._noting_restamps(routed) if self.clock is Clock.CHECKED else routed, outputs, label)
+
+        time, counter = self._counter()
+        return counter.start(with_period(rows, self.rules.period, time), write, run)
+
+    def _counter(self) -> tuple[Column | str, RunningTotals]:
+        """The time that decides a record's period, and the counter of those periods."""
+        time, counted, wait, expiry_clock = "ingest_ts", awaits_count(), timedelta(0), "ingest_ts"
+        match self.clock:
+            case Clock.PURCHASE:
+                time, wait = "purchase_ts", self.lateness
+                counted &= millis_between("purchase_ts", "ingest_ts") <= millis(self.lateness)
+            case Clock.CHECKED:
+                time, wait, expiry_clock = checked_arrival(self.lateness), self.lateness, "read_ts"
+            case Clock.WALL:
+                time = expiry_clock = "read_ts"
+        counter = period_counter(self.rules, self.order, counted, wait)
+        return time, replace(counter, keys=(*CARD_PERIOD, *self.counted_per), clock=expiry_clock, passes_late_rows=True)
+
+    def _noting_restamps(self, routed: DataFrame) -> DataFrame:
+        """Send a copy of every output whose arrival time was not believed to `restamped`, with the doubt as reason."""
+        doubt, verdict = doubt_about_arrival(self.lateness), ("cause", "reason", "route")
+        note = F.struct(F.lit(None).cast("string").alias("cause"), doubt.alias("reason"), F.lit(RESTAMPED).alias("route"))
+        copies = F.array_compact(F.array(F.struct(*verdict), F.when(doubt.isNotNull(), note)))
+        return routed.select(*routed.drop(*verdict).columns, F.inline(copies))
+
+    def _append(self, routed: DataFrame, outputs: Topics, label: str) -> None:
+        if self.strict:
+            codec.require_usable(routed)
+        outputs.append(routed.withColumn("reason", F.coalesce("cause", "reason")).drop("cause"), label)
 
-        return counter.start(rows, write, run)
 
-    def _append(self, verdicts: DataFrame, outputs: Topics, label: str) -> None:
-        if self.strict:
-            codec.require_usable(verdicts)
-        payload = F.when(F.col("cause").isNull(), codec.encode(codec.TRANSACTION_FIELDS)).otherwise(F.col("payload"))
-        routed = verdicts.withColumns({"payload": payload, "reason": F.coalesce("cause", "reason")})
-        placement = [column for column in ("route", "shard") if column in verdicts.columns]
-        outputs.append(routed.select(*RECORD.names, "reason", *placement), label)
+def _encoded(decoded: DataFrame) -> DataFrame:
+    """Write the payload anew from the typed columns. An unusable record keeps its bytes."""
+    payload = F.when(F.col("cause").isNull(), codec.encode(codec.TRANSACTION_FIELDS)).otherwise(F.col("payload"))
+    return decoded.withColumn("payload", payload)
 
 
 def period_end(rules: Rules, lateness: timedelta = timedelta(0)) -> Column:
-    """The arrival time from which a `period` can gain no more rows."""
+    """The time from which a `period` can gain no more rows."""
     return F.timestamp_millis((F.col("period") + 1) * millis(rules.period) + millis(lateness))
 
 

@@ -2,17 +2,19 @@
 
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import LongType
 
 from cardsieve.functions import money
 from cardsieve.functions.clock import DAY, interval, millis, millis_between
 from cardsieve.functions.predicates import first_match
 from cardsieve.rules import DEFAULT_RULES, Rules
+from cardsieve.schemas import schema_of
 from cardsieve.sources.batch_log import BatchLog
 from cardsieve.sources.storage import cached
-from cardsieve.streaming import runner
+from cardsieve.streaming import expiry, runner
 from cardsieve.streaming.runner import Run
 
 
@@ -21,8 +23,8 @@ class CardSessions:
 
     Sessions that may still change live in Spark's state store, and are appended to `closed` once no
     admissible purchase can reach them. Rows without a card or a date, or whose purchase is further
-    than `tolerance` from their arrival, go to `set_aside` with a `cause`. Input must not lag by more
-    than the run's `disorder`: Spark ignores a purchase that falls behind the watermark.
+    than `tolerance` from their arrival, go to `set_aside` with a `cause`. So do rows that claim to arrive
+    in the future, and rows that lag so far beyond the run's `disorder` that their time is closed.
     """
 
     def __init__(self, spark: SparkSession, path: str, rules: Rules = DEFAULT_RULES, tolerance: timedelta = DAY):
@@ -41,6 +43,7 @@ class CardSessions:
             "missing_date": F.col("purchase_ts").isNull(),
             "too_late": delay > tolerance,
             "too_early": delay < -tolerance,
+            expiry.FUTURE_TIME: ~expiry.has_passed("ingest_ts"),
         }
         rows, used = txns.withColumn("cause", first_match(causes)), F.col("cause").isNull()
         # A purchase dated ahead by the whole tolerance may be followed by one that is as far behind.
@@ -48,21 +51,28 @@ class CardSessions:
             rows.where(used)
             .withWatermark("purchase_ts", interval(2 * self._tolerance + run.disorder + self._rules.period))
             .groupBy("card_id", F.session_window("purchase_ts", interval(self._rules.period)))
-            .agg(F.count("*").alias("count"), F.sum(money.exact()).alias("sum"))
+            .agg(F.count("*").alias("txns"), *(F.sum(part).alias(name) for name, part in money.parts("spend").items()))
         )
 
         def write(mixed: DataFrame, label: str) -> None:
+            reach = F.timestamp_millis(F.unix_millis("purchase_ts") + millis(self._rules.period))
+            ignored = F.when(reach <= expiry.forgotten_until(self._spark, run, label), expiry.STATE_EXPIRED)
             with cached(mixed):
-                self.set_aside.append(mixed.where(~used).select(*rows.columns), label)
-                self.closed.append(mixed.where(used).select(*self._described()), label)
+                unused = mixed.select(*txns.columns, F.coalesce("cause", ignored).alias("cause"))
+                self.set_aside.append(unused.where(~used), label)
+                self.closed.append(self._described(mixed.where(F.col("txns").isNotNull())), label)
 
-        return runner.start(rows.where(~used).unionByName(sessions, allowMissingColumns=True), write, run)
+        return runner.start(rows.unionByName(sessions, allowMissingColumns=True), write, run)
 
     def store_open_sessions(self, run: Run) -> None:
         """Copy the open sessions out of the state of a job that has finished its last batch."""
         for latest in self.closed.labels(last=1):
-            state = self._spark.read.format("statestore").option("batchId", runner.batch_id(latest))
-            self._open.append(state.load(run.checkpoint).select("value.*").select(*self._described()), latest)
+            state = runner.state_after(self._spark, run, runner.batch_id(latest))
+            # Spark chooses the names under which it keeps aggregates, but each of these has a type of its own.
+            ours = {kind: name for name, kind in {"txns": LongType(), **money.part_types("spend")}.items()}
+            fields = {ours.get(field.dataType, field.name): field.dataType for field in state.schema["value"].dataType}
+            sessions = state.select(F.col("value").cast(schema_of(**fields)).alias("session")).select("session.*")
+            self._open.append(self._described(sessions), latest)
 
     def read(self) -> DataFrame:
         """The closed sessions, and the open ones if they were stored after the latest batch."""
@@ -71,14 +81,13 @@ class CardSessions:
             return sessions.unionByName(self._open.read_batch(latest, sessions.schema))
         return sessions
 
-    def _described(self) -> list[Column]:
-        """The output columns, from an aggregated session or from its buffer in the state store."""
+    def _described(self, sessions: DataFrame) -> DataFrame:
         last = F.timestamp_millis(F.unix_millis("session_window.end") - millis(self._rules.period))
-        return [
-            F.col("card_id"),
+        return sessions.select(
+            "card_id",
             F.col("session_window.start").alias("first_ts"),
             last.alias("last_ts"),
-            F.col("count").alias("txns"),
-            F.col("sum").cast("double").alias("total_amount"),
-            (F.col("count") > self._rules.threshold).alias("over_limit"),
-        ]
+            "txns",
+            money.whole("spend").alias("total_amount"),
+            (F.col("txns") > self._rules.threshold).alias("over_limit"),
+        )

@@ -22,7 +22,7 @@ from cardsieve.streaming.totals import RunningTotals
 
 _LIFETIME_TOTALS = schema_of(
     card_id=StringType(),
-    purchase_total=money.MONEY,
+    **money.part_types("purchase_total"),
     total_txns=LongType(),
     new_txns=LongType(),
     last_ingest_ts=TimestampType(),
@@ -52,9 +52,9 @@ def start_running_summaries(txns: DataFrame, output: BatchLog, run: Run) -> Stre
     """Append a summary per transaction: its card's spend and count up to and including it."""
 
     def write(totals: DataFrame, label: str) -> None:
-        output.append(as_summaries(totals, F.col("spend"), F.col("txns")), label)
+        output.append(as_summaries(totals, money.whole("spend"), F.col("txns")), label)
 
-    return _start_per_card(txns, {"txns": F.lit(1), "spend": money.exact()}, write, run)
+    return _start_per_card(txns, {"txns": F.lit(1), **money.parts("spend")}, write, run)
 
 
 def _start_per_card(
@@ -71,7 +71,8 @@ class LifetimeTotals:
     """A stored table of each card's totals: its last published summary plus the transactions since."""
 
     def __init__(self, spark: SparkSession, path: str):
-        updates = {"purchase_total": F.sum, "total_txns": F.sum, "new_txns": F.sum, "last_ingest_ts": F.max}
+        sums = [*money.part_types("purchase_total"), "total_txns", "new_txns"]
+        updates = dict.fromkeys(sums, F.sum) | {"last_ingest_ts": F.max}
         self._table = KeyedTable(spark, path, _LIFETIME_TOTALS, ["card_id"], combine=updates)
 
     def open(self, summary_records: DataFrame, quarantine: BatchLog) -> None:
@@ -80,12 +81,13 @@ class LifetimeTotals:
             return
         with cached(codec.decode_with_card(summary_records, codec.SUMMARY_FIELDS)) as decoded:
             quarantine.append(codec.rejected(decoded), _OPENING_LOAD)
-            opening = latest_summaries(codec.usable(decoded)).select(
-                "card_id",
-                money.exact("purchase_total").alias("purchase_total"),
-                F.col("total_txns").cast("long"),
-                F.lit(0).cast("long").alias("new_txns"),
-                F.lit(None).cast("timestamp").alias("last_ingest_ts"),
+            opening = latest_summaries(codec.usable(decoded)).withColumns(
+                {
+                    **money.parts("purchase_total", "purchase_total"),
+                    "total_txns": F.col("total_txns").cast("long"),
+                    "new_txns": F.lit(0).cast("long"),
+                    "last_ingest_ts": F.lit(None).cast("timestamp"),
+                }
             )
             self._table.upsert(opening, _OPENING_LOAD)
 
@@ -95,12 +97,9 @@ class LifetimeTotals:
         def write(batch: DataFrame, label: str) -> None:
             cardless = F.col("card_id").isNull()
             quarantine.append(batch.where(cardless).withColumn("cause", F.lit("missing_card")), label)
-            changes = batch.where(~cardless).select(
-                "card_id",
-                money.exact().alias("purchase_total"),
-                F.lit(1).cast("long").alias("total_txns"),
-                F.lit(1).cast("long").alias("new_txns"),
-                F.col("ingest_ts").alias("last_ingest_ts"),
+            one = F.lit(1).cast("long")
+            changes = batch.where(~cardless).withColumns(
+                {**money.parts("purchase_total"), "total_txns": one, "new_txns": one, "last_ingest_ts": batch.ingest_ts}
             )
             self._table.upsert(changes, label)
 
@@ -108,4 +107,5 @@ class LifetimeTotals:
 
     def read(self) -> DataFrame:
         """The current totals."""
-        return self._table.read().withColumn("purchase_total", F.col("purchase_total").cast("double"))
+        total = money.whole("purchase_total").alias("purchase_total")
+        return self._table.read().select("card_id", total, "total_txns", "new_txns", "last_ingest_ts")

@@ -9,31 +9,36 @@ is then its new total less the batch's own share, and the rest is a running sum
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
-from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from cardsieve.functions.clock import interval
-from cardsieve.operators.running import Frame, max_of, min_of, running, sum_of
+from cardsieve.functions.money import addable
+from cardsieve.operators.running import Frame, OrderedGroups, max_of, min_of, sum_of
+from cardsieve.operators.skew import may_be_hot
 from cardsieve.sources.storage import cached
-from cardsieve.streaming import runner
+from cardsieve.streaming import expiry, runner
+
+IS_LATE = "_is_late"
 
 
 @dataclass(frozen=True)
 class RunningTotals:
-    """Totals per key, added as columns to each row of a stream. No row is ever dropped.
+    """Totals per key, added as columns to each row of a stream.
+
+    A row whose key has already been forgotten is *late*. It gets no totals, and goes to the run's late rows.
 
     Attributes:
         keys: the columns that define a group.
         order: the order of rows within a batch. Batches count in the order in which they are read.
         sums: for each new column, the value to add up to and including the row.
         where: the rows that take part. The others pass through with nulls.
-        expires: the arrival time from which a key is finished, as a function of the keys. A row that
-            comes later still, by more than the run's `disorder`, counts only within its own batch.
-            If None, totals are kept for ever.
+        expires: the time from which a key is finished, as a function of the keys. It is forgotten when
+            `clock` has passed that by the run's `disorder`. If None, totals are kept for ever.
         minima: for each new column, the value of which to give the least seen up to this batch's end.
+        clock: the column by which keys expire.
+        passes_late_rows: hand late rows to the writer as well, marked in `_is_late`, for it to store.
     """
 
     keys: Sequence[str]
@@ -42,46 +47,67 @@ class RunningTotals:
     where: Column = field(default_factory=lambda: F.lit(True))
     expires: Column | None = None
     minima: Mapping[str, Column] = field(default_factory=dict)
+    clock: str = "ingest_ts"
+    passes_late_rows: bool = False
 
     def start(self, stream: DataFrame, write: runner.BatchWriter, run: runner.Run) -> StreamingQuery:
         """Start a job that hands `write` each batch of `stream` with the totals added."""
+        columns = [*stream.columns, *self.sums, *self.minima]
 
         def write_with_totals(batch: DataFrame, label: str) -> None:
             # Exact copies tie on `order`. A flood of them is divided by the task that read each.
             with cached(batch.withColumn("_reader", F.spark_partition_id())) as mixed:
-                write(self._resolve(mixed).select(*stream.columns, *self.sums, *self.minima), label)
+                is_skewed, has_late_rows = self._inspect(mixed)
+                rows = self._resolve(mixed, is_skewed)
+                if self.passes_late_rows:
+                    write(rows.select(*columns, IS_LATE), label)
+                    return
+                if has_late_rows:
+                    late = rows.where(IS_LATE).select(*stream.columns, F.lit(expiry.STATE_EXPIRED).alias("cause"))
+                    expiry.late_rows(batch.sparkSession, run).append(late, label)
+                write(rows.where(~F.col(IS_LATE)).select(*columns), label)
 
         rows = stream.withColumns({"_takes_part": self.where, "_is_total": F.lit(False)})
-        mixed_stream = rows.unionByName(self._totals(stream, run.disorder), allowMissingColumns=True)
+        mixed_stream = rows.unionByName(self._totals(stream, run), allowMissingColumns=True)
         return runner.start(mixed_stream, write_with_totals, run, output_mode="update")
 
-    def _totals(self, stream: DataFrame, disorder: timedelta) -> DataFrame:
+    def _totals(self, stream: DataFrame, run: runner.Run) -> DataFrame:
         groups = list(self.keys)
         if self.expires is not None:
-            stream = stream.withWatermark("ingest_ts", interval(disorder))
-            # State is evicted by the grouping column that carries the watermarked column's metadata.
-            stream = stream.select("*", self.expires.alias("_expires", metadata=stream.schema["ingest_ts"].metadata))
-            groups.append("_expires")
+            stream = expiry.with_expiry(stream, self.expires, run, self.clock)
+            groups.append(expiry.EXPIRES)
         return (
             stream.where(self.where)
             .groupBy(*groups)
             .agg(
+                F.count("*").alias("_size"),
                 *(F.sum(value).alias(f"_state_{name}") for name, value in self.sums.items()),
                 *(F.min(value).alias(f"_state_{name}") for name, value in self.minima.items()),
             )
             .withColumns({"_takes_part": F.lit(True), "_is_total": F.lit(True)})
-            .drop("_expires")
+            .drop(expiry.EXPIRES)
         )
 
-    def _resolve(self, mixed: DataFrame) -> DataFrame:
+    def _inspect(self, mixed: DataFrame) -> tuple[bool, bool]:
+        """Whether some key's total is large enough for it to be hot, and whether some key got no total."""
+        expires = F.lit(None).cast("long") if self.expires is None else F.unix_millis(self.expires)
+        figures = (F.count("*"), F.max("_size"), F.min(expires), F.min(F.when(F.col("_is_total"), expires)))
+        n_rows, largest, soonest, soonest_kept = mixed.where("_takes_part").agg(*figures).first()
+        has_late_rows = soonest != soonest_kept
+        return has_late_rows or may_be_hot(mixed.sparkSession, largest or 0, n_rows), has_late_rows
+
+    def _resolve(self, mixed: DataFrame, is_skewed: bool) -> DataFrame:
         is_row = ~F.col("_is_total")
         measures = {name: min_of(F.col(f"_state_{name}"), Frame.WHOLE) for name in self.minima}
-        totals = {}
+        measures["_has_total"] = max_of(F.col("_is_total"), Frame.WHOLE)
         for name, value in self.sums.items():
             measures[f"_so_far_{name}"] = sum_of(F.when(is_row, value))
             measures[f"_in_batch_{name}"] = sum_of(F.when(is_row, value), Frame.WHOLE)
             measures[f"_after_{name}"] = max_of(F.col(f"_state_{name}"), Frame.WHOLE)
-            before = F.col(f"_after_{name}") - F.col(f"_in_batch_{name}")
-            totals[name] = F.col(f"_so_far_{name}") + F.coalesce(before, F.lit(0))
-        measured = running(mixed, self.keys, [*self.order, "_reader"], F.col("_takes_part"), **measures)
-        return measured.where(is_row).withColumns(totals)
+        groups = OrderedGroups(mixed if is_skewed else None, self.keys, [*self.order, "_reader"], F.col("_takes_part"))
+        rows = groups.running(mixed, **measures).where(is_row)
+        rows = rows.withColumns(
+            {f"_before_{n}": addable(rows, f"_after_{n}") - addable(rows, f"_in_batch_{n}") for n in self.sums}
+        )
+        totals = {n: addable(rows, f"_before_{n}") + addable(rows, f"_so_far_{n}") for n in self.sums}
+        return rows.withColumns({**totals, IS_LATE: F.col("_has_total").eqNullSafe(False)})

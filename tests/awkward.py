@@ -76,6 +76,7 @@ def write_awkward_folder(folder: Path, seed: int = 1) -> str:
         card_txns=txns,
         txn_records=records,
         staged_records=records,
+        lagged_records=_as_read(pick, records),
         summary_records=_summaries(pick),
         txn_reviews=_reviews(pick, txns),
         country_zones=[{"country": country, "zone_id": zone} for country, zone in ZONES.items()],
@@ -94,6 +95,15 @@ def write_awkward_folder(folder: Path, seed: int = 1) -> str:
     )
 
 
+def _as_read(pick: random.Random, records: list[dict]) -> list[dict]:
+    lags = [*DELAYS, 7 * DAY, 7 * DAY + MILLI]
+    stamps = [{}] * 40 + [{"ingest_ts": at("2034-01-01 00:00")}, {"ingest_ts": at("1970-01-01 00:00")}]
+    return [
+        row | {"read_id": read_id, "read_ts": row["ingest_ts"] + pick.choice(lags)} | pick.choice(stamps)
+        for read_id, row in enumerate(records)
+    ]
+
+
 def _reviews(pick: random.Random, txns: list[dict]) -> list[dict]:
     waits = [-MILLI, NOTHING, DAY, DAY, 7 * DAY, 7 * DAY + MILLI]
     much_reviewed = next(row for row in txns if row["country"] == "Afghanistan")

@@ -1,10 +1,8 @@
 import pytest
 
-from cardsieve import Rules
-from cardsieve.operators.codec import UnusableRecord
 from cardsieve.plans.incremental import VerdictTable
 from cardsieve.plans.interchange import ingest_transactions
-from cardsieve.plans.screening import replay_archive, screen_table, shard_table
+from cardsieve.plans.screening import screen_table, shard_table
 from cardsieve.schemas import RECORD, SchemaMismatch
 from cardsieve.sources.storage import Folder
 from tests.support import as_record, at, burst, dicts, frame, record, tuples, txn
@@ -44,16 +42,6 @@ def test_shards_hold_whole_transactions(spark, tmp_path):
     assert tuples(spark.read.parquet(f"{tmp_path}/quarantine"), "seq", "cause") == [(3, "missing_card")]
 
 
-def test_a_second_backfill_replaces_the_first(spark, tmp_path):
-    archive = frame(spark, [as_record(txn(1)), as_record(txn(1)), as_record(txn(2)), record(3, "{")], RECORD)
-    assert tuples(replay_archive(archive, str(tmp_path), Rules(threshold=0)), "reason") == [("velocity",)] * 2
-    assert tuples(replay_archive(archive, str(tmp_path)), "txn_count", "reason") == [(1, "ok"), (2, "ok")]
-    with pytest.raises(UnusableRecord, match=r"cc-trans-0\[3\] is unusable: malformed"):
-        replay_archive(archive, str(tmp_path), strict=True)
-    assert spark.read.parquet(f"{tmp_path}/verdicts").count() == 2
-    assert spark.read.parquet(f"{tmp_path}/quarantine").count() == 1
-
-
 ON_TIME = burst(1, "A", "10:00:01", 15)
 LATE = txn(99, "A", "10:00:13.5", ingest_ts=at("2024-01-09 08:00"))
 RESTATED = [(14, 15, "ok", 14, "ok"), (15, 16, "velocity", 15, "ok"), (99, 14, "ok", 14, "ok")]

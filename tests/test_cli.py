@@ -2,8 +2,10 @@ import pytest
 
 from cardsieve.cli import main
 from cardsieve.plans.incremental import VerdictTable
+from cardsieve.queries.live import CARD_SESSIONS_STREAM_SQL
 from cardsieve.schemas import RECORD
-from tests.support import as_record, burst, record, tuples, txn, write_rows
+from cardsieve.streaming.sessions import CardSessions
+from tests.support import as_record, burst, duck, record, tuples, txn, write_rows
 
 ROWS = [*burst(1, "V", "10:00", 3), txn(4, country="Nepal"), txn(5, time="21:10")]
 RULES = ["--threshold", "2", "--banned-countries", "Nepal", "--curfew", "22:00", "23:00", "--time-zone", "Europe/Paris"]
@@ -33,11 +35,37 @@ def test_load(spark, tmp_path, txns):
 @pytest.mark.parametrize("stages", [["both"], ["one", "two"]])
 def test_stream(spark, tmp_path, records, stages):
     for stage in stages:
-        options = ["--stage", stage, "--checkpoint", f"{tmp_path}/{stage}", *RULES]
+        options = ["--stage", stage, "--shards", "16", "--checkpoint", f"{tmp_path}/{stage}", *RULES]
         assert main(["stream", str(tmp_path), str(tmp_path), *options]) == 0
     assert tuples(spark.read.parquet(f"{tmp_path}/illegal-trans"), "msg_offset", "reason") == FLAGS
 
 
+def test_stage_two_counts_undated_records(spark, tmp_path):
+    write_rows(tmp_path / "by-cc-trans" / "0.parquet", [as_record(txn(seq, time=None)) for seq in (1, 2, 3)], RECORD)
+    assert main(["stream", str(tmp_path), str(tmp_path), "--stage", "two", "--checkpoint", f"{tmp_path}/c", *RULES]) == 0
+    assert tuples(spark.read.parquet(f"{tmp_path}/illegal-trans"), "msg_offset", "reason") == [(3, "velocity")]
+
+
+@pytest.mark.parametrize("output", ["kafka://made-up-broker:9092", "{folder}"])
+def test_stage_one_refuses_to_guess_the_size_of_the_staging_topic(tmp_path, records, capsys, output):
+    options = ["--stage", "one", "--checkpoint", f"{tmp_path}/progress"]
+    assert main(["stream", str(tmp_path), output.format(folder=tmp_path), *options]) == 1
+    assert "needs --shards" in capsys.readouterr().err
+
+
+def test_stage_one_takes_the_size_of_a_staging_folder_from_its_other_writers(tmp_path, records):
+    write_rows(tmp_path / "by-cc-trans" / "theirs.parquet", [as_record(txn(1), partition_id=9)], RECORD)
+    assert main(["stream", str(tmp_path), str(tmp_path), "--stage", "one", "--checkpoint", f"{tmp_path}/progress"]) == 0
+    assert sorted(path.name for path in tmp_path.glob("by-cc-trans/*/shard=*")) == ["shard=5", "shard=6"]
+
+
+def test_watching_sessions_stores_every_one(spark, tmp_path, small_data):
+    options = ["--view", "sessions", "--checkpoint", f"{tmp_path}/progress"]
+    assert main(["watch", f"{small_data}/card_txns.parquet", f"{tmp_path}/out", *options]) == 0
+    expected = len(duck(small_data).sql(CARD_SESSIONS_STREAM_SQL).fetchall())
+    assert CardSessions(spark, f"{tmp_path}/out").read().count() == expected > 1000
+
+
 @pytest.mark.parametrize(
     ("view", "table", "rows"),
     [
@@ -46,7 +74,7 @@ def test_stream(spark, tmp_path, records, stages):
         ("trailing-counts", "", 3),
         ("totals", "", 5),
         ("originals", "", 5),
-        ("sessions", "closed", 0),
+        ("sessions", "open", 3),
         ("monitor", "", 16),
         ("hot-cards", "", 1),
     ],

@@ -73,7 +73,8 @@ def test_stage_one_sends_each_record_to_its_topic_and_partition(spark, tmp_path)
     sent.mkdir()
     spark.dataSource.register(stand_in_connector(messages, sent))
     topics = KafkaTopics(spark, "unused:9092", connector="stand_in")
-    Screening().start_stage_one(topics.stream("cc-trans"), topics, Run(f"{tmp_path}/checkpoint")).awaitTermination()
+    run = Run(f"{tmp_path}/checkpoint")
+    Screening(shards=12).start_stage_one(topics.stream("cc-trans"), topics, run).awaitTermination()
 
     written = sorted((row for path in sent.iterdir() for row in pickle.loads(path.read_bytes())), key=str)
     assert [(row["topic"], row["partition"], row["key"]) for row in written] == [

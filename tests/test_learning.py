@@ -119,10 +119,10 @@ def test_one_card_is_one_segment(spark, tmp_path):
 def test_discovered_rules_do_on_later_reviews_what_they_claim(spark, medium_data):
     rules = dicts(rule_discovery(spark, medium_data).orderBy("place"))
     txns, reviews = read_transactions(spark, medium_data), read_table(spark, medium_data, "txn_reviews")
-    accepted = with_features(txns).join(screen(txns).where("reason = 'ok'"), "seq", "left_semi")
+    accepted = with_features(txns).join(screen(txns).where("reason = 'ok'").select("seq", "store_id").fillna(""), "seq")
     remaining = with_label(accepted.where(F.col("ingest_ts") >= CUTOFF), reviews)
     for rule in rules:
-        comparisons = [condition.rpartition(" ")[0] for condition in re.split(r" AND (?=\D)", rule["rule"])]
+        comparisons = re.findall(r"(?:^| AND )(\w+ [<>]?=) ", rule["rule"])
         assert len(set(comparisons)) == len(comparisons) <= 3
         counts = remaining.where(rule["rule"]).agg(F.count("*"), F.count("is_fraud"), F.count_if("is_fraud")).first()
         assert tuple(counts) == (rule["holdout_txns"], rule["holdout_labelled"], rule["holdout_frauds"])

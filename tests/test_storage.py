@@ -1,3 +1,4 @@
+import os
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -6,13 +7,14 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType
 
-from cardsieve.schemas import SchemaMismatch, schema_of
+from cardsieve.schemas import TRANSACTION, SchemaMismatch, schema_of
 from cardsieve.sources.batch_log import BatchLog
 from cardsieve.sources.keyed_table import KeyedTable
 from cardsieve.sources.replay import replayed
 from cardsieve.sources.storage import CHECKPOINT_SETTING, scratch_path
+from cardsieve.sources.tables import stream_files
 from cardsieve.streaming import runner
-from tests.support import at, epoch_millis, frame, tuples, txn
+from tests.support import MILLI, at, epoch_millis, frame, tuples, txn, write_rows
 
 COUNTS = schema_of(key=StringType(), n=LongType())
 
@@ -84,6 +86,26 @@ def test_replay_delivers_every_row_once_in_arrival_order(spark, tmp_path):
     table = frame(spark, [txn(seq, time=time) for seq, time in enumerate(["12:00", "10:00", "11:00", "11:00"])])
     run, batches = runner.Run(str(tmp_path)), []
     with replayed(table, boundaries=[epoch_millis(at(time)) for time in ("11:00", "11:30", "11:45")]) as replay:
-        for _ in replay.deliveries():
+        for delivery in replay.deliveries:
+            replay.deliver(delivery)
             runner.start(replay.stream, lambda rows, _: batches.append(tuples(rows, "seq")), run).awaitTermination()
     assert batches == [[(1,)], [(2,), (3,)], [], [(0,)]]
+
+
+def test_replay_takes_twenty_thousand_boundaries(spark, tmp_path):
+    start, inbox = at("10:00"), BatchLog(spark, str(tmp_path))
+    table = frame(spark, [txn(seq, time=start + seq * MILLI) for seq in (-1, 0, 12_344, 30_000)])
+    with replayed(table, boundaries=range(epoch_millis(start), epoch_millis(start) + 20_000), into=inbox) as replay:
+        for delivery, seq in {0: -1, 1: 0, 12_345: 12_344, 20_000: 30_000}.items():
+            replay.deliver(delivery)
+            assert tuples(inbox.read_batch(str(delivery), table.schema), "seq") == [(seq,)]
+
+
+def test_a_folder_is_streamed_in_paced_batches_oldest_file_first(spark, tmp_path):
+    for age, name in enumerate("badce"):
+        path = write_rows(tmp_path / "in" / f"{name}.parquet", [txn(age)])
+        os.utime(path, (1_700_000_000 - age,) * 2)
+    stream, batches = stream_files(spark, f"{tmp_path}/in", TRANSACTION, 2 * os.path.getsize(path) + 10), []
+    run = runner.Run(f"{tmp_path}/checkpoint")
+    runner.start(stream, lambda rows, _: batches.append(tuples(rows, "seq")), run).awaitTermination()
+    assert batches == [[(3,), (4,)], [(1,), (2,)], [(0,)]]

@@ -1,21 +1,39 @@
 import json
 from datetime import UTC, datetime, timedelta
+from functools import partial
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from cardsieve import Rules
 from cardsieve.queries.live import stamp_ingest_time
+from cardsieve.queries.playback import feed_all, waiting_run
 from cardsieve.queries.topics import audit_tap, screen_wall_clock
-from cardsieve.rules import ACCEPTED, AS_CODED_RULES, FLAGGED, QUARANTINE, STAGING
-from cardsieve.schemas import RECORD
+from cardsieve.rules import ACCEPTED, AS_CODED_RULES, FLAGGED, QUARANTINE, RESTAMPED, STAGING
+from cardsieve.schemas import READ_RECORD, READING_ORDER, RECORD
 from cardsieve.sources.batch_log import BatchLog
+from cardsieve.sources.replay import replayed
 from cardsieve.sources.topics import FolderTopics
 from cardsieve.streaming.audit import start_audit
 from cardsieve.streaming.runner import Run
 from cardsieve.streaming.screening import Clock, Screening, start_stamping
 from tests.streams import Job, state_rows
-from tests.support import MILLI, Feed, as_record, at, burst, dicts, record, stored_rows, tuples, txn
+from tests.support import (
+    MILLI,
+    SECOND,
+    Feed,
+    as_record,
+    at,
+    burst,
+    dicts,
+    epoch_millis,
+    frame,
+    record,
+    stored_rows,
+    tuples,
+    txn,
+    wire_fields,
+)
 
 DAY = timedelta(days=1)
 
@@ -55,16 +73,71 @@ def test_late_and_early_purchases_keep_counting_while_finished_periods_are_forgo
     assert state_rows(last) == 1
 
 
-def test_a_record_far_behind_the_watermark_is_still_screened(spark, tmp_path, topics):
-    job = screening_job(spark, tmp_path, topics, Screening(clock=Clock.ARRIVAL))
-    for seq, time in enumerate(["10:00", "15:00", "16:00"]):
-        job.process([as_record(txn(seq, time=time))])
-    job.process(map(as_record, burst(3, "A", "10:01", 2)))
-    assert [count for _, _, count in outputs(topics)] == [1, 1, 1, 1, 2]
+@pytest.mark.parametrize("clock", [Clock.PURCHASE, Clock.ARRIVAL])
+def test_an_arrival_time_in_the_future_expires_no_count(spark, tmp_path, topics, clock):
+    job, rows = screening_job(spark, tmp_path, topics, Screening(clock=clock)), burst(1, "V", "10:00", 20)
+    job.process([as_record(txn(0, "liar", ingest_ts=datetime.now(UTC) + 3000 * DAY))])
+    for part in (rows[:5], rows[5:10], rows[10:]):
+        job.process(map(as_record, part))
+    assert outputs(topics)[1:] == [(n, "velocity" if n > 15 else "ok", n) for n in range(1, 21)]
+
+
+def test_a_record_whose_count_is_forgotten_goes_to_quarantine_instead_of_being_accepted(spark, tmp_path, topics):
+    job, late = screening_job(spark, tmp_path, topics, Screening(clock=Clock.ARRIVAL)), txn(3, time="10:01")
+    job.process(map(as_record, [txn(0), txn(1, time="15:00")]))
+    job.process([as_record(txn(2, time="15:00"))])
+    job.process(map(as_record, [late, txn(4, country="Afghanistan"), txn(5, time="15:01")]), replayed=True)
+    assert outputs(topics) == [(0, "ok", 1), (1, "ok", 1), (2, "ok", 2), (4, "banned_country", None), (5, "ok", 3)]
+    ((payload, reason),) = tuples(topics.read(QUARANTINE), "payload", "reason")
+    assert (json.loads(payload), reason) == (wire_fields(late), "state_expired")
+
+
+def test_by_the_checked_clock_a_lagging_partition_continues_its_count(spark, tmp_path, topics):
+    screening, sent = Screening(clock=Clock.CHECKED, order=READING_ORDER), at("10:00")
+    job = Job(spark, tmp_path, lambda records, run: screening.start(records, topics, run), READ_RECORD)
+
+    def read(seq: int, stamp: datetime, read_ts: datetime) -> dict:
+        return as_record(txn(seq, ingest_ts=stamp), read_id=seq, read_ts=read_ts)
+
+    job.process([read(1, sent, sent), read(2, sent + 300 * DAY, sent + MILLI)])
+    job.process([read(3, sent + DAY, sent + DAY)])
+    job.process([read(4, sent, sent + DAY), read(5, sent, sent + DAY + MILLI), read(6, sent + 9 * DAY, sent + 9 * DAY)])
+    assert [count for _, _, count in outputs(topics)] == [1, 2, 1, 3, 2, 1]
+    assert tuples(topics.read(RESTAMPED), "msg_offset", "reason") == [(2, "ahead"), (5, "too_old")]
+    assert state_rows(job.process([])) == 1
+
+
+def test_the_number_of_batches_changes_no_row_and_costs_no_restart(spark, tmp_path):
+    rows = [txn(seq, "AB"[seq % 5 == 0], at("10:10") + seq // 2 * 20 * SECOND) for seq in range(60)]
+    records, results = frame(spark, map(as_record, reversed(rows)), RECORD), []
+    for batches in (1, 2, 10):
+        topics, starts = FolderTopics(spark, f"{tmp_path}/{batches}"), []
+        boundaries = [epoch_millis(row["ingest_ts"]) for row in rows[:: 60 // batches][1:]]
+        with replayed(records, boundaries=boundaries) as replay:
+            job = partial(Screening().start, replay.stream, topics, waiting_run(spark))
+            feed_all([replay], [lambda: starts.append(1) or job()])
+        assert len({path.name for path in tmp_path.glob(f"{batches}/*/batch=*")}) == batches
+        assert len(starts) <= 2
+        results.append(outputs(topics))
+    assert results[0] == results[1] == results[2]
+    assert len(results[0]) == 60
+
+
+def test_a_payload_is_decoded_once_and_encoded_once(spark, tmp_path, topics, capsys):
+    def plan(start, folder: str) -> str:
+        Job(spark, tmp_path / folder, lambda raw, run: start(raw, topics, run), RECORD).process([as_record(txn(1))]).explain()
+        return capsys.readouterr().out
+
+    screening = Screening(AS_CODED_RULES, shards=12)
+    counting, staging = plan(screening.start, "both"), plan(screening.start_stage_one, "one")
+    assert counting.count("FileScan") == staging.count("FileScan") == counting.count("ReusedExchange") == 1
+    assert "Exchange" not in staging
+    # Plans are printed from the output down, so the encoding comes before the row is repeated.
+    assert staging.index("Generate explode(CASE") < staging.index("StructsToJson")
 
 
 def test_two_stages_at_their_own_pace_write_what_one_job_writes(spark, tmp_path, topics):
-    screening = Screening(AS_CODED_RULES, Clock.ARRIVAL)
+    screening = Screening(AS_CODED_RULES, Clock.ARRIVAL, shards=12)
     rows = [as_record(row) for row in [txn(0, country="Afghanistan"), *burst(1, "V", "10:00", 17, msg_key="key")]]
     stage_one = Job(spark, tmp_path / "one", lambda raw, run: screening.start_stage_one(raw, topics, run), RECORD)
 
@@ -117,13 +190,19 @@ def test_wall_clock_counts_reset_and_are_forgotten_as_real_time_passes(spark, tm
 def test_wall_clock_query_numbers_each_card_within_the_period_of_reading(spark, small_data):
     started = datetime.now(UTC)
     counted = [row for row in dicts(screen_wall_clock(spark, small_data)) if row["reason"] in ("ok", "velocity")]
+    arrivals = {(r["partition_id"], r["msg_offset"]): r["ingest_ts"] for r in stored_rows(small_data, "txn_records")}
+
+    def arrival_order(row: dict) -> tuple:
+        position = (row["partition_id"], row["msg_offset"])
+        return arrivals[position], position, row["txn_count"]
+
     periods = {}
-    for row in counted:
+    for row in sorted(counted, key=arrival_order):
         assert started <= row["read_ts"] <= datetime.now(UTC)
         assert (row["reason"] == "velocity") == (row["txn_count"] > 15)
         periods.setdefault((row["card_id"], row["read_ts"].timestamp() // 900), []).append(row["txn_count"])
     assert max(map(len, periods.values())) > 15
-    assert all(sorted(counts) == list(range(1, len(counts) + 1)) for counts in periods.values())
+    assert all(counts == list(range(1, len(counts) + 1)) for counts in periods.values())
 
 
 def test_a_restart_neither_restamps_nor_doubles(spark, tmp_path):

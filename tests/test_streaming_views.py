@@ -1,20 +1,22 @@
 from datetime import timedelta
+from functools import partial
 
 import pytest
 
 from cardsieve.schemas import RECORD, REVIEW
 from cardsieve.sources.batch_log import BatchLog
 from cardsieve.streaming.alerts import start_trailing_counts, start_velocity_alerts
+from cardsieve.streaming.expiry import late_rows
 from cardsieve.streaming.monitor import HotCards, VerdictMonitor
 from cardsieve.streaming.resends import start_dropping_resends
 from cardsieve.streaming.reviews import FlagOutcomes
-from cardsieve.streaming.runner import Run
 from cardsieve.streaming.sessions import CardSessions
-from cardsieve.streaming.summaries import LifetimeTotals, start_running_summaries
+from cardsieve.streaming.summaries import LifetimeTotals, start_counts, start_running_summaries
 from tests.streams import Job, state_rows
-from tests.support import MILLI, Feed, at, burst, frame, record, tuples, txn
+from tests.support import MILLI, at, burst, frame, record, tuples, txn
 
 DAY = timedelta(days=1)
+FUTURE = at("2134-01-01 10:00")
 
 
 @pytest.fixture
@@ -81,8 +83,7 @@ def test_trailing_counts_reach_back_over_several_batches(spark, tmp_path, log):
     job.process([txn(4, time="10:20", country="Afghanistan")])
     job.process([txn(5, time="10:24:59.999"), txn(6, time="10:25"), txn(7, time="12:00")])
     assert tuples(log.read(), "seq", "trailing_count") == [(1, 1), (2, 2), (3, 3), (5, 4), (6, 2), (7, 1)]
-    newest_memory = max((tmp_path / "checkpoint" / "recent").glob("batch=*"))
-    assert tuples(spark.read.parquet(str(newest_memory))) == [("A", at("12:00"), 1)]
+    assert state_rows(job.process([])) == 1
 
 
 def test_dropped_copies_extend_the_memory(spark, tmp_path, log):
@@ -93,17 +94,24 @@ def test_dropped_copies_extend_the_memory(spark, tmp_path, log):
     assert tuples(log.read(), "seq") == [(1,), (5,)]
 
 
-def test_a_long_run_keeps_only_two_tables_of_recent_arrivals(spark, tmp_path, log):
-    feed = Feed(spark, tmp_path / "feed")
-    query = start_dropping_resends(feed.stream, log, Run(f"{tmp_path}/checkpoint", every=100 * MILLI))
-    try:
-        for seq in range(4):
-            feed.deliver([txn(seq)])
-            query.processAllAvailable()
-    finally:
-        query.stop()
-    assert tuples(log.read(), "seq") == [(0,)]
-    assert len(list((tmp_path / "checkpoint" / "recent").iterdir())) == 2
+def test_the_memory_survives_a_future_date_and_does_not_grow_over_restarts(spark, tmp_path, log):
+    job = appending(spark, tmp_path, start_dropping_resends, log)
+    job.process([txn(0), txn(1, "liar", ingest_ts=FUTURE)])
+    job.process([txn(2, "B")])
+    job.process([txn(3), txn(4, ingest_ts=at("10:00") + DAY)])
+    job.process([txn(5, ingest_ts=at("10:00") + 2 * DAY)])
+    assert state_rows(job.process([txn(6)], replayed=True)) == 2
+    assert tuples(log.read(), "seq") == [(0,), (1,), (2,), (4,), (5,)]
+    assert tuples(late_rows(spark, job.run).read(), "seq", "cause") == [(6, "state_expired")]
+
+
+def test_a_row_whose_count_is_forgotten_is_stored_with_its_cause(spark, tmp_path, log):
+    job = appending(spark, tmp_path, partial(start_counts, reset=timedelta(minutes=15)), log)
+    job.process([txn(1), txn(2, time="10:30")])
+    job.process([txn(3, time="10:14")])
+    job.process([txn(4, time="10:14"), txn(5, time="10:15")], replayed=True)
+    assert tuples(log.read(), "seq", "txn_count") == [(1, 1), (2, 1), (3, 2), (5, 1)]
+    assert tuples(late_rows(spark, job.run).read(), "seq", "cause") == [(4, "state_expired")]
 
 
 def test_a_late_purchase_bridges_two_sessions(spark, tmp_path):
@@ -114,7 +122,7 @@ def test_a_late_purchase_bridges_two_sessions(spark, tmp_path):
         sessions.store_open_sessions(job.run)
         return tuples(sessions.read().where("card_id = 'A'"), "first_ts", "last_ts", "txns")
 
-    job.process([txn(1, time="10:00"), txn(2, time="10:30")])
+    job.process([txn(1, time="10:00"), txn(2, time="10:30"), txn(0, "liar", FUTURE)])
     assert stored() == [(at("10:00"), at("10:00"), 1), (at("10:30"), at("10:30"), 1)]
     arrival = at("10:15") + DAY
     job.process([txn(3, "B", arrival + DAY, ingest_ts=arrival)])
@@ -123,8 +131,9 @@ def test_a_late_purchase_bridges_two_sessions(spark, tmp_path):
     assert stored() == [(at("10:00"), at("10:30"), 3)]
     job.process([txn(6, "C", "2024-02-01 10:00")])
     assert state_rows(job.process([txn(7, "C", "2024-02-01 10:00")])) == 1
+    job.process([txn(8, time="10:20")])
     assert stored() == [(at("10:00"), at("10:30"), 3)]
-    assert tuples(sessions.set_aside.read(), "seq", "cause") == [(5, "too_late")]
+    assert tuples(sessions.set_aside.read(), "seq", "cause") == [(0, "future_time"), (5, "too_late"), (8, "state_expired")]
 
 
 def test_the_monitor_is_current_after_every_batch(spark, tmp_path):
@@ -139,7 +148,7 @@ def test_the_monitor_is_current_after_every_batch(spark, tmp_path):
 
 
 def test_flags_meet_their_reviews_whichever_stream_is_ahead(spark, tmp_path):
-    outcomes, flagged_at = FlagOutcomes(spark, f"{tmp_path}/outcomes", lanes=1), at("10:00")
+    outcomes, flagged_at = FlagOutcomes(spark, f"{tmp_path}/outcomes", lanes=1, busy={1: 3, 2: 3}), at("10:00")
     flagging = Job(spark, tmp_path / "flagging", outcomes.start_flagging)
     matching = Job(spark, tmp_path / "matching", outcomes.start_matching, REVIEW)
 
@@ -153,17 +162,22 @@ def test_flags_meet_their_reviews_whichever_stream_is_ahead(spark, tmp_path):
     later = [review(13, 1, 7 * DAY), review(9, 3, 7 * DAY), review(14, 2, 7 * DAY + MILLI), review(15, 0, 30 * DAY)]
     matching.process(later, replayed=True)
     assert state_rows(matching.process([])) == 2
-    assert tuples(outcomes.read(), "seq", "review_id") == [(1, 13), (2, None), (3, 11), (4, None)]
+    settled = [(1, "decided", 13), (2, "overdue", None), (3, "decided", 11)]
+    assert tuples(outcomes.read(), "seq", "status", "review_id") == [*settled, (4, "open", None)]
+    assert set(tuples(spark.read.parquet(f"{tmp_path}/outcomes/outcomes"), "seq", "status", "review_id")) >= set(settled)
+    matching.process([review(16, 2, DAY), review(17, 4, FUTURE - flagged_at)])
+    unmatched = tuples(late_rows(spark, matching.run).read(), "review_id", "cause")
+    assert unmatched == [(16, "state_expired"), (17, "future_time")]
 
 
-def test_hot_cards_are_found_among_far_more_cards_than_counters(spark, tmp_path):
+def test_hot_cards_are_found_among_far_more_cards_than_counters_in_any_order(spark, tmp_path):
     hot_cards = HotCards(spark, f"{tmp_path}/hot")
     job = Job(spark, tmp_path, hot_cards.start)
     for half in range(2):
+        job.process([txn(half, "later", "2024-01-03 10:00")])
         cards = ["third"] * 5000 + [""] * 150 + ["too-small"] * 74 + [f"{half}-{i}" for i in range(9776)] + [None]
-        job.process([txn(seq, card) for seq, card in enumerate(cards)], replayed=half == 0)
-    job.process([txn(0, "later", "2024-01-03 10:00")])
-    assert state_rows(job.process([txn(1, "later", "2024-01-03 10:00")])) == 1
+        last = job.process([txn(seq, card) for seq, card in enumerate(cards)], replayed=half == 0)
+    assert state_rows(last) == 2
     assert tuples(hot_cards.read(), "card_id", "est_txns", "day_txns") == [
         ("", pytest.approx(300, abs=75), 30_000),
         ("later", 2, 2),

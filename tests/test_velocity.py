@@ -1,8 +1,12 @@
 import random
 from datetime import timedelta
 
+import numpy as np
 import pytest
+from hypothesis import given
+from hypothesis import strategies as st
 
+from cardsieve.functions.chains import chain_ends, reachable
 from cardsieve.operators.anchored import count_anchored
 from cardsieve.operators.velocity import count_trailing
 from tests.support import MILLI, at, frame, in_order, session_setting, tuples, txn
@@ -44,6 +48,22 @@ def test_anchored_periods_of_a_hot_card_continue_across_blocks(spark, tiny_piece
     assert tuples(count_anchored(frame(spark, rows), PERIOD)) == anchored_by_brute_force(rows)
 
 
+def test_chains_are_followed_from_their_sources_to_their_ends():
+    following = np.array([2, 4, 3, 6, 5, 8, 7, 8])
+    assert np.flatnonzero(reachable(following, np.arange(8) == 0)).tolist() == [0, 2, 3, 6, 7]
+    assert chain_ends(following).tolist() == [7, 5, 7, 7, 5, 5, 7, 7]
+
+
+@given(st.lists(st.tuples(st.integers(1, 3), st.booleans()), min_size=1, max_size=40))
+def test_pointer_doubling_reaches_what_single_steps_reach(steps):
+    following = np.minimum(np.arange(len(steps)) + [step for step, _ in steps], len(steps))
+    expected = [is_source for _, is_source in steps] + [False]
+    found = reachable(following, np.array(expected[:-1]))
+    for place, target in enumerate(following):
+        expected[target] |= expected[place]
+    assert found.tolist() == expected[:-1]
+
+
 def test_trailing_counts_equal_counting_all_pairs(spark):
     rows = purchases(3)
     expected = [
