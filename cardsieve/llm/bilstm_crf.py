@@ -40,7 +40,8 @@ class Network:
         gates = random.normal(0, (hidden + features) ** -0.5, (2, 4 * hidden, hidden + features + 1))
         gates[:, hidden : 2 * hidden, -1] = 1.5
         embedding, output = random.normal(0, 0.5, (features, symbols)), random.normal(0, 0.3, (2, tags, hidden))
-        return cls(*(p.astype(np.float32) for p in (embedding, gates, output, np.zeros((tags, 1)), np.zeros((tags, tags)))))
+        parameters = (embedding, gates, output, np.zeros((tags, 1)), np.zeros((tags, tags)))
+        return cls(*(parameter.astype(np.float32) for parameter in parameters))
 
     def emissions(self, symbols: np.ndarray, trace: list | None = None) -> np.ndarray:
         """The score of each tag, as (time, tag, sequence), for symbols given as (time, sequence).
@@ -80,7 +81,8 @@ class Network:
         enter, keep, show, candidate = _quarters(gates)
         through_cell = show * _slope(squashed)
         # How each gate's input acts on the cell or the state. The loop multiplies in the gradient of those.
-        slopes = [other * _slope(2 * gate - 1) / 2 for gate, other in ((enter, candidate), (keep, before), (show, squashed))]
+        gated = ((enter, candidate), (keep, before), (show, squashed))
+        slopes = [value * _slope(2 * gate - 1) / 2 for gate, value in gated]
         by_gates = np.concatenate([*slopes, enter * _slope(candidate)], axis=2)
         by_inputs, by_cell, later = np.empty_like(inputs), 0, 0
         for step in reversed(range(len(symbols))):

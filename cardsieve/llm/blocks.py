@@ -112,7 +112,8 @@ def corpus_counts(
 
     asked = map_blocks(blocks, ask, "shard int, keys binary, counts binary").repartitionById(shards, "shard")
     answers = map_columns(asked, answer, "block long, shard int, totals binary")
-    return answers.groupBy("block").agg(F.sort_array(F.collect_list(F.struct("shard", "totals"))).totals.alias("totals"))
+    by_shard = F.sort_array(F.collect_list(F.struct("shard", "totals")))
+    return answers.groupBy("block").agg(by_shard.totals.alias("totals"))
 
 
 def read_totals(totals: list[bytes] | None) -> np.ndarray:

@@ -53,9 +53,8 @@ def remove_repeated_passages(docs: DataFrame, window: int = 20) -> DataFrame:
         raise ValueError("a window must have at least one word")
     corpus = Corpus.of(docs)
     marked = with_spans(corpus.texts, repeated_paths(corpus, window))
-    return map_columns(marked, _cut, f"doc_id long, text binary, n_words long, n_removed long, spans {SPANS}").withColumn(
-        "text", F.col("text").cast("string")
-    )
+    kept = map_columns(marked, _cut, f"doc_id long, text binary, n_words long, n_removed long, spans {SPANS}")
+    return kept.withColumn("text", F.col("text").cast("string"))
 
 
 def repeated_paths(corpus: Corpus, window: int) -> DataFrame:

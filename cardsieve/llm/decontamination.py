@@ -74,7 +74,9 @@ def find_contamination(docs: DataFrame, benchmark: Benchmark) -> DataFrame:
     return found.select("row.doc_id", "found.n_words", _n_hit().alias("n_hit"), "found.spans", "found.item_ids")
 
 
-def decontaminate(docs: DataFrame, benchmark: Benchmark, max_coverage: float = 0.5, mark: str = "[removed]") -> DataFrame:
+def decontaminate(
+    docs: DataFrame, benchmark: Benchmark, max_coverage: float = 0.5, mark: str = "[removed]"
+) -> DataFrame:
     """Replace every matched passage by `mark`, and drop rows in which more than `max_coverage` of the words are hit.
 
     The mark keeps the words on either side of a cut from forming a new match. All columns stay, and

@@ -123,12 +123,12 @@ def _ordered_sets(corpus: Corpus, shingle_words: int, limit: _Threshold, scratch
         return np.unique(np.concatenate(_shingle_sets(rows, shingle_words)), return_counts=True)
 
     arrays = "shingles array<long>, prefix array<long>, bitmaps array<long>"
+    schema = f"doc_id long, size long, digest binary, skipped long, {arrays}"
     with Scratch(corpus.texts.sparkSession) as own:
         blocks = own.table(to_blocks(corpus.texts))
         # Any order gives the same links as long as all documents use it, so short keys will do.
         counted = blocks.join(own.table(corpus_counts(blocks, count, corpus.shards, np.uint32)), "block", "left")
-        order = partial(_order_sets, shingle_words, limit)
-        return scratch.table(map_blocks(counted, order, f"doc_id long, size long, digest binary, skipped long, {arrays}"))
+        return scratch.table(map_blocks(counted, partial(_order_sets, shingle_words, limit), schema))
 
 
 def _order_sets(shingle_words: int, limit: _Threshold, rows: pa.RecordBatch, totals: list[bytes] | None) -> Columns:

@@ -20,7 +20,7 @@ _OTHER = "other"
 
 # Notices are often wrapped, so a line break ends a sentence only before a blank line or a typical opening.
 _LINE_LEAD = r"[ \t\r#*/;>-]*+"
-_OPENINGS = "Licen[cs]ed under|Licen[cs]e:|Released|Distributed|This |Copyright|All rights|Permission|Redistribution|SPDX"
+_OPENINGS = "Licen[cs]e(?:d under|:)|Released|Distributed|This |Copyright|All rights|Permission|Redistribution|SPDX"
 _SENTENCE_END = rf"(?<!\b[vV])[.!?](?=\s|$)|:[ \t\r]*+\n|\n(?={_LINE_LEAD}(?:\n|{_OPENINGS}))"
 
 

@@ -103,7 +103,7 @@ def best_fit(sizes: list[int], capacity: int) -> tuple[np.ndarray, np.ndarray]:
 def _place(
     items: DataFrame, order: list[str], groups: range, fan_in: int, pack: Callable[..., pa.Table], scratch: Scratch
 ) -> DataFrame:
-    """Give the items of one level of the tree, each with a `size` and one of its `groups`, a final `bin` and `offset`."""
+    """Give the items of one level, each with a `size` and one of its `groups`, a final `bin` and `offset`."""
 
     def pack_group(group: pa.Table) -> pa.Table:
         return pack(group.sort_by([("size", "descending"), *((column, "ascending") for column in order)]))

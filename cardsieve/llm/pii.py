@@ -60,8 +60,8 @@ def redact_pii(docs: DataFrame, tagger: PiiTagger) -> DataFrame:
 
     @F.arrow_udf("string")
     def redact(texts: pa.Array) -> pa.Array:
-        scanned = _scan(texts, tagger)
-        return pa.array([_redacted(text, [s for s, _ in spans]) if spans else None for text, spans in scanned], pa.string())
+        scanned = ((text, [span for span, _ in found]) for text, found in _scan(texts, tagger))
+        return pa.array([_redacted(text, spans) if spans else None for text, spans in scanned], pa.string())
 
     redacted = redact(utf8())
     changes = {"text": F.coalesce(redacted, "text")}

@@ -27,6 +27,7 @@ _WINDOWS_PER_STEP = 512
 _SHORTEST_SPAN = 7
 
 _SNIPPET, _SNIPPETS_PER_BATCH = 80, 48
+_BEFORE_VALUE, _AFTER_VALUE = "     \n:", (" ", " ", " ", "\n", ". ", ", ")
 _UNUSUAL_WORD = re.compile(r"(?<!\S)(?=\S{0,40}[^\sA-Za-z.,\x80-\U0010ffff])\S{1,48}")
 
 # Ways of writing a number, with # for a digit, in which labelled numbers are also shown to the network.
@@ -141,8 +142,8 @@ class _Snippets:
         at = random.randint(0, _SNIPPET - len(middle))
         rest = _SNIPPET - at - len(middle)
         # Now and then the text starts or ends right at a value.
-        left = "" if random.random() < 0.1 else (self._prose(at) + random.choice("     \n:"))[1:]
-        right = "" if random.random() < 0.1 else (random.choice((" ", " ", " ", "\n", ". ", ", ")) + self._prose(rest))[:rest]
+        left = "" if random.random() < 0.1 else (self._prose(at) + random.choice(_BEFORE_VALUE))[1:]
+        right = "" if random.random() < 0.1 else (random.choice(_AFTER_VALUE) + self._prose(rest))[:rest]
         symbols[at - len(left) : at + len(middle) + len(right)] = _symbols(left + middle + right)
         for kind, value in items:
             if kind is not None:

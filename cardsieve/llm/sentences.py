@@ -63,7 +63,8 @@ class Sentences:
 
 def _closed_up(text: bytes) -> str:
     """The text with runs of single letters, as in "w o r d", joined."""
-    return _SPACED_LETTERS.sub(lambda run: b" " + run[0].replace(b" ", b""), b" " + text.lower()).decode(errors="ignore")
+    joined = _SPACED_LETTERS.sub(lambda run: b" " + run[0].replace(b" ", b""), b" " + text.lower())
+    return joined.decode(errors="ignore")
 
 
 def _normalised(spellings: pa.Array) -> tuple[list[str], pa.ListArray]:

@@ -9,7 +9,8 @@ BM25_SEARCH_SQL = f"""
 WITH docs AS (SELECT doc_id, {_PLAIN_WORDS} AS words, count(*) OVER () AS n FROM documents),
 sized AS (SELECT *, len(words) / avg(len(words)) OVER () AS relative_length FROM docs),
 postings AS (
-    SELECT doc_id, word, n, relative_length, count(*) AS tf FROM (SELECT *, unnest(words) AS word FROM sized) GROUP BY ALL),
+    SELECT doc_id, word, n, relative_length, count(*) AS tf
+    FROM (SELECT *, unnest(words) AS word FROM sized) GROUP BY ALL),
 gains AS (
     SELECT doc_id, word, count(*) OVER (PARTITION BY word) AS df,
         ln(1 + (n - df + 0.5) / (df + 0.5)) * tf * 2.2 / (tf + 1.2 * (0.25 + 0.75 * relative_length)) AS gain
@@ -39,10 +40,12 @@ SUBSTRING_DEDUP_SQL = f"""
 WITH docs AS (SELECT doc_id, {_WORDS} AS words FROM documents),
 places AS (SELECT doc_id, unnest(words) AS word, generate_subscripts(words, 1) AS place, len(words) AS n FROM docs),
 windows AS (
-    SELECT *, string_agg(word, ' ') OVER (PARTITION BY doc_id ORDER BY place ROWS BETWEEN CURRENT ROW AND 19 FOLLOWING) AS run
+    SELECT *,
+        string_agg(word, ' ') OVER (PARTITION BY doc_id ORDER BY place ROWS BETWEEN CURRENT ROW AND 19 FOLLOWING) AS run
     FROM places),
 judged AS (
-    SELECT *, place + 19 <= n AND row_number() OVER (PARTITION BY run ORDER BY doc_id, place) > 1 AS repeats FROM windows),
+    SELECT *, place + 19 <= n AND row_number() OVER (PARTITION BY run ORDER BY doc_id, place) > 1 AS repeats
+    FROM windows),
 covered AS (SELECT *, bool_or(repeats) OVER (PARTITION BY doc_id ORDER BY place ROWS 19 PRECEDING) AS gone FROM judged)
 SELECT doc_id, count(word) AS n_words, count(*) FILTER (gone) AS n_removed,
     sha256(coalesce(string_agg(word, ' ' ORDER BY place) FILTER (NOT gone), '')) AS kept_sha256
@@ -52,14 +55,16 @@ JACCARD_JOIN_SQL = f"""
 WITH RECURSIVE docs AS (SELECT doc_id, {_LOWER_WORDS} AS words FROM documents),
 sets AS (
     SELECT doc_id, list_distinct(list_transform(
-        range(greatest(len(words) - 2, least(len(words), 1))), lambda i: array_to_string(words[i + 1:i + 3], ' '))) AS members
+        range(greatest(len(words) - 2, least(len(words), 1))),
+        lambda i: array_to_string(words[i + 1:i + 3], ' '))) AS members
     FROM docs),
 shingles AS (SELECT doc_id, len(members) AS size, unnest(members) AS shingle FROM sets),
 links AS (
     SELECT x.doc_id AS a, y.doc_id AS b FROM shingles x JOIN shingles y USING (shingle)
     GROUP BY a, b, x.size, y.size HAVING 100 * count(*) >= 90 * (x.size + y.size - count(*))),
 reach(doc_id, other) AS (SELECT doc_id, doc_id FROM docs UNION SELECT doc_id, b FROM reach JOIN links ON other = a)
-SELECT doc_id, len(members) AS n_shingles, min(other) AS component_id FROM sets JOIN reach USING (doc_id) GROUP BY 1, 2"""
+SELECT doc_id, len(members) AS n_shingles, min(other) AS component_id
+FROM sets JOIN reach USING (doc_id) GROUP BY 1, 2"""
 
 DECONTAMINATION_SQL = f"""
 WITH docs AS (SELECT doc_id, {_PLAIN_WORDS} AS words FROM documents),
@@ -72,7 +77,8 @@ runs AS (
         unnest(list_transform(range(len(words) - width + 1), lambda i: words[i + 1:i + width])) AS run
     FROM (SELECT *, unnest((SELECT list(DISTINCT width) FROM items)) AS width FROM docs)),
 hits AS (
-    SELECT doc_id, item_id::VARCHAR AS item, unnest(range(place, place + width)) AS word FROM runs JOIN windows USING (run))
+    SELECT doc_id, item_id::VARCHAR AS item, unnest(range(place, place + width)) AS word
+    FROM runs JOIN windows USING (run))
 SELECT doc_id, len(words) AS n_words, count(DISTINCT word) AS n_hit, count(DISTINCT item) AS n_items,
     sha256(coalesce(string_agg(DISTINCT item, ',' ORDER BY item), '')) AS items_sha256, count(word) > 0 AS contaminated
 FROM docs LEFT JOIN hits USING (doc_id) GROUP BY 1, 2"""

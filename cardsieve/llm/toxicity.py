@@ -17,7 +17,7 @@ from cardsieve.llm.toxicity_model import ToxicityModel
 REJECT_FROM = 0.7
 
 # Words are compared once per slice, so slices are as large as memory comfortably allows.
-_SLICE_BYTES = 32 << 20
+_SLICE_BYTES = 16 << 20
 
 
 def fit_toxicity(
@@ -35,7 +35,8 @@ def fit_toxicity(
         max_bytes: the most text of each class to learn from.
     """
     toxic = F.col("toxic").cast("int")
-    known = labels.where(toxic.isin(0, 1) & F.col("doc_id").isNotNull()).groupBy("doc_id").agg(F.max(toxic).alias("toxic"))
+    usable = labels.where(toxic.isin(0, 1) & F.col("doc_id").isNotNull())
+    known = usable.groupBy("doc_id").agg(F.max(toxic).alias("toxic"))
     sizes = dict(known.groupBy("toxic").count().collect())
 
     def examples(label: int) -> list[bytes]:

@@ -135,7 +135,7 @@ def _greedy_cover(text: np.ndarray, word: np.ndarray, handicap: np.ndarray, most
 
 
 def _surprise(counts: np.ndarray, share: float) -> np.ndarray:
-    """The log-likelihood ratio of counts in toxic and in clean texts, against a `share` in toxic ones. Negative if less."""
+    """The signed log-likelihood ratio of counts in toxic and in clean texts, against a `share` in toxic ones."""
     expected = np.outer([share, 1 - share], counts.sum(axis=0))
     return np.sign(counts[0] - expected[0]) * (counts * np.log(np.maximum(counts, 1e-9) / expected)).sum(axis=0)
 
@@ -203,7 +203,8 @@ def _fit_logistic(features: np.ndarray, outcomes: np.ndarray, importance: np.nda
     for _ in range(30):
         predicted = _logistic(features @ weights)
         curvature = (features.T * importance * predicted * (1 - predicted)) @ features + ridge * np.eye(len(weights))
-        weights = weights - np.linalg.solve(curvature, features.T @ (importance * (predicted - outcomes)) + ridge * weights)
+        gradient = features.T @ (importance * (predicted - outcomes)) + ridge * weights
+        weights = weights - np.linalg.solve(curvature, gradient)
     return weights
 
 

@@ -42,10 +42,11 @@ def runs(positions: set[int]) -> list[tuple[int, int]]:
 
 def without_repeated_words(texts: Texts, window: int) -> dict[int, tuple]:
     split = {doc_id: tuple(words(text)) for doc_id, text in texts.items()}
-    return {
-        doc_id: (" ".join(w for i, w in enumerate(split[doc_id]) if i not in gone), len(split[doc_id]), len(gone), runs(gone))
-        for doc_id, gone in repeated_positions(split, window).items()
-    }
+    result = {}
+    for doc_id, gone in repeated_positions(split, window).items():
+        kept = " ".join(word for i, word in enumerate(split[doc_id]) if i not in gone)
+        result[doc_id] = (kept, len(split[doc_id]), len(gone), runs(gone))
+    return result
 
 
 def without_repeated_bytes(texts: Texts, window: int) -> dict[int, tuple]:

@@ -12,7 +12,7 @@ from tests.llm.brute_force import Texts
 # Names that the operators use for their own results and working columns.
 CLASHING = "block end found group hash held_out length offset payload prefix row score size spans start".split()
 
-ODD_TEXTS = [None, "", " \t\r\n\x0b\x0c", "one", "ONE", "one two", "\x00", "é💳 É é x\x1f\x85y", "a " * 70, "b" * 300]
+ODD_TEXTS = [None, "", " \t\r\n\v\f", "one", "ONE", "one two", "\0", "é💳 É é\xa0x\x1f\x85y", "a " * 70, "b" * 300]
 
 
 def prose(pick: random.Random, n_words: int, vocabulary: int = 5000) -> list[str]:

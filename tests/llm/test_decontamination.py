@@ -49,7 +49,8 @@ def test_passages_are_cut_and_mostly_copied_documents_dropped(spark, capsys):
     cut = f"{filler}[removed]? End."
     assert cleaned.dtypes == docs.dtypes
     assert physical_plan(cleaned, capsys).count("Exchange") == physical_plan(docs, capsys).count("Exchange")
-    assert tuples(cleaned, "doc_id", "text", "n_chars") == [(None, None, -1), (1, cut, len(cut)), *[(3, filler, -1)] * 2]
+    expected = [(None, None, -1), (1, cut, len(cut)), (3, filler, -1), (3, filler, -1)]
+    assert tuples(cleaned, "doc_id", "text", "n_chars") == expected
 
 
 def test_either_table_may_be_empty(spark):

@@ -28,7 +28,8 @@ def test_one_whole_row_of_each_group_stays(spark):
     docs = documents(spark, rows)
     kept = drop_near_duplicates(docs)
     assert kept.columns == docs.columns
-    assert tuples(kept, "doc_id", "text", "row") == [(1, None, "theirs"), (2, "", "theirs"), (3, text.upper(), "theirs")]
+    assert tuples(kept, "doc_id", "text") == [(1, None), (2, ""), (3, text.upper())]
+    assert tuples(kept, "row") == [("theirs",)] * 3
 
 
 def test_an_empty_table_gives_no_rows(spark):

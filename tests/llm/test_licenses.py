@@ -7,7 +7,7 @@ from cardsieve.llm.licenses import scan_licenses
 from tests.llm.corpora import ODD_TEXTS, by_id, documents
 from tests.support import physical_plan, tuples
 
-MIT_GRANT = "Permission is hereby granted, free of charge, to any person\n# obtaining a copy of it, on these conditions:\n"
+MIT_GRANT = "Permission is hereby granted, free of charge, to any person\n# obtaining a copy, on these terms:\n"
 MIT_NOTICE = "The above copyright notice and this permission notice shall be included in all copies. "
 AS_IS = 'THE SOFTWARE IS PROVIDED "AS IS", WITHOUT WARRANTY OF ANY KIND. '
 BSD = """/* Copyright (c) 2001 Made-up Holder. All rights reserved.
@@ -52,7 +52,8 @@ CASES = [
 
 @pytest.fixture(scope="module")
 def scanned(spark) -> dict[int, tuple]:
-    return by_id(scan_licenses(documents(spark, enumerate(case[0] for case in CASES))), "licenses", "terms", "sentence_ids")
+    docs = documents(spark, enumerate(case[0] for case in CASES))
+    return by_id(scan_licenses(docs), "licenses", "terms", "sentence_ids")
 
 
 @pytest.mark.parametrize("case", range(len(CASES)))

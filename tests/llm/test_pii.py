@@ -85,7 +85,7 @@ def test_the_network_alone_finds_held_out_spans_and_little_else(corpus, tagger):
 
 
 def test_a_span_is_found_wherever_the_windows_are_cut(corpus, tagger):
-    prose = next(text for text in corpus if len(text) > 700 and text.replace(",", "").replace(".", "").split()[0].isalpha())
+    prose = next(text for text in corpus if len(text) > 700 and text.split()[0].strip(".,").isalpha())
     texts = [f"{prose[:at]} (555) 201-7788 {prose[:60]}" for at in range(230, 270)]
     found = tagger.spans(texts)
     assert all(("phone", at + 1, at + 15) in spans for at, spans in zip(range(230, 270), found))

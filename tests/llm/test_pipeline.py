@@ -15,7 +15,8 @@ from tests.support import dicts
 
 QUESTION = "How many apples does Ann have if she buys two and eats one"
 COLUMNS = {
-    "documents": {"doc_id": pa.int64(), "text": pa.string(), "n_chars": pa.int64()} | dict.fromkeys(CLASHING, pa.string()),
+    "documents": {"doc_id": pa.int64(), "text": pa.string(), "n_chars": pa.int64()}
+    | dict.fromkeys(CLASHING, pa.string()),
     "labels": {"doc_id": pa.int64(), "toxic": pa.int32()},
     "benchmark": {"item_id": pa.int64(), "text": pa.string()},
 }
@@ -49,9 +50,10 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, tmp_path, inputs):
     clean = {i: " ".join(prose(pick, 20_000 if i == 0 else 80)) for i in range(60)} | {60: None, 61: ""}
     toxic = {i: f"dimwit {' '.join(prose(pick, 80))}. numbskull" for i in range(100, 120)}
     near, leaks = {200: clean[1], 201: f"{clean[2]} more"}, {300: QUESTION, 301: f"{'filler ' * 30}{QUESTION}"}
+    texts = clean | toxic | near | leaks | {400: "write to ann@example.com"}
     folder = write_folder(
         tmp_path,
-        documents=[*(clean | toxic | near | leaks | {400: "write to ann@example.com"}).items(), (3, clean[3]), (None, "x")],
+        documents=[*texts.items(), (3, clean[3]), (None, "x")],
         labels=[*((i, 0) for i in range(40)), *((i, 1) for i in range(100, 115))],
         benchmark=[(1, QUESTION), (None, None)],
     )
@@ -64,7 +66,8 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, tmp_path, inputs):
     assert sorted((row["doc_id"], row["text"]) for row in inputs["packing"]) == sorted(final.items())
     assert all(list(rows[0]) == list(COLUMNS["documents"]) for rows in inputs.values())
     tokenizer = Tokenizer.from_file(tokenizer_path(TOKENIZER))
-    assert sum(piece["length"] for piece in pieces) == sum(len(tokenizer.encode(t or "").ids) + 1 for t in final.values())
+    n_tokens = sum(len(tokenizer.encode(text or "").ids) + 1 for text in final.values())
+    assert sum(piece["length"] for piece in pieces) == n_tokens
 
 
 def test_empty_tables_pass_through(spark, tmp_path):

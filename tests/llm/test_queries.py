@@ -91,7 +91,7 @@ def test_toxicity_scores_predict_held_out_labels(spark, medium_data):
     rows = dicts(queries.toxicity_scores(spark, folder))
     assert all(row["held_out"] == (zlib.crc32(str(row["doc_id"]).encode()) % 3 == 1) for row in rows)
     assert all(row["predicted"] == (row["score"] >= 0.7) for row in rows)
-    outcomes = [(row["predicted"], labels[row["doc_id"]]) for row in rows if row["held_out"] and row["doc_id"] in labels]
+    outcomes = [(row["predicted"], labels.get(row["doc_id"])) for row in rows if row["held_out"]]
     caught = outcomes.count((1, 1))
     assert caught > 0.9 * (caught + outcomes.count((1, 0)))
     assert caught > 0.85 * (caught + outcomes.count((0, 1)))

@@ -25,7 +25,8 @@ def test_hits_are_those_of_scoring_every_document_however_they_are_sharded(spark
     monkeypatch.setattr(search, "_LISTS_PER_MERGE", 3)
     texts = awkward_texts()
     queries = dict(list(texts.items())[::7]) | {2000: "unheard of", 2001: None, 2002: "H, h; ONE"}
-    asked, docs = documents(spark, queries).withColumnRenamed("doc_id", "query_id"), documents(spark, with_odd_ids(texts))
+    asked = documents(spark, queries).withColumnRenamed("doc_id", "query_id")
+    docs = documents(spark, with_odd_ids(texts))
     found = tuples(SearchIndex(docs, shard_bytes=8000).search(asked, k=5))
     assert found == tuples(SearchIndex(docs).search(asked, k=5))
     for query_id, scores in bm25_scores(texts, queries).items():
@@ -39,7 +40,7 @@ def test_pruning_skips_blocks_and_loses_no_hit(k):
     pick = random.Random(k)
     texts = {doc_id: " ".join(prose(pick, int(200 ** pick.random()))) for doc_id in pick.sample(range(9000), 3000)}
     queries = {query_id: " ".join(prose(pick, pick.choice([1, 3, 30]))) for query_id in range(40)}
-    index, asked = (InvertedIndex.of(np.array(list(t)), [text.encode() for text in t.values()]) for t in (texts, queries))
+    index, asked = (InvertedIndex.of(np.array(list(t)), [*map(str.encode, t.values())]) for t in (texts, queries))
     ranking, sizes = BM25(len(texts), index.lengths.mean(), 1.2, 0.75), dict(zip(index.terms, index.sizes))
     searcher = Searcher(index, ranking)
     scores, doc_ids = searcher.search(asked, ranking.weights(np.array([sizes.get(t, 0) for t in asked.terms])), k)

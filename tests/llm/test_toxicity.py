@@ -41,7 +41,8 @@ def labels(spark, rows):
 def model(spark) -> ToxicityModel:
     texts = labelled(range(400))
     known = [(i, int(i % 4 == 0)) for i in texts] + [(0, 1), (1, None), (None, 1), (999, 1), (400, 0), (2, 7)]
-    return fit_toxicity(documents(spark, [*texts.items(), (400, None), (None, "x"), (0, texts[0])]), labels(spark, known))
+    docs = documents(spark, [*texts.items(), (400, None), (None, "x"), (0, texts[0])])
+    return fit_toxicity(docs, labels(spark, known))
 
 
 def test_the_kernel_sums_over_all_shared_subsequences():
@@ -56,7 +57,8 @@ def test_the_kernel_sums_over_all_shared_subsequences():
 
     landmarks, words = ["cat", "banana", "é"], ["cart", "cat", "", "nanny", "xyzéa", "tac"]
     expected = [[(dot(w, m) / math.sqrt(dot(w, w) * dot(m, m))) ** 3 for m in landmarks] for w in words]
-    assert SubsequenceKernel(landmarks, decay=0.5, degree=3).matrix(words) == pytest.approx(np.array(expected), abs=1e-5)
+    kernel = SubsequenceKernel(landmarks, decay=0.5, degree=3)
+    assert kernel.matrix(words) == pytest.approx(np.array(expected), abs=1e-5)
 
 
 def test_the_machine_finds_the_widest_margin():
