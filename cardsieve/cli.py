@@ -227,7 +227,7 @@ def _add_run(parser: argparse.ArgumentParser) -> None:
     parser.add_argument("--checkpoint", required=True, help="a shared folder for progress; reuse it to resume")
     parser.add_argument("--every-seconds", type=float, help="keep running; without this, stop when caught up")
     parser.add_argument("--disorder-minutes", type=float, default=15, help="how far one partition may lag")
-    parser.add_argument("--batch-bytes", type=_positive, help="read a folder's files in batches of this size, oldest first")
+    parser.add_argument("--batch-bytes", type=_positive, help="the most that one batch reads of a folder's files")
 
 
 def _add_rules(parser: argparse.ArgumentParser) -> None:

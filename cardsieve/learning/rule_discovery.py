@@ -103,8 +103,8 @@ def _conditions(training: DataFrame) -> list[Condition]:
     quantiles = training.where("is_fraud").agg(*(F.percentile_approx(m, list(q)) for m, q in families.values())).first()
     found = [Condition(family, f"{cut:.3g}") for family, cuts in zip(families, quantiles) for cut in cuts or ()]
     for column in _CATEGORIES:
-        leads = training.groupBy(column).agg((2 * F.count_if("is_fraud") - F.count("*")).alias("lead")).where("lead > 0")
-        for value, _ in leads.orderBy(F.desc("lead"), column).take(_VALUES_PER_CATEGORY):
+        leads = training.groupBy(column).agg((2 * F.count_if("is_fraud") - F.count("*")).alias("lead"))
+        for value, _ in leads.where("lead > 0").orderBy(F.desc("lead"), column).take(_VALUES_PER_CATEGORY):
             escaped = value.replace("\\", "\\\\").replace("'", "\\'").replace("${", "$\\{")
             found.append(Condition(f"{column} =", f"'{escaped}'"))
     return list(dict.fromkeys(found))

@@ -118,6 +118,7 @@ def _taken(leaps: DataFrame, span: int, block_length: int) -> DataFrame:
         return leaps.groupBy("card_id").applyInArrow(follow, leaps.schema)
     blocks = leaps.withColumn("block", block)
     crossings = materialize(blocks.groupBy("card_id", "block").applyInArrow(cross, leaps.schema))
-    entries = _taken(crossings, span, block_length * _FAN_IN).select("card_id", block.alias("block"), F.col("at").alias("entry"))
+    crossed = _taken(crossings, span, block_length * _FAN_IN)
+    entries = crossed.select("card_id", block.alias("block"), F.col("at").alias("entry"))
     entered = blocks.join(entries, ["card_id", "block"]).where(F.col("at") >= F.col("entry"))
     return entered.groupBy("card_id", "block").applyInArrow(follow, leaps.schema)

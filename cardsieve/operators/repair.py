@@ -57,7 +57,8 @@ def repair(payload: bytes, known_names: Sequence[str]) -> bytes:
         return text.encode()
     written = list(_members(text.strip(_SPACE), decoder))
     absent = {name.lower(): name for name in known_names if name not in value}
-    members = dict(written) | {absent[name.lower()]: raw for name, raw in written if name.isascii() and name.lower() in absent}
+    renamed = {absent[name.lower()]: raw for name, raw in written if name.isascii() and name.lower() in absent}
+    members = dict(written) | renamed
     amount = decoder.decode(members.get("amount", "null"))
     if isinstance(amount, str) and _DECIMAL_COMMA.fullmatch(amount):
         members["amount"] = json.dumps(amount.replace(",", "."))

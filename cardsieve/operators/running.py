@@ -120,12 +120,13 @@ class OrderedGroups:
         placed = placed.withColumn(PIECE, F.when(self._member, F.col(PIECE)).otherwise(scattered))
         if self._distinct:
             position = F.struct(*self._order)
-            placed = placed.withColumn("_is_copy", position.eqNullSafe(F.lag(position).over(piece))).where("NOT _is_copy")
+            is_copy = position.eqNullSafe(F.lag(position).over(piece))
+            placed = placed.withColumn("_is_copy", is_copy).where("NOT _is_copy")
         result = placed.withColumns(own)
         values = {name: F.col(f"_own_{name}") for name in measures}
         if self._cuts is not None:
             result = with_group_facts(result, [*self._keys, PIECE], self._other_pieces(rows, measures))
-            values = {name: _merged(measure, result, f"_other_{name}", f"_own_{name}") for name, measure in measures.items()}
+            values = {name: _merged(m, result, f"_other_{name}", f"_own_{name}") for name, m in measures.items()}
         added = [name for name in measures if name not in rows.columns]
         return result.withColumns({name: F.when(self._member, value) for name, value in values.items()}).select(
             *rows.columns, *added
@@ -150,7 +151,8 @@ class OrderedGroups:
         others = totals.withColumns(sides)
         for name, measure in measures.items():
             if measure.frame is Frame.WHOLE:
-                others = others.withColumn(f"_other_{name}", _merged(measure, others, f"_other_{name}", f"_later_{name}"))
+                both_sides = _merged(measure, others, f"_other_{name}", f"_later_{name}")
+                others = others.withColumn(f"_other_{name}", both_sides)
         return others.select(F.struct(*self._keys, PIECE).alias(GROUP), *(f"_other_{name}" for name in measures))
 
 

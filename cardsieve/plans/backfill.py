@@ -62,7 +62,8 @@ class Backfill:
         repaired payload. Doing it again, also after a failure, adds no record twice.
         """
         quarantine = self.quarantine().select(*RECORD.names, "cause")
-        repaired = quarantine.select(F.struct("*").alias("original"), *RECORD.names).withColumn("payload", repaired_payload())
+        records = quarantine.select(F.struct("*").alias("original"), *RECORD.names)
+        repaired = records.withColumn("payload", repaired_payload())
         with self._folder.draft() as draft:
             decoded = write_table(codec.decode_transactions(repaired, self._rules), (draft / "decoded").path)
             cause = F.col("cause")

@@ -49,7 +49,7 @@ def partition_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
 PARTITION_BACKLOG_SQL = """
 WITH records AS (
     SELECT partition_id, epoch_ms(read_ts) AS read_ms,
-        CASE WHEN read_ms - epoch_ms(ingest_ts) BETWEEN 0 AND 604800000 THEN epoch_ms(ingest_ts) ELSE read_ms END AS came
+        if(read_ms - epoch_ms(ingest_ts) BETWEEN 0 AND 604800000, epoch_ms(ingest_ts), read_ms) AS came
     FROM lagged_records
     QUALIFY row_number() OVER (PARTITION BY partition_id, msg_offset ORDER BY read_ts, read_id) = 1),
 ends AS (SELECT *, (unnest(range(came // 900000, read_ms // 900000 + 1)) + 1) * 900000 AS end_ms FROM records)

@@ -133,13 +133,17 @@ FROM visits GROUP BY card_id, visit"""
 
 def flag_review_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Match the stream of flags with the stream of reviews, to see which were decided within seven days."""
-    history, flagging, matching = read_table(spark, data_dir, "txn_reviews"), waiting_run(spark), waiting_run(spark)
+    history = read_table(spark, data_dir, "txn_reviews")
     hot = find_hot_groups(history, ["seq"])
     busy = {} if hot is None else {group.seq: pieces for group, pieces in hot.collect()}
     outcomes = FlagOutcomes(spark, scratch_path(spark, "flags"), lanes=1, busy=busy)
-    with replayed(_without_texts(spark, data_dir)) as txns, replayed(history, "reviewed_ts", txns.boundaries) as reviews:
-        jobs = [partial(outcomes.start_flagging, txns.stream, flagging), partial(outcomes.start_matching, reviews.stream, matching)]
-        feed_all([txns, reviews], jobs)
+    with (
+        replayed(_without_texts(spark, data_dir)) as txns,
+        replayed(history, "reviewed_ts", txns.boundaries) as reviews,
+    ):
+        first = partial(outcomes.start_flagging, txns.stream, waiting_run(spark))
+        second = partial(outcomes.start_matching, reviews.stream, waiting_run(spark))
+        feed_all([txns, reviews], [first, second])
     return outcomes.read().drop("status")
 
 

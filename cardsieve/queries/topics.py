@@ -127,7 +127,8 @@ def screen_wall_clock(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def screen_lagging_partition_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Screen records in the order of reading, when partitions lag and senders stamp wrong times."""
-    job, reading = Screening(clock=Clock.CHECKED, order=READING_ORDER), {"read_id": LongType(), "read_ts": TimestampType()}
+    job = Screening(clock=Clock.CHECKED, order=READING_ORDER)
+    reading = {"read_id": LongType(), "read_ts": TimestampType()}
     topics = _screened(spark, data_dir, job, "lagged_records")
     unusable = topics.read(QUARANTINE, **reading).select(*reading, "ingest_ts", F.lit(INVALID).alias("reason"))
     outputs = _consumed(topics, FLAGGED, ACCEPTED, **reading).unionByName(unusable, allowMissingColumns=True)
@@ -148,7 +149,7 @@ SCREEN_LAGGING_PARTITION_STREAM_SQL = f"""
 WITH {sql.decoded("lagged_records")},
 clocked AS (
     SELECT * REPLACE (cause IS NULL AND banned AS banned, cause IS NOT NULL AS incomplete),
-        CASE WHEN epoch_ms(read_ts) - ingest_ms BETWEEN 0 AND 86400000 THEN ingest_ms ELSE epoch_ms(read_ts) END AS clock
+        if(epoch_ms(read_ts) - ingest_ms BETWEEN 0 AND 86400000, ingest_ms, epoch_ms(read_ts)) AS clock
     FROM decoded),
 {sql.verdicts("clocked", "clock // 900000", "read_ts, read_id")}
 SELECT read_id, if(incomplete, NULL, card_id) AS card_id, if(incomplete, NULL, amount) AS amount,

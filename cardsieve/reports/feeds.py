@@ -111,7 +111,8 @@ def backlogs(reads: DataFrame, period: timedelta = DEFAULT_RULES.period, allowed
         reads.groupBy(*RECORD_POSITION)
         .agg(first_read)
         .select("partition_id", "first.*")
-        .groupBy("partition_id", period_index(arrival, period).alias("came"), period_index("read_ts", period).alias("went"))
+        .withColumns({"came": period_index(arrival, period), "went": period_index("read_ts", period)})
+        .groupBy("partition_id", "came", "went")
         .agg(F.count("*").alias("records"), F.min(arrival).alias("earliest"))
     )
 

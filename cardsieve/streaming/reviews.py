@@ -87,7 +87,8 @@ class FlagOutcomes:
                 if unmatched.count():
                     expiry.late_rows(mixed.sparkSession, run).append(unmatched, label)
 
-        return runner.start(self._matches(flags, findings, run).unionByName(timed, allowMissingColumns=True), write, run)
+        matches = self._matches(flags, findings, run)
+        return runner.start(matches.unionByName(timed, allowMissingColumns=True), write, run)
 
     def read(self) -> DataFrame:
         """One row per flag, with its `status`. The decision's columns are null unless it is decided."""

@@ -128,7 +128,7 @@ class Screening:
     def _noting_restamps(self, routed: DataFrame) -> DataFrame:
         """Send a copy of every output whose arrival time was not believed to `restamped`, with the doubt as reason."""
         doubt, verdict = doubt_about_arrival(self.lateness), ("cause", "reason", "route")
-        note = F.struct(F.lit(None).cast("string").alias("cause"), doubt.alias("reason"), F.lit(RESTAMPED).alias("route"))
+        note = F.struct(F.lit(None).alias("cause"), doubt.alias("reason"), F.lit(RESTAMPED).alias("route"))
         copies = F.array_compact(F.array(F.struct(*verdict), F.when(doubt.isNotNull(), note)))
         return routed.select(*routed.drop(*verdict).columns, F.inline(copies))
 

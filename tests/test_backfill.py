@@ -94,7 +94,8 @@ def test_a_redrive_restates_the_period_once_even_across_a_failure(spark, tmp_pat
         patch.setattr(Folder, "publish_as", fail_with_the_verdicts_moved_away)
         backfill.redrive()
     backfill.redrive()
-    expected = [(n, "velocity" if n > 15 else "ok", n) for n in range(1, 17)] + [(20, "banned_country", None), (30, "ok", 1)]
+    expected = [(n, "velocity" if n > 15 else "ok", n) for n in range(1, 17)]
+    expected += [(20, "banned_country", None), (30, "ok", 1)]
     if rules is AS_CODED_RULES:
         expected += [(n, "time_of_day", 77) for n in range(1, 17)] + [(30, "time_of_day", None)]
     assert tuples(backfill.verdicts(), "msg_offset", "reason", "txn_count") == sorted(expected)

@@ -42,7 +42,8 @@ def test_stream(spark, tmp_path, records, stages):
 
 def test_stage_two_counts_undated_records(spark, tmp_path):
     write_rows(tmp_path / "by-cc-trans" / "0.parquet", [as_record(txn(seq, time=None)) for seq in (1, 2, 3)], RECORD)
-    assert main(["stream", str(tmp_path), str(tmp_path), "--stage", "two", "--checkpoint", f"{tmp_path}/c", *RULES]) == 0
+    options = ["--stage", "two", "--checkpoint", f"{tmp_path}/progress", "--batch-bytes", "1", *RULES]
+    assert main(["stream", str(tmp_path), str(tmp_path), *options]) == 0
     assert tuples(spark.read.parquet(f"{tmp_path}/illegal-trans"), "msg_offset", "reason") == [(3, "velocity")]
 
 

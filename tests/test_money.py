@@ -55,7 +55,8 @@ def test_an_absurd_amount_is_carried_and_can_be_refunded(spark, tmp_path):
     txns = frame(spark, ABSURD)
     assert tuples(running_summaries(txns), "seq", "purchase_total") == ABSURD_TOTALS
     assert tuples(final_summaries(txns), "purchase_total") == [(0.3,)]
-    assert tuples(daily_rollup(screen(txns, Rules(threshold=3))).where("level = 2"), "total_amount") == [(-1e30,), (1e30,)]
+    by_verdict = daily_rollup(screen(txns, Rules(threshold=3))).where("level = 2")
+    assert tuples(by_verdict, "total_amount") == [(-1e30,), (1e30,)]
     totals = streamed(spark, tmp_path, start_running_summaries, ABSURD[:2], ABSURD[2:])
     assert tuples(totals, "seq", "purchase_total") == ABSURD_TOTALS
 

@@ -125,7 +125,8 @@ def test_the_number_of_batches_changes_no_row_and_costs_no_restart(spark, tmp_pa
 
 def test_a_payload_is_decoded_once_and_encoded_once(spark, tmp_path, topics, capsys):
     def plan(start, folder: str) -> str:
-        Job(spark, tmp_path / folder, lambda raw, run: start(raw, topics, run), RECORD).process([as_record(txn(1))]).explain()
+        job = Job(spark, tmp_path / folder, lambda raw, run: start(raw, topics, run), RECORD)
+        job.process([as_record(txn(1))]).explain()
         return capsys.readouterr().out
 
     screening = Screening(AS_CODED_RULES, shards=12)

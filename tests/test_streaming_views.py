@@ -133,7 +133,8 @@ def test_a_late_purchase_bridges_two_sessions(spark, tmp_path):
     assert state_rows(job.process([txn(7, "C", "2024-02-01 10:00")])) == 1
     job.process([txn(8, time="10:20")])
     assert stored() == [(at("10:00"), at("10:30"), 3)]
-    assert tuples(sessions.set_aside.read(), "seq", "cause") == [(0, "future_time"), (5, "too_late"), (8, "state_expired")]
+    set_aside = tuples(sessions.set_aside.read(), "seq", "cause")
+    assert set_aside == [(0, "future_time"), (5, "too_late"), (8, "state_expired")]
 
 
 def test_the_monitor_is_current_after_every_batch(spark, tmp_path):
@@ -164,7 +165,8 @@ def test_flags_meet_their_reviews_whichever_stream_is_ahead(spark, tmp_path):
     assert state_rows(matching.process([])) == 2
     settled = [(1, "decided", 13), (2, "overdue", None), (3, "decided", 11)]
     assert tuples(outcomes.read(), "seq", "status", "review_id") == [*settled, (4, "open", None)]
-    assert set(tuples(spark.read.parquet(f"{tmp_path}/outcomes/outcomes"), "seq", "status", "review_id")) >= set(settled)
+    streamed = spark.read.parquet(f"{tmp_path}/outcomes/outcomes")
+    assert set(tuples(streamed, "seq", "status", "review_id")) >= set(settled)
     matching.process([review(16, 2, DAY), review(17, 4, FUTURE - flagged_at)])
     unmatched = tuples(late_rows(spark, matching.run).read(), "review_id", "cause")
     assert unmatched == [(16, "state_expired"), (17, "future_time")]

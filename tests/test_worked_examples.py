@@ -26,6 +26,11 @@ EDGES = [
 ]
 
 
+def varying(column: str, values: list) -> dict:
+    """Tables with one transaction for each value of an argument of `txn`."""
+    return {"card_txns": [txn(seq, **{column: value}) for seq, value in enumerate(values)]}
+
+
 def review(review_id: int, seq: int, is_fraud: bool | None, time: str = "2024-02-01 00:00") -> dict:
     return {"review_id": review_id, "seq": seq, "is_fraud": is_fraud, "reviewed_ts": at(time)}
 
@@ -141,18 +146,17 @@ EXAMPLES = {
         ],
     ),
     "country_near_misses": (
-        {
-            "card_txns": [
-                txn(seq, country=country)
-                for seq, country in enumerate([IRAN, "Islamic Republic of Iran", "ÍRAN", "Iraq", "Afganistn", "Afgnstan"])
-            ]
-        },
+        varying("country", [IRAN, "islamic republic of iran", "ÍRAN", "Iraq", "Afganistn", "Afgnstan"]),
         "country banned_name match_kind",
         "true",
-        [("Afganistn", BANNED, "typo"), ("Islamic Republic of Iran", IRAN, "same_words"), ("ÍRAN", IRAN, "short_name")],
+        [
+            ("Afganistn", BANNED, "typo"),
+            ("islamic republic of iran", IRAN, "same_words"),
+            ("ÍRAN", IRAN, "short_name"),
+        ],
     ),
     "approx_threshold_calibration": (
-        {"card_txns": [*(txn(100 + i, str(i)) for i in range(198)), *burst(1, "V", "10:00", 9), *burst(20, "W", "10:00", 4)]},
+        varying("card", [*map(str, range(198)), *"V" * 9, *"W" * 4]),
         "budget card_periods threshold",
         "period_minutes = 15",
         [(10, 200, 9), (50, 200, 4), (100, 200, 1)],
@@ -176,13 +180,28 @@ EXAMPLES = {
         [(at("10:00"), 2, 33, 2, 3, at("10:00:15")), (at("10:45"), 1, 16, 1, 1, at("10:45:15"))],
     ),
     "accepted_after_flag": (
-        {"card_txns": [txn(1), txn(2, country=BANNED), txn(3), txn(4, time=at("10:00") + DAY), txn(5, time=at("10:00") + DAY + MILLI)]},
+        {
+            "card_txns": [
+                txn(1),
+                txn(2, country=BANNED),
+                txn(3),
+                txn(4, time=at("10:00") + DAY),
+                txn(5, time=at("10:00") + DAY + MILLI),
+            ]
+        },
         "seq flag_seq gap_ms",
         "true",
         [(3, 2, 0), (4, 2, 86_400_000)],
     ),
     "country_hops": (
-        {"card_txns": [txn(1), txn(2, time="10:15", country=BANNED), txn(3, time="10:20", country=None), txn(4, time="10:29:59.999")]},
+        {
+            "card_txns": [
+                txn(1),
+                txn(2, time="10:15", country=BANNED),
+                txn(3, time="10:20", country=None),
+                txn(4, time="10:29:59.999"),
+            ]
+        },
         "seq previous_seq gap_ms touches_banned",
         "true",
         [(4, 2, 899_999, True)],
@@ -273,24 +292,24 @@ EXAMPLES = {
     ),
     # The clocks of Paris go forward between the two evenings.
     "screen_local_curfew": (
-        {
-            "card_txns": [
-                txn(seq, time=f"2024-03-{time}") for seq, time in enumerate(["30 21:30", "30 22:30", "31 21:30", "31 22:30"])
-            ],
-            "country_zones": PARIS,
-        },
+        varying("time", ["2024-03-30 21:30", "2024-03-30 22:30", "2024-03-31 21:30", "2024-03-31 22:30"])
+        | {"country_zones": PARIS},
         "seq local_minute reason",
         "true",
         [(0, 1350, "ok"), (1, 1410, "time_of_day"), (2, 1410, "time_of_day"), (3, 30, "ok")],
     ),
     "screen_dated_bans": (
-        {
-            "card_txns": [txn(seq, time=time) for seq, time in enumerate(["09:59:59.999", None, "11:00", "11:30", "12:00"])],
-            "country_bans": [ban(1, "10:00", "11:00"), ban(3, "11:00", "12:00"), ban(2, "11:30", "11:31")],
-        },
+        varying("time", ["09:59:59.999", None, "11:00", "11:30", "12:00"])
+        | {"country_bans": [ban(1, "10:00", "11:00"), ban(3, "11:00", "12:00"), ban(2, "11:30", "11:31")]},
         "seq ban_id reason",
         "true",
-        [(0, None, "ok"), (1, 1, "banned_country"), (2, 3, "banned_country"), (3, 2, "banned_country"), (4, None, "ok")],
+        [
+            (0, None, "ok"),
+            (1, 1, "banned_country"),
+            (2, 3, "banned_country"),
+            (3, 2, "banned_country"),
+            (4, None, "ok"),
+        ],
     ),
     "screen_rule_change_stream": (
         {"card_txns": burst(1, "V", "2024-03-18 02:09:49", 12)},
