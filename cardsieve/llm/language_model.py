@@ -75,7 +75,7 @@ def score_documents(docs: DataFrame, held_out: Column | None = None, order: int
             totals = scratch.table(corpus_counts(blocks, partial(_training_counts, n), corpus.shards))
             counted = counted.join(totals.withColumnRenamed("totals", f"order_{n}"), "block")
         counted = counted.select("block", "payload", F.array(*(f"order_{n + 1}" for n in range(order))).alias("totals"))
-        mixture = _learn_mixture(counted, order, n_documents)
+        mixture = _learn_mixture(counted, order, n_documents, scratch)
         schema = "doc_id long, held_out boolean, n_tokens long, n_known long, train_tokens long"
         scores = map_blocks(counted, partial(_scores, mixture), f"{schema}, base_score double, score double")
         return stored(scores.drop("block"))
@@ -134,12 +134,13 @@ def _training_counts(n: int, rows: pa.RecordBatch) -> tuple[np.ndarray, np.ndarr
     return keys, np.bincount(which[tokens.is_training], minlength=len(keys))
 
 
-def _learn_mixture(counted: DataFrame, order: int, n_documents: int) -> Mixture:
+def _learn_mixture(counted: DataFrame, order: int, n_documents: int, scratch: Scratch) -> Mixture:
     sums = ["tokens", "types", *(f"sum_{n}" for n in range(order))]
     schema = ", ".join(["cell long", *(f"{name} double" for name in sums)])
     events = map_blocks(counted, partial(_deleted_events, n_documents), schema)
     # The number of cells is bounded by the octaves of the counts, whatever the number of tokens.
-    cells = events.groupBy("cell").agg(*(F.sum(name).alias(name) for name in sums)).toArrow().sort_by("cell")
+    summed = scratch.table(events.groupBy("cell").agg(*(F.sum(name).alias(name) for name in sums)))
+    cells = summed.toArrow().sort_by("cell")
     tokens, types, frequency, *higher = (cells[name].to_numpy() for name in sums)
     n_tokens, n_types = round(tokens.sum()), round(types.sum())
     estimates = np.stack([tokens / (n_types + 1), frequency / max(n_tokens, 1), *higher], axis=1) / tokens[:, None]
