@@ -1,23 +1,31 @@
 """Turning documents into pieces of token ids, with a vocabulary file of the `tokenizers` library."""
 
 import os
-from array import array
 from collections.abc import Iterator
+from functools import partial
+from itertools import chain
 from pathlib import Path
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from cardsieve.llm.arrays import bounds_of, ranges
 from cardsieve.llm.blocks import slices
 from cardsieve.llm.corpus import Corpus
-from cardsieve.llm.exchange import Batches, Columns, map_columns
+from cardsieve.llm.exchange import Batches, Columns, map_columns, pack, unpack
 
-ID_BYTES = 4
+ID_TYPE = np.dtype("<u4")
 
-_SLICE_BYTES = 1 << 20
+_SLICE_BYTES = 4 << 20
+# The more text a task reads, the smaller the share of its words that are new.
+_TASK_BYTES = 256 << 20
+_REMEMBERED_WORDS = 1_500_000
 _WORDS_PER_CALL = 256
-_REMEMBERED_WORDS = 1_000_000
+_TEXTS_PER_CALL = 64
 
 
 def tokenizer_path(name: str, folder: str | None = None) -> str:
@@ -36,60 +44,93 @@ def token_pieces(docs: DataFrame, tokenizer_file: str, max_length: int = 2048, e
         `length`, and `ids` as little-endian unsigned 32-bit integers.
     """
     definition = Path(tokenizer_file).read_text(encoding="utf-8")
-    end, step = np.array([end_id], "<u4").tobytes(), max_length * ID_BYTES
 
     def cut(batches: Batches) -> Iterator[Columns]:
         encoder = Encoder(Tokenizer.from_str(definition))
         for batch in slices(batches, _SLICE_BYTES):
-            rows = []
-            for doc_id, ids in zip(batch["doc_id"].to_pylist(), encoder.encode(batch["text"].to_pylist())):
-                ids += end
-                for number, at in enumerate(range(0, len(ids), step)):
-                    piece = ids[at : at + step]
-                    rows.append((doc_id, number, number * max_length, len(piece) // ID_BYTES, piece))
-            yield dict(zip(("doc_id", "piece", "start", "length", "ids"), zip(*rows)))
+            yield _pieces(batch["doc_id"].to_numpy(), encoder.encode(batch["text"]), max_length, end_id)
 
-    return map_columns(Corpus.of(docs).texts, cut, "doc_id long, piece int, start long, length long, ids binary")
+    corpus = Corpus.of(docs)
+    tasks = max(docs.sparkSession.sparkContext.defaultParallelism, corpus.n_bytes // _TASK_BYTES)
+    texts = corpus.texts.withColumn("text", F.make_valid_utf8(F.col("text").cast("string"))).coalesce(tasks)
+    return map_columns(texts, cut, "doc_id long, piece int, start long, length long, ids binary")
+
+
+def _pieces(doc_ids: np.ndarray, encoded: pa.Array, max_length: int, end_id: int) -> Columns:
+    ids, bounds = unpack(encoded, ID_TYPE)
+    ids, bounds = np.insert(ids, bounds[1:], end_id), bounds + np.arange(len(bounds))
+    n_pieces = -(-np.diff(bounds) // max_length)
+    piece = ranges(np.zeros_like(n_pieces), n_pieces)
+    cuts = np.append(np.repeat(bounds[:-1], n_pieces) + piece * max_length, len(ids))
+    places = {"piece": piece, "start": piece * max_length, "length": np.diff(cuts)}
+    return {"doc_id": np.repeat(doc_ids, n_pieces), **places, "ids": pack(ids, cuts)}
 
 
 class Encoder:
-    """Encodes UTF-8 texts as packed ids.
+    """Encodes texts as packed ids.
 
-    Where a tokenizer drops white space, a text's ids are those of its words, one after another. Each
-    distinct word is then tokenised once and remembered, which is several times faster.
+    Where a tokenizer marks the ends of words, and ignores white space and case, a text's ids are those of
+    its words, one after another. Each distinct word is then tokenised once and remembered, which is
+    many times faster. Any other tokenizer gets the texts whole.
     """
 
     def __init__(self, tokenizer: Tokenizer):
         tokenizer.no_truncation()
         tokenizer.no_padding()
         self._tokenizer = tokenizer
-        self._known: dict[bytes, bytes] = {}
-        self._divider = next(iter(tokenizer.get_added_tokens_decoder().items()), None)
-        probe = b" It's a\ttest,\r\nof  2\x0b\x0cspaces. "
-        self._by_word = bool(self._divider) and self._whole(probe) == b"".join(self._tokenise(probe.split()))
-
-    def encode(self, texts: list[bytes]) -> list[bytes]:
+        self._known, self._known_ids = pa.array([], pa.string()), pa.array([], pa.binary())
+        self._ends_word = np.zeros(tokenizer.get_vocab_size(), bool)
+        if mark := getattr(tokenizer.model, "end_of_word_suffix", None):
+            self._ends_word[[i for token, i in tokenizer.get_vocab().items() if token.endswith(mark)]] = True
+        probe = pa.array([" It's A\tTest,\r\nof  2\x0b\x0cspaces. "])
+        self._is_by_word = bool(mark) and self._by_word(probe) == self._whole(probe)
+
+    def encode(self, texts: pa.Array) -> pa.Array:
         """The ids of each text."""
-        if not self._by_word:
-            return [self._whole(text) for text in texts]
+        return self._by_word(texts) if self._is_by_word else self._whole(texts)
+
+    def _whole(self, texts: pa.Array) -> pa.Array:
+        encode = partial(self._tokenizer.encode_batch_fast, add_special_tokens=False)
+        encodings = chain.from_iterable(encode(part.to_pylist()) for part in _parts(texts, _TEXTS_PER_CALL))
+        return pa.array([np.array(encoding.ids, ID_TYPE).tobytes() for encoding in encodings], pa.binary())
+
+    def _by_word(self, texts: pa.Array) -> pa.Array:
+        split = pc.ascii_split_whitespace(texts.cast(pa.string()))
+        words = split.values.dictionary_encode()
+        ids = self._of_words(words.dictionary).take(words.indices)
+        return pc.binary_join(pa.ListArray.from_arrays(split.offsets, ids), b"")
+
+    def _of_words(self, words: pa.Array) -> pa.Array:
+        """Most words are a run of letters, in either case and perhaps with a stop or a comma. They share its ids."""
+        has_stop = pc.or_(pc.ends_with(words, "."), pc.ends_with(words, ","))
+        body = pc.if_else(has_stop, pc.utf8_slice_codeunits(words, 0, -1), words)
+        is_letters = pc.utf8_is_alpha(body)
+        letters = pc.if_else(is_letters, pc.ascii_lower(body), None).dictionary_encode()
+        stop = pc.if_else(has_stop, pc.utf8_slice_codeunits(words, -1), "")
+        rest = pc.if_else(is_letters, stop, words).dictionary_encode()
+        first = self._remembered(letters.dictionary).take(letters.indices).fill_null(b"")
+        return pc.binary_join_element_wise(first, self._whole(rest.dictionary).take(rest.indices), b"")
+
+    def _remembered(self, runs: pa.Array) -> pa.Array:
+        """The ids of distinct runs of letters. Only those that are not yet known are tokenised."""
         if len(self._known) > _REMEMBERED_WORDS:
-            self._known.clear()
-        split = [text.split() for text in texts]
-        new = list(set().union(*split).difference(self._known))
-        for at in range(0, len(new), _WORDS_PER_CALL):
-            words = new[at : at + _WORDS_PER_CALL]
-            self._known.update(zip(words, self._tokenise(words)))
-        return [b"".join(map(self._known.__getitem__, words)) for words in split]
-
-    def _whole(self, text: bytes) -> bytes:
-        (encoding,) = self._tokenizer.encode_batch_fast([text.decode(errors="replace")], add_special_tokens=False)
-        return np.asarray(array("I", encoding.ids), "<u4").tobytes()
-
-    def _tokenise(self, words: list[bytes]) -> list[bytes]:
-        """Tokenise words in one call, with a special token between them to show where each one ends."""
-        divider_id, divider = self._divider
-        ids = self._whole(divider.content.encode().join(words))
-        ends = (np.flatnonzero(np.frombuffer(ids, "<u4") == divider_id) * ID_BYTES).tolist()
-        if len(ends) != len(words) - 1:
-            return [self._whole(word) for word in words]
-        return [ids[start + ID_BYTES : end] for start, end in zip([-ID_BYTES, *ends], [*ends, len(ids)])]
+            self._known, self._known_ids = self._known[:0], self._known_ids[:0]
+        # The many known runs probe a table of the few at hand, so no large hash table is ever built.
+        wanted = pc.index_in(self._known, value_set=runs)
+        places = np.full(len(runs), -1)
+        places[wanted.drop_null().to_numpy()] = np.flatnonzero(wanted.is_valid())
+        new = runs.filter(places < 0)
+        places[places < 0] = len(self._known) + np.arange(len(new))
+        self._known = pa.concat_arrays([self._known, new])
+        self._known_ids = pa.concat_arrays([self._known_ids, *map(self._of_letters, _parts(new, _WORDS_PER_CALL))])
+        return self._known_ids.take(places)
+
+    def _of_letters(self, runs: pa.Array) -> pa.Array:
+        """Tokenise many runs of letters as one text, and divide the ids at the tokens that end a word."""
+        ids, _ = unpack(self._whole(pc.binary_join(pa.ListArray.from_arrays([0, len(runs)], runs), " ")), ID_TYPE)
+        ends = np.flatnonzero(self._ends_word[ids]) + 1
+        return pack(ids, np.append(0, ends)) if len(ends) == len(runs) else self._whole(runs)
+
+
+def _parts(values: pa.Array, size: int) -> Iterator[pa.Array]:
+    return (values[at : at + size] for at in range(0, len(values), size))

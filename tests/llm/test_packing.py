@@ -3,6 +3,7 @@ import random
 from collections import defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -16,7 +17,7 @@ from cardsieve.llm.tokenizing import Encoder, token_pieces, tokenizer_path
 from tests.llm.corpora import awkward_texts, documents, with_odd_ids
 from tests.support import dicts, tuples
 
-FRAGMENTS = [" ", "\n", "\x0b", " ", "́", "'s", "'", "ΟΔΟΣ", "İ", "a", "1", ".", "<|", "<|startoftext|>"]
+FRAGMENTS = [*" \n\x0b\xa0\u0301'İa1.,", "'s", "ΟΔΟΣ", "<|", "<|startoftext|>"]
 
 
 @pytest.fixture(scope="module", params=[TOKENIZER, "byte_bpe_50k.json"])
@@ -24,6 +25,11 @@ def tokenizer(request) -> Tokenizer:
     return Tokenizer.from_file(tokenizer_path(request.param))
 
 
+@pytest.fixture(scope="module")
+def encoder(tokenizer) -> Encoder:
+    return Encoder(tokenizer)
+
+
 def fills(placed: list[dict], capacity: int) -> list[int]:
     """The length of every sequence, after checking that it is gapless and fits."""
     ends = defaultdict(int)
@@ -40,9 +46,10 @@ def pieces_of(spark, lengths: list[int]):
 
 @settings(deadline=None)
 @given(st.lists(st.sampled_from(FRAGMENTS) | st.text(max_size=3), max_size=20).map("".join))
-def test_remembering_words_changes_no_id(tokenizer, text):
-    (ids,) = Encoder(tokenizer).encode([text.encode()])
-    assert np.frombuffer(ids, "<u4").tolist() == tokenizer.encode(text, add_special_tokens=False).ids
+def test_tokenising_each_word_once_changes_no_id(tokenizer, encoder, text):
+    for texts in ([text, ""], [""], [text.upper(), text]):
+        found = [np.frombuffer(ids, "<u4").tolist() for ids in encoder.encode(pa.array(texts)).to_pylist()]
+        assert found == [tokenizer.encode(text, add_special_tokens=False).ids for text in texts]
 
 
 def test_an_item_goes_to_the_fullest_bin_with_room():
@@ -54,7 +61,8 @@ def test_every_document_can_be_read_back_from_its_sequences(spark):
     texts = awkward_texts() | {2001: "a " * 511, 2002: "a " * 512}
     pieces = token_pieces(documents(spark, with_odd_ids(texts)), tokenizer_path(TOKENIZER), max_length=512)
     placements = pack_pieces(pieces.drop("ids"), capacity=512)
-    sequences = {row["sequence_id"]: np.frombuffer(row["ids"], "<u4") for row in dicts(assemble_sequences(pieces, placements))}
+    assembled = dicts(assemble_sequences(pieces, placements))
+    sequences = {row["sequence_id"]: np.frombuffer(row["ids"], "<u4") for row in assembled}
     placed, read = sorted(dicts(placements), key=lambda piece: piece["piece"]), defaultdict(list)
     for piece in placed:
         assert piece["start"] == len(read[piece["doc_id"]]) == 512 * piece["piece"]
