@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from cardsieve.operators.running import min_of, running
 from cardsieve.operators.skew import find_hot_groups, salted_join
-from cardsieve.sources.storage import materialize
+from cardsieve.sources.storage import Folder, materialize, scratch_path, write_table
 
 _HOPS_PER_PLAN = 10
 
@@ -17,9 +17,20 @@ def smallest_connected(edges: DataFrame) -> DataFrame:
     MapReduce and Beyond" (2014). The number of edges never grows, and a chain of n nodes takes about
     log n passes. It runs until every component is a star, however long that takes.
     """
-    links = materialize(_downwards(edges))
+    folder = None
+
+    def advance(links: DataFrame) -> DataFrame:
+        """Store the links of the next step, and remove the table of the step before."""
+        nonlocal folder
+        spent, folder = folder, Folder(edges.sparkSession, scratch_path(edges.sparkSession, "links"))
+        stored = write_table(links, folder.path)
+        if spent is not None:
+            spent.remove()
+        return stored
+
+    links = advance(_downwards(edges))
     while not _all_stars(links):
-        links = materialize(_small_star(materialize(_large_star(links))))
+        links = advance(_small_star(advance(_large_star(links))))
     return links.select("node", F.col("other").alias("root"))
 
 
