@@ -135,10 +135,11 @@ class OrderedGroups:
     def _other_pieces(self, rows: DataFrame, measures: dict[str, Measure]) -> DataFrame:
         """For each piece of a hot group, the measures over the other pieces in their frames."""
         position = F.struct(*self._order)
-        totals = (
-            self._cuts.place_hot_rows(rows.where(self._member))
-            .groupBy(*self._keys, PIECE)
-            .agg(*(m.fold_unsorted(m.value, position).alias(f"_total_{name}") for name, m in measures.items()))
+        hot = self._cuts.place_hot_rows(rows.where(self._member))
+        if self._distinct:
+            hot = hot.dropDuplicates([*self._keys, PIECE, *self._order])
+        totals = hot.groupBy(*self._keys, PIECE).agg(
+            *(m.fold_unsorted(m.value, position).alias(f"_total_{name}") for name, m in measures.items())
         )
         group = Window.partitionBy(*self._keys).rowsBetween(*Frame.BEFORE.value)
         earlier, later = group.orderBy(PIECE), group.orderBy(F.desc(PIECE))

@@ -4,9 +4,13 @@ from collections import defaultdict
 import pytest
 from pyspark.sql import functions as F
 
-from cardsieve.operators.running import Frame, max_of, min_of, previous, row_count, running, sum_of
+from cardsieve.operators import skew
+from cardsieve.operators.running import Frame, OrderedGroups, max_of, min_of, previous, row_count, running, sum_of
 from cardsieve.operators.skew import GROUP, PIECE, find_cuts, find_hot_groups, lookup_join
-from tests.support import in_order, session_setting, tuples
+from cardsieve.reports.investigation import accepted_soon_after_flag, spend_in_period
+from cardsieve.reports.tuning import compare_clocks, sweep_velocity
+from cardsieve.sources.tables import read_transactions
+from tests.support import in_order, physical_plan, session_setting, tuples
 
 SCHEMA = "key string, time int, id int, value int, member boolean"
 
@@ -99,6 +103,32 @@ def test_number_of_cuts_follows_the_partitions_and_not_the_rows(spark, tiny_piec
         assert 2 <= find_cuts(third_in_one_group(spark, size), ["key"], ["id"]).most_cuts <= pieces
 
 
+def test_too_many_pieces_are_merged_and_not_given_up(spark, monkeypatch):
+    monkeypatch.setattr(skew, "_sample_if_skewed", lambda rows, keys: rows)
+    rows, budget = third_in_one_group(spark, 30_000), 12 * int(spark.conf.get("spark.sql.shuffle.partitions"))
+    assert budget / 2 <= find_cuts(rows, ["key"], ["id"]).most_cuts <= budget
+    assert budget / 2 <= find_hot_groups(rows, ["key"]).first()["_pieces"] <= budget
+    numbered = running(rows, ["key"], ["id"], number=row_count()).where(F.col("key").isNull())
+    assert numbered.where(F.col("number") == F.col("id") / 3 + 1).count() == 10_000
+
+
+def test_copies_count_once_in_every_piece_of_a_hot_group(spark, tiny_pieces):
+    rows = spark.range(3000).select(F.lit("hot").alias("key"), (F.col("id") % 1000).alias("id"))
+    numbered = OrderedGroups(rows, ["key"], ["id"], distinct=True).running(rows, number=row_count())
+    assert tuples(numbered, "id", "number") == [(i, i + 1) for i in range(1000)]
+
+
+@pytest.mark.parametrize(
+    ("report", "own_shuffles"),
+    [(sweep_velocity, 3), (compare_clocks, 0), (spend_in_period, 0), (accepted_soon_after_flag, 0)],
+)
+def test_chained_steps_do_not_double_the_plan(spark, awkward_data, tiny_pieces, capsys, report, own_shuffles):
+    """A step over hot groups shuffles the rows once and the totals of their pieces twice."""
+    plan = physical_plan(report(read_transactions(spark, awkward_data)), capsys)
+    assert plan.count("FileScan") == 2
+    assert plan.count("Exchange hashpartitioning") == 3 + own_shuffles
+
+
 def test_thousands_of_pieces_stay_in_generated_code(spark, tiny_pieces):
     rows = spark.range(200_000).withColumn("key", F.col("id") * 0)
     with session_setting(spark, "spark.sql.shuffle.partitions", "2000"):
