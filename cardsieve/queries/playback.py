@@ -3,6 +3,7 @@
 from collections.abc import Callable, Sequence
 from contextlib import ExitStack
 from datetime import timedelta
+from itertools import batched
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
@@ -14,6 +15,9 @@ from cardsieve.streaming.runner import Run
 
 Job = Callable[[], StreamingQuery]
 
+# Spark lists all delivered files for every batch, and they can be cleared away only while the job is stopped.
+_DELIVERIES_PER_START = 100
+
 
 def new_run(spark: SparkSession) -> Run:
     """A run with a checkpoint of its own, which handles what is there and stops."""
@@ -32,16 +36,20 @@ def new_log(spark: SparkSession, purpose: str = "output") -> BatchLog:
 
 def feed(replays: Sequence[Replay], jobs: Sequence[Job], deliveries: range) -> None:
     """Start jobs that have a `waiting_run`, let them handle the deliveries one at a time, and stop them."""
-    with ExitStack() as running:
-        queries = []
-        for start in jobs if deliveries else ():
-            queries.append(start())
-            running.callback(queries[-1].stop)
-        for number in deliveries:
-            for replay in replays:
-                replay.deliver(number)
-            for query in queries:
-                query.processAllAvailable()
+    for stint in batched(deliveries, _DELIVERIES_PER_START):
+        with ExitStack() as running:
+            queries = []
+            for start in jobs:
+                queries.append(start())
+                running.callback(queries[-1].stop)
+            for number in stint:
+                for replay in replays:
+                    replay.deliver(number)
+                for query in queries:
+                    query.processAllAvailable()
+        for replay in replays:
+            # A job that resumes looks at its last batch again.
+            replay.discard(stint[:-1])
 
 
 def feed_all(replays: Sequence[Replay], jobs: Sequence[Job]) -> None:

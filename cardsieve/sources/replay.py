@@ -45,15 +45,17 @@ class Replay:
         _in_deliveries(table, clock, boundaries).write.partitionBy("delivery").parquet(self._waiting.path)
 
     def deliver(self, number: int) -> None:
-        """Make the next delivery visible to the stream. The job must have finished all earlier ones."""
+        """Make the next delivery visible to the stream."""
         rows = self._waiting / f"delivery={number}"
         if rows.exists():
             rows.publish_as(self._inbox.batch(str(number)))
         else:
             self._inbox.append(self._table.limit(0), str(number))
-        if self._owns_inbox and number >= 2:
-            # Spark lists the whole inbox for every batch, and a restart looks at the last batch only.
-            self._inbox.batch(str(number - 2)).remove()
+
+    def discard(self, deliveries: Sequence[int]) -> None:
+        """Remove the copies of finished deliveries, unless they went `into` a log. No job may be running."""
+        for number in deliveries if self._owns_inbox else ():
+            self._inbox.batch(str(number)).remove()
 
 
 def _in_deliveries(table: DataFrame, clock: str, boundaries: Sequence[int]) -> DataFrame:
