@@ -113,7 +113,14 @@ def _nested(*names: str) -> str:
 
 def decoded(table: str = "txn_records") -> str:
     """The tables `decoded`, all records with their `flaw` in decoding and their `cause`, and `usable`."""
+    text_field = '"(?:creditCardId|itemPurchased|zipCode|countryOfTransaction|storeId)"'
+    # DuckDB would respell a number in a text field, and takes the first of a repeated name.
+    as_written = f"""regexp_replace(doc, '({text_field}\\s*:\\s*)(-?[0-9][0-9.eE+-]*)', '\\1"\\2"', 'g')"""
     return f"""{objects(table)},
+reversed AS (
+    SELECT * REPLACE ('{{' || array_to_string(list_reverse(list_transform(
+        json_keys(doc), lambda name, i: to_json(name) || ':' || json_extract(doc, '$.*')[i])), ',') || '}}' AS doc)
+    FROM (SELECT * REPLACE ({as_written} AS doc) FROM objects)),
 members AS (
     SELECT *, doc->>'creditCardId' AS card_id, doc->>'itemPurchased' AS item, doc->>'zipCode' AS zip_code,
         doc->>'countryOfTransaction' AS country, doc->>'storeId' AS store_id,
@@ -121,7 +128,7 @@ members AS (
         coalesce({_integer("purchaseDate", "BIGINT")},
             CASE WHEN regexp_full_match(doc->>'purchaseDate', '[0-9-]{{10}}T[0-9:.]+(Z|[+-][0-9]{{2}}:?[0-9]{{2}})')
             THEN floor(epoch_us(TRY_CAST(doc->>'purchaseDate' AS TIMESTAMPTZ)) / 1000)::BIGINT END) AS any_ms
-    FROM objects),
+    FROM reversed),
 typed AS (
     SELECT *, coalesce(price, 0) AS amount,
         CASE WHEN any_ms BETWEEN -62135596800000 AND 253402300799999 THEN any_ms END AS purchase_ms,
