@@ -30,34 +30,33 @@ class SubsequenceKernel:
         # Pairs that no landmark has share one last column, which stays empty in the basis.
         self._column = np.full((len(self._alphabet) + 1) ** 2, len(pairs))
         self._column[pairs] = np.arange(len(pairs))
-        self._basis = np.zeros((len(pairs) + 1, len(landmarks)), np.float32)
+        self._basis = np.zeros((len(pairs) + 1, len(landmarks)))
         for which, chars in groups:
             columns, features = self._features(chars)
             self._basis[np.ix_(columns, which)] = features.T
 
     def matrix(self, words: Sequence[str]) -> np.ndarray:
         """One row per word, with its likeness to each landmark."""
-        result = np.zeros((len(words), len(self.landmarks)), np.float32)
+        result = np.zeros((len(words), len(self.landmarks)))
         for which, values in self._rows(words):
             result[which] = values
         return result
 
     def weighted_sums(self, words: Sequence[str], weights: np.ndarray) -> np.ndarray:
         """`matrix(words) @ weights`, without ever holding the matrix."""
-        result, weights = np.zeros(len(words)), weights.astype(np.float32)
+        result = np.zeros(len(words))
         for which, values in self._rows(words):
             result[which] = values @ weights
         return result
 
     def pooled(self, words: Sequence[str], values: np.ndarray) -> np.ndarray:
         """`values @ matrix(words)`, without ever holding the matrix."""
-        return sum(values[:, which].astype(np.float32) @ rows for which, rows in self._rows(words))
+        return sum(values[:, which] @ rows for which, rows in self._rows(words))
 
     def _rows(self, words: Sequence[str]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         for which, chars in _by_length(words):
             columns, features = self._features(chars)
-            # The floor keeps the powers clear of subnormal numbers, which are slow.
-            cosines = np.maximum(features @ self._basis[columns], np.float32(1e-20 ** (1 / self._degree)))
+            cosines = features @ self._basis[columns]
             values = cosines.copy()
             for bit in bin(self._degree)[3:]:
                 values *= values
@@ -79,12 +78,12 @@ class SubsequenceKernel:
         is_used = np.bincount(own.ravel(), minlength=len(self._basis)) > 0
         (n_words, length), width = chars.shape, np.count_nonzero(is_used)
         first, second = np.triu_indices(length, 1)
-        weights = np.zeros((length, length), np.float32)
+        weights = np.zeros((length, length))
         weights[first, second] = self._decay ** (second - first - 1)
-        same = (chars[:, :, None] == chars[:, None, :]).astype(np.float32)
+        same = (chars[:, :, None] == chars[:, None, :]).astype(float)
         norms = np.sqrt(np.einsum("nij,nij->n", same, weights @ same @ weights.T))
         cells = (np.cumsum(is_used) - 1)[own] + width * np.arange(n_words)[:, None]
-        features = np.zeros(n_words * width, np.float32)
+        features = np.zeros(n_words * width)
         np.add.at(features, cells.ravel(), (weights[first, second] / norms[:, None]).ravel())
         return np.flatnonzero(is_used), features.reshape(n_words, width)
 

@@ -84,6 +84,11 @@ def test_disguised_insults_are_recognised(model, disguised):
     assert model.scores([text_with(1, disguised).encode()])[0] >= 0.7
 
 
+def test_a_score_does_not_depend_on_the_other_texts(model):
+    texts = [text.encode() for text in labelled(range(1000, 1200)).values()]
+    assert model.scores(texts)[:20] == pytest.approx([model.scores([text])[0] for text in texts[:20]], abs=1e-12)
+
+
 def test_every_row_is_scored_by_its_whole_text(spark, model):
     long = text_with(0, [], 20_000)
     rows = [(1, long), (2, f"{long} {' '.join(INSULTS * 2)}"), (None, "you"), *((3, text) for text in ODD_TEXTS)]
