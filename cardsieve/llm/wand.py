@@ -15,16 +15,20 @@ a bound is never below a score, and equal documents tie exactly in whichever sha
 from dataclasses import dataclass
 
 import numpy as np
+import pyarrow as pa
 
 from cardsieve.llm.arrays import bounds_of, owners, ranges, run_bounds
+from cardsieve.llm.exchange import pack, unpack
 from cardsieve.llm.words import plain, word_hashes
 
-MAX_DOCUMENTS = 1 << 16
+_SLOT_BITS = 16
+MAX_DOCUMENTS = 1 << _SLOT_BITS
 
 _BLOCK = 128
 _GRID = 2.0**18
-_COMMON_ONE_IN = 20
-_ACCUMULATORS = 1 << 22
+_COMMON_ONE_IN = 12
+_ACCUMULATORS = 1 << 21
+_QUERIES_PER_COPY = 16
 
 
 @dataclass(frozen=True)
@@ -121,22 +125,24 @@ class Searcher:
         sizes = queries.sizes[theirs]
         asker = queries.slots[ranges(bounds_of(queries.sizes)[theirs], sizes)]
         order = np.argsort(asker, kind="stable")
-        asker, terms, weights = asker[order].astype(int), np.repeat(ours, sizes)[order], weights[theirs].repeat(sizes)[order]
+        asker, terms = asker[order].astype(int), np.repeat(ours, sizes)[order]
+        weights = np.bincount(ours, weights[theirs], len(self._index.terms))
+        gains = (self._impacts * np.repeat(weights * _GRID**2, self._index.sizes)).astype(np.int64)
+        postings = pack(gains << _SLOT_BITS | self._index.slots, self._starts)
+        del gains, order
         step, results = max(1, _ACCUMULATORS // max(self._width, self._blocks.shape[1])), []
         for first in range(0, len(queries.doc_ids), step):
             part = slice(*np.searchsorted(asker, [first, first + step]))
-            n_queries = min(step, len(queries.doc_ids) - first)
-            results.append(self._search(n_queries, asker[part] - first, terms[part], weights[part], k))
+            common = np.zeros((min(step, len(queries.doc_ids) - first), self._blocks.shape[1]))
+            query, term, is_rare = asker[part] - first, terms[part], self._column[terms[part]] < 0
+            common[query[~is_rare], self._column[term[~is_rare]]] = weights[term[~is_rare]]
+            rare = self._rare_scores(len(common), query[is_rare], term[is_rare], postings)
+            results.append(self._search(common, rare, k))
         return tuple(np.concatenate(column) for column in zip(*results))
 
-    def _search(
-        self, n_queries: int, asker: np.ndarray, terms: np.ndarray, weights: np.ndarray, k: int
-    ) -> tuple[np.ndarray, np.ndarray]:
-        column = self._column[terms]
-        is_rare = column < 0
-        common = np.zeros((n_queries, self._blocks.shape[1]))
-        common[asker[~is_rare], column[~is_rare]] = weights[~is_rare]
-        rare = self._rare_scores(n_queries, asker[is_rare], terms[is_rare], weights[is_rare])
+    def _search(self, common: np.ndarray, rare: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
+        """Visit the blocks, given each query's weights for the common terms and its scores from the rare ones."""
+        n_queries = len(common)
         best_rare = rare.max(axis=2)
         bounds = best_rare + common @ self._block_max
         # Rare terms alone show that k documents reach some score, which is a first threshold.
@@ -154,19 +160,25 @@ class Searcher:
                 threshold[changed] = np.maximum(threshold[changed], scores[changed, -1])
         return scores, doc_ids
 
-    def _rare_scores(self, n_queries: int, asker: np.ndarray, terms: np.ndarray, weights: np.ndarray) -> np.ndarray:
-        """What the rare terms add, by query, block and place in the block."""
+    def _rare_scores(self, n_queries: int, asker: np.ndarray, terms: np.ndarray, postings: pa.Array) -> np.ndarray:
+        """What the rare terms add, by query, block and place in the block.
+
+        A posting is one integer of its gain and its slot, so that a term's list can be copied whole.
+        """
         scores = np.empty((n_queries, self._width))
-        starts, sizes = self._starts[terms], self._index.sizes[terms]
         bounds = np.searchsorted(asker, np.arange(n_queries + 1))
-        for query, own in enumerate(map(slice, bounds[:-1], bounds[1:])):
-            postings = ranges(starts[own], sizes[own])
-            gains = self._impacts[postings] * np.repeat(weights[own], sizes[own])
-            scores[query] = np.bincount(self._index.slots[postings], gains, self._width)
+        for first in range(0, n_queries, _QUERIES_PER_COPY):
+            own = bounds[first : first + _QUERIES_PER_COPY + 1]
+            copied, lists = unpack(postings.take(terms[own[0] : own[-1]]), np.int64)
+            for query, part in enumerate(np.split(copied, lists[own[1:-1] - own[0]]), first):
+                sums = np.bincount(part & MAX_DOCUMENTS - 1, part >> _SLOT_BITS, self._width)
+                np.multiply(sums, _GRID**-2, out=scores[query])
         return scores.reshape(n_queries, -1, _BLOCK)
 
 
-def _admit(scores: np.ndarray, doc_ids: np.ndarray, asker: np.ndarray, found: np.ndarray, ids: np.ndarray) -> np.ndarray:
+def _admit(
+    scores: np.ndarray, doc_ids: np.ndarray, asker: np.ndarray, found: np.ndarray, ids: np.ndarray
+) -> np.ndarray:
     """Merge hits, given in the order of their queries, into the best so far. Returns those queries."""
     bounds, k = run_bounds(asker), scores.shape[1]
     changed = asker[bounds[:-1]]
