@@ -6,7 +6,7 @@ replies with the totals alone, in the order in which it was asked. However commo
 hears of it only once per block.
 """
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -14,11 +14,16 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cardsieve.llm.arrays import run_bounds
+from cardsieve.llm.arrays import bounds_of, run_bounds
 from cardsieve.llm.exchange import Batches, Columns, map_columns, pack, shard_of, unpack
 
 BLOCK_BYTES = 4 << 20
 
+# A total travels as one byte. This value says that it is too large, and follows in full in a second list.
+_LARGE = 255
+
+Totals = list[dict] | None
+
 
 def slices(batches: Batches, max_bytes: int, column: str = "text") -> Batches:
     """Cut batches so that the values of `column` in a slice, but for its last, fill less than `max_bytes`."""
@@ -29,6 +34,19 @@ def slices(batches: Batches, max_bytes: int, column: str = "text") -> Batches:
             yield batch.slice(start, end - start)
 
 
+def filled(items: Iterable, size: Callable[..., int], enough: int) -> Iterator[list]:
+    """Consecutive lists of items, each ended as soon as its sizes add up to `enough`."""
+    group, total = [], 0
+    for item in items:
+        group.append(item)
+        total += size(item)
+        if total >= enough:
+            yield group
+            group, total = [], 0
+    if group:
+        yield group
+
+
 def freeze(rows: pa.RecordBatch) -> bytes:
     """Compress rows into the payload of a block."""
     sink = pa.BufferOutputStream()
@@ -107,15 +125,23 @@ def corpus_counts(
             received.clear()
             keys, bounds = unpack(questions["keys"], key_type)
             which = np.unique_inverse(keys).inverse_indices
-            totals = np.bincount(which, unpack(questions["counts"], np.uint32)[0]).astype(np.int64)
-            yield {"block": questions["block"], "shard": questions["shard"], "totals": pack(totals[which], bounds)}
+            totals = np.bincount(which, unpack(questions["counts"], np.uint32)[0]).astype(np.int64)[which]
+            yield {
+                "block": questions["block"],
+                "shard": questions["shard"],
+                "small": pack(np.minimum(totals, _LARGE).astype(np.uint8), bounds),
+                "large": pack(totals[totals >= _LARGE], bounds_of(totals >= _LARGE)[bounds]),
+            }
 
     asked = map_blocks(blocks, ask, "shard int, keys binary, counts binary").repartitionById(shards, "shard")
-    answers = map_columns(asked, answer, "block long, shard int, totals binary")
-    by_shard = F.sort_array(F.collect_list(F.struct("shard", "totals")))
-    return answers.groupBy("block").agg(by_shard.totals.alias("totals"))
+    answers = map_columns(asked, answer, "block long, shard int, small binary, large binary")
+    by_shard = F.sort_array(F.collect_list(F.struct("shard", "small", "large")))
+    return answers.groupBy("block").agg(by_shard.alias("totals"))
 
 
-def read_totals(totals: list[bytes] | None) -> np.ndarray:
+def read_totals(replies: Totals) -> np.ndarray:
     """A block's totals from `corpus_counts`, in the order of its keys."""
-    return np.frombuffer(b"".join(totals or ()), np.int64)
+    small, large = (b"".join(reply[size] for reply in replies or ()) for size in ("small", "large"))
+    totals = np.frombuffer(small, np.uint8).astype(np.int64)
+    totals[totals == _LARGE] = np.frombuffer(large, np.int64)
+    return totals

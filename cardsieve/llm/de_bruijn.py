@@ -26,7 +26,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cardsieve.llm.arrays import opens_run, run_bounds
-from cardsieve.llm.blocks import BLOCK_BYTES, corpus_counts, freeze, map_blocks, read_totals, slices, to_blocks
+from cardsieve.llm.blocks import BLOCK_BYTES, Totals, corpus_counts, freeze, map_blocks, read_totals, slices, to_blocks
 from cardsieve.llm.corpus import Corpus
 from cardsieve.llm.exchange import Batches, Columns, map_columns
 from cardsieve.llm.scratch import Scratch, stored
@@ -126,7 +126,7 @@ def _sift(corpus: Corpus, window: int, scratch: Scratch) -> DataFrame:
         return scratch.table(map_blocks(counted, partial(_passages, window), "payload binary"))
 
 
-def _passages(window: int, rows: pa.RecordBatch, totals: list[bytes]) -> Columns:
+def _passages(window: int, rows: pa.RecordBatch, totals: Totals) -> Columns:
     seeds = _Seeds.of(rows, window)
     is_repeated = read_totals(totals)[np.unique(seeds.hashes, return_inverse=True)[1]] > 1
     kept = seeds.starts[is_repeated[seeds.chosen]]

@@ -25,7 +25,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cardsieve.llm.arrays import bounds_of, opens_run
-from cardsieve.llm.blocks import corpus_counts, map_blocks, read_totals, to_blocks
+from cardsieve.llm.blocks import Totals, corpus_counts, map_blocks, read_totals, to_blocks
 from cardsieve.llm.corpus import Corpus
 from cardsieve.llm.exchange import Columns
 from cardsieve.llm.scratch import Scratch, stored
@@ -79,11 +79,8 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = 5, threshold: fl
     with Scratch(docs.sparkSession) as scratch:
         sets = _ordered_sets(Corpus.of(docs), shingle_words, limit, scratch)
         members = scratch.table(_with_representatives(sets))
-        is_representative = F.col("doc_id") == F.col("representative")
-        joinable = scratch.table(
-            sets.where(F.size("prefix") > 0).join(members.where(is_representative), "doc_id", "left_semi")
-        )
-        roots = _components(joinable, limit, scratch).withColumnRenamed("node", "representative")
+        copies = members.where(F.col("doc_id") != F.col("representative"))
+        roots = _components(sets.where(F.size("prefix") > 0), copies, limit, scratch).toDF("representative", "root")
         placed = lookup_join(members, roots, ["representative"], spread="doc_id", how="left")
         component = F.coalesce("root", "representative").alias("component_id")
         return stored(placed.select("doc_id", F.col("size").alias("n_shingles"), component))
@@ -131,7 +128,7 @@ def _ordered_sets(corpus: Corpus, shingle_words: int, limit: _Threshold, scratch
         return scratch.table(map_blocks(counted, partial(_order_sets, shingle_words, limit), schema))
 
 
-def _order_sets(shingle_words: int, limit: _Threshold, rows: pa.RecordBatch, totals: list[bytes] | None) -> Columns:
+def _order_sets(shingle_words: int, limit: _Threshold, rows: pa.RecordBatch, totals: Totals) -> Columns:
     sets = _shingle_sets(rows, shingle_words)
     sizes = [len(shingles) for shingles in sets]
     frequencies = read_totals(totals)[np.unique(np.concatenate(sets), return_inverse=True)[1]]
@@ -164,9 +161,9 @@ def _with_representatives(sets: DataFrame) -> DataFrame:
     return members.select("doc_id", "size", F.coalesce("first", "doc_id").alias("representative"))
 
 
-def _components(sets: DataFrame, limit: _Threshold, scratch: Scratch) -> DataFrame:
-    """The `root` of every `node` that is not the smallest of its group."""
-    postings = scratch.table(_viable_postings(sets, limit))
+def _components(sets: DataFrame, copies: DataFrame, limit: _Threshold, scratch: Scratch) -> DataFrame:
+    """Each `node` with its `root`, for the sets that are neither among the `copies` nor the smallest of their group."""
+    postings = scratch.table(_viable_postings(sets.join(copies, "doc_id", "left_anti"), limit))
     tried = scratch.table(_pairs_with_pivots(postings, limit))
     first_links = scratch.table(_verified(tried, sets, limit))
     roots = smallest_connected(first_links)

@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cardsieve.llm.arrays import owners
-from cardsieve.llm.blocks import corpus_counts, map_blocks, read_totals, to_blocks
+from cardsieve.llm.blocks import Totals, corpus_counts, map_blocks, read_totals, to_blocks
 from cardsieve.llm.corpus import Corpus
 from cardsieve.llm.exchange import Columns
 from cardsieve.llm.scratch import Scratch, stored
@@ -99,7 +99,7 @@ class _Tokens:
         shifted[self.bounds[:-1]] = at_start
         return shifted
 
-    def counts(self, totals: list[list[bytes]]) -> list[np.ndarray]:
+    def counts(self, totals: list[Totals]) -> list[np.ndarray]:
         """For each order, the training count of the n-gram that ends at each token."""
         return [read_totals(t)[np.unique(keys, return_inverse=True)[1]] for keys, t in zip(self.ngrams, totals)]
 
@@ -148,7 +148,7 @@ def _learn_mixture(counted: DataFrame, order: int, n_documents: int, scratch: Sc
     return Mixture(weights, n_documents, n_tokens, n_types)
 
 
-def _deleted_events(n_documents: int, rows: pa.RecordBatch, totals: list[list[bytes]]) -> Columns:
+def _deleted_events(n_documents: int, rows: pa.RecordBatch, totals: list[Totals]) -> Columns:
     """The training tokens as the other documents predict them, summed over cells of similar estimates."""
     tokens = _Tokens(rows, len(totals))
     counts = tokens.counts(totals)
@@ -194,7 +194,7 @@ def fit_weights(buckets: np.ndarray, estimates: np.ndarray, repeats: np.ndarray,
             return weights
 
 
-def _scores(mixture: Mixture, rows: pa.RecordBatch, totals: list[list[bytes]]) -> Columns:
+def _scores(mixture: Mixture, rows: pa.RecordBatch, totals: list[Totals]) -> Columns:
     tokens = _Tokens(rows, len(totals))
     counts = tokens.counts(totals)
     bucket, higher = tokens.estimates(counts, mixture.n_documents)
