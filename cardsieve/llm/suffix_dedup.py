@@ -14,7 +14,7 @@ Copies meet in a batch's own array first, and a batch sends a shard at most two
 neither a text nor a line that a third of the corpus shares can overload a shard.
 """
 
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Iterator
 from functools import partial
 
 import numpy as np
@@ -22,10 +22,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cardsieve.llm.arrays import bounds_of, merge_spans, opens_run, ranges, run_bounds
-from cardsieve.llm.blocks import BLOCK_BYTES, slices
+from cardsieve.llm.blocks import BLOCK_BYTES, filled, slices
 from cardsieve.llm.corpus import Corpus
 from cardsieve.llm.exchange import Batches, Columns, deal, dealt_schema, gather, map_columns, shard_of
-from cardsieve.llm.scratch import stored
+from cardsieve.llm.scratch import Scratch, stored
 from cardsieve.llm.spans import SPANS, as_list, gaps, merged_spans, with_spans
 from cardsieve.llm.suffix_index import SuffixIndexFamily, entry_type, rank_by_head, suffix_array, suffix_keys
 from cardsieve.llm.words import minimizers, scramble
@@ -66,12 +66,15 @@ def remove_repeated_bytes(docs: DataFrame, window: int = 100) -> DataFrame:
 def repeated_spans(corpus: Corpus, window: int) -> DataFrame:
     """Spans that together cover all repeated windows: `doc_id`, and the byte positions `start` and `end`."""
     depth = max(_DENSE_DEPTH, min(_SPARSE_DEPTH, window // 3 // 8 * 8))
-    sparse = _Pass(window, depth, corpus.shards, sparse=True)
-    stretches = stored(sparse.scan(corpus.texts, _whole_texts))
-    ragged = stretches.where(F.col("kind") == _RAGGED)
-    n_suffixes = ragged.agg(F.sum(F.col("end") - F.col("start"))).first()[0] or 0
-    dense = _Pass(window, _DENSE_DEPTH, max(corpus.shards, n_suffixes // _SHARD_ENTRIES), sparse=False)
-    windows = stored(dense.scan(with_spans(corpus.texts, ragged, "inner"), partial(_ragged_texts, window)))
+    # What a batch settles by itself depends on its members, so a task that is run again must form the same batches.
+    whole_texts = corpus.texts.sortWithinPartitions("doc_id").withColumn("start", F.lit(0))
+    stretches = stored(_Pass(window, depth, corpus.shards, sparse=True).scan(whole_texts))
+    with Scratch(corpus.texts.sparkSession) as scratch:
+        marked = with_spans(corpus.texts, stretches.where(F.col("kind") == _RAGGED), "inner")
+        ragged = scratch.table(map_columns(marked, partial(_excerpts, window), "doc_id long, start long, text binary"))
+        n_suffixes = ragged.agg(F.sum(F.length("text") - window + 1)).first()[0] or 0
+        shards = max(corpus.shards, n_suffixes // _SHARD_ENTRIES)
+        windows = stored(_Pass(window, _DENSE_DEPTH, shards, sparse=False).scan(ragged))
     repeated = stretches.unionByName(windows).where(F.col("kind") == _REPEATED)
     return repeated.select("doc_id", "start", (F.col("end") + window - 1).alias("end"))
 
@@ -83,16 +86,18 @@ class _Pass:
         self._window, self._depth, self._shards, self._sparse = window, depth, shards, sparse
         self._dtype = entry_type(depth)
 
-    def scan(self, rows: DataFrame, excerpts: Callable[[Batches], Iterator[Excerpt]]) -> DataFrame:
-        """Runs of windows, by the positions at which they begin: `kind`, `doc_id`, `start` and `end`."""
-        schema = f"kind int, {dealt_schema(self._dtype)}"
-        dealt = map_columns(rows, lambda batches: self._send(excerpts(batches)), schema)
+    def scan(self, excerpts: DataFrame) -> DataFrame:
+        """Judge the windows of excerpts, each a `doc_id`, a `start` and a `text`.
+
+        Returns runs of windows, by the positions at which they begin: `kind`, `doc_id`, `start` and `end`.
+        """
+        dealt = map_columns(excerpts, self._send, f"kind int, {dealt_schema(self._dtype)}")
         arrived = dealt.repartitionById(self._shards, "shard")
         return map_columns(arrived, self._receive, "kind int, doc_id long, start int, end int")
 
-    def _send(self, excerpts: Iterator[Excerpt]) -> Iterator[Columns]:
-        segments = _filled(_segments(excerpts, self._window), lambda segment: len(segment[2]), _SEGMENT_WINDOWS)
-        for parts in _filled(map(self._entries, segments), len, _BATCH_ENTRIES):
+    def _send(self, batches: Batches) -> Iterator[Columns]:
+        segments = filled(_segments(batches, self._window), lambda segment: len(segment[2]), _SEGMENT_WINDOWS)
+        for parts in filled(map(self._entries, segments), len, _BATCH_ENTRIES):
             array, later = suffix_array(np.concatenate(parts))
             yield self._settled(_REPEATED, later)
             if self._sparse:
@@ -149,37 +154,24 @@ class _Pass:
             yield _of_kind(_RAGGED, _runs(array.compress(rank_by_head(array)[1] > 1)))
 
 
-def _whole_texts(batches: Batches) -> Iterator[Excerpt]:
-    for batch in batches:
-        for doc_id, text in zip(batch["doc_id"].to_pylist(), batch["text"]):
-            yield doc_id, 0, text.as_py()
-
-
-def _ragged_texts(window: int, batches: Batches) -> Iterator[Excerpt]:
-    for batch in batches:
-        for (doc_id, _, text), spans in zip(_whole_texts([batch]), merged_spans(batch["spans"])):
-            for start, end in as_list(*spans):
-                yield doc_id, start, text[start : end + window - 1]
+def _excerpts(window: int, batches: Batches) -> Iterator[Columns]:
+    """The bytes under each document's runs of windows."""
+    for batch in slices(batches, BLOCK_BYTES):
+        documents = zip(batch["doc_id"].to_pylist(), batch["text"].to_pylist(), merged_spans(batch["spans"]))
+        rows = [
+            (doc_id, start, text[start : end + window - 1])
+            for doc_id, text, runs in documents
+            for start, end in as_list(*runs)
+        ]
+        yield dict(zip(("doc_id", "start", "text"), zip(*rows)))
 
 
-def _segments(excerpts: Iterator[Excerpt], window: int) -> Iterator[Excerpt]:
+def _segments(batches: Batches, window: int) -> Iterator[Excerpt]:
     """Cut excerpts into overlapping parts of bounded length, so that each window lies in exactly one."""
-    for doc_id, offset, text in excerpts:
-        for start in range(0, len(text) - window + 1, _SEGMENT_WINDOWS):
-            yield doc_id, offset + start, text[start : start + _SEGMENT_WINDOWS + window - 1]
-
-
-def _filled(items: Iterable, size: Callable[..., int], enough: int) -> Iterator[list]:
-    """Consecutive lists of items, each ended as soon as its sizes add up to `enough`."""
-    group, total = [], 0
-    for item in items:
-        group.append(item)
-        total += size(item)
-        if total >= enough:
-            yield group
-            group, total = [], 0
-    if group:
-        yield group
+    for batch in slices(batches, BLOCK_BYTES):
+        for doc_id, offset, text in zip(*(batch[name].to_pylist() for name in ("doc_id", "start", "text"))):
+            for start in range(0, len(text) - window + 1, _SEGMENT_WINDOWS):
+                yield doc_id, offset + start, text[start : start + _SEGMENT_WINDOWS + window - 1]
 
 
 def _runs(entries: np.ndarray) -> dict[str, np.ndarray]:
