@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cardsieve.llm.arrays import bounds_of
-from cardsieve.llm.blocks import slices
+from cardsieve.llm.blocks import filled, slices
 from cardsieve.llm.corpus import Corpus
 from cardsieve.llm.exchange import Batches, Columns, map_columns
 from cardsieve.llm.scratch import stored
@@ -93,7 +93,8 @@ def _indexed(texts: DataFrame, max_bytes: int) -> DataFrame:
     """A stored table with one inverted index per row, each with a unique `number`."""
 
     def build(batches: Batches) -> Iterator[Columns]:
-        for batch in slices(batches, max_bytes):
+        parts = filled(slices(batches, max_bytes // 8 + 1), lambda part: part["text"].nbytes, max_bytes)
+        for batch in map(pa.concat_batches, parts):
             for first in range(0, batch.num_rows, MAX_DOCUMENTS):
                 rows = batch.slice(first, MAX_DOCUMENTS)
                 index = InvertedIndex.of(rows["doc_id"].to_numpy(), rows["text"].to_pylist())

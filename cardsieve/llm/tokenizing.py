@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from cardsieve.llm.arrays import bounds_of, ranges
+from cardsieve.llm.arrays import ranges
 from cardsieve.llm.blocks import slices
 from cardsieve.llm.corpus import Corpus
 from cardsieve.llm.exchange import Batches, Columns, map_columns, pack, unpack
