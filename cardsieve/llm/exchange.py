@@ -26,10 +26,17 @@ def map_columns(rows: DataFrame, work: Callable[[Batches], Iterator[Columns]], s
     def convert(batches: Batches) -> Batches:
         for columns in work(batch for batch in batches if batch.num_rows):
             yield pa.RecordBatch.from_pydict(columns, arrow_schema)
+        release_memory()
 
     return rows.mapInArrow(convert, fields)
 
 
+def release_memory() -> None:
+    """Hand freed memory back to the system. A worker lives on, and would keep the peak of every kind of task it ran."""
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
+
+
 def pack(values: np.ndarray, bounds: np.ndarray) -> pa.Array:
     """One binary cell for each stretch of `values`."""
     offsets = pa.array(bounds * values.itemsize, pa.int32()).buffers()[1]

@@ -9,6 +9,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 from cardsieve.llm.arrays import bounds_of, ranges
+from cardsieve.llm.exchange import release_memory
 
 _MAX_WORD_LETTERS = 32
 _MAX_SENTENCE_WORDS = 24
@@ -39,7 +40,12 @@ class Sentences:
     @classmethod
     def of(cls, texts: Iterable[bytes]) -> "Sentences":
         """Cut UTF-8 texts into sentences. Each distinct spelling is normalised only once."""
-        split = pc.ascii_split_whitespace(pa.array(map(_closed_up, texts), pa.string()))
+        sentences = cls._of_split(pc.ascii_split_whitespace(pa.array(map(_closed_up, texts), pa.string())))
+        release_memory()
+        return sentences
+
+    @classmethod
+    def _of_split(cls, split: pa.ListArray) -> "Sentences":
         spellings = split.values.dictionary_encode()
         vocabulary, normal = _normalised(spellings.dictionary)
         spelt = normal.take(spellings.indices)

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from cardsieve.llm.blocks import slices
 from cardsieve.llm.corpus import utf8
+from cardsieve.llm.exchange import release_memory
 from cardsieve.llm.sampling import bounded_sample
 from cardsieve.llm.toxicity_model import ToxicityModel
 
@@ -53,7 +54,9 @@ def toxicity(model: ToxicityModel) -> Column:
     @F.arrow_udf("double")
     def score(texts: pa.Array) -> pa.Array:
         parts = slices([pa.record_batch({"text": texts})], _SLICE_BYTES)
-        return pa.array(np.concatenate([[], *(model.scores(text.as_py() for text in part["text"]) for part in parts)]))
+        scores = [model.scores(text.as_py() for text in part["text"]) for part in parts]
+        release_memory()
+        return pa.array(np.concatenate([[], *scores]))
 
     return score(utf8())
 

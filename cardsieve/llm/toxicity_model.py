@@ -18,7 +18,7 @@ from cardsieve.llm.arrays import bounds_of, opens_run, ranges
 from cardsieve.llm.sentences import Sentences
 from cardsieve.llm.string_kernel import SubsequenceKernel
 
-_SENTENCES_PER_STEP = 2048
+_SENTENCES_PER_STEP = 512
 _SUSPECT_ODDS = 12.0
 
 
@@ -69,9 +69,9 @@ class ToxicityModel:
         confusable[suspects] = 0
         lookalikes = np.argsort(-confusable, kind="stable")[: min(landmarks - len(spelt), np.count_nonzero(confusable))]
         kernel = SubsequenceKernel(spelt + [sentences.vocabulary[word] for word in lookalikes])
-        features, labels = _labelled_sentences(sentences, is_toxic, suspects, likeness, kernel, max_sentences)
+        chosen, labels = _labelled_sentences(sentences, is_toxic, suspects, likeness, max_sentences)
         whitening = _inverse_root(kernel.matrix(kernel.landmarks))
-        weights, bias = fit_svm(features @ whitening.astype(np.float32), labels, cost)
+        weights, bias = fit_svm(_coordinates(sentences, chosen, kernel, whitening), labels, cost)
         uncalibrated = cls(kernel, whitening @ weights, bias, np.zeros(3))
         importance = np.where(is_toxic, toxic_share / len(toxic), (1 - toxic_share) / len(clean)) * len(is_toxic)
         calibration = _fit_logistic(uncalibrated._evidence(sentences), is_toxic, importance)
@@ -96,8 +96,9 @@ def _suspects(sentences: Sentences, is_toxic: np.ndarray, most: int) -> tuple[np
     if the words like it favour them too. Any other stays only if it is needed for texts without a certain one.
     """
     size = len(sentences.vocabulary)
-    pairs = np.sort(np.repeat(sentences.text, np.diff(sentences.bounds)) * size + sentences.words)
-    text, word = np.divmod(pairs[opens_run(pairs)], max(size, 1))
+    text_starts = sentences.bounds[np.searchsorted(sentences.text, np.arange(1, sentences.n_texts))]
+    distinct = [ordered[opens_run(ordered)] for ordered in map(np.sort, np.split(sentences.words, text_starts))]
+    text, word = np.repeat(np.arange(len(distinct), dtype=np.int32), list(map(len, distinct))), np.concatenate(distinct)
     counts = np.stack([np.bincount(word[side], minlength=size) for side in (is_toxic[text], ~is_toxic[text])])
     (in_toxic, in_clean), n_toxic, n_clean = counts, np.count_nonzero(is_toxic), np.count_nonzero(~is_toxic)
     is_candidate = (in_toxic >= 2) & (in_toxic * n_clean > _SUSPECT_ODDS * in_clean * n_toxic)
@@ -141,14 +142,9 @@ def _surprise(counts: np.ndarray, share: float) -> np.ndarray:
 
 
 def _labelled_sentences(
-    sentences: Sentences,
-    is_toxic: np.ndarray,
-    suspects: np.ndarray,
-    likeness: np.ndarray,
-    kernel: SubsequenceKernel,
-    most: int,
+    sentences: Sentences, is_toxic: np.ndarray, suspects: np.ndarray, likeness: np.ndarray, most: int
 ) -> tuple[np.ndarray, np.ndarray]:
-    """The kernel values of training sentences against the landmarks, and their labels, 1 or -1.
+    """The numbers of the training sentences, and their labels, 1 or -1.
 
     Half of the clean sentences are those that look most like toxic ones, and half are drawn at random.
     """
@@ -158,14 +154,25 @@ def _labelled_sentences(
     clean = np.flatnonzero(~is_toxic[sentences.text])
     clean = clean[np.argsort(-sentences.sums(likeness**2)[clean], kind="stable")]
     clean = np.concatenate([clean[: most // 2], random.permutation(clean[most // 2 :])[: most // 2]])
-    chosen, features = np.concatenate([toxic, clean]), []
-    for first in range(0, len(chosen), _SENTENCES_PER_STEP):
-        part = chosen[first : first + _SENTENCES_PER_STEP]
-        sizes = sentences.bounds[part + 1] - sentences.bounds[part]
-        words, which = np.unique(sentences.words[ranges(sentences.bounds[part], sizes)], return_inverse=True)
+    return np.concatenate([toxic, clean]), np.repeat([1.0, -1.0], [len(toxic), len(clean)])
+
+
+def _coordinates(
+    sentences: Sentences, chosen: np.ndarray, kernel: SubsequenceKernel, whitening: np.ndarray
+) -> np.ndarray:
+    """The Nyström coordinates of some sentences."""
+    result = np.empty((len(chosen), whitening.shape[1]), np.float32)
+    for part in _steps(len(chosen)):
+        starts = sentences.bounds[chosen[part]]
+        sizes = sentences.bounds[chosen[part] + 1] - starts
+        words, which = np.unique(sentences.words[ranges(starts, sizes)], return_inverse=True)
         values = kernel.matrix([sentences.vocabulary[word] for word in words])
-        features.append(np.add.reduceat(values[which], bounds_of(sizes)[:-1]))
-    return np.concatenate(features), np.where(np.arange(len(chosen)) < len(toxic), 1.0, -1.0)
+        result[part] = np.add.reduceat(values[which], bounds_of(sizes)[:-1]) @ whitening.astype(np.float32)
+    return result
+
+
+def _steps(n_sentences: int) -> list[slice]:
+    return [slice(first, first + _SENTENCES_PER_STEP) for first in range(0, n_sentences, _SENTENCES_PER_STEP)]
 
 
 def _inverse_root(gram: np.ndarray) -> np.ndarray:
@@ -177,20 +184,22 @@ def _inverse_root(gram: np.ndarray) -> np.ndarray:
 
 def fit_svm(features: np.ndarray, labels: np.ndarray, cost: float) -> tuple[np.ndarray, float]:
     """The weights and bias of a linear machine with the squared hinge loss, by Newton's method (Chapelle, 2007)."""
-    points = np.hstack([features, np.ones((len(features), 1), features.dtype)])
 
     def slack(weights: np.ndarray) -> np.ndarray:
-        return np.maximum(1 - labels * (points @ weights.astype(points.dtype)), 0)
+        return np.maximum(1 - labels * (features @ weights[:-1].astype(features.dtype) + weights[-1]), 0)
 
     def loss(weights: np.ndarray) -> float:
         return weights @ weights / 2 + cost * np.square(slack(weights)).sum()
 
-    weights = np.zeros(points.shape[1])
+    weights = np.zeros(features.shape[1] + 1)
     while True:
-        is_inside = slack(weights) > 0
-        inside = points[is_inside]
-        ridge = np.eye(len(weights)) / (2 * cost)
-        target = np.linalg.solve(inside.T @ inside + ridge, inside.T @ labels[is_inside].astype(points.dtype))
+        inside = np.flatnonzero(slack(weights))
+        curvature, pull = np.eye(len(weights)) / (2 * cost), np.zeros(len(weights))
+        for part in _steps(len(inside)):
+            points = np.pad(features[inside[part]], ((0, 0), (0, 1)), constant_values=1)
+            curvature += points.T @ points
+            pull += labels[inside[part]] @ points
+        target = np.linalg.solve(curvature, pull)
         before = loss(weights)
         weights = min((weights + (target - weights) * step for step in (1, 0.5, 0.25, 0.1, 0)), key=loss)
         if loss(weights) >= before * (1 - 1e-4):
