@@ -116,12 +116,15 @@ class Network:
     def best_tags(self, scores: np.ndarray, starts: np.ndarray) -> np.ndarray:
         """The best tags, by Viterbi, for sequences laid end to end. `scores` is (tag, position).
 
-        Where being outside leads by more than transitions could ever make up, every best path is
-        outside. Only the short stretches between such positions need decoding, and all at once.
+        A best path leaves the outside only for runs that score at least as much as staying would. Prefix
+        sums of the most that each position can gain show where such a run is possible. Only those short
+        stretches need decoding, and all at once.
         """
-        moves = self.transitions
-        gain = (moves - moves[:, [OUTSIDE]]).max(axis=0) + (moves - moves[[OUTSIDE]]).max(axis=1)
-        in_doubt = np.flatnonzero((scores[1:] + gain[1:, None]).max(axis=0) >= scores[OUTSIDE])
+        moves = self.transitions - self.transitions[OUTSIDE, OUTSIDE]
+        gain = (scores[1:] + moves.max(axis=0)[1:, None]).max(axis=0) - scores[OUTSIDE]
+        sums = np.append(0, np.cumsum(gain, dtype=float))
+        best_run = np.maximum.accumulate(sums[:0:-1])[::-1] - np.minimum.accumulate(sums[:-1])
+        in_doubt = np.flatnonzero(best_run + moves[1:, OUTSIDE].max() >= 0)
         stretch = in_doubt - np.arange(len(in_doubt)) + np.searchsorted(starts, in_doubt, side="right")
         tags = np.full(scores.shape[1], OUTSIDE, np.int8)
         tags[in_doubt] = _viterbi(scores[:, in_doubt].T, moves, run_bounds(stretch))
