@@ -11,6 +11,8 @@ from cardsieve.sources.tables import on_all_cores, table_path
 SHARD_BYTES_SETTING = "spark.cardsieve.llm.shardBytes"
 DEFAULT_SHARD_BYTES = 16 << 20
 
+_ARROW_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
 
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read `documents`, `labels` or `benchmark` from a data folder."""
@@ -19,7 +21,17 @@ def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFram
 
 def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Read the documents, ready for costly work on every text."""
-    return on_all_cores(read_corpus_table(spark, data_dir, "documents"))
+    return in_small_batches(read_corpus_table(spark, data_dir, "documents"))
+
+
+def in_small_batches(docs: DataFrame) -> DataFrame:
+    """Documents on all cores, in a session that hands them to Python 8 MB at a time unless it is set otherwise.
+
+    A batch is held several times outside the executor's heap, and Spark's default would fill hundreds of MB per core.
+    """
+    if docs.sparkSession.conf.get(_ARROW_BATCH_SETTING, None) is None:
+        docs.sparkSession.conf.set(_ARROW_BATCH_SETTING, "8m")
+    return on_all_cores(docs)
 
 
 def utf8(text: str = "text") -> Column:
