@@ -7,40 +7,39 @@ counts as empty and stays null, and an empty table passes through every stage.
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cardsieve.llm.corpus import read_corpus_table
+from cardsieve.llm.corpus import in_small_batches, read_corpus_table
 from cardsieve.llm.decontamination import Benchmark, decontaminate
 from cardsieve.llm.jaccard import drop_near_duplicates
 from cardsieve.llm.pii import fit_tagger, redact_pii
 from cardsieve.llm.queries import packing_plan
 from cardsieve.llm.scratch import Scratch, stored
 from cardsieve.llm.toxicity import drop_toxic, fit_toxicity
-from cardsieve.sources.tables import on_all_cores
 
 
 def toxicity(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the rows that are rejected by a model fitted on the folder's labelled documents."""
     model = fit_toxicity(read_corpus_table(spark, sf_dir, "documents"), read_corpus_table(spark, sf_dir, "labels"))
-    return drop_toxic(on_all_cores(docs), model)
+    return drop_toxic(in_small_batches(docs), model)
 
 
 def near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the smallest id of each group of near copies, once. Rows without an id go."""
-    return drop_near_duplicates(on_all_cores(docs), shingle_words=5, threshold=0.8)
+    return drop_near_duplicates(in_small_batches(docs), shingle_words=5, threshold=0.8)
 
 
 def decontamination(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut benchmark passages out of the texts, and drop the rows that consist mostly of them."""
-    return decontaminate(on_all_cores(docs), Benchmark(read_corpus_table(spark, sf_dir, "benchmark")))
+    return decontaminate(in_small_batches(docs), Benchmark(read_corpus_table(spark, sf_dir, "benchmark")))
 
 
 def pii(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace personal data by marks. Every row stays."""
-    return redact_pii(on_all_cores(docs), fit_tagger(docs))
+    return redact_pii(in_small_batches(docs), fit_tagger(docs))
 
 
 def packing(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Place every piece of every document in a sequence of 2,048 tokens. An id counts once, and null not at all."""
-    return packing_plan(on_all_cores(docs))
+    return packing_plan(in_small_batches(docs))
 
 
 STAGES = [
