@@ -21,9 +21,11 @@ from cardsieve.llm.spans import SPANS, as_list, gaps
 from cardsieve.llm.suffix_automaton import SuffixAutomaton
 from cardsieve.llm.words import plain
 
-_FINDINGS = f"n_words long, spans {SPANS}, item_ids array<string>"
+_FINDINGS = f"n_words long, spans {SPANS}, item_ids array<string>, cut binary"
 _ARROW_SPANS = pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())]))
-_ARROW_FINDINGS = pa.struct([("n_words", pa.int64()), ("spans", _ARROW_SPANS), ("item_ids", pa.list_(pa.string()))])
+_ARROW_FINDINGS = pa.struct(
+    [("n_words", pa.int64()), ("spans", _ARROW_SPANS), ("item_ids", pa.list_(pa.string())), ("cut", pa.binary())]
+)
 _WORD = re.compile(rb"\S+")
 
 # The id of a benchmark item, and its text.
@@ -82,15 +84,8 @@ def decontaminate(
     The mark keeps the words on either side of a cut from forming a new match. All columns stay, and
     `n_chars`, if there is one, follows a changed text. Rows without a match, null texts included, are untouched.
     """
-
-    @F.arrow_udf("binary")
-    def cut(texts: pa.Array, spans: pa.Array) -> pa.Array:
-        pairs = zip(texts.to_pylist(), spans.to_pylist())
-        return pa.array([text and _without(text, hits, mark.encode()) for text, hits in pairs], pa.binary())
-
-    kept = _scan(docs, benchmark).where(_n_hit() <= F.col("found.n_words") * max_coverage)
-    is_hit = F.size("found.spans") > 0
-    text = cut(F.when(is_hit, utf8("row.text")), F.col("found.spans")).cast("string")
+    kept = _scan(docs, benchmark, mark.encode()).where(_n_hit() <= F.col("found.n_words") * max_coverage)
+    is_hit, text = F.size("found.spans") > 0, F.col("found.cut").cast("string")
     changed = F.col("row").withField("text", text)
     if "n_chars" in docs.columns:
         changed = changed.withField("n_chars", F.length(text).cast(docs.schema["n_chars"].dataType))
@@ -101,16 +96,19 @@ def _n_hit() -> Column:
     return F.aggregate("found.spans", F.lit(0).cast("long"), lambda total, span: total + span.end - span.start)
 
 
-def _scan(docs: DataFrame, benchmark: Benchmark) -> DataFrame:
-    """Each document as one struct, `row`, beside what was `found` in it."""
+def _scan(docs: DataFrame, benchmark: Benchmark, mark: bytes | None = None) -> DataFrame:
+    """Each document as one struct, `row`, beside what was `found` in it.
+
+    Given a `mark`, hit texts are also `cut`. A function of its own for that would double the Python workers.
+    """
     scanned = docs.select(F.struct("*").alias("row"), F.lit(None).cast(f"struct<{_FINDINGS}>").alias("found"))
     for number, items in enumerate(benchmark.portions()):
         so_far = stored(scanned) if number else scanned
-        scanned = so_far.withColumn("found", _findings(items, benchmark.window))
+        scanned = so_far.withColumn("found", _findings(items, benchmark.window, mark))
     return scanned
 
 
-def _findings(items: list[Item], window: int) -> Column:
+def _findings(items: list[Item], window: int, mark: bytes | None) -> Column:
     """What was found so far, together with the matches of these items."""
 
     @F.arrow_udf(_FINDINGS)
@@ -126,6 +124,7 @@ def _findings(items: list[Item], window: int) -> Column:
                 found["item_ids"] = sorted((matched - {None}).union(found["item_ids"]))
                 spans = [(start, end) for start, end, _ in hits] + [(s["start"], s["end"]) for s in found["spans"]]
                 found["spans"] = [{"start": start, "end": end} for start, end in _merged(spans)]
+                found["cut"] = None if mark is None else _without(text, found["spans"], mark)
             return found
 
         for texts, so_far in batches:

@@ -17,7 +17,7 @@ from cardsieve.llm.pii_patterns import KINDS, Span, pattern_spans
 from cardsieve.llm.pii_tagger import PiiTagger
 from cardsieve.llm.sampling import bounded_sample
 
-_SLICE_BYTES = 1 << 20
+_SLICE_BYTES = 224 << 10
 _FOUND = "array<struct<kind: string, start: long, end: long, by_pattern: boolean>>"
 _ARROW_FOUND = pa.list_(
     pa.struct([("kind", pa.string()), ("start", pa.int64()), ("end", pa.int64()), ("by_pattern", pa.bool_())])

@@ -91,8 +91,7 @@ class PiiTagger:
         starts, filled = np.repeat(places[:-1], n_windows) + offsets, np.repeat(lengths, n_windows) - offsets
         windows = np.lib.stride_tricks.sliding_window_view(padded, _CORE + 2 * _MARGIN)
         parts = []
-        for first in range(0, len(starts), _WINDOWS_PER_STEP):
-            step = slice(first, first + _WINDOWS_PER_STEP)
+        for step in np.array_split(np.arange(len(starts)), -(-len(starts) // _WINDOWS_PER_STEP)):
             cores = self.network.emissions(np.ascontiguousarray(windows[starts[step]].T))[_MARGIN:-_MARGIN]
             is_text = np.arange(_CORE) < filled[step, None]
             parts.append(np.stack([cores[:, tag].T[is_text] for tag in range(_TAGS)]))
