@@ -12,6 +12,9 @@ before its sets are compared, once. A large group of near copies would still giv
 pairs, almost all needless. So equal sets are collapsed first, and each document is tried against one
 central member of its longest posting list. The join proper then skips pairs that those links already
 connect, which cannot change any group.
+
+What is aggregated per key is stored before it is joined back to the rows. Spark can then split a skewed
+partition of that join by itself, which covers the keys that are heavy but too small to be salted.
 """
 
 from dataclasses import dataclass
@@ -78,7 +81,7 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = 5, threshold: fl
     limit = _Threshold(*Fraction(threshold).limit_denominator(1_000_000).as_integer_ratio())
     with Scratch(docs.sparkSession) as scratch:
         sets = _ordered_sets(Corpus.of(docs), shingle_words, limit, scratch)
-        members = scratch.table(_with_representatives(sets))
+        members = scratch.table(_with_representatives(sets, scratch))
         copies = members.where(F.col("doc_id") != F.col("representative"))
         roots = _components(sets.where(F.size("prefix") > 0), copies, limit, scratch).toDF("representative", "root")
         placed = lookup_join(members, roots, ["representative"], spread="doc_id", how="left")
@@ -154,16 +157,17 @@ def _suffix_bitmaps(shingles: np.ndarray) -> np.ndarray:
     return np.bitwise_xor.accumulate(flips[::-1])[::-1]
 
 
-def _with_representatives(sets: DataFrame) -> DataFrame:
+def _with_representatives(sets: DataFrame, scratch: Scratch) -> DataFrame:
     """Each `doc_id` with its `size` and its `representative`: the smallest id with the same set, unless empty."""
-    firsts = sets.where("size > 0").groupBy("digest").agg(F.min("doc_id").alias("first"))
+    groups = sets.where("size > 0").groupBy("digest").agg(F.min("doc_id").alias("first"), F.count("*").alias("copies"))
+    firsts = scratch.table(groups.where("copies > 1").drop("copies"))
     members = lookup_join(sets.select("doc_id", "size", "digest"), firsts, ["digest"], spread="doc_id", how="left")
     return members.select("doc_id", "size", F.coalesce("first", "doc_id").alias("representative"))
 
 
 def _components(sets: DataFrame, copies: DataFrame, limit: _Threshold, scratch: Scratch) -> DataFrame:
     """Each `node` with its `root`, for the sets that are neither among the `copies` nor the smallest of their group."""
-    postings = scratch.table(_viable_postings(sets.join(copies, "doc_id", "left_anti"), limit))
+    postings = scratch.table(_viable_postings(sets.join(copies, "doc_id", "left_anti"), limit, scratch))
     tried = scratch.table(_pairs_with_pivots(postings, limit))
     first_links = scratch.table(_verified(tried, sets, limit))
     roots = smallest_connected(first_links)
@@ -172,7 +176,7 @@ def _components(sets: DataFrame, copies: DataFrame, limit: _Threshold, scratch:
     return roots if more_links.isEmpty() else smallest_connected(roots.toDF("a", "b").unionByName(more_links))
 
 
-def _viable_postings(sets: DataFrame, limit: _Threshold) -> DataFrame:
+def _viable_postings(sets: DataFrame, limit: _Threshold, scratch: Scratch) -> DataFrame:
     """Each `posting` of a prefix `shingle` that could match the smallest set in its list.
 
     `members` is the length of the list, and `pivot` its posting with the fewest rarer shingles.
@@ -192,7 +196,7 @@ def _viable_postings(sets: DataFrame, limit: _Threshold) -> DataFrame:
     )
     own = F.col("posting")
     return (
-        lookup_join(postings, lists.where("members > 1"), ["shingle"], spread="doc_id")
+        lookup_join(postings, scratch.table(lists.where("members > 1")), ["shingle"], spread="doc_id")
         .where(limit.reached(own.rest, own.size, F.col("smallest")))
         .drop("smallest")
     )
@@ -229,7 +233,7 @@ def _unconnected_pairs(postings: DataFrame, roots: DataFrame, limit: _Threshold,
             F.ceil(F.col("members") / _MEMBERS_PER_SALT).alias("salts"),
         )
     )
-    mixed = (
+    mixed = scratch.table(
         grouped.groupBy("shingle", "group")
         .count()
         .groupBy("shingle")
