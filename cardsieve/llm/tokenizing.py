@@ -26,6 +26,7 @@ _TASK_BYTES = 256 << 20
 _REMEMBERED_WORDS = 1_500_000
 _WORDS_PER_CALL = 256
 _TEXTS_PER_CALL = 64
+_KNOWN_RUNS = pa.schema({"run": pa.string(), "ids": pa.binary()})
 
 
 def tokenizer_path(name: str, folder: str | None = None) -> str:
@@ -78,7 +79,7 @@ class Encoder:
         tokenizer.no_truncation()
         tokenizer.no_padding()
         self._tokenizer = tokenizer
-        self._known, self._known_ids = pa.array([], pa.string()), pa.array([], pa.binary())
+        self._known = _KNOWN_RUNS.empty_table()
         self._ends_word = np.zeros(tokenizer.get_vocab_size(), bool)
         if mark := getattr(tokenizer.model, "end_of_word_suffix", None):
             self._ends_word[[i for token, i in tokenizer.get_vocab().items() if token.endswith(mark)]] = True
@@ -114,16 +115,17 @@ class Encoder:
     def _remembered(self, runs: pa.Array) -> pa.Array:
         """The ids of distinct runs of letters. Only those that are not yet known are tokenised."""
         if len(self._known) > _REMEMBERED_WORDS:
-            self._known, self._known_ids = self._known[:0], self._known_ids[:0]
+            self._known = _KNOWN_RUNS.empty_table()
         # The many known runs probe a table of the few at hand, so no large hash table is ever built.
-        wanted = pc.index_in(self._known, value_set=runs)
-        places = np.full(len(runs), -1)
-        places[wanted.drop_null().to_numpy()] = np.flatnonzero(wanted.is_valid())
-        new = runs.filter(places < 0)
-        places[places < 0] = len(self._known) + np.arange(len(new))
-        self._known = pa.concat_arrays([self._known, new])
-        self._known_ids = pa.concat_arrays([self._known_ids, *map(self._of_letters, _parts(new, _WORDS_PER_CALL))])
-        return self._known_ids.take(places)
+        wanted = pc.index_in(self._known["run"], value_set=runs)
+        old, old_ids = wanted.drop_null().to_numpy(), self._known["ids"].filter(wanted.is_valid())
+        new = np.flatnonzero(np.bincount(old, minlength=len(runs)) == 0)
+        new_runs = runs.take(new)
+        parts = [self._of_letters(part) for part in _parts(new_runs, _WORDS_PER_CALL)]
+        new_ids = pa.chunked_array(parts, pa.binary()).combine_chunks()
+        # The table grows by a chunk, so what is already known is never copied.
+        self._known = pa.concat_tables([self._known, pa.table([new_runs, new_ids], schema=_KNOWN_RUNS)])
+        return pa.concat_arrays([*old_ids.chunks, new_ids]).take(np.argsort(np.concatenate([old, new])))
 
     def _of_letters(self, runs: pa.Array) -> pa.Array:
         """Tokenise many runs of letters as one text, and divide the ids at the tokens that end a word."""

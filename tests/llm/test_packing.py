@@ -11,6 +11,7 @@ from pyspark.errors import PythonException
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from cardsieve.llm import tokenizing
 from cardsieve.llm.packing import assemble_sequences, best_fit, pack_pieces
 from cardsieve.llm.queries import TOKENIZER
 from cardsieve.llm.tokenizing import Encoder, token_pieces, tokenizer_path
@@ -52,6 +53,14 @@ def test_tokenising_each_word_once_changes_no_id(tokenizer, encoder, text):
         assert found == [tokenizer.encode(text, add_special_tokens=False).ids for text in texts]
 
 
+def test_forgetting_known_words_changes_no_id(tokenizer, monkeypatch):
+    monkeypatch.setattr(tokenizing, "_REMEMBERED_WORDS", 150)
+    encoder = Encoder(tokenizer)
+    for text in filter(None, awkward_texts(long_words=500).values()):
+        found = np.frombuffer(encoder.encode(pa.array([text]))[0].as_py(), "<u4").tolist()
+        assert found == tokenizer.encode(text, add_special_tokens=False).ids
+
+
 def test_an_item_goes_to_the_fullest_bin_with_room():
     bins, offsets = best_fit([6, 5, 7, 3, 4, 5, 1], capacity=10)
     assert list(zip(bins, offsets)) == [(0, 0), (1, 0), (2, 0), (2, 7), (0, 6), (1, 5), (3, 0)]
