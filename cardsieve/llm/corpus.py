@@ -24,13 +24,13 @@ def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return in_small_batches(read_corpus_table(spark, data_dir, "documents"))
 
 
-def in_small_batches(docs: DataFrame) -> DataFrame:
-    """Documents on all cores, in a session that hands them to Python 8 MB at a time unless it is set otherwise.
+def in_small_batches(docs: DataFrame, batch_bytes: int = 8 << 20) -> DataFrame:
+    """Documents on all cores, in a session that hands Python `batch_bytes` at a time unless it is set otherwise.
 
     A batch is held several times outside the executor's heap, and Spark's default would fill hundreds of MB per core.
     """
     if docs.sparkSession.conf.get(_ARROW_BATCH_SETTING, None) is None:
-        docs.sparkSession.conf.set(_ARROW_BATCH_SETTING, "8m")
+        docs.sparkSession.conf.set(_ARROW_BATCH_SETTING, batch_bytes)
     return on_all_cores(docs)
 
 

@@ -15,31 +15,34 @@ from cardsieve.llm.queries import packing_plan
 from cardsieve.llm.scratch import Scratch, stored
 from cardsieve.llm.toxicity import drop_toxic, fit_toxicity
 
+# The same executors run all stages and keep the buffers of each, so batches are smaller than for one operator.
+_BATCH_BYTES = 2 << 20
+
 
 def toxicity(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the rows that are rejected by a model fitted on the folder's labelled documents."""
     model = fit_toxicity(read_corpus_table(spark, sf_dir, "documents"), read_corpus_table(spark, sf_dir, "labels"))
-    return drop_toxic(in_small_batches(docs), model)
+    return drop_toxic(in_small_batches(docs, _BATCH_BYTES), model)
 
 
 def near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the smallest id of each group of near copies, once. Rows without an id go."""
-    return drop_near_duplicates(in_small_batches(docs), shingle_words=5, threshold=0.8)
+    return drop_near_duplicates(in_small_batches(docs, _BATCH_BYTES), shingle_words=5, threshold=0.8)
 
 
 def decontamination(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut benchmark passages out of the texts, and drop the rows that consist mostly of them."""
-    return decontaminate(in_small_batches(docs), Benchmark(read_corpus_table(spark, sf_dir, "benchmark")))
+    return decontaminate(in_small_batches(docs, _BATCH_BYTES), Benchmark(read_corpus_table(spark, sf_dir, "benchmark")))
 
 
 def pii(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace personal data by marks. Every row stays."""
-    return redact_pii(in_small_batches(docs), fit_tagger(docs))
+    return redact_pii(in_small_batches(docs, _BATCH_BYTES), fit_tagger(docs))
 
 
 def packing(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Place every piece of every document in a sequence of 2,048 tokens. An id counts once, and null not at all."""
-    return packing_plan(in_small_batches(docs))
+    return packing_plan(in_small_batches(docs, _BATCH_BYTES))
 
 
 STAGES = [
