@@ -5,12 +5,13 @@ All history is whole-number running totals, so a table and a stream give identic
 
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cardsieve.functions.clock import DAY, millis, minute_of_day, period_index
 from cardsieve.functions.predicates import banned_country, holds
-from cardsieve.operators.running import running, sum_of
+from cardsieve.operators.running import Frame
+from cardsieve.operators.skew import PIECE, find_cuts
 from cardsieve.schemas import ARRIVAL_ORDER
 
 FEATURES = (
@@ -30,16 +31,16 @@ _QUARTER_HOUR = timedelta(minutes=15)
 _RESETTING_SCOPES = {"quarter_hour": _QUARTER_HOUR, "day": DAY}
 _LOG_UNITS = 1000
 
+# The columns that divide a card's rows in each scope.
+_SCOPE_PARTS = {"card": (), "day": ("_day",), "quarter_hour": ("_day", "_quarter_hour"), "country": ("_country",)}
+_PARTS = ("_day", "_quarter_hour", "_country")
+
 
 def scoped(txns: DataFrame) -> DataFrame:
     """One row per transaction and part of its card's history: all of it, its country, its quarter-hour, its day."""
-    parts = {
-        "card": F.lit(0).cast("long"),
-        "country": F.xxhash64("country"),
-        **{scope: period_index("ingest_ts", length) for scope, length in _RESETTING_SCOPES.items()},
-    }
+    parts = {"card": F.lit(0).cast("long"), **_parts()}
     scopes = F.array(*(F.struct(F.lit(scope).alias("scope"), part.alias("part")) for scope, part in parts.items()))
-    own = F.when(F.col("scope") == "card", F.struct("amount", "purchase_ts", "country", "item"))
+    own = F.when(F.col("scope") == "card", _own())
     return txns.select("*", F.inline(scopes)).select(*HISTORY_KEYS, *ARRIVAL_ORDER, own.alias("own"))
 
 
@@ -66,15 +67,19 @@ def assemble(totals: DataFrame) -> DataFrame:
     def of(scope: str, column: str = "txns") -> Column:
         return F.max(F.when(F.col("scope") == scope, F.col(column)))
 
-    rows = (
-        totals.groupBy("seq", "card_id", "ingest_ts")
-        .agg(
+    return _from_sums(
+        totals.groupBy("seq", "card_id", "ingest_ts").agg(
             F.first("own", ignorenulls=True).alias("own"),
             of("card", "log_amounts").alias("log_amounts"),
-            *(F.coalesce(of(scope), F.lit(1)).alias(scope) for scope in ("card", "country", *_RESETTING_SCOPES)),
+            *(of(scope).alias(scope) for scope in _SCOPE_PARTS),
         )
-        .withColumn("log_units", _log_units(F.col("own.amount")))
     )
+
+
+def _from_sums(sums: DataFrame) -> DataFrame:
+    """The features of rows with `own`, `log_amounts` and a count per scope. The sums are null without a history."""
+    counts = {scope: F.coalesce(scope, F.lit(1)) for scope in _SCOPE_PARTS}
+    rows = sums.withColumns({**counts, "log_units": _log_units(F.col("own.amount"))})
     log_units = F.col("log_units")
     usual = F.try_divide(F.col("log_amounts") - log_units, F.col("card") - 1)
     features = {
@@ -98,9 +103,52 @@ def assemble(totals: DataFrame) -> DataFrame:
 
 
 def with_features(txns: DataFrame) -> DataFrame:
-    """The features of every transaction of a table."""
-    measures = {name: sum_of(value) for name, value in history_sums().items()}
-    return assemble(running(scoped(txns), HISTORY_KEYS, ARRIVAL_ORDER, has_history(), **measures))
+    """The features of every transaction of a table. Copies of a row all count as history, and one is returned.
+
+    Each row is shuffled once, by card, and all scopes are added up there. A hot card is cut into consecutive
+    pieces (see `skew`), each of which opens with the sums of the earlier ones.
+    """
+    parts = (part.alias(f"_{scope}") for scope, part in _parts().items())
+    rows = txns.select("card_id", *ARRIVAL_ORDER, _own().alias("own"), *parts).withColumns(history_sums())
+    pieces = _in_pieces(rows.withColumn("scope", F.lit(None).cast("string")))
+    for scope, keys in _SCOPE_PARTS.items():
+        # Days and quarter-hours follow arrival order. Naming them lets three scopes share one sort.
+        periods = (period for period in _SCOPE_PARTS["quarter_hour"] if period not in keys)
+        so_far = Window.partitionBy("card_id", PIECE, *keys).orderBy(*periods, *ARRIVAL_ORDER)
+        counts = has_history() & (F.col("scope").isNull() | (F.col("scope") == scope))
+        sums = {scope: F.sum(F.when(counts, F.col("txns"))).over(so_far)}
+        if scope == "card":
+            sums["log_amounts"] = F.sum(F.when(counts, F.col("log_amounts"))).over(so_far)
+            sums["is_copy"] = F.row_number().over(so_far) > F.rank().over(so_far)
+        pieces = pieces.withColumns(sums)
+    return _from_sums(pieces.where(F.col("scope").isNull() & ~F.col("is_copy")))
+
+
+def _in_pieces(rows: DataFrame) -> DataFrame:
+    """Add `_piece`, and the opening rows of hot cards' pieces. Those alone have a `scope`, and they sort first."""
+    cuts = find_cuts(rows.where(has_history()), ["card_id"], ARRIVAL_ORDER)
+    placed = rows.withColumn(PIECE, F.lit(0)) if cuts is None else cuts.place(rows)
+    # Rows without a card would all meet in one task, so they are scattered.
+    placed = placed.withColumn(PIECE, F.when(has_history(), F.col(PIECE)).otherwise(F.hash(*ARRIVAL_ORDER)))
+    if cuts is None:
+        return placed
+    hot = cuts.place_hot_rows(rows).withColumn("scope", F.explode(F.lit(list(_SCOPE_PARTS))))
+    for part in _PARTS:
+        divided = [scope for scope, keys in _SCOPE_PARTS.items() if part in keys]
+        hot = hot.withColumn(part, F.when(F.col("scope").isin(divided), F.col(part)))
+    totals = hot.groupBy("card_id", "scope", *_PARTS, PIECE).agg(*(F.sum(name).alias(name) for name in history_sums()))
+    earlier = Window.partitionBy("card_id", "scope", *_PARTS).orderBy(PIECE).rowsBetween(*Frame.BEFORE.value)
+    openings = totals.withColumns({name: F.sum(name).over(earlier) for name in history_sums()})
+    return placed.unionByName(openings.where(F.col("txns").isNotNull()), allowMissingColumns=True)
+
+
+def _parts() -> dict[str, Column]:
+    periods = {scope: period_index("ingest_ts", length) for scope, length in _RESETTING_SCOPES.items()}
+    return {"country": F.xxhash64("country"), **periods}
+
+
+def _own() -> Column:
+    return F.struct("amount", "purchase_ts", "country", "item")
 
 
 def _log_units(amount: Column) -> Column:

@@ -89,7 +89,9 @@ def discover_rules(
     reviewed more often than honest use, so precision on all traffic will be lower than on reviews.
     """
     accepted = screen(txns, rules).where(F.col("reason") == OK).select("seq", "store_id").fillna("")
-    rows = materialize(with_features(txns).join(accepted, "seq"))
+    reviewed = with_label(with_features(txns).join(accepted, "seq"), reviews)
+    # Earlier transactions that were never decided have served as history, and are of no further use.
+    rows = materialize(reviewed.where((F.col("ingest_ts") >= cutoff) | F.col("is_fraud").isNotNull()).drop("is_fraud"))
     training = materialize(known_before(rows, reviews, cutoff))
     conditions = _conditions(training)
     learnt = _cover(materialize(_tally(training, conditions)), conditions, limits)

@@ -1,4 +1,5 @@
 import re
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -34,6 +35,25 @@ def test_later_arrivals_change_no_feature(spark, awkward_data, tiny_pieces):
     assert tuples(with_features(txns).where(earlier)) == tuples(with_features(txns.where(earlier)))
 
 
+def test_features_take_one_shuffle_of_one_row_per_transaction(spark, capsys):
+    with_features(frame(spark, [txn(1), txn(2)])).explain()
+    plan = capsys.readouterr().out
+    assert (plan.count("Exchange hashpartitioning"), plan.count("Sort ["), plan.count("Generate")) == (1, 2, 0)
+
+
+def test_a_hot_cards_history_continues_across_its_pieces(spark, tiny_pieces):
+    rows, seen, expected = [], Counter(), []
+    for seq in range(600):
+        day, minute, country, log_amount = 4 + seq // 200, seq % 200 // 4, [None, "Peru", "Mali"][seq % 7 % 3], seq % 5
+        arrival, copies = at(f"2024-03-{day:02d} 10:{minute:02d}"), 1 + (seq % 50 == 9)
+        rows += [txn(seq, ingest_ts=arrival, country=country, amount=np.e**log_amount - 0.9999)] * copies
+        seen.update(["card", country, day, (day, minute // 15), *["log_amounts"] * log_amount] * copies)
+        unusual = log_amount - (seen["log_amounts"] - log_amount) / max(seen["card"] - 1, 1)
+        counts = (seen["card"], seen[country] / seen["card"], seen[day, minute // 15], seen[day])
+        expected.append((seq, pytest.approx(unusual), *counts))
+    assert tuples(with_features(frame(spark, rows)), "seq", "log_amount_vs_usual", *FEATURES[4:]) == expected
+
+
 @pytest.fixture(scope="module")
 def backtested(spark, medium_data, tmp_path_factory) -> tuple[list[tuple], dict]:
     output = str(tmp_path_factory.mktemp("backtest"))
