@@ -3,11 +3,14 @@
 Each slice of the input becomes a shard where it lies, without a shuffle. Document frequencies and lengths
 are summed over all shards, so every shard scores as one whole index would. Queries are gathered in
 blocks, every block visits every shard (see `wand`), and the shards' best hits are merged in a tree.
+Shards are visited in stages of growing size. A query's k-th best score so far is a *floor* for the next stage,
+which prunes by it and returns nothing below it. The work still grows with queries times documents.
 """
 
 import math
 from collections.abc import Iterator
 from functools import partial
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -22,9 +25,11 @@ from cardsieve.llm.scratch import stored
 from cardsieve.llm.wand import BM25, MAX_DOCUMENTS, InvertedIndex, Searcher
 
 _INDEX = "doc_ids array<long>, lengths array<long>, terms array<long>, sizes array<int>, slots binary, counts binary"
-_HITS = "query_id long, shard long, hits array<struct<cost: double, doc_id: long>>"
-_QUERY_BLOCK_BYTES = 16 << 20
+_HITS = "query_id long, block long, slot int, shard long, hits array<struct<cost: double, doc_id: long>>"
+_FLOORS = "array<struct<slot: int, score: double>>"
+_QUERY_BLOCK_BYTES = 24 << 20
 _LISTS_PER_MERGE = 1024
+_STAGE_GROWTH = 8
 
 
 class SearchIndex:
@@ -45,8 +50,9 @@ class SearchIndex:
         self._shards = _indexed(Corpus.of(docs).texts, shard_bytes)
         words = F.aggregate("lengths", F.lit(0).cast("long"), lambda total, length: total + length)
         totals = self._shards.agg(F.count("*"), F.sum(F.size("lengths")), F.sum(words)).first()
-        self._n_shards, n_documents, n_words = (total or 0 for total in totals)
+        n_shards, n_documents, n_words = (total or 0 for total in totals)
         self._ranking = BM25(n_documents, n_words / n_documents if n_words else 1.0, k1, b)
+        self._stages = _in_stages(self._shards, n_shards)
 
     def search(self, queries: DataFrame, k: int = 10) -> DataFrame:
         """Find the `k` best documents for each of `queries`, a table of `query_id` and `text`.
@@ -59,16 +65,15 @@ class SearchIndex:
         """
         if k < 1:
             raise ValueError("k must be at least 1")
-        shards = self._shards.select(F.struct("*").alias("shard"))
-        blocks = self._query_blocks(queries).select(F.struct("*").alias("queries"))
-        # Both sides are stored, so each task reads its shard and its block itself: nothing is broadcast.
-        visits = blocks.hint("shuffle_replicate_nl").join(shards)
-        best, lists = map_columns(visits, partial(_visit, self._ranking, k), _HITS), self._n_shards
-        while lists > 1:
-            lists = math.ceil(lists / _LISTS_PER_MERGE)
-            best = best.groupBy("query_id", F.pmod(F.xxhash64("shard"), F.lit(lists)).alias("shard")).agg(
-                F.slice(F.sort_array(F.flatten(F.collect_list("hits"))), 1, k).alias("hits")
-            )
+        blocks, best = self._query_blocks(queries), None
+        for shards, lists in self._stages:
+            asked = _with_floors(blocks, best, k).select(F.struct("*").alias("queries"))
+            # Both sides are stored, so each task reads its shard and its block itself: nothing is broadcast.
+            visits = asked.hint("shuffle_replicate_nl").join(shards.select(F.struct("*").alias("shard")))
+            hits = map_columns(visits, partial(_visit, self._ranking, k), _HITS)
+            best = _merged(hits, lists, k) if best is None else _merged(hits.unionByName(best), lists + 1, k)
+            if shards is not self._stages[-1][0]:
+                best = stored(best)
         ranked = best.select("query_id", F.posexplode("hits").alias("place", "hit"))
         return ranked.selectExpr("query_id", "place + 1 AS rank", "hit.doc_id", "-hit.cost AS score")
 
@@ -86,7 +91,44 @@ class SearchIndex:
             .groupBy("number")
             .agg(F.sort_array(F.collect_list(entry)).frequency.alias("frequencies"))
         )
-        return stored(blocks.join(by_block, "number"))
+        # A word counts once in a query, so its counts need not travel to the shards.
+        return stored(blocks.withColumn("counts", F.lit(b"")).join(by_block, "number"))
+
+
+def _in_stages(shards: DataFrame, n_shards: int) -> list[tuple[DataFrame, int]]:
+    """Divide the shards into stages, each with its number of shards. A small index has one stage."""
+    ends = [n_shards]
+    while ends[0] >= 2 * _STAGE_GROWTH:
+        ends.insert(0, ends[0] // _STAGE_GROWTH)
+    stages, rest = [], shards
+    for start, end in pairwise([0, *ends[:-1]]):
+        last = shards.select("number").orderBy("number").offset(end - 1).first()[0]
+        stages.append((stored(rest.where(F.col("number") <= last)), end - start))
+        rest = shards.where(F.col("number") > last)
+    return [*stages, (rest, n_shards - sum(size for _, size in stages))]
+
+
+def _with_floors(blocks: DataFrame, best: DataFrame | None, k: int) -> DataFrame:
+    """Add `floors`: the slot and the k-th best score of each of a block's queries that has `k` hits in `best`."""
+    none = F.array().cast(_FLOORS)
+    if best is None:
+        return blocks.withColumn("floors", none)
+    floors = (
+        best.where(F.size("hits") == k)
+        .groupBy(F.col("block").alias("number"))
+        .agg(F.collect_list(F.struct("slot", (-F.get("hits", k - 1).cost).alias("score"))).alias("floors"))
+    )
+    return stored(blocks.join(floors, "number", "left").withColumn("floors", F.coalesce("floors", none)))
+
+
+def _merged(hits: DataFrame, lists: int, k: int) -> DataFrame:
+    """One row with the `k` best hits of each query, from at most `lists` rows."""
+    while lists > 1:
+        lists = math.ceil(lists / _LISTS_PER_MERGE)
+        hits = hits.groupBy("query_id", "block", "slot", F.pmod(F.xxhash64("shard"), F.lit(lists)).alias("shard")).agg(
+            F.slice(F.sort_array(F.flatten(F.collect_list("hits"))), 1, k).alias("hits")
+        )
+    return hits
 
 
 def _indexed(texts: DataFrame, max_bytes: int) -> DataFrame:
@@ -115,11 +157,16 @@ def _visit(ranking: BM25, k: int, batches: Batches) -> Iterator[Columns]:
     for batch in batches:
         for shard, block in zip(batch["shard"], batch["queries"]):
             queries, weights = _read_index(block), ranking.weights(block["frequencies"].values.to_numpy())
-            scores, doc_ids = Searcher(_read_index(shard), ranking).search(queries, weights, k)
+            floors, known = np.zeros(len(queries.doc_ids)), block["floors"].values
+            floors[known.field("slot").to_numpy()] = known.field("score").to_numpy()
+            scores, doc_ids = Searcher(_read_index(shard), ranking).search(queries, weights, k, floors)
             is_hit = scores > 0
+            slots = np.flatnonzero(is_hit[:, 0])
             hits = pa.StructArray.from_arrays([-scores[is_hit], doc_ids[is_hit]], ["cost", "doc_id"])
             yield {
-                "query_id": queries.doc_ids,
-                "shard": np.full(len(scores), shard["number"].as_py()),
-                "hits": pa.ListArray.from_arrays(bounds_of(is_hit.sum(axis=1)), hits),
+                "query_id": queries.doc_ids[slots],
+                "block": np.full(len(slots), block["number"].as_py()),
+                "slot": slots,
+                "shard": np.full(len(slots), shard["number"].as_py()),
+                "hits": pa.ListArray.from_arrays(bounds_of(is_hit[slots].sum(axis=1)), hits),
             }

@@ -1,34 +1,42 @@
 """Block-max WAND over one shard of an inverted index (Ding and Suel, 2011), for many queries at a time.
 
-The shard's documents are visited in blocks, and each query keeps a threshold: the score of its k-th best
-document so far. A document is a *pivot* for a query if the upper bounds of its terms reach that
-threshold. A query evaluates only the blocks in which it has a pivot, and skips the rest.
+Each query keeps a threshold: the score of its k-th best document so far, here or in earlier shards. A block
+of documents is a *pivot* for a query if the upper bounds of its terms reach that threshold. A query
+evaluates only its pivots, those with the highest bounds first, and skips the rest.
 
-A common term has postings in most blocks, and is bounded by its greatest impact in each. They are the
-bulk of the index, and are read only in evaluated blocks. A rare term has about one posting where it
-has any, so its bound is that posting's own impact.
+The bounds of a long query are tight only over little text. So blocks vary in size (Mallia et al., 2017): a
+few short documents, or a single long one. Runs of blocks form *groups*, which are bounded and skipped likewise.
+A common term is bounded by its greatest gain in the block, rounded up to 16 bits. A rare term has about one
+posting where it has any, so its bound is the sum of its gains there.
 
-Weights and impacts are multiples of 2^-18. Their products then add up exactly in any order, so that
-a bound is never below a score, and equal documents tie exactly in whichever shard they lie.
+Weights and impacts are multiples of 2^-18. Their products, the *gains*, then add up exactly in any order, so
+that equal documents tie exactly in whichever shard they lie.
 """
 
+from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import pairwise, starmap
 
 import numpy as np
-import pyarrow as pa
 
 from cardsieve.llm.arrays import bounds_of, owners, ranges, run_bounds
-from cardsieve.llm.exchange import pack, unpack
 from cardsieve.llm.words import plain, word_hashes
 
-_SLOT_BITS = 16
-MAX_DOCUMENTS = 1 << _SLOT_BITS
+MAX_DOCUMENTS = 1 << 16
 
-_BLOCK = 128
 _GRID = 2.0**18
-_COMMON_ONE_IN = 12
-_ACCUMULATORS = 1 << 21
-_QUERIES_PER_COPY = 16
+_MEAN_LENGTHS_PER_BLOCK = 0.8
+_MAX_BLOCK = 8
+_GROUP = 128
+_COMMON_ONE_IN = 100
+_MAX_COMMON = 1 << 14
+_MAX_STEPS = (1 << 16) - 1
+_BLOCK_MAXIMA = 1 << 25
+_ACCUMULATORS = 1 << 22
+_POSTINGS_PER_COPY = 1 << 15
+_QUERIES_PER_MASK = 8
+_LAYERS_PER_TAIL = 6
+_LIVE_SHARE = 0.85
 
 
 @dataclass(frozen=True)
@@ -53,7 +61,7 @@ class InvertedIndex:
 
     @classmethod
     def of(cls, doc_ids: np.ndarray, texts: list[bytes]) -> "InvertedIndex":
-        """Index texts. Those with the same common words and a similar length become neighbours, for tight bounds."""
+        """Index texts. Those with the same leading word and a similar length become neighbours, for tight bounds."""
         bags = [np.unique(word_hashes(plain(text)).view(np.int64), return_counts=True) for text in texts]
         terms, counts = (np.concatenate(column) for column in zip(*bags))
         source = owners(bounds_of([len(words) for words, _ in bags])).astype(np.uint16)
@@ -62,9 +70,10 @@ class InvertedIndex:
         terms, counts, source = terms[order], counts[order].astype(np.uint32), source[order]
         bounds = run_bounds(terms)
         lengths = np.bincount(source, counts, len(texts)).astype(np.int64)
-        commonest = np.zeros(len(texts), np.int64)
-        np.maximum.at(commonest, source, np.repeat(np.diff(bounds), np.diff(bounds)))
-        placed = np.lexsort((-lengths, commonest))
+        # A text's leading word is both widespread and frequent in it, so a foreign line doesn't misplace it.
+        spread, lead = np.repeat(np.diff(bounds), np.diff(bounds)), np.zeros(len(texts), np.int64)
+        np.maximum.at(lead, source, counts * spread * (MAX_DOCUMENTS + 1) + spread)
+        placed = np.lexsort((-lengths, lead % (MAX_DOCUMENTS + 1)))
         slots = np.argsort(placed).astype(np.uint16)[source]
         return cls(doc_ids[placed], lengths[placed], terms[bounds[:-1]], np.diff(bounds), slots, counts)
 
@@ -92,6 +101,154 @@ def _on_grid(values: np.ndarray) -> np.ndarray:
     return np.maximum(np.rint(values * _GRID), 1) / _GRID
 
 
+@dataclass(frozen=True)
+class _Asked:
+    """Some queries, as the numbers of their terms in a shard. Query i has `terms[bounds[i]:bounds[i + 1]]`."""
+
+    terms: np.ndarray
+    bounds: np.ndarray
+
+    def only(self, is_kept: np.ndarray) -> "_Asked":
+        kept = np.flatnonzero(is_kept)
+        return _Asked(self.terms[kept], np.searchsorted(kept, self.bounds))
+
+    def take(self, queries: np.ndarray) -> "_Asked":
+        starts, ends = self.bounds[queries], self.bounds[queries + 1]
+        return _Asked(_copied(self.terms, starts, ends), bounds_of(ends - starts))
+
+
+def _copied(terms: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """The terms of some texts, one text after another, ready to index with."""
+    return np.concatenate([terms[start:end] for start, end in zip(starts.tolist(), ends.tolist())], dtype=np.intp)
+
+
+class _Bounds:
+    """Upper bounds on the scores in each block, given the `gains` of the postings and the block of each slot."""
+
+    def __init__(self, index: InvertedIndex, gains: np.ndarray, block_of: np.ndarray):
+        self.width = (int(block_of[-1]) // _GROUP + 1) * _GROUP
+        self._sizes, self._starts = index.sizes, bounds_of(index.sizes)
+        self._blocks, self._gains = block_of.astype(np.uint16)[index.slots], gains.astype(np.float32)
+        common = np.flatnonzero(index.sizes * _COMMON_ONE_IN >= self.width)
+        common = common[np.argsort(-index.sizes[common])[: min(_MAX_COMMON, _BLOCK_MAXIMA // self.width)]]
+        self._row = np.full(len(index.terms), -1, np.int16)
+        self._row[common] = np.arange(len(common))
+        postings = ranges(self._starts[common], index.sizes[common])
+        blocks, gains = self._blocks[postings].astype(np.int32), self._gains[postings]
+        # A block counts in steps so large that all its terms together, each rounded up, fit in 16 bits.
+        totals = np.maximum(np.bincount(blocks, gains, self.width), _GRID**-2)
+        step = (totals / (_MAX_STEPS - 1 - len(common))).astype(np.float32)
+        rows = np.repeat(np.arange(len(common), dtype=np.int32), index.sizes[common])
+        self._step = step.reshape(-1, _GROUP)
+        self._block_max = np.zeros((len(self._step), len(common), _GROUP), np.uint16)
+        cells = (blocks // _GROUP * len(common) + rows) * _GROUP + blocks % _GROUP
+        np.maximum.at(self._block_max.ravel(), cells, np.ceil(gains / step[blocks]).astype(np.uint16))
+        self._group_max = np.zeros((len(common), len(self._step)), np.float32)
+        np.maximum.at(self._group_max.ravel(), rows * len(self._step) + blocks // _GROUP, gains)
+
+    def of(self, asked: _Asked, least: np.ndarray) -> np.ndarray:
+        """The bounds by query and block. In a group that cannot reach a query's `least` they are left incomplete."""
+        rows = self._row[asked.terms].astype(np.intp)
+        bounds = self._of_rare(asked.only(rows < 0)).reshape(len(least), -1, _GROUP)
+        common = _Asked(rows, asked.bounds).only(rows >= 0)
+        order = np.argsort(-np.diff(common.bounds))
+        layers = _Layers(common, order)
+        reach = layers.sums(self._group_max) + bounds.max(axis=2)[order]
+        is_active = np.ones(len(order), bool)
+        for group, is_live in enumerate((reach >= least[order, None]).T):
+            if not is_live.any():
+                continue
+            # Carrying a few idle queries along is cheaper than laying out the others anew.
+            if (is_live > is_active).any() or is_live.sum() < _LIVE_SHARE * is_active.sum():
+                is_active = is_live | (is_live.mean() >= _LIVE_SHARE)
+                layers = _Layers(common, order[is_active])
+            bounds[order[is_active], group] += layers.sums(self._block_max[group]) * self._step[group]
+        return bounds.reshape(len(least), -1)
+
+    def _of_rare(self, asked: _Asked) -> np.ndarray:
+        bounds = np.zeros((len(asked.bounds) - 1) * self.width, np.float32)
+        starts, sizes, offsets = self._starts[asked.terms], self._sizes[asked.terms], owners(asked.bounds) * self.width
+        for part in _portions(sizes):
+            postings = ranges(starts[part], sizes[part])
+            cells = np.repeat(offsets[part], sizes[part]) + self._blocks.take(postings)
+            np.add.at(bounds, cells, self._gains.take(postings))
+        return bounds
+
+
+class _Layers:
+    """The terms of `queries`, longest query first, laid out so that a few array operations add up their rows.
+
+    The first layer has the first term of each query, the next the second of each that has one, and so on.
+    Layers would be thin beyond some depth, so the longest queries keep their further terms as tails.
+    """
+
+    def __init__(self, asked: _Asked, queries: np.ndarray):
+        starts, ends = asked.bounds[queries], asked.bounds[queries + 1]
+        sizes, self._n_queries = ends - starts, len(queries)
+        n_tails = np.argmin(sizes + _LAYERS_PER_TAIL * np.arange(len(sizes)))
+        depth = sizes[n_tails]
+        counts = np.searchsorted(-sizes, -np.arange(depth)).tolist()
+        self._layers = [asked.terms[place:].take(starts[:count]) for place, count in enumerate(counts)]
+        self._tails = [asked.terms[start:end] for start, end in zip(starts[:n_tails] + depth, ends)]
+
+    def sums(self, table: np.ndarray) -> np.ndarray:
+        """For each query, the sum of the rows that its terms have in `table`."""
+        sums = np.zeros((self._n_queries, table.shape[1]), table.dtype)
+        for tail, own in zip(self._tails, sums):
+            np.add.reduce(table.take(tail, axis=0), axis=0, out=own)
+        for layer in self._layers:
+            own = sums[: len(layer)]
+            own += table.take(layer, axis=0)
+        return sums
+
+
+def _by_slot(slots: np.ndarray, values: np.ndarray) -> np.ndarray:
+    """Non-negative 32-bit `values` in the order of their slots. Sorting them as one is faster than an argsort."""
+    pairs = slots.astype(np.int64) << 32
+    pairs |= values
+    pairs.sort()
+    return pairs.astype(np.int32)
+
+
+def _portions(sizes: np.ndarray) -> Iterator[slice]:
+    """Consecutive runs of posting lists, each small enough to be copied within the processor's cache."""
+    return starmap(slice, pairwise(run_bounds((np.cumsum(sizes) - sizes) // _POSTINGS_PER_COPY).tolist()))
+
+
+class _Scorer:
+    """Exact scores, from the postings in the order of their documents."""
+
+    def __init__(self, index: InvertedIndex, gains: np.ndarray):
+        order = _by_slot(index.slots, np.arange(len(index.slots), dtype=np.int32))
+        self._terms = np.repeat(np.arange(len(index.terms), dtype=np.int32), index.sizes)[order]
+        self._gains = gains[order]
+        self._sizes = np.bincount(index.slots, minlength=len(index.doc_ids))
+        self._starts = bounds_of(self._sizes)
+        self._askers = np.zeros(len(index.terms), np.uint8)
+
+    def scores(self, asked: _Asked, asker: np.ndarray, slots: np.ndarray) -> np.ndarray:
+        """The scores of pairs of a query and a slot, given in the order of their queries."""
+        scores, runs = np.zeros(len(slots)), run_bounds(asker)
+        for first in range(0, len(runs) - 1, _QUERIES_PER_MASK):
+            own = runs[first : first + _QUERIES_PER_MASK + 1]
+            # Each term gets one bit for each of these queries that has it.
+            some, bits = asked.take(asker[own[:-1]]), (1 << np.arange(len(own) - 1)).astype(np.uint8)
+            np.add.at(self._askers, some.terms, np.repeat(bits, np.diff(some.bounds)))
+            pairs = slice(own[0], own[-1])
+            starts, sizes, bits = self._starts[slots[pairs]], self._sizes[slots[pairs]], np.repeat(bits, np.diff(own))
+            for part in _portions(sizes):
+                scores[pairs][part] = self._sums(starts[part], sizes[part], bits[part])
+            self._askers[some.terms] = 0
+        return scores
+
+    def _sums(self, starts: np.ndarray, sizes: np.ndarray, bits: np.ndarray) -> np.ndarray:
+        """For each document's postings, the gains of the terms that carry its bit."""
+        askers, bounds = self._askers.take(_copied(self._terms, starts, starts + sizes)), bounds_of(sizes)
+        shared = np.flatnonzero(askers & np.repeat(bits, sizes) > 0)
+        owner = owners(np.searchsorted(shared, bounds))
+        return np.bincount(owner, self._gains[shared + (starts - bounds[:-1])[owner]], len(sizes))
+
+
 class Searcher:
     """One shard, ready to be searched.
 
@@ -101,89 +258,84 @@ class Searcher:
     """
 
     def __init__(self, index: InvertedIndex, ranking: BM25):
-        self._index = index
-        self._impacts = ranking.impacts(index)
-        self._starts = bounds_of(index.sizes)
-        self._width = -(-len(index.doc_ids) // _BLOCK) * _BLOCK
-        self._doc_ids = np.resize(index.doc_ids, self._width).reshape(-1, _BLOCK)
-        common = np.flatnonzero(index.sizes * _COMMON_ONE_IN >= self._width)
-        self._column = np.full(len(index.terms), -1)
-        self._column[common] = np.arange(len(common))
-        postings = ranges(self._starts[common], index.sizes[common])
-        block, place = np.divmod(index.slots[postings], _BLOCK)
-        self._blocks = np.zeros((self._width // _BLOCK, len(common), _BLOCK))
-        self._blocks[block, np.repeat(np.arange(len(common)), index.sizes[common]), place] = self._impacts[postings]
-        self._block_max = self._blocks.max(axis=2).T
+        self._index, self._ranking = index, ranking
+        fitting = _MEAN_LENGTHS_PER_BLOCK * ranking.mean_length // np.maximum(index.lengths, 1)
+        fitting = np.clip(fitting, 1, _MAX_BLOCK).astype(int)
+        alike = run_bounds(fitting)
+        places = np.arange(len(fitting)) - alike[owners(alike)]
+        self._edges = np.append(np.flatnonzero(places % fitting == 0), len(fitting))
         self.evaluated = self.skipped = 0
 
-    def search(self, queries: InvertedIndex, weights: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
+    def search(
+        self, queries: InvertedIndex, weights: np.ndarray, k: int, floors: np.ndarray | None = None
+    ) -> tuple[np.ndarray, np.ndarray]:
         """The `k` best scores for each query's slot and their documents' ids. A score of 0 is no hit.
 
-        `weights` has one weight for each of the queries' terms. Among equal scores the smaller id wins.
+        `weights` has one weight for each of the queries' terms, and `floors` the least score that is a hit
+        for each slot. Among equal scores the smaller id wins.
         """
-        _, theirs, ours = np.intersect1d(queries.terms, self._index.terms, assume_unique=True, return_indices=True)
-        sizes = queries.sizes[theirs]
-        asker = queries.slots[ranges(bounds_of(queries.sizes)[theirs], sizes)]
-        order = np.argsort(asker, kind="stable")
-        asker, terms = asker[order].astype(int), np.repeat(ours, sizes)[order]
-        weights = np.bincount(ours, weights[theirs], len(self._index.terms))
-        gains = (self._impacts * np.repeat(weights * _GRID**2, self._index.sizes)).astype(np.int64)
-        postings = pack(gains << _SLOT_BITS | self._index.slots, self._starts)
-        del gains, order
-        step, results = max(1, _ACCUMULATORS // max(self._width, self._blocks.shape[1])), []
-        for first in range(0, len(queries.doc_ids), step):
-            part = slice(*np.searchsorted(asker, [first, first + step]))
-            common = np.zeros((min(step, len(queries.doc_ids) - first), self._blocks.shape[1]))
-            query, term, is_rare = asker[part] - first, terms[part], self._column[terms[part]] < 0
-            common[query[~is_rare], self._column[term[~is_rare]]] = weights[term[~is_rare]]
-            rare = self._rare_scores(len(common), query[is_rare], term[is_rare], postings)
-            results.append(self._search(common, rare, k))
+        n_queries = len(queries.doc_ids)
+        floors = np.maximum(np.zeros(n_queries) if floors is None else floors, _GRID**-2)
+        asked, weights = self._matched(queries, weights)
+        gains = self._ranking.impacts(self._index)
+        gains *= np.repeat(weights, self._index.sizes)
+        scorer, bounds = _Scorer(self._index, gains), _Bounds(self._index, gains, owners(self._edges))
+        del gains
+        parts = np.array_split(np.arange(n_queries), -(-n_queries * bounds.width // _ACCUMULATORS))
+        results = [self._search(asked.take(part), floors[part], bounds, scorer, k) for part in parts]
         return tuple(np.concatenate(column) for column in zip(*results))
 
-    def _search(self, common: np.ndarray, rare: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
-        """Visit the blocks, given each query's weights for the common terms and its scores from the rare ones."""
-        n_queries = len(common)
-        best_rare = rare.max(axis=2)
-        bounds = best_rare + common @ self._block_max
-        # Rare terms alone show that k documents reach some score, which is a first threshold.
-        threshold = np.sort(best_rare, axis=1)[:, -k] if best_rare.shape[1] >= k else np.zeros(n_queries)
-        threshold = np.maximum(threshold, _GRID**-2)
-        scores, doc_ids = np.zeros((n_queries, k)), np.zeros((n_queries, k), np.int64)
-        for block in np.argsort(-bounds.mean(axis=0)):
-            active = np.flatnonzero(bounds[:, block] >= threshold)
-            self.evaluated += len(active)
-            self.skipped += n_queries - len(active)
-            found = common[active] @ self._blocks[block] + rare[active, block]
-            row, place = np.nonzero(found >= threshold[active, None])
-            if len(row):
-                changed = _admit(scores, doc_ids, active[row], found[row, place], self._doc_ids[block, place])
-                threshold[changed] = np.maximum(threshold[changed], scores[changed, -1])
+    def _matched(self, queries: InvertedIndex, weights: np.ndarray) -> tuple[_Asked, np.ndarray]:
+        """The queries without the terms that the shard lacks, and the weights of the shard's terms."""
+        ours = np.searchsorted(self._index.terms, queries.terms)
+        is_known = ours < len(self._index.terms)
+        is_known[is_known] = self._index.terms[ours[is_known]] == queries.terms[is_known]
+        ours, asker = ours[is_known].astype(np.int32), queries.slots[np.repeat(is_known, queries.sizes)]
+        terms = _by_slot(asker, np.repeat(ours, queries.sizes[is_known]))
+        asked = _Asked(terms, bounds_of(np.bincount(asker, minlength=len(queries.doc_ids))))
+        return asked, np.bincount(ours, weights[is_known], len(self._index.terms))
+
+    def _search(
+        self, asked: _Asked, floors: np.ndarray, bounds: _Bounds, scorer: _Scorer, k: int
+    ) -> tuple[np.ndarray, np.ndarray]:
+        scores, doc_ids = np.zeros((len(floors), k)), np.zeros((len(floors), k), np.int64)
+        # Bounds are added up in single precision, and may fall short by one rounding for each term.
+        margin = 1 - (np.diff(asked.bounds) + 8) * np.finfo(np.float32).eps
+
+        def least() -> np.ndarray:
+            return np.maximum(np.maximum(floors, scores[:, -1]) * margin, _GRID**-3).astype(np.float32)
+
+        def evaluate(asker: np.ndarray, blocks: np.ndarray) -> None:
+            self.evaluated += len(blocks)
+            self.skipped -= len(blocks)
+            sizes = self._edges[blocks + 1] - self._edges[blocks]
+            for part in _portions(sizes):
+                query, slots = np.repeat(asker[part], sizes[part]), ranges(self._edges[blocks[part]], sizes[part])
+                found = scorer.scores(asked, query, slots)
+                is_hit = found >= np.maximum(floors[query], scores[query, -1])
+                _admit(scores, doc_ids, query[is_hit], found[is_hit], self._index.doc_ids[slots[is_hit]])
+
+        self.skipped += len(floors) * (len(self._edges) - 1)
+        reach = bounds.of(asked, least())
+        is_pivot = reach >= least()[:, None]
+        # Where pivots are many, the most promising ones raise the threshold for the others.
+        wave = k
+        while len(crowded := np.flatnonzero([np.count_nonzero(pivots) > wave for pivots in is_pivot])):
+            asker = crowded.repeat(wave)
+            best = np.concatenate([reach[query].argpartition(-wave)[-wave:].copy() for query in crowded])
+            evaluate(asker, best)
+            reach[asker, best] = 0
+            is_pivot[crowded] = reach[crowded] >= least()[crowded, None]
+            wave *= 2
+        evaluate(*np.divmod(np.flatnonzero(is_pivot), bounds.width))
         return scores, doc_ids
 
-    def _rare_scores(self, n_queries: int, asker: np.ndarray, terms: np.ndarray, postings: pa.Array) -> np.ndarray:
-        """What the rare terms add, by query, block and place in the block.
 
-        A posting is one integer of its gain and its slot, so that a term's list can be copied whole.
-        """
-        scores = np.empty((n_queries, self._width))
-        bounds = np.searchsorted(asker, np.arange(n_queries + 1))
-        for first in range(0, n_queries, _QUERIES_PER_COPY):
-            own = bounds[first : first + _QUERIES_PER_COPY + 1]
-            copied, lists = unpack(postings.take(terms[own[0] : own[-1]]), np.int64)
-            for query, part in enumerate(np.split(copied, lists[own[1:-1] - own[0]]), first):
-                sums = np.bincount(part & MAX_DOCUMENTS - 1, part >> _SLOT_BITS, self._width)
-                np.multiply(sums, _GRID**-2, out=scores[query])
-        return scores.reshape(n_queries, -1, _BLOCK)
-
-
-def _admit(
-    scores: np.ndarray, doc_ids: np.ndarray, asker: np.ndarray, found: np.ndarray, ids: np.ndarray
-) -> np.ndarray:
-    """Merge hits, given in the order of their queries, into the best so far. Returns those queries."""
+def _admit(scores: np.ndarray, doc_ids: np.ndarray, asker: np.ndarray, found: np.ndarray, ids: np.ndarray) -> None:
+    """Merge hits, given in the order of their queries, into the best so far."""
     bounds, k = run_bounds(asker), scores.shape[1]
     changed = asker[bounds[:-1]]
     asker = np.concatenate([asker, changed.repeat(k)])
     found, ids = np.concatenate([found, scores[changed].ravel()]), np.concatenate([ids, doc_ids[changed].ravel()])
     best = np.lexsort((ids, -found, asker))[(bounds[:-1] + k * np.arange(len(changed)))[:, None] + np.arange(k)]
     scores[changed], doc_ids[changed] = found[best], ids[best]
-    return changed

@@ -50,6 +50,38 @@ def test_pruning_skips_blocks_and_loses_no_hit(k):
     assert searcher.skipped > (searcher.evaluated / 2 if k <= 10 else 0)
 
 
+def test_floors_spare_blocks_and_keep_every_hit_that_reaches_them():
+    pick = random.Random(5)
+    texts = [" ".join(prose(pick, int(300 ** pick.random()))).encode() for _ in range(1500)] * 2
+    index, asked = InvertedIndex.of(np.arange(3000), texts), InvertedIndex.of(np.arange(100), texts[:100])
+    ranking = BM25(len(texts), index.lengths.mean(), 1.2, 0.75)
+    weights = ranking.weights(index.sizes[np.searchsorted(index.terms, asked.terms)])
+    unaided, aided = Searcher(index, ranking), Searcher(index, ranking)
+    scores, doc_ids = unaided.search(asked, weights, 10)
+    kept, kept_ids = aided.search(asked, weights, 10, floors=scores[:, 2])
+    reaches = scores >= scores[:, [2]]
+    assert np.array_equal(kept, scores * reaches)
+    assert np.array_equal(kept_ids[reaches], doc_ids[reaches])
+    assert aided.evaluated < unaided.evaluated
+    assert aided.skipped > 10 * aided.evaluated
+
+
+def test_later_stages_start_from_the_scores_of_earlier_ones_and_win_ties_by_id(spark, monkeypatch):
+    pick, listed, merged = random.Random(6), [], search._merged
+    monkeypatch.setattr(search, "_merged", lambda hits, *more: listed.append(hits) or merged(hits, *more))
+    monkeypatch.setattr(search, "_STAGE_GROWTH", 3)
+    texts = dict(zip(range(400, 0, -1), [" ".join(prose(pick, 40)) for _ in range(50)] * 8))
+    queries = dict(list(texts.items())[:10])
+    asked = documents(spark, queries).withColumnRenamed("doc_id", "query_id")
+    index = SearchIndex(documents(spark, texts), shard_bytes=sum(map(len, texts.values())) // 24)
+    found = tuples(index.search(asked, k=2))
+    for query_id, scores in bm25_scores(texts, queries).items():
+        assert_best([row[2:] for row in found if row[0] == query_id], scores, 2)
+    assert len(listed) == 3
+    n_shards, n_hits = listed[-1].selectExpr("count(DISTINCT shard)", "sum(size(hits))").first()
+    assert n_hits < n_shards * len(queries)
+
+
 def test_empty_tables_and_texts_without_words_give_no_hits(spark):
     def queries(texts: dict):
         return documents(spark, texts).withColumnRenamed("doc_id", "query_id")
