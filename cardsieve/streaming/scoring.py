@@ -20,10 +20,14 @@ def start_scoring(
     model = fraud_model.load(model_path)
 
     def write(totals: DataFrame, label: str) -> None:
-        due = totals if score_from is None else totals.where(F.col("ingest_ts") >= score_from)
-        output.append(fraud_model.score(model, features.assemble(due)), label)
+        output.append(fraud_model.score(model, features.assemble(totals)), label)
 
+    scoped, expires, due = features.scoped(txns), features.history_expiry(), F.lit(True)
+    if score_from is not None:
+        # No scored arrival falls in a quarter-hour or a day that ends by then, so these need no state.
+        scoped = scoped.where(expires.isNull() | (expires > score_from))
+        due = F.col("ingest_ts") >= score_from
     history = RunningTotals(
-        features.HISTORY_KEYS, ARRIVAL_ORDER, features.history_sums(), features.has_history(), features.history_expiry()
+        features.HISTORY_KEYS, ARRIVAL_ORDER, features.history_sums(), features.has_history(), expires, due=due
     )
-    return history.start(features.scoped(txns), write, run)
+    return history.start(scoped, write, run)

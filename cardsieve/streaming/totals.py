@@ -39,6 +39,7 @@ class RunningTotals:
         minima: for each new column, the value of which to give the least seen up to this batch's end.
         clock: the column by which keys expire.
         passes_late_rows: hand late rows to the writer as well, marked in `_is_late`, for it to store.
+        due: the rows to hand to the writer. The others only add to the totals, and must precede them in `order`.
     """
 
     keys: Sequence[str]
@@ -49,6 +50,7 @@ class RunningTotals:
     minima: Mapping[str, Column] = field(default_factory=dict)
     clock: str = "ingest_ts"
     passes_late_rows: bool = False
+    due: Column = field(default_factory=lambda: F.lit(True))
 
     def start(self, stream: DataFrame, write: runner.BatchWriter, run: runner.Run) -> StreamingQuery:
         """Start a job that hands `write` each batch of `stream` with the totals added."""
@@ -67,7 +69,7 @@ class RunningTotals:
                     expiry.late_rows(batch.sparkSession, run).append(late, label)
                 write(rows.where(~F.col(IS_LATE)).select(*columns), label)
 
-        rows = stream.withColumns({"_takes_part": self.where, "_is_total": F.lit(False)})
+        rows = stream.where(self.due).withColumns({"_takes_part": self.where, "_is_total": F.lit(False)})
         mixed_stream = rows.unionByName(self._totals(stream, run), allowMissingColumns=True)
         return runner.start(mixed_stream, write_with_totals, run, output_mode="update")
 
